@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradehouse.functions.numbers import exact_mean
 from gradehouse.functions.records import is_failure
 from gradehouse.runtime import Staging, materialize
-from gradehouse.schema import COURSES, FACTS, GRADES, TERM_KEY, TERMS
+from gradehouse.schema import COURSES, FACTS, GRADES, TERMS
 from gradehouse.star import Star
 
 # 2**13 registers give a standard error of 1.2%.
@@ -25,26 +25,28 @@ def approx_students_per_course(enrolments: DataFrame) -> DataFrame:
 
 def retake_outcomes(star: Star) -> DataFrame:
     """Per course: who failed at first, who tried again, who then passed, and the mean gain."""
-    attempt = F.struct(*TERM_KEY, "bobot_nilai", is_failure().alias("failed"))
+    # Terms become numbers in time order, so that Spark aggregates by hashing and not by sorting.
+    within_year = F.row_number().over(Window.partitionBy("tahun").orderBy("semester"))
+    term_no = F.shiftleft(F.col("tahun").cast("bigint"), 32) + within_year
     careers = (
-        star.joined(FACTS, TERMS, GRADES)
+        star.joined(FACTS, GRADES)
+        .join(star[TERMS].select("id_waktu", term_no.alias("term_no")), "id_waktu")
         .groupBy("id_mk", "id_mahasiswa")
         .agg(
-            F.min(attempt).alias("first"),
-            F.max(attempt).alias("last"),
-            F.count("*").alias("attempts"),
+            F.min_by(is_failure(), "term_no").alias("failed_first"),
             F.bool_or(~is_failure()).alias("passed"),
+            F.count("*").alias("attempts"),
+            (F.max_by("bobot_nilai", "term_no") - F.min_by("bobot_nilai", "term_no")).alias("gain"),
         )
     )
-    failed_first = F.col("first.failed")
+    failed_first = F.col("failed_first")
     retook = failed_first & (F.col("attempts") > 1)
-    gain = F.when(retook, F.col("last.bobot_nilai") - F.col("first.bobot_nilai"))
     outcomes = careers.groupBy("id_mk").agg(
         F.count("*").alias("students"),
         F.count_if(failed_first).alias("failed_first"),
         F.count_if(retook).alias("retook"),
         F.count_if(failed_first & F.col("passed")).alias("recovered"),
-        exact_mean(gain).alias("mean_gain"),
+        exact_mean(F.when(retook, F.col("gain"))).alias("mean_gain"),
     )
     return _by_code(outcomes, star)
 
@@ -59,7 +61,7 @@ def adjusted_course_difficulty(star: Star, iterations: int = 10) -> DataFrame:
     graded = (
         star.joined(FACTS, COURSES, GRADES)
         .groupBy("id_mahasiswa", "id_mk")
-        .agg(F.count("*").alias("facts"), F.sum(F.col("bobot_nilai").cast("double")).alias("weights"))
+        .agg(F.count("*").alias("facts"), F.sum("bobot_nilai").cast("double").alias("weights"))
         .repartition("id_mahasiswa")
         .sortWithinPartitions("id_mahasiswa")
         .persist()

@@ -7,10 +7,11 @@ features come from strictly earlier periods, in learning as in forecasting.
 from __future__ import annotations
 
 import logging
-import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.functions.numbers import exact_mean, total
 from gradehouse.functions.records import is_failure
-from gradehouse.runtime import Staging, materialize
+from gradehouse.runtime import Staging, in_parallel, materialize
 from gradehouse.schema import COURSES, FACTS, GRADES, SNAPSHOTS, TERM_KEY, TERMS
 from gradehouse.star import Star
 
@@ -27,6 +28,8 @@ log = logging.getLogger(__name__)
 
 # A short record is blended with this many average grades, so that luck doesn't dominate it.
 _PRIOR_GRADES = 8
+_SUBJECTS = ("id_mahasiswa", "id_mk")
+_GRID_STEP = 0.2
 _HIGHEST_GPA = 4.0
 
 # Sums over tasks differ in their last bits from run to run; forecasts should not.
@@ -48,49 +51,46 @@ def predict_course_failure(star: Star) -> Forecast:
     phase. ``quality`` has the area under the ROC curve.
     """
     graded = star.joined(FACTS, COURSES, TERMS, GRADES).withColumn("failed", is_failure())
-    tallies = graded.groupBy("tahun").agg(*_record())
-    latest_year = tallies.agg(F.max("tahun")).scalar()
-    past = tallies.where(F.col("tahun") < latest_year).agg(
-        latest_year.alias("latest_year"), *(F.sum(name).alias(name) for name in tallies.columns[1:])
-    )
-    year, facts, failures, weights = (value or 0 for value in past.first())
-    fail_rate, mean_weight = (failures + 1) / (facts + 2), float(weights) / max(facts, 1)
-
-    features = [F.col("sks_mk"), F.col("tahap_mk") == "Sarjana"]
-    examples = graded
-    for subject in ("id_mahasiswa", "id_mk"):
-        earlier = _earlier_record(graded, subject, fail_rate, mean_weight)
-        examples = examples.join(earlier, [subject, "tahun"])
-        features += [F.col(name) for name in earlier.columns[2:]]
-
-    with Staging(graded.sparkSession) as stage:
-        held_out = (F.col("tahun") == year).alias("held_out")
-        examples = stage(examples.select("id_transkrip", "failed", held_out, _array(features)))
-        examples = _with_vector(examples, F.col("failed"))
-        scored = examples.where("held_out").withColumn("chance", F.lit(fail_rate))
+    spark = graded.sparkSession
+    with Staging(spark) as stage:
+        steps = (partial(stage, _yearly_record(graded, subject)) for subject in _SUBJECTS)
+        records = dict(zip(_SUBJECTS, in_parallel(spark, steps)))
+        year = records["id_mk"].agg(F.max("tahun")).first()[0]
+        is_past = F.col("tahun") < year
+        past = records["id_mk"].where(is_past).agg(*map(F.sum, ("facts", "failures", "weights")))
+        facts, failures, weights = (value or 0 for value in past.first())
+        fail_rate, mean_weight = (failures + 1) / (facts + 2), float(weights) / max(facts, 1)
+
+        features = [F.col("sks_mk"), F.col("tahap_mk") == "Sarjana"]
+        for subject, record in records.items():
+            earlier = _earlier_record(record, subject, fail_rate, mean_weight)
+            graded = graded.join(earlier, [subject, "tahun"])
+            features += map(F.col, earlier.columns[2:])
+
+        scored = graded.where(~is_past).withColumn("chance", F.lit(fail_rate))
         if 0 < failures < facts:
-            learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5)
-            scored = learner.fit(examples.where("NOT held_out")).transform(scored)
+            model = _fit_failure_model(graded.where(is_past), features, stage)
+            scored = model.transform(scored.withColumn("features", _vector(features)))
             scored = scored.withColumn("chance", vector_to_array("probability")[1])
         chance = F.round("chance", _PLACES).alias("fail_probability")
         predictions = materialize(scored.select("id_transkrip", "failed", chance), "failure-risk")
 
-    judge = BinaryClassificationEvaluator(rawPredictionCol="fail_probability")
-    area = judge.evaluate(predictions.withColumn("label", F.col("failed").cast("double")))
-    log.info("Failure forecast for %d: area under the ROC curve %.3f", year, area)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="fail_probability")
+    area = evaluator.evaluate(predictions.withColumn("label", F.col("failed").cast("double")))
+    log.info("Failure forecast for %s: area under the ROC curve %.3f", year, area)
     return Forecast(predictions, {"area_under_roc": area})
 
 
-def _record() -> list[Column]:
-    return [
+def _yearly_record(graded: DataFrame, subject: str) -> DataFrame:
+    return graded.groupBy(subject, "tahun").agg(
         F.count("*").alias("facts"),
         F.count_if("failed").alias("failures"),
         total(F.col("bobot_nilai")).alias("weights"),
-    ]
+    )
 
 
 def _earlier_record(
-    graded: DataFrame, subject: str, fail_rate: float, mean_weight: float
+    years: DataFrame, subject: str, fail_rate: float, mean_weight: float
 ) -> DataFrame:
     """Per student or course and year, three features from the years before it."""
     before = Window.partitionBy(subject).orderBy("tahun").rowsBetween(Window.unboundedPreceding, -1)
@@ -101,16 +101,33 @@ def _earlier_record(
     def blended(name: str, average: float) -> Column:
         return (so_far(name) + _PRIOR_GRADES * average) / (so_far("facts") + _PRIOR_GRADES)
 
-    years = graded.groupBy(subject, "tahun").agg(*_record())
     return years.select(
         subject,
         "tahun",
-        (F.log(blended("failures", fail_rate)) - math.log(fail_rate)).alias(f"{subject}_failures"),
+        F.log(blended("failures", fail_rate) / fail_rate).alias(f"{subject}_failures"),
         (blended("weights", mean_weight) - mean_weight).alias(f"{subject}_weight"),
         (so_far("facts") == 0).alias(f"{subject}_is_new"),
     )
 
 
+def _fit_failure_model(
+    past: DataFrame, features: list[Column], stage: Staging
+) -> LogisticRegressionModel:
+    """Learn from every past fact, but pass over them only once.
+
+    Facts are counted per cell of a grid on the features, and the optimiser iterates over the
+    weighted cells, whose number hardly grows with the data.
+    """
+    cell = {
+        f"x{index}": F.rint(feature.cast("double") / _GRID_STEP) * _GRID_STEP
+        for index, feature in enumerate(features)
+    }
+    labelled = past.withColumns({**cell, "label": F.col("failed").cast("double")})
+    cells = stage(labelled.groupBy(*cell, "label").count())
+    learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4)
+    return learner.fit(cells.withColumn("features", _vector(map(F.col, cell))))
+
+
 def predict_term_gpa(star: Star) -> Forecast:
     """The latest term's GPA of each continuing student, by linear regression on earlier terms.
 
@@ -125,27 +142,30 @@ def predict_term_gpa(star: Star) -> Forecast:
     ips = F.col("ips").cast("double")
     terms_done, mean_before = F.count("*").over(before), F.avg(ips).over(before)
     # The last two let the model trust a mean of few terms less.
-    features = [
-        mean_before,
-        *(F.lag(name).over(terms) for name in ("ips", "ipk_saat_itu")),
-        F.try_divide(mean_before, terms_done),
-        F.try_divide(F.lit(1), terms_done),
-    ]
+    features = {
+        "mean_before": mean_before,
+        "last_gpa": F.lag("ips").over(terms),
+        "gpa_so_far": F.lag("ipk_saat_itu").over(terms),
+        "brevity": F.try_divide(F.lit(1), terms_done),
+        "brief_mean": F.try_divide(mean_before, terms_done),
+    }
+    flags = {"held_out": term == latest_term, "continuing": terms_done > 0}
+    examples = snapshots.withColumns({**features, **flags})
 
     with Staging(snapshots.sparkSession) as stage:
-        flags = (term == latest_term).alias("held_out"), (terms_done > 0).alias("continuing")
-        examples = stage(snapshots.select("id_mahasiswa", "ips", *flags, _array(features)))
+        examples = stage(examples.select("id_mahasiswa", "ips", *flags, *features))
         past = examples.where("NOT held_out")
         past_mean, lessons = past.agg(exact_mean(F.col("ips")), F.count_if("continuing")).first()
         baseline = F.lit(past_mean).cast("double")
 
-        continuing = _with_vector(examples.where("continuing"), ips)
+        inputs = {"features": _vector(map(F.col, features)), "label": ips}
+        continuing = examples.where("continuing").withColumns(inputs)
         scored = continuing.where("held_out")
         if lessons:
             learner = LinearRegression(regParam=1e-4, solver="normal")
             scored = learner.fit(continuing.where("NOT held_out")).transform(scored)
         else:
-            scored = scored.withColumn("prediction", (F.col("values")[0] + baseline) / 2)
+            scored = scored.withColumn("prediction", (F.col("mean_before") + baseline) / 2)
         within_scale = F.greatest(F.least("prediction", F.lit(_HIGHEST_GPA)), F.lit(0.0))
         columns = ips.alias("actual_ips"), F.round(within_scale, _PLACES).alias("predicted_ips")
         predictions = materialize(scored.select("id_mahasiswa", *columns), "gpa-forecast")
@@ -160,9 +180,5 @@ def predict_term_gpa(star: Star) -> Forecast:
     return Forecast(predictions, quality)
 
 
-def _array(features: list[Column]) -> Column:
-    return F.array(*(feature.cast("double") for feature in features)).alias("values")
-
-
-def _with_vector(examples: DataFrame, label: Column) -> DataFrame:
-    return examples.withColumns({"features": array_to_vector("values"), "label": label.cast("double")})
+def _vector(features: Iterable[Column]) -> Column:
+    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))

@@ -1,11 +1,13 @@
 """Exact arithmetic for grades.
 
 A mean of grades often falls exactly between two printable values, where binary floating point
-would tip it either way. These expressions stay in decimals, so a result is rounded only once.
+would tip it either way. These expressions stay exact, and a result is rounded only once.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,22 @@ def ratio(amount: Column, count: Column) -> Column:
     return F.try_divide(amount.cast("decimal(20,2)"), count.cast("decimal(17,0)"))
 
 
-def grade_point_average(points: Column, credits: Column) -> Column:
-    """Points per credit, unrounded, or 0 unless the credits are positive."""
-    return F.when(credits > 0, ratio(points, credits)).otherwise(0).cast("decimal(36,20)")
+def to_hundredths(amount: Column) -> Column:
+    return (amount * 100).cast("bigint")
+
+
+def from_hundredths(hundredths: Column) -> Column:
+    return (hundredths * Decimal("0.01")).cast("decimal(18,2)")
+
+
+def grade_point_average(hundredths: Column, credits: Column) -> Column:
+    """Points, given in hundredths, per credit to two places; 0 unless the credits are positive.
+
+    This runs once for every student and term, so it divides whole numbers, which is far cheaper.
+    """
+    half = F.when(hundredths < 0, -credits).otherwise(credits)
+    nearest = F.call_function("div", 2 * hundredths + half, 2 * credits)
+    return from_hundredths(F.when(credits > 0, nearest).otherwise(0))
 
 
 def percentage(part: Column, whole: Column, places: int) -> Column:

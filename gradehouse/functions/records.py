@@ -33,7 +33,11 @@ def cohort() -> Column:
 def too_long(table: Table, *columns: str) -> Column:
     """Whether any of the columns, by default all of its text, is longer than ``table`` stores."""
     limits = table.max_lengths
-    return any_of(F.length(column) > limits[column] for column in columns or limits)
+    # The length in bytes is known at once, and rules out nearly every value.
+    return any_of(
+        (F.octet_length(column) > limits[column]) & (F.length(column) > limits[column])
+        for column in columns or limits
+    )
 
 
 def new_id(highest_used: int) -> Column:

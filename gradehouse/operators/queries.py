@@ -114,7 +114,7 @@ def swallowed_row_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def semester_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Courses, credits, points and GPA for every term of every delivered transcript."""
-    return plain_types(_totals(spark, data_dir))
+    return plain_types(_totals(spark, data_dir).drop("hundredths"))
 
 
 def running_gpa(spark: SparkSession, data_dir: str) -> DataFrame:

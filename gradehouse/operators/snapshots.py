@@ -7,12 +7,11 @@ letter off the scale weighs 0 but passes. Only exact repeats of a delivered row
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gradehouse.functions.numbers import grade_point_average
+from gradehouse.functions.numbers import from_hundredths, grade_point_average, to_hundredths
 from gradehouse.functions.records import is_failure
 from gradehouse.operators.repeats import sum_once
 from gradehouse.operators.winners import last_per_key
@@ -28,27 +27,26 @@ SNAPSHOT_MEASURES = [
 ]
 
 # Bits for one row's credits, up to 15, and for its points in hundredths, up to 40.95.
-_MEASURE_BITS = {"credits": 4, "credits_passed": 4, "points": 12}
-_TWO_PLACES = "decimal(18,2)"
+_MEASURE_BITS = {"credits": 4, "credits_passed": 4, "hundredths": 12}
 
 
 def credit_totals(enrolments: DataFrame, grades: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``row_count``, ``credits``, ``credits_passed``, ``points`` and ``gpa`` per document.
 
-    Columns in ``by`` divide each document further.
+    Columns in ``by`` divide each document further. ``hundredths`` is ``points`` as a whole number.
     """
-    weights = grades.select("huruf_nilai", (F.col("bobot_nilai") * 100).cast("long").alias("weight"))
+    weights = grades.select("huruf_nilai", to_hundredths(F.col("bobot_nilai")).alias("weight"))
     measured = enrolments.join(weights, "huruf_nilai", "left").withColumns(
         {
             "credits": F.col("sks_mk"),
             "credits_passed": F.when(is_failure(), 0).otherwise(F.col("sks_mk")),
-            "points": F.col("sks_mk") * F.coalesce("weight", F.lit(0)),
+            "hundredths": F.col("sks_mk") * F.coalesce("weight", F.lit(0)),
         }
     )
-    totals = sum_once(measured, [*DOCUMENT_KEY, *by], "row_seq", _MEASURE_BITS)
-    totals = totals.withColumn("points", (F.col("points") * Decimal("0.01")).cast(_TWO_PLACES))
-    gpa = grade_point_average(F.col("points"), F.col("credits"))
-    return totals.withColumn("gpa", gpa.cast(_TWO_PLACES))
+    points, credits = F.col("hundredths"), F.col("credits")
+    return sum_once(measured, [*DOCUMENT_KEY, *by], "row_seq", _MEASURE_BITS).withColumns(
+        {"points": from_hundredths(points), "gpa": grade_point_average(points, credits)}
+    )
 
 
 def semester_totals(enrolments: DataFrame, grades: DataFrame) -> DataFrame:
@@ -66,27 +64,28 @@ def semester_totals(enrolments: DataFrame, grades: DataFrame) -> DataFrame:
 def running_gpa(totals: DataFrame) -> DataFrame:
     """Add the credits, points and GPA ``ipk_saat_itu`` up to each term. Every attempt counts."""
     so_far = _terms_in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {
-        "credits_so_far": F.sum("sks_diambil_semester").over(so_far),
-        "points_so_far": F.sum("points").over(so_far),
-    }
-    gpa = grade_point_average(F.col("points_so_far"), F.col("credits_so_far"))
-    return totals.withColumns(sums).withColumn("ipk_saat_itu", gpa.cast(_TWO_PLACES))
+    points, credits = (F.sum(name).over(so_far) for name in ("hundredths", "sks_diambil_semester"))
+    return totals.withColumns(
+        {
+            "credits_so_far": credits,
+            "points_so_far": from_hundredths(points),
+            "ipk_saat_itu": grade_point_average(points, credits),
+        }
+    )
 
 
 def gpa_change(totals: DataFrame) -> DataFrame:
     """Add ``perubahan_ips``, the change from the previous term's GPA, or 0 unless that is positive.
 
-    The difference is taken before rounding, and across any gap between the two terms.
+    The two GPAs are subtracted as fractions, before rounding, and across any gap between terms.
     """
-    exact = grade_point_average(F.col("points"), F.col("sks_diambil_semester"))
-    change = F.when(F.col("before") > 0, F.col("exact") - F.col("before")).otherwise(0)
-    return (
-        totals.withColumn("exact", exact)
-        .withColumn("before", F.lag("exact").over(_terms_in_order()))
-        .withColumn("perubahan_ips", change.cast(_TWO_PLACES))
-        .drop("exact", "before")
-    )
+    has_credits = F.col("sks_diambil_semester") > 0
+    points = F.when(has_credits, F.col("hundredths")).otherwise(0).cast("decimal(18,0)")
+    credits = F.when(has_credits, F.col("sks_diambil_semester")).otherwise(1).cast("decimal(15,0)")
+    last_points, last_credits = (F.lag(part).over(_terms_in_order()) for part in (points, credits))
+    difference = points * last_credits - last_points * credits
+    change = F.when(last_points > 0, grade_point_average(difference, credits * last_credits))
+    return totals.withColumn("perubahan_ips", change.otherwise(0))
 
 
 def latest_snapshots(enrolments: DataFrame, grades: DataFrame) -> DataFrame:

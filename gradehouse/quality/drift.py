@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.functions.numbers import grade_point_average, total
+from gradehouse.functions.numbers import grade_point_average, to_hundredths, total
 from gradehouse.functions.records import is_failure
 from gradehouse.operators.dimensions import attach_ids, attach_keys
 from gradehouse.operators.winners import last_per_key
@@ -57,7 +57,8 @@ def snapshot_fact_drift(star: Star) -> DataFrame:
     facts = star[FACTS].groupBy(*SNAPSHOTS.key)
     totals = facts.agg(F.count("*").alias("facts"), total(F.col("bobot_matkul")).alias("points"))
     has_snapshot, has_facts = F.isnotnull("ips"), F.isnotnull("facts")
-    gpa = grade_point_average(F.col("points"), F.col("sks_diambil_semester")).cast("decimal(18,2)")
+    credits = F.col("sks_diambil_semester").cast("bigint")
+    gpa = grade_point_average(to_hundredths(F.col("points")), credits)
     drift = (
         F.when(~has_snapshot, "no_snapshot")
         .when(~has_facts, "no_facts")

@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse import storage
+from gradehouse.schema import FILE_KEY
 
 Result = TypeVar("Result")
 
@@ -82,10 +83,12 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> l
     return [future.result() for future in futures]
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to keep every core busy, ahead of costly text work.
+def spread(deliveries: DataFrame) -> DataFrame:
+    """Deal out, file by file, a delivery that is too small to keep every core busy.
 
-    An input of more than two splits per core is left alone, so this never shuffles a large one.
+    One of more than two splits per core is left alone, so this never shuffles a large input.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > 2 * cores else rows.repartition(cores)
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if deliveries.rdd.getNumPartitions() > 2 * cores:
+        return deliveries
+    return deliveries.repartition(cores, *FILE_KEY)

@@ -23,6 +23,10 @@ CREATE, LINK, REPLACE, APPEND, UPSERT = "create", "link", "replace", "append", "
 # Readers merge upserts on the fly, so after this many commits the table is rewritten as one.
 MAX_LIVE_COMMITS = 16
 
+# The newest terms hold most of a load. Each is written in this many shares, which Spark merges
+# where they are small and splits again where they are large.
+_SALTS = 16
+
 
 class Commit(NamedTuple):
     number: int
@@ -123,8 +127,10 @@ class VersionedTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, in tasks of even size, so that files are large."""
-        column = self.table.partition_by
-        return rows.hint("rebalance", column) if column else rows
+        if not self.table.partition_by:
+            return rows
+        salted = rows.withColumn("salt", F.pmod(F.hash(*self.table.key), F.lit(_SALTS)))
+        return salted.hint("rebalance", self.table.partition_by, "salt")
 
     def _with_ids(self, rows: DataFrame, keep: bool) -> DataFrame:
         column = self.table.id_column

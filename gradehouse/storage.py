@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system that holds ``location``, and the location as its ``Path``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

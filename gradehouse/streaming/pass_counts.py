@@ -48,7 +48,7 @@ def track_pass_counts(
 
     The grade that counts is the first by load order, so a late row can turn a pass into a failure.
     That takes a memory of every counted grade, which is as large as the fact table. It is kept as
-    the table ``first_grades`` rather than in the state store, whose partitions can never be added to.
+    the table ``first_grades``, because a state store can't gain partitions as it grows.
     """
     named = obeying(enrolments, course_name_rules()).select(*FIRST_GRADES.columns)
     usable = named.join(grades.select("huruf_nilai"), "huruf_nilai", "left_semi")
@@ -58,16 +58,15 @@ def track_pass_counts(
 def fold_grades(tables: Warehouse, usable: DataFrame) -> None:
     """Merge usable rows into ``first_grades`` and recount the course terms that they touch."""
     with Staging(tables.spark) as stage:
-        candidates = stage(first_per_key(usable, _ATTEMPT, ROW_KEY))
-        years = scan_filter(candidates, "tahun")
+        touched = stage(usable.select(*_COURSE_TERM).distinct())
+        years = scan_filter(touched, "tahun")
 
         order = F.struct(*ROW_KEY)
         known = tables.read(FIRST_GRADES).where(years).select(*_ATTEMPT, order.alias("known"))
-        is_first = F.isnull("known") | (order < F.col("known"))
-        tables[FIRST_GRADES].upsert(candidates.join(known, _ATTEMPT, "left").where(is_first))
+        candidates = first_per_key(usable, _ATTEMPT, ROW_KEY).join(known, _ATTEMPT, "left")
+        tables[FIRST_GRADES].upsert(candidates.where(F.isnull("known") | (order < F.col("known"))))
 
         # Recounting, unlike adding, gives the same result when a micro-batch is repeated.
         letters = tally(tables.read(FIRST_GRADES).where(years), [*_COURSE_TERM, "huruf_nilai"])
-        touched = candidates.select(*_COURSE_TERM).distinct()
         counts = pass_fail_counts(letters, by=_COURSE_TERM).join(touched, _COURSE_TERM)
         tables[CURRENT_PASS_COUNTS].upsert(counts)
