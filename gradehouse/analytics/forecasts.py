@@ -1,6 +1,6 @@
 """Early warnings: who may fail a course, and what GPA a student is heading for.
 
-Each model learns from the past and is judged on the latest period, which it never sees. A row's
+Each model learns from the past and is tested on the latest period, which it never sees. A row's
 features come from strictly earlier periods, in learning as in forecasting.
 """
 

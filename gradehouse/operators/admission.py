@@ -82,7 +82,7 @@ def refused_documents(documents: DataFrame) -> DataFrame:
     return as_rejects(documents.where(~is_accepted()), DOCUMENT, F.col("outcome"), error)
 
 
-def judge_documents(headers: DataFrame, enrolments: DataFrame) -> DataFrame:
+def match_documents(headers: DataFrame, enrolments: DataFrame) -> DataFrame:
     """One row per document of a parsed delivery, with its header and its ``outcome``."""
     with_header = headers.distinct().withColumn("has_header", F.lit(True))
     with_rows = enrolments.select(*DOCUMENT_KEY).distinct().withColumn("has_rows", F.lit(True))

@@ -25,7 +25,7 @@ def check_constraints(headers: DataFrame, enrolments: DataFrame, grades: DataFra
         F.min("row_seq").alias("first_seq"), F.max("row_seq").alias("last_seq")
     )
     printed_twice = places.where("first_seq < last_seq").drop("last_seq")
-    documents = admission.judge_documents(headers, enrolments).select(*DOCUMENT_KEY, "outcome")
+    documents = admission.match_documents(headers, enrolments).select(*DOCUMENT_KEY, "outcome")
     one_sided = documents.where(F.col("outcome").isin(admission.NO_HEADER, admission.NO_COURSES))
 
     # Both lists are short next to the rows. Written down, they can be joined without a shuffle.

@@ -47,6 +47,9 @@ class Database:
         """An in-memory Derby database for trials. Only its own process sees it."""
         if not is_local(spark):
             raise RuntimeError(f"Set {_SETTINGS_PREFIX}url to a database that all executors reach.")
+        # Derby would otherwise leave a log file in the working folder.
+        no_log = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+        spark.sparkContext.setSystemProperty(*no_log)
         return cls("jdbc:derby:memory:gradehouse;create=true")
 
     def write(self, table: Table, rows: DataFrame) -> None:

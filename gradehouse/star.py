@@ -40,9 +40,10 @@ class Star:
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Star:
         """The warehouse as it is now. Later loads don't show."""
+        # Dimensions are opened last, so they cover the facts even while a load is under way.
         filled = (
             table
-            for table in STAR_TABLES
+            for table in reversed(STAR_TABLES)
             if table not in _SUMMARISERS or not warehouse[table].is_empty()
         )
         return cls({table: warehouse.read(table) for table in filled}.get)

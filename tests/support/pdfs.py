@@ -1,0 +1,39 @@
+"""Minimal PDF files, made up for the tests."""
+
+import zlib
+
+PLAIN_FONT = b"/Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding"
+
+
+def pdf_of_text(text):
+    """A PDF with one page for each form-feed-separated part of ``text``."""
+    pages = (page.encode("cp1252").split(b"\n") for page in text.split("\f"))
+    return pdf_of_streams([b"".join(b"(%b) Tj T* " % line for line in page) for page in pages])
+
+
+def pdf_of_streams(streams, *, deflate=True, font=PLAIN_FONT, trailer=b""):
+    """A PDF whose pages run the given text operators. Its objects are stored last page first."""
+    objects = {1: b"<< /Type /Catalog /Pages 2 0 R >>", 3: b"<< /Type /Font %b >>" % font}
+    numbers = range(4, 4 + 2 * len(streams), 2)
+    kids = b" ".join(b"%d 0 R" % number for number in numbers)
+    objects[2] = b"<< /Type /Pages /Kids [%b] /Count %d >>" % (kids, len(streams))
+    for number, operators in zip(numbers, streams):
+        data = b"BT /F1 9 Tf 11 TL 40 800 Td %b ET" % operators
+        data, coding = (zlib.compress(data), b"/Filter /FlateDecode") if deflate else (data, b"")
+        objects[number] = (
+            b"<< /Type /Page /Parent 2 0 R /MediaBox [0 0 595 842] /Contents %d 0 R" % (number + 1)
+            + b" /Resources << /Font << /F1 3 0 R >> >> >>"
+        )
+        objects[number + 1] = b"<< /Length %d %b >>\nstream\n%b\nendstream" % (len(data), coding, data)
+
+    body, offsets = b"%PDF-1.4\n", {}
+    for number in sorted(objects, reverse=True):
+        offsets[number] = len(body)
+        body += b"%d 0 obj\n%b\nendobj\n" % (number, objects[number])
+    size = len(objects) + 1
+    index = b"".join(b"%010d 00000 n \n" % offsets[number] for number in sorted(objects))
+    return (
+        b"%bxref\n0 %d\n0000000000 65535 f \n%b" % (body, size, index)
+        + b"trailer\n<< /Size %d /Root 1 0 R %b >>\n" % (size, trailer)
+        + b"startxref\n%d\n%%%%EOF\n" % len(body)
+    )
