@@ -19,7 +19,8 @@ def course_equivalence_groups(enrolments: DataFrame, courses: DataFrame) -> Data
     """
     usable_name = F.when((F.col("nama_mk") != "") & ~too_long(COURSES, "nama_mk"), F.col("nama_mk"))
     columns = ["kode_mk", usable_name.alias("nama_mk")]
-    names = materialize(enrolments.select(columns).union(courses.select(columns)).distinct(), "names")
+    printed = enrolments.select(columns).union(courses.select(columns))
+    names = materialize(printed.distinct(), "course-names")
 
     # Linking each code to one code per name connects as much as linking every two that share it.
     named = names.dropna().withColumn("name", caseless(F.col("nama_mk")))

@@ -33,9 +33,8 @@ def courses_failed_together(star: Star, short_list: int = SHORT_LIST) -> DataFra
     courses = F.sort_array(F.collect_set("id_mk")).alias("courses")
     lists = materialize(failed.groupBy("id_mahasiswa").agg(courses), "failed-courses")
 
-    short, long = lists.where(F.size("courses") <= short_list), lists.where(
-        F.size("courses") > short_list
-    )
+    is_short = F.size("courses") <= short_list
+    short, long = lists.where(is_short), lists.where(~is_short)
     pairs = _pair_counts(_tails(short)) if long.isEmpty() else _pair_counts_with(short, long)
     pairs = pairs.where(F.col("failed_both") >= _MIN_STUDENTS)
 
@@ -62,7 +61,8 @@ def _unpacked(lists: DataFrame) -> DataFrame:
 def _tails(lists: DataFrame) -> DataFrame:
     """Each course ``a`` of each sorted list, with the ``later`` ones."""
     heads = lists.select("courses", F.posexplode("courses").alias("index", "a"))
-    return heads.select("a", F.slice("courses", F.col("index") + 2, F.size("courses")).alias("later"))
+    later = F.slice("courses", F.col("index") + 2, F.size("courses"))
+    return heads.select("a", later.alias("later"))
 
 
 def _pair_counts(tails: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ TRAITS = ("mean_ips", "mean_credits", "pass_share")
 
 @dataclass(frozen=True)
 class Profiles:
-    """Each student's traits and ``cluster_no``, and one row per cluster with its centre and size."""
+    """Each student's traits and ``cluster_no``, and each cluster's centre and size."""
 
     students: DataFrame
     centres: list[Row]
@@ -43,17 +43,32 @@ def cluster_student_profiles(star: Star, clusters: int = 4, seed: int = 1) -> Pr
     """Cluster students by k-means, with each trait measured in its standard deviations."""
     with Staging(star[SNAPSHOTS].sparkSession) as stage:
         traits = stage(student_traits(star))
-        deviations = traits.agg(*map(F.stddev_pop, TRAITS)).first()
-        scaled = [F.col(name) / deviation for name, deviation in zip(TRAITS, deviations) if deviation]
+        scaled = _standardised(traits)
         if scaled:
             points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
-            learner = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-2, predictionCol="cluster_no")
+            learner = KMeans(
+                k=clusters, seed=seed, maxIter=30, tol=1e-2, predictionCol="cluster_no"
+            )
             students = learner.fit(points).transform(points).drop("features")
         else:
             students = traits.withColumn("cluster_no", F.lit(0))
         students = materialize(students, "profiles")
 
     means = (F.avg(name).alias(name) for name in TRAITS)
-    centres = sorted(students.groupBy("cluster_no").agg(F.count("*").alias("size"), *means).collect())
+    by_cluster = students.groupBy("cluster_no")
+    centres = sorted(by_cluster.agg(F.count("*").alias("size"), *means).collect())
     log.info("Study profiles: %s", centres)
     return Profiles(students, centres)
+
+
+def _standardised(traits: DataFrame) -> list[Column]:
+    """Each trait that varies at all, as its distance from the mean in standard deviations."""
+    # A constant's computed deviation may be a rounding error instead of 0, so compare its ends.
+    moments = (
+        F.struct(F.min(name) < F.max(name), F.avg(name), F.stddev_pop(name)) for name in TRAITS
+    )
+    return [
+        (F.col(name) - mean) / deviation
+        for name, (varies, mean, deviation) in zip(TRAITS, traits.agg(*moments).first())
+        if varies
+    ]

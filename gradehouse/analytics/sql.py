@@ -88,7 +88,8 @@ COURSE_EQUIVALENCE_GROUPS = f"""
         SELECT DISTINCT kode_mk, {caseless("nama_mk")} AS title
         FROM printed WHERE length(nama_mk) BETWEEN 1 AND 200),
     links AS MATERIALIZED (
-        SELECT DISTINCT a.kode_mk, b.kode_mk AS other FROM names AS a JOIN names AS b USING (title)),
+        SELECT DISTINCT a.kode_mk, b.kode_mk AS other
+        FROM names AS a JOIN names AS b USING (title)),
     reached(kode_mk, origin) AS (
         SELECT kode_mk, kode_mk FROM printed
         WHERE kode_mk NOT IN (SELECT kode_mk FROM links WHERE other < kode_mk)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from gradehouse.plans import merges
-from gradehouse.plans.adopt import adopt_warehouse
+from gradehouse.plans.adopt import adopt_warehouse, import_warehouse
 from gradehouse.plans.load import load_folder
 from gradehouse.plans.publish import publish
 from gradehouse.quality.audit import audit_warehouse, declared_constraints
@@ -70,6 +70,11 @@ def _adopt(spark: SparkSession, options: Namespace) -> None:
     adopt_warehouse(spark, options.data_dir, options.warehouse)
 
 
+def _import(spark: SparkSession, options: Namespace) -> None:
+    """Start a warehouse from the database that spark.gradehouse.jdbc.url names."""
+    import_warehouse(spark, _database(spark), options.warehouse)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild all pass counts and the course analysis, as after editing the grade scale."""
     print(f"refreshed: {merges.refresh_summaries(open_warehouse(spark, options.warehouse))}")
@@ -106,17 +111,15 @@ def _audit(spark: SparkSession, options: Namespace) -> int:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Copy the eight tables to the database that spark.gradehouse.jdbc.url names."""
-    database = Database.from_session(spark)
-    if database is None:
-        raise SystemExit("Name the database with --conf spark.gradehouse.jdbc.url=...")
-    publish(_star(spark, options), database).show(truncate=False)
+    publish(_star(spark, options), _database(spark)).show(truncate=False)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite each table as one Parquet folder, and list the folders no longer in use."""
+    """Fold pending upserts into their tables, and list the folders no longer in use."""
     warehouse = open_warehouse(spark, options.warehouse)
     for table in (*STAR_TABLES, LOAD_LOG, REJECTS):
-        warehouse[table].compact()
+        if options.full or warehouse[table].has_upserts():
+            warehouse[table].compact()
         for folder in warehouse[table].obsolete_folders():
             print(folder)
 
@@ -125,6 +128,13 @@ def _reading(options: Namespace) -> dict:
     return {"decoder": None if options.text else pdf_decoder(), "packed": options.packed}
 
 
+def _database(spark: SparkSession) -> Database:
+    database = Database.from_session(spark)
+    if database is None:
+        raise SystemExit("Name the database in the Spark setting spark.gradehouse.jdbc.url.")
+    return database
+
+
 def _star(spark: SparkSession, options: Namespace) -> Star:
     return Star.from_warehouse(open_warehouse(spark, options.warehouse))
 
@@ -152,6 +162,7 @@ def _parser() -> ArgumentParser:
     pack = command(_pack, "source", "target")
     pack.add_argument("--batch-id", type=int, default=1, help="number of this run")
     command(_adopt, "data_dir", "warehouse")
+    command(_import, "warehouse")
     command(_refresh, "warehouse")
     report = command(_report, "warehouse", "target")
     report.add_argument("--nrp", default="", help="the student whose GPA trend is reported")
@@ -161,5 +172,6 @@ def _parser() -> ArgumentParser:
     sql.add_argument("--rows", type=int, default=50, help="rows to show without --output")
     command(_audit, "warehouse")
     command(_publish, "warehouse")
-    command(_compact, "warehouse")
+    compact = command(_compact, "warehouse")
+    compact.add_argument("--full", action="store_true", help="rewrite every table as one folder")
     return parser

@@ -9,22 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradehouse.functions.text import SPACE, collapse_whitespace
+from gradehouse.functions.text import collapse_whitespace
 
-# The forms printed on a transcript. "~" stands for optional white space.
-_IDENTITY = r"(?s)NRP~/~Nama~([0-9]+)~/(.*?)SKS Tempuh|NRP~/~Nama~[0-9]+~/.*"
-_CREDITS = r"SKS~Tempuh~/~SKS~Lulus~([0-9]+)~/~([0-9]+)"
+# The forms printed on a transcript: the header's fields, then the parts of a course line.
+_IDENTITY = r"(?s)NRP\s*/\s*Nama\s*([0-9]+)\s*/(.*?)SKS Tempuh|NRP\s*/\s*Nama\s*[0-9]+\s*/.*"
+_CREDITS = r"SKS\s*Tempuh\s*/\s*SKS\s*Lulus\s*([0-9]+)\s*/\s*([0-9]+)"
 _STATUS = r"(?s)(Status.*?)(?:Tahap|---)|Status.*"
-_GPA = r"IPK~([0-9.]+)"
-_FOUNDATION_GPA = r"(?i)IP Tahap Persiapan~:~([0-9.]+)"
-_FOUNDATION_CREDITS = r"(?i)Total Sks Tahap Persiapan~:~([0-9]+)"
-_BACHELOR_GPA = r"(?i)IP Tahap Sarjana~:~([0-9.]+)"
-_BACHELOR_CREDITS = r"(?i)Total Sks Tahap Sarjana~:~([0-9]+)"
-_BACHELOR_MARKER = r"Tahap:~Sarjana"
+_GPA = r"IPK\s*([0-9.]+)"
+_FOUNDATION_GPA = r"(?i)IP Tahap Persiapan\s*:\s*([0-9.]+)"
+_FOUNDATION_CREDITS = r"(?i)Total Sks Tahap Persiapan\s*:\s*([0-9]+)"
+_BACHELOR_GPA = r"(?i)IP Tahap Sarjana\s*:\s*([0-9.]+)"
+_BACHELOR_CREDITS = r"(?i)Total Sks Tahap Sarjana\s*:\s*([0-9]+)"
+_BACHELOR_MARKER = r"Tahap:\s*Sarjana"
 _CODE = r"[A-Z]{2}[0-9]{5,6}"
 _HISTORY = r"[0-9]{4}/G[sn]/[A-Z]{1,2}"
 _LETTER = r"[A-Z]{1,2}"
-_ENTRY = rf"({_CODE})(.*?)([0-9])~({_HISTORY})~({_LETTER})"
+_ENTRY = rf"({_CODE})(.*?)([0-9])\s*({_HISTORY})\s*({_LETTER})"
 
 # The form and the group that hold each header field.
 _HEADER_FIELDS = {
@@ -46,7 +46,8 @@ CREDIT_FIELDS = ("sks_tempuh", "sks_lulus", "sks_persiapan", "sks_sarjana")
 
 
 def _regex(form: str) -> str:
-    return form.replace("~", f"{SPACE}*+")
+    """The form with Unicode's idea of white space, which includes no-break spaces."""
+    return f"(?U){form}"
 
 
 def printed_header(text: Column) -> Column:

@@ -48,13 +48,12 @@ def _glued_words_pattern(words: Sequence[str]) -> str:
 
 def split_camel_case(text: Column) -> Column:
     """Put a space between a lower-case and an upper-case letter: ``KalkulusDasar``."""
-    return F.regexp_replace(text, "[A-Z](?<=[a-z].)", " $0")
+    return F.regexp_replace(text, "([a-z])([A-Z])", "$1 $2")
 
 
 def collapse_whitespace(text: Column) -> Column:
     """Turn each run of Unicode white space into one plain space, and trim."""
-    # A lone plain space is already right; not matching it saves most of the replacements.
-    return F.trim(F.regexp_replace(text, f"{SPACE}(?:{SPACE}+|(?<! ))", " "))
+    return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
 
 
 def clean_page(page: Column) -> Column:

@@ -22,8 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stage(_proper_edges(links))
         merges = []
         while not merges or not edges.isEmpty():
-            merges.append(stage(_merge_targets(edges, seed=len(merges))))
-            edges = stage(_proper_edges(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
+            targets = stage(_merge_targets(edges, seed=len(merges)))
+            edges = stage(_proper_edges(_renamed(_renamed(edges, "a", targets), "b", targets)))
+            merges.append(targets)
 
         # Composing from the last, smallest pass backwards keeps all but the final join small.
         components = merges.pop()

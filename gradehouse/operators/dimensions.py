@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +59,15 @@ def attach_keys(rows: DataFrame, tables: Mapping[Table, DataFrame]) -> DataFrame
     return rows
 
 
+def has_orphans(rows: DataFrame, parents: Mapping[Table, DataFrame]) -> bool:
+    """Whether any row has an id that its dimension lacks. Only distinct ids are shuffled."""
+    unknown_ids = [
+        rows.select(table.id_column).distinct().join(members, table.id_column, "left_anti")
+        for table, members in parents.items()
+    ]
+    return bool(unknown_ids) and reduce(DataFrame.union, unknown_ids).count() > 0
+
+
 def flag_orphans(rows: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
     """Add ``is_orphan``: whether any of the row's ids is missing from its dimension."""
     flagged = rows.withColumn("is_orphan", F.lit(False))

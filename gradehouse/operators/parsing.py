@@ -20,9 +20,10 @@ _MAX_CREDITS = 2**31 - 1
 
 
 def parse_files(files: DataFrame, decoder: PageDecoder | None = None) -> DataFrame:
-    """Decode, clean and parse files, as :func:`parse_documents` but with ``page_count`` for ``text``.
+    """Decode, clean and parse files.
 
-    A file that can't be decoded has the outcome ``unreadable`` and the cause in ``error``.
+    The result is that of :func:`parse_documents`, with ``page_count`` in place of ``text``. A file
+    that can't be decoded has the outcome ``unreadable`` and the cause in ``error``.
     """
     pages = F.col("pages")
     texts = extract_pages(files, decoder).select(

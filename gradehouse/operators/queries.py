@@ -137,7 +137,7 @@ def course_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grade scale in use: each letter's weight, whether it passes and how many facts have it."""
+    """The scale in use: each letter's weight, whether it passes and how many facts have it."""
     star = Star.from_folder(spark, data_dir)
     letters = star[GRADES].join(star.tallies("id_nilai"), "id_nilai", "left")
     fact_count = F.coalesce("facts", F.lit(0)).alias("fact_count")

@@ -7,7 +7,7 @@ from gradehouse.functions.sql import ANALYSIS_MEASURES, FAILED, HEADER_FITS, col
 
 
 def _form(pattern: str) -> str:
-    return "'" + pattern.replace("~", f"{sql.SPACE}*") + "'"
+    return "'" + pattern.replace(r"\s", sql.SPACE) + "'"
 
 
 def _first(pattern: str, group: int = 1) -> str:
@@ -19,17 +19,19 @@ def _gpa_of(printed: str) -> str:
     return f"coalesce(try_cast({number} AS DECIMAL(38, 2))::DOUBLE, try_cast({number} AS DOUBLE))"
 
 
-# The forms printed on a transcript. "~" stands for optional white space.
-_IDENTITY = "(?s)NRP~/~Nama~([0-9]+)~/~(.*?)~SKS Tempuh"
-_CREDITS = "SKS~Tempuh~/~SKS~Lulus~([0-9]+)~/~([0-9]+)"
-_STATUS = "(?s)Status~(.*?)(Tahap|---)"
-_BEFORE_BACHELOR = "(?s)^(.*?)Tahap:~Sarjana"
+# The forms printed on a transcript.
+_IDENTITY = r"(?s)NRP\s*/\s*Nama\s*([0-9]+)\s*/\s*(.*?)\s*SKS Tempuh"
+_CREDITS = r"SKS\s*Tempuh\s*/\s*SKS\s*Lulus\s*([0-9]+)\s*/\s*([0-9]+)"
+_STATUS = r"(?s)Status\s*(.*?)(Tahap|---)"
+_BEFORE_BACHELOR = r"(?s)^(.*?)Tahap:\s*Sarjana"
 _GAP_AND_ENTRY = (
-    "(?s)(.*?)([A-Z]{2}[0-9]{5,6})~(.*?)~([0-9])~([0-9]{4})/(Gs|Gn)/[A-Z]{1,2}~([A-Z]{1,2})"
+    r"(?s)(.*?)([A-Z]{2}[0-9]{5,6})\s*(.*?)\s*([0-9])\s*"
+    r"([0-9]{4})/(Gs|Gn)/[A-Z]{1,2}\s*([A-Z]{1,2})"
 )
+_GROUP_NAMES = ("whole", "gap", "code", "title", "digit", "yyyy", "half", "letter")
 _ENTRY_GROUPS = ", ".join(
     f"unnest(regexp_extract_all(text, {_form(_GAP_AND_ENTRY)}, {group})) AS {name}"
-    for group, name in enumerate(("whole", "gap", "code", "title", "digit", "yyyy", "half", "letter"))
+    for group, name in enumerate(_GROUP_NAMES)
 )
 
 # From a table ``texts`` to ``headers``, ``course_rows`` and ``outcomes``.
@@ -38,12 +40,12 @@ PARSING_STEPS = f"""
         SELECT batch_id, path, {_first(_IDENTITY)} AS nrp,
                {collapsed(_first(_IDENTITY, 2))} AS nama_mahasiswa,
                {collapsed(_first(_STATUS))} AS status_mahasiswa,
-               {_first("IPK~([0-9.]+)")} AS gpa,
+               {_first(r"IPK\s*([0-9.]+)")} AS gpa,
                {_first(_CREDITS)} AS attempted, {_first(_CREDITS, 2)} AS passed,
-               {_first("(?i)IP Tahap Persiapan~:~([0-9.]+)")} AS first_gpa,
-               {_first("(?i)Total Sks Tahap Persiapan~:~([0-9]+)")} AS first_credits,
-               {_first("(?i)IP Tahap Sarjana~:~([0-9.]+)")} AS second_gpa,
-               {_first("(?i)Total Sks Tahap Sarjana~:~([0-9]+)")} AS second_credits
+               {_first(r"(?i)IP Tahap Persiapan\s*:\s*([0-9.]+)")} AS first_gpa,
+               {_first(r"(?i)Total Sks Tahap Persiapan\s*:\s*([0-9]+)")} AS first_credits,
+               {_first(r"(?i)IP Tahap Sarjana\s*:\s*([0-9.]+)")} AS second_gpa,
+               {_first(r"(?i)Total Sks Tahap Sarjana\s*:\s*([0-9]+)")} AS second_credits
         FROM texts),
     headers AS (
         SELECT batch_id, path, nrp, nama_mahasiswa, status_mahasiswa,
@@ -82,6 +84,8 @@ PARSING_STEPS = f"""
         FROM texts LEFT JOIN headers USING (batch_id, path)
                    LEFT JOIN row_counts USING (batch_id, path))"""
 
+_GPA_DIFFERENCE = rounded("earned * last_credits - last_earned * credits", "credits * last_credits")
+
 # From ``delivered`` course rows and a ``scale`` to the measures of each document's ``terms``.
 TERM_STEPS = f"""
     term_sums AS (
@@ -100,7 +104,7 @@ TERM_STEPS = f"""
                {gpa("earned_so_far", "credits_so_far")} AS ipk_saat_itu,
                CASE WHEN NOT coalesce(last_credits > 0 AND last_earned > 0, false) THEN 0
                     WHEN credits <= 0 THEN {rounded("-last_earned", "last_credits")}
-                    ELSE {rounded("earned * last_credits - last_earned * credits", "credits * last_credits")}
+                    ELSE {_GPA_DIFFERENCE}
                END AS perubahan_ips
         FROM term_history)"""
 
@@ -112,7 +116,7 @@ def _each_page(repair: Callable[[str], str]) -> str:
               FROM transcript_pages)"""
 
 
-_PARSED = f"WITH texts AS (FROM transcript_texts), {PARSING_STEPS}"
+PARSED_TEXTS = f"WITH texts AS (FROM transcript_texts), {PARSING_STEPS}"
 _MEASURED = f"WITH delivered AS (FROM enrolments), scale AS (FROM dim_nilai), {TERM_STEPS}"
 _DOCUMENT_TERM = "batch_id, path, nrp, tahun, semester"
 
@@ -126,17 +130,17 @@ ASSEMBLE_DOCUMENT = f"""
     SELECT batch_id, path, {sql.assembled("pages")} AS text, coalesce(len(pages), 0) AS page_count
     FROM transcript_pages"""
 
-EXTRACT_STUDENT = f"{_PARSED} SELECT * FROM headers"
-EXTRACT_COURSES = f"{_PARSED} SELECT * FROM course_rows"
-DECODE_TERM = f"{_PARSED} SELECT batch_id, path, row_seq, tahun, semester FROM course_rows"
-TAG_PHASE = f"{_PARSED} SELECT batch_id, path, row_seq, tahap_mk FROM course_rows"
+EXTRACT_STUDENT = f"{PARSED_TEXTS} SELECT * FROM headers"
+EXTRACT_COURSES = f"{PARSED_TEXTS} SELECT * FROM course_rows"
+DECODE_TERM = f"{PARSED_TEXTS} SELECT batch_id, path, row_seq, tahun, semester FROM course_rows"
+TAG_PHASE = f"{PARSED_TEXTS} SELECT batch_id, path, row_seq, tahap_mk FROM course_rows"
 
-INGEST_STATS = f"""{_PARSED}
+INGEST_STATS = f"""{PARSED_TEXTS}
     SELECT batch_id, count(*) AS found, count(*) FILTER (WHERE outcome = 'accepted') AS processed,
            count(*) FILTER (WHERE outcome <> 'accepted') AS failed
     FROM outcomes GROUP BY batch_id"""
 
-SWALLOWED_ROW_WARNINGS = f"""{_PARSED}
+SWALLOWED_ROW_WARNINGS = f"""{PARSED_TEXTS}
     SELECT batch_id, path, len(regexp_extract_all(text, '[A-Z]{{2}}[0-9]{{5}}')) AS codes_seen,
            coalesce(row_count, 0) AS rows_parsed, codes_seen - rows_parsed AS rows_lost
     FROM texts LEFT JOIN row_counts USING (batch_id, path) WHERE rows_lost > 0"""

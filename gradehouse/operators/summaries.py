@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.functions.numbers import percentage, ratio, sum_where
 from gradehouse.functions.records import is_failure
-from gradehouse.schema import COURSE_TERM_IDS, LETTER_COUNT_COLUMNS
+from gradehouse.schema import ANALYSIS, COURSE_TERM_IDS, LETTER_COUNT_COLUMNS, PASS_COUNTS
 
 PASS_COUNT_MEASURES = ["jml_mahasiswa_lulus", "jml_mahasiswa_tidak_lulus"]
 
@@ -52,3 +52,6 @@ def course_analysis(graded: DataFrame) -> DataFrame:
             for letter, column in LETTER_COUNT_COLUMNS.items()
         ),
     )
+
+
+SUMMARISERS = {PASS_COUNTS: pass_fail_counts, ANALYSIS: course_analysis}

@@ -1,17 +1,18 @@
-"""Starting a warehouse from tables that another system exported as Parquet."""
+"""Starting a warehouse from an existing one: Parquet exports, or a relational database."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradehouse.operators.dimensions import flag_orphans
-from gradehouse.runtime import in_parallel
+from gradehouse.operators.dimensions import flag_orphans, has_orphans
+from gradehouse.runtime import Staging, in_parallel
 from gradehouse.schema import BASE_TABLES, Table
+from gradehouse.sources.jdbc import Database
 from gradehouse.sources.tables import read_table, table_location
 from gradehouse.sources.warehouse import Warehouse, create_warehouse
 
@@ -24,31 +25,48 @@ def adopt_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
     return create_warehouse(spark, root)
 
 
+def import_warehouse(spark: SparkSession, database: Database, root: str) -> Warehouse:
+    """Create a warehouse at ``root`` that starts as a copy of the one in a relational database."""
+    warehouse = Warehouse(spark, root)
+    with Staging(spark) as stage:
+        # Dimensions are read last, so they cover the facts even if the database is in use.
+        copies = {table: stage(database.read(spark, table)) for table in reversed(BASE_TABLES)}
+        _take_over(warehouse, copies, lambda table: warehouse[table].replace(copies[table]))
+    return create_warehouse(spark, root)
+
+
 def adopt_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[Table]) -> None:
-    """Take over exported tables, with their ids, where the warehouse has no such table yet.
+    """Take over tables of a data folder without copying them.
 
-    The export is read in place and never written, so it must be kept until the tables have been
-    compacted. Only a table with orphans is copied: rows that point to no dimension row go to
-    ``<table>_orphans``, because a new member could otherwise be given that id and inherit them.
+    They are read in place and never written, so they must be kept until a full compaction.
     """
     exported = {table: read_table(warehouse.spark, data_dir, table) for table in tables}
+    _take_over(
+        warehouse, exported, lambda table: warehouse[table].link(table_location(data_dir, table))
+    )
+
+
+def _take_over(
+    warehouse: Warehouse, tables: Mapping[Table, DataFrame], take_whole: Callable[[Table], object]
+) -> None:
+    """Start each table that the warehouse lacks from the given one, with its ids.
+
+    Rows that point to no dimension row go to ``<table>_orphans`` instead, because a new member
+    could otherwise be given that id and inherit them.
+    """
 
-    def adopt(table: Table) -> None:
-        parents = {parent: exported[parent] for parent in table.parents if parent in exported}
-        unknown_ids = [
-            exported[table].select(parent.id_column).distinct().join(rows, parent.id_column, "anti")
-            for parent, rows in parents.items()
-        ]
-        if unknown_ids and reduce(DataFrame.union, unknown_ids).count():
-            log.warning("Setting aside the rows of %s that lack a dimension row", table.name)
-            flagged = flag_orphans(exported[table], parents)
-            warehouse[orphans_of(table)].replace(flagged.where("is_orphan"))
-            warehouse[table].replace(flagged.where("NOT is_orphan"))
-        else:
-            warehouse[table].link(table_location(data_dir, table))
+    def take(table: Table) -> None:
+        parents = {parent: tables[parent] for parent in table.parents if parent in tables}
+        if not has_orphans(tables[table], parents):
+            take_whole(table)
+            return
+        log.warning("Setting aside the rows of %s that lack a dimension row", table.name)
+        flagged = flag_orphans(tables[table], parents)
+        warehouse[orphans_of(table)].replace(flagged.where("is_orphan"))
+        warehouse[table].replace(flagged.where("NOT is_orphan"))
 
     absent = (table for table in tables if not warehouse[table].exists())
-    in_parallel(warehouse.spark, (partial(adopt, table) for table in absent))
+    in_parallel(warehouse.spark, (partial(take, table) for table in absent))
 
 
 def orphans_of(table: Table) -> Table:

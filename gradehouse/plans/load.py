@@ -14,6 +14,7 @@ from gradehouse.operators.admission import ROW, fact_rules, obeying, violations
 from gradehouse.operators.facts import weigh_grades
 from gradehouse.plans import merges
 from gradehouse.plans.intake import Batch, LoadCounts, batch_of_files, batch_of_rows
+from gradehouse.plans.scope import Scope
 from gradehouse.runtime import in_parallel
 from gradehouse.schema import GRADES, LOAD_LOG
 from gradehouse.sources.folders import scan_documents
@@ -37,7 +38,8 @@ def load_folder(
     """
     warehouse = create_warehouse(spark, root)
     run = next_batch_id(warehouse) if batch_id is None else batch_id
-    return load_files(warehouse, scan_documents(spark, source, packed=packed, batch_id=run), decoder)
+    files = scan_documents(spark, source, packed=packed, batch_id=run)
+    return load_files(warehouse, files, decoder)
 
 
 def load_files(
@@ -63,7 +65,8 @@ def load_grades(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
         lambda: merges.infer_students(warehouse, usable),
         lambda: merges.quarantine(warehouse, _dropped_rows(warehouse, enrolments)),
     ]
-    return merges.merge_facts(warehouse, enrolments, in_parallel(warehouse.spark, steps)[0])
+    terms, *_ = in_parallel(warehouse.spark, steps)
+    return merges.merge_facts(warehouse, enrolments, Scope(terms))
 
 
 def load_snapshots(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
@@ -72,41 +75,45 @@ def load_snapshots(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
         lambda: _load_terms(warehouse, enrolments),
         lambda: merges.infer_students(warehouse, enrolments),
     ]
-    return merges.merge_snapshots(warehouse, enrolments, in_parallel(warehouse.spark, steps)[0])
+    terms, _ = in_parallel(warehouse.spark, steps)
+    return merges.merge_snapshots(warehouse, enrolments, Scope(terms))
 
 
-def next_batch_id(warehouse: Warehouse) -> int:
-    if not warehouse[LOAD_LOG].exists():
-        return 1
-    return (warehouse.read(LOAD_LOG).agg(F.max("batch_id")).first()[0] or 0) + 1
-
-
-def load_dimensions(warehouse: Warehouse, batch: Batch) -> Column:
-    """Merge students, courses and terms. Returns the condition for the batch's terms."""
+def load_dimensions(warehouse: Warehouse, batch: Batch) -> Scope:
+    """Merge a batch's students, courses and terms. Returns the scope of its other steps."""
     steps = [
         lambda: _load_terms(warehouse, batch.enrolments),
-        lambda: merges.merge_courses(warehouse, batch.enrolments),
         lambda: merges.merge_students(warehouse, batch.headers),
+        lambda: merges.merge_courses(warehouse, batch.enrolments),
     ]
-    return in_parallel(warehouse.spark, steps)[0]
+    terms, students, _ = in_parallel(warehouse.spark, steps)
+    return Scope(terms, students)
+
+
+def next_batch_id(warehouse: Warehouse) -> int:
+    """The number after that of the last run in the load log."""
+    if not warehouse[LOAD_LOG].exists():
+        return 1
+    return (warehouse.read(LOAD_LOG).agg(F.max("batch_id")).first()[0] or 0) + 1
 
 
 def _load(warehouse: Warehouse, batch: Batch) -> LoadCounts:
-    terms = load_dimensions(warehouse, batch)
+    scope = load_dimensions(warehouse, batch)
 
     def facts_and_summaries() -> None:
-        merges.merge_facts(warehouse, batch.enrolments, terms)
-        merges.refresh_summaries(warehouse, terms)
+        merges.merge_facts(warehouse, batch.enrolments, scope)
+        merges.refresh_summaries(warehouse, scope.terms)
 
     rejects = batch.document_rejects, _dropped_rows(warehouse, batch.enrolments)
     steps = [
         facts_and_summaries,
-        lambda: merges.merge_snapshots(warehouse, batch.enrolments, terms),
+        lambda: merges.merge_snapshots(warehouse, batch.enrolments, scope),
         lambda: merges.quarantine(warehouse, *rejects),
         lambda: warehouse[LOAD_LOG].upsert(batch.documents),
         batch.counts,
     ]
-    return in_parallel(warehouse.spark, steps)[-1]
+    *_, counts = in_parallel(warehouse.spark, steps)
+    return counts
 
 
 def _load_terms(warehouse: Warehouse, enrolments: DataFrame) -> Column:

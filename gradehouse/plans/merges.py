@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 from gradehouse.operators import dimensions
 from gradehouse.operators.facts import new_facts
 from gradehouse.operators.snapshots import latest_snapshots
-from gradehouse.operators.summaries import course_analysis, pass_fail_counts, tally
+from gradehouse.operators.summaries import SUMMARISERS, tally
+from gradehouse.plans.scope import EVERYTHING, Scope, among, narrowed
 from gradehouse.runtime import Staging, in_parallel
 from gradehouse.schema import (
-    ANALYSIS,
     COURSES,
     DIMENSIONS,
     FACTS,
     GRADES,
-    PASS_COUNTS,
     REJECTS,
     SNAPSHOTS,
     STUDENTS,
@@ -38,7 +37,6 @@ from gradehouse.schema import (
     TERMS,
     Table,
 )
-from gradehouse.sources.tables import scan_filter
 from gradehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,7 +44,8 @@ log = logging.getLogger(__name__)
 
 def merge_students(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
     """Overwrite or add each student with their last header. Returns the rows written."""
-    return _upsert_keeping_ids(warehouse, STUDENTS, dimensions.latest_headers(headers))
+    stored = Scope(students=narrowed(warehouse.read(STUDENTS), headers, "nrp", headers.count()))
+    return _upsert_keeping_ids(warehouse, STUDENTS, dimensions.latest_headers(headers), stored)
 
 
 def infer_students(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
@@ -76,27 +75,24 @@ def delivered_terms(warehouse: Warehouse, enrolments: DataFrame) -> Column:
     after a stop adds none, and must still refresh their summaries.
     """
     delivered = enrolments.select(*TERM_KEY).distinct()
-    return scan_filter(warehouse.read(TERMS).join(delivered, TERM_KEY), "id_waktu")
+    return among(warehouse.read(TERMS).join(delivered, TERM_KEY), "id_waktu")
 
 
 def merge_facts(
-    warehouse: Warehouse, enrolments: DataFrame, terms: Column | None = None
+    warehouse: Warehouse, enrolments: DataFrame, scope: Scope = EVERYTHING
 ) -> DataFrame:
-    """Add the grades not stored yet. The dimensions must be merged first. Returns the new facts.
-
-    ``terms`` is the condition from :func:`delivered_terms`; it only saves reading.
-    """
-    members = {table: warehouse.read(table) for table in DIMENSIONS}
-    return warehouse[FACTS].append(new_facts(enrolments, _read(warehouse, FACTS, terms), members))
+    """Add the grades not stored yet, once the dimensions are merged. Returns the new facts."""
+    members = {table: scope.read(warehouse, table) for table in DIMENSIONS}
+    return warehouse[FACTS].append(new_facts(enrolments, scope.read(warehouse, FACTS), members))
 
 
 def merge_snapshots(
-    warehouse: Warehouse, enrolments: DataFrame, terms: Column | None = None
+    warehouse: Warehouse, enrolments: DataFrame, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Overwrite or add the snapshot of each delivered student and term. Returns those written."""
     latest = latest_snapshots(enrolments, warehouse.read(GRADES))
-    members = {table: warehouse.read(table) for table in (TERMS, STUDENTS)}
-    return _upsert_keeping_ids(warehouse, SNAPSHOTS, dimensions.attach_ids(latest, members), terms)
+    members = {table: scope.read(warehouse, table) for table in (TERMS, STUDENTS)}
+    return _upsert_keeping_ids(warehouse, SNAPSHOTS, dimensions.attach_ids(latest, members), scope)
 
 
 def refresh_summaries(
@@ -106,17 +102,15 @@ def refresh_summaries(
 
     ``terms`` limits the work to some terms, unless a summary has never been filled.
     """
-    if any(warehouse[table].is_empty() for table in tables):
-        terms = None
+    scope = EVERYTHING if any(warehouse[table].is_empty() for table in tables) else Scope(terms)
     with Staging(warehouse.spark) as stage:
-        tallies = stage(tally(_read(warehouse, FACTS, terms)))
+        tallies = stage(tally(scope.read(warehouse, FACTS)))
         graded = tallies.join(warehouse.read(GRADES), "id_nilai")
-        fresh = {PASS_COUNTS: pass_fail_counts(graded), ANALYSIS: course_analysis(graded)}
-        written = in_parallel(
-            warehouse.spark,
-            (partial(_upsert_keeping_ids, warehouse, table, fresh[table]) for table in tables),
+        steps = (
+            partial(_upsert_keeping_ids, warehouse, table, SUMMARISERS[table](graded), scope)
+            for table in tables
         )
-    refreshed = written[0].count()
+        refreshed = in_parallel(warehouse.spark, steps)[0].count()
     log.info("Refreshed the summaries of %d course terms", refreshed)
     return refreshed
 
@@ -127,12 +121,7 @@ def quarantine(warehouse: Warehouse, *rejects: DataFrame) -> DataFrame:
 
 
 def _upsert_keeping_ids(
-    warehouse: Warehouse, table: Table, rows: DataFrame, terms: Column | None = None
+    warehouse: Warehouse, table: Table, rows: DataFrame, scope: Scope
 ) -> DataFrame:
-    stored = {table: _read(warehouse, table, terms)}
+    stored = {table: scope.read(warehouse, table)}
     return warehouse[table].upsert(dimensions.attach_ids(rows, stored, "left"))
-
-
-def _read(warehouse: Warehouse, table: Table, terms: Column | None) -> DataFrame:
-    rows = warehouse.read(table)
-    return rows if terms is None else rows.where(terms)

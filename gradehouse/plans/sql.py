@@ -6,7 +6,7 @@ New ids can have any value, so the statements go by natural keys. Those whose na
 
 from gradehouse.functions import sql
 from gradehouse.functions.sql import FAILED, HEADER_FITS, IS_TRANSCRIPT, READABLE_TEXT
-from gradehouse.operators.sql import PARSING_STEPS, TERM_STEPS
+from gradehouse.operators.sql import PARSED_TEXTS, PARSING_STEPS, TERM_STEPS
 
 _FACT_KEY = "nrp, kode_mk, tahun, semester"
 _LOAD_ORDER = "ORDER BY batch_id, path, row_seq"
@@ -37,12 +37,19 @@ _FROM_ALL_ROWS = f"""
 
 # Each opening state defines the ``scale`` and whether the stored tables count.
 
-_ONTO_STORED = "scale AS (FROM dim_nilai), opening AS (SELECT true AS kept)"
+_STANDARD_SCALE = """
+    (VALUES ('A', 4.0), ('AB', 3.5), ('B', 3.0), ('BC', 2.5), ('C', 2.0), ('D', 1.0), ('E', 0.0))
+    AS standard(huruf_nilai, bobot_nilai)"""
 
-_ONTO_NOTHING = """
-    scale(huruf_nilai, bobot_nilai) AS (
-        VALUES ('A', 4.0), ('AB', 3.5), ('B', 3.0), ('BC', 2.5), ('C', 2.0), ('D', 1.0), ('E', 0.0)),
-    opening AS (SELECT false AS kept)"""
+_ONTO_NOTHING = f"scale AS (FROM {_STANDARD_SCALE}), opening AS (SELECT false AS kept)"
+
+_ONTO_TABLES = "scale AS (FROM dim_nilai), opening AS (SELECT true AS kept)"
+
+_ONTO_WAREHOUSE = f"""
+    scale AS (
+        SELECT huruf_nilai, bobot_nilai FROM dim_nilai
+        UNION ALL FROM {_STANDARD_SCALE} WHERE NOT EXISTS (FROM dim_nilai)),
+    opening AS (SELECT true AS kept)"""
 
 _KEPT = "(SELECT kept FROM opening)"
 
@@ -100,9 +107,9 @@ _MERGED = f"""
         SELECT *, false FROM old_snapshots ANTI JOIN terms USING (nrp, tahun, semester))"""
 
 FILES_INTO_NOTHING = f"WITH {_FROM_FILES}, {_ONTO_NOTHING}, {_MERGED}"
-FILES_INTO_STORED = f"WITH {_FROM_FILES}, {_ONTO_STORED}, {_MERGED}"
-DOCUMENTS_INTO_STORED = f"WITH {_FROM_DOCUMENTS}, {_ONTO_STORED}, {_MERGED}"
-ROWS_INTO_STORED = f"WITH {_FROM_ALL_ROWS}, {_ONTO_STORED}, {_MERGED}"
+FILES_INTO_STORED = f"WITH {_FROM_FILES}, {_ONTO_WAREHOUSE}, {_MERGED}"
+DOCUMENTS_INTO_STORED = f"WITH {_FROM_DOCUMENTS}, {_ONTO_WAREHOUSE}, {_MERGED}"
+ROWS_INTO_STORED = f"WITH {_FROM_ALL_ROWS}, {_ONTO_TABLES}, {_MERGED}"
 
 LOAD_TRANSCRIPT_FOLDER = f"""{FILES_INTO_NOTHING}
     SELECT {_FACT_KEY}, nama_mahasiswa, nama_mk, tahap_mk, huruf_nilai,
@@ -152,7 +159,7 @@ PARSE_TRANSCRIPT_FOLDER = f"""WITH {_FROM_FILES}
     LEFT JOIN (FROM delivered_headers JOIN row_counts USING (batch_id, path)) AS loaded
               USING (batch_id, path)"""
 
-VALIDATE_DOCUMENTS = f"WITH texts AS (FROM transcript_texts), {PARSING_STEPS} SELECT * FROM outcomes"
+VALIDATE_DOCUMENTS = f"{PARSED_TEXTS} SELECT * FROM outcomes"
 
 CREATE_WAREHOUSE = """
     WITH stored(table_name, row_count, weight_total) AS (

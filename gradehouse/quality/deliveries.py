@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,17 +60,19 @@ def reconcile_header_totals(
     headers: DataFrame, enrolments: DataFrame, grades: DataFrame
 ) -> DataFrame:
     """Each header's printed credits and GPA beside those that its course rows add up to."""
-    pairs = {
-        "sks_tempuh": ("credits", "row_credits"),
-        "sks_lulus": ("credits_passed", "row_credits_passed"),
-        "ipk_kumulatif": ("gpa", "row_gpa"),
-    }
-    printed = headers.select(*DOCUMENT_KEY, *pairs).distinct()
-    compared = printed.join(credit_totals(enrolments, grades), DOCUMENT_KEY, "left").select(
-        *printed.columns, *(F.coalesce(total, F.lit(0)).alias(name) for total, name in pairs.values())
+    printed = headers.select(*DOCUMENT_KEY, "sks_tempuh", "sks_lulus", "ipk_kumulatif").distinct()
+    compared = printed.join(credit_totals(enrolments, grades), DOCUMENT_KEY, "left")
+    credits, passed, gpa = (
+        F.coalesce(name, F.lit(0)) for name in ("credits", "credits_passed", "gpa")
+    )
+    credits_agree = (F.col("sks_tempuh") == credits) & (F.col("sks_lulus") == passed)
+    return compared.select(
+        *printed.columns,
+        credits.alias("row_credits"),
+        passed.alias("row_credits_passed"),
+        gpa.alias("row_gpa"),
+        (credits_agree & (F.col("ipk_kumulatif") == gpa)).alias("agrees"),
     )
-    equal = (F.col(header) == F.col(name) for header, (_, name) in pairs.items())
-    return compared.withColumn("agrees", reduce(and_, equal))
 
 
 def classify_file_arrivals(files: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def student_status_changes(headers: DataFrame) -> DataFrame:
 
 
 def course_attribute_conflicts(enrolments: DataFrame, courses: DataFrame) -> DataFrame:
-    """The codes printed with several names, credits or phases, of which only the first is stored."""
+    """The codes printed with several names, credits or phases; only the first is stored."""
     attributes = ["nama_mk", "sks_mk", "tahap_mk"]
     rows = enrolments.select(*ROW_KEY, "kode_mk", *attributes).distinct()
     variants = rows.groupBy("kode_mk", *attributes).count()

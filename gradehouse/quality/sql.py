@@ -105,12 +105,14 @@ AUDIT_WAREHOUSE = " UNION ALL ".join(
 
 def _declared_rules(table: Table) -> dict[str, str]:
     if table in SUMMARIES:
-        groups = "SELECT DISTINCT id_mk, id_waktu FROM fact_transkrip JOIN dim_nilai USING (id_nilai)"
+        graded = "fact_transkrip JOIN dim_nilai USING (id_nilai)"
         nothing = "SELECT 1 WHERE false"
-        orphans = f"FROM ({groups}) WHERE {_orphans(table)}"
+        orphans = f"SELECT DISTINCT id_mk, id_waktu FROM {graded} WHERE {_orphans(table)}"
         return {"missing_value": nothing, "duplicate_key": nothing, "orphan": orphans}
     conditions = {
-        "missing_value": [f"{name} IS NULL" for name in table.columns if name not in table.optional],
+        "missing_value": [
+            f"{name} IS NULL" for name in table.columns if name not in table.optional
+        ],
         "text_too_long": [f"length({name}) > {most}" for name, most in table.max_lengths.items()],
         "orphan": [_orphans(table)] if table.parents else [],
     }

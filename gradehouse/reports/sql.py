@@ -13,7 +13,9 @@ _DESC, _ASC = "DESC NULLS LAST", "ASC NULLS FIRST"
 
 
 def _ranked(rows: str, order: str, ties: str) -> str:
-    return f"SELECT *, rank() OVER (ORDER BY {order}) AS rank_no FROM ({rows}) ORDER BY rank_no, {ties}"
+    return f"""
+        SELECT *, rank() OVER (ORDER BY {order}) AS rank_no
+        FROM ({rows}) ORDER BY rank_no, {ties}"""
 
 
 def _students_by(column: str, kind: str, direction: str) -> str:

@@ -30,7 +30,9 @@ def status_counts(star: Star) -> DataFrame:
     # Counting exact spellings first leaves the costly collation a handful of rows.
     spellings = star[STUDENTS].groupBy("status_mahasiswa").count()
     statuses = spellings.groupBy(caseless(F.col("status_mahasiswa")).alias("status")).agg(
-        F.min("status_mahasiswa").alias("status_mahasiswa"), F.sum("count").alias("jumlah_mahasiswa")
+        F.min("status_mahasiswa").alias("status_mahasiswa"), F.sum("count").alias(
+            "jumlah_mahasiswa"
+        )
     )
     return statuses.drop("status")
 

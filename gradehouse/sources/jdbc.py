@@ -6,32 +6,33 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradehouse.runtime import is_local
 from gradehouse.schema import Table
 
 _SETTINGS_PREFIX = "spark.gradehouse.jdbc."
-_ROWS_PER_INSERT = 10_000
+_ROWS_PER_TRIP = 10_000
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC address, with ``properties`` such as ``user`` and ``password``.
 
-    ``connections`` is the most that are open for one table.
+    ``connections`` is the most that are open for one table. ``table_names`` gives the database's
+    own name for a table, where that differs.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    table_names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database | None:
         """The database that ``spark.gradehouse.jdbc.url`` names, if it is set.
 
-        ``spark.gradehouse.jdbc.connections`` limits the connections, and every other setting
-        under that prefix is a connection property.
+        Under the same prefix, ``connections`` limits the connections, ``table.<name>`` renames a
+        table, and every other setting is a connection property.
         """
         settings = {
             name.removeprefix(_SETTINGS_PREFIX): value
@@ -40,7 +41,9 @@ class Database:
         }
         url = settings.pop("url", None)
         connections = int(settings.pop("connections", cls.connections))
-        return cls(url, settings, connections) if url else None
+        renamed = [name for name in settings if name.startswith("table.")]
+        table_names = {name.removeprefix("table."): settings.pop(name) for name in renamed}
+        return cls(url, settings, connections, table_names) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -55,19 +58,18 @@ class Database:
     def write(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. A table that exists keeps its indexes and grants."""
         dealt = table.conform(rows).repartition(self.connections, table.id_column)
-        writer = dealt.write.options(truncate="true", batchsize=_ROWS_PER_INSERT)
-        writer.jdbc(self.url, table.name, "overwrite", dict(self.properties))
+        writer = dealt.write.options(truncate="true", batchsize=_ROWS_PER_TRIP)
+        writer.jdbc(self.url, self._name(table), "overwrite", dict(self.properties))
 
-    def read(self, table: Table, like: DataFrame) -> DataFrame:
-        """The whole table. The ids of ``like`` only decide how it is cut among connections."""
-        ids = F.col(table.id_column)
-        lowest, highest = like.agg(F.min(ids), F.max(ids)).first()
-        return like.sparkSession.read.jdbc(
-            self.url,
-            table.name,
-            column=table.id_column,
-            lowerBound=lowest or 0,
-            upperBound=highest or 0,
-            numPartitions=min(self.connections, max((highest or 0) - (lowest or 0), 1)),
-            properties=dict(self.properties),
-        )
+    def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The whole table, with one range of ids per connection."""
+        name, properties = self._name(table), {"fetchsize": str(_ROWS_PER_TRIP), **self.properties}
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        ids = dialect.quoteIdentifier(table.id_column)
+        ends = f"(SELECT MIN({ids}) AS lowest, MAX({ids}) AS highest FROM {name}) id_range"
+        lowest, highest = spark.read.jdbc(self.url, ends, properties=properties).fillna(0).first()
+        ranges = table.id_column, lowest, highest, self.connections
+        return table.conform(spark.read.jdbc(self.url, name, *ranges, properties=properties))
+
+    def _name(self, table: Table) -> str:
+        return self.table_names.get(table.name, table.name)

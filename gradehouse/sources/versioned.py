@@ -105,6 +105,10 @@ class VersionedTable:
         kind = UPSERT if self._data_commits() else REPLACE
         return self._write(kind, self._with_ids(self._clustered(rows), keep=True))
 
+    def has_upserts(self) -> bool:
+        """Whether readers have to merge changes, which a compaction would spare them."""
+        return any(commit.kind == UPSERT for commit in self._live_commits())
+
     def compact(self) -> None:
         """Rewrite the table as one folder of plain Parquet."""
         if [commit.kind for commit in self._data_commits()] not in ([], [REPLACE]):

@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.operators.dimensions import attach_keys
-from gradehouse.operators.summaries import course_analysis, pass_fail_counts, tally
-from gradehouse.schema import ANALYSIS, FACTS, GRADES, PASS_COUNTS, STAR_TABLES, Table
+from gradehouse.operators.summaries import SUMMARISERS, tally
+from gradehouse.schema import COURSES, FACTS, GRADES, STAR_TABLES, SUMMARIES, Table
 from gradehouse.sources.tables import read_table
 from gradehouse.sources.warehouse import Warehouse
 
-_SUMMARISERS = {PASS_COUNTS: pass_fail_counts, ANALYSIS: course_analysis}
 _LABEL_COLUMNS = ("nama_mahasiswa", "status_mahasiswa", "nama_mk")
 
 
 class Star:
     """Indexed by table, as in ``star[STUDENTS]``. Each table is opened once, when first used.
 
-    ``open_table`` may give ``None`` for a summary, which is then derived from the facts.
+    ``open_table`` may give ``None`` for a summary, which is then derived from the facts, or from
+    ``tallies`` where those stand in for them.
     """
 
     def __init__(
@@ -34,7 +34,7 @@ class Star:
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Star:
         """A data folder that holds the dimensions, facts and snapshots as plain Parquet."""
         return cls(
-            lambda table: None if table in _SUMMARISERS else read_table(spark, data_dir, table)
+            lambda table: None if table in SUMMARIES else read_table(spark, data_dir, table)
         )
 
     @classmethod
@@ -44,7 +44,7 @@ class Star:
         filled = (
             table
             for table in reversed(STAR_TABLES)
-            if table not in _SUMMARISERS or not warehouse[table].is_empty()
+            if table not in SUMMARIES or not warehouse[table].is_empty()
         )
         return cls({table: warehouse.read(table) for table in filled}.get)
 
@@ -52,8 +52,7 @@ class Star:
         if table not in self._opened:
             rows = self._open_table(table)
             if rows is None:
-                summarise = _SUMMARISERS[table]
-                rows = summarise(self.graded_tallies("id_mk", "id_waktu"))
+                rows = SUMMARISERS[table](self.graded_tallies("id_mk", "id_waktu"))
             self._opened[table] = rows
         return self._opened[table]
 
@@ -73,16 +72,22 @@ class Star:
 
     def tallies(self, *by: str) -> DataFrame:
         """The number of ``facts`` per ``by``: any of ``id_mk``, ``id_waktu`` and ``id_nilai``."""
-        return tally(self[FACTS] if self._tallies is None else self._tallies, by)
+        return tally(self._tally_source(), by)
 
     def graded_tallies(self, *by: str) -> DataFrame:
         """Tallies per ``by`` and grade, with the grade's letter and weight."""
         return self.tallies(*by, "id_nilai").join(self[GRADES], "id_nilai")
 
+    def for_courses(self, condition: Column) -> Star:
+        """The same state with only some courses, so that only their facts are tallied."""
+        courses = self[COURSES].where(condition)
+        chosen = self._tally_source().join(courses, "id_mk", "left_semi")
+        return Star(lambda table: courses if table is COURSES else self._open_table(table), chosen)
+
     def tallied_once(self, stage: Callable[[DataFrame], DataFrame]) -> Star:
         """The same state, in which all tallies and summaries share one pass over the facts."""
         tallies = stage(self.tallies("id_mk", "id_waktu", "id_nilai"))
-        return Star(lambda table: None if table in _SUMMARISERS else self[table], tallies)
+        return Star(lambda table: None if table in SUMMARIES else self[table], tallies)
 
     def register_views(self, *, ignore_case: bool = False) -> None:
         """Offer each table under its name to ``spark.sql``.
@@ -94,3 +99,6 @@ class Star:
             labels = [name for name in _LABEL_COLUMNS if ignore_case and name in table.columns]
             lenient = {name: F.collate(name, "UNICODE_CI_AI") for name in labels}
             self[table].withColumns(lenient).createOrReplaceTempView(table.name)
+
+    def _tally_source(self) -> DataFrame:
+        return self[FACTS] if self._tallies is None else self._tallies

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gradehouse.operators.admission import course_name_rules, obeying
 from gradehouse.operators.summaries import PASS_COUNT_MEASURES, pass_fail_counts, tally
 from gradehouse.operators.winners import first_per_key
+from gradehouse.plans.scope import among, narrowed
 from gradehouse.runtime import Staging
 from gradehouse.schema import ENROLMENTS, ROW_KEY, TERM_KEY, Table
-from gradehouse.sources.tables import scan_filter
 from gradehouse.sources.warehouse import Warehouse
 from gradehouse.streaming.runner import start
 
@@ -58,11 +58,12 @@ def track_pass_counts(
 def fold_grades(tables: Warehouse, usable: DataFrame) -> None:
     """Merge usable rows into ``first_grades`` and recount the course terms that they touch."""
     with Staging(tables.spark) as stage:
-        touched = stage(usable.select(*_COURSE_TERM).distinct())
-        years = scan_filter(touched, "tahun")
+        touched = stage(usable.groupBy(*_COURSE_TERM).count())
+        years, row_count = among(touched, "tahun"), touched.agg(F.sum("count")).first()[0] or 0
 
         order = F.struct(*ROW_KEY)
-        known = tables.read(FIRST_GRADES).where(years).select(*_ATTEMPT, order.alias("known"))
+        stored = narrowed(tables.read(FIRST_GRADES).where(years), usable, "nrp", row_count)
+        known = stored.select(*_ATTEMPT, order.alias("known"))
         candidates = first_per_key(usable, _ATTEMPT, ROW_KEY).join(known, _ATTEMPT, "left")
         tables[FIRST_GRADES].upsert(candidates.where(F.isnull("known") | (order < F.col("known"))))
 

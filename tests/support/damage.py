@@ -19,7 +19,9 @@ _TABLES = (
 
 
 def write_damaged_copy(source, target):
-    stored = {table: pq.read_table(f"{source}/{table.name}.parquet").to_pylist() for table in _TABLES}
+    stored = {
+        table: pq.read_table(f"{source}/{table.name}.parquet").to_pylist() for table in _TABLES
+    }
     added = {**_odd_documents(), **_odd_parsed_rows(), **_odd_stored_rows(stored)}
     for table in _TABLES:
         rows = [*stored[table], *added.get(table, ())]
@@ -35,7 +37,12 @@ def _odd_documents():
         schema.TEXTS: [(9, path, text, None) for path, text in named],
         schema.PAGES: [
             *((9, path, [text, None, text], None) for path, text in named),
-            (9, "words.pdf", ["a b c Medan xkedan xdanke MEDANé tokeIoT    padadari_"], None),
+            (
+                9,
+                "words.pdf",
+                ["a b c Medan xkedan xdanke MEDANé tokeIoT \u00a0\u2028 padadari_"],
+                None,
+            ),
         ],
         schema.FILES: [
             *(file(path, text, 9) for path, text in named),
@@ -48,10 +55,12 @@ def _odd_documents():
 
 
 def _odd_parsed_rows():
-    statuses = ["Cuti", "CUTÍ", None, None, "", "Putus Studi", "Putus Studi", "S" * 51]
+    statuses = ["Cuti", "CUTÍ", None, None, "", "Putus Studi", "Putus\u00a0Studi", "S" * 51]
     # One student on a third of all headers, with a course row in every other document.
     prints = [
-        header(batch_id=n % 3, path=f"hot{n}.pdf", status_mahasiswa=statuses[n % 8], sks_tempuh=n % 7)
+        header(
+            batch_id=n % 3, path=f"hot{n}.pdf", status_mahasiswa=statuses[n % 8], sks_tempuh=n % 7
+        )
         for n in range(90)
     ]
     printed_rows = [
@@ -69,7 +78,9 @@ def _odd_parsed_rows():
             enrolment(4, huruf_nilai="a", tahun=2025),
             enrolment(5, huruf_nilai="CD", tahun=2025, semester="Genap"),
             enrolment(6, nrp="another student in the same file"),
-            enrolment(1, path="b.pdf", nrp="12345", kode_mk="OD000001", tahun=2014, semester="Pendek"),
+            enrolment(
+                1, path="b.pdf", nrp="12345", kode_mk="OD000001", tahun=2014, semester="Pendek"
+            ),
         ],
     }
 
@@ -81,7 +92,9 @@ def _odd_stored_rows(stored):
     student, course, term, grade, fact, snapshot = map(unused, schema.BASE_TABLES)
     failing = next(row["id_nilai"] for row in stored[schema.GRADES] if row["huruf_nilai"] == "E")
     catalogue = sorted(row["id_mk"] for row in stored[schema.COURSES])
-    often_failed = sorted({row["id_mk"] for row in stored[schema.FACTS] if row["id_nilai"] == failing})
+    often_failed = sorted(
+        {row["id_mk"] for row in stored[schema.FACTS] if row["id_nilai"] == failing}
+    )
     long_record = list(dict.fromkeys([*often_failed, *catalogue[:90]]))
     # An orphan's missing id is the very one that its dimension would give out next.
     facts = [
@@ -99,11 +112,11 @@ def _odd_stored_rows(stored):
         schema.STUDENTS: [
             (student, "12345", "", "NORMAL/AKTÍF", 9.99, 0, 2**31 - 1, -9.99, 0, 9.99, 0),
             (student + 1, "1", "N" * 101, "Normal/Aktif ", -1, None, -(2**31), 0, 0, None, 0),
-            (student + 2, "2", "Tanpa Angka", "Putus Studi"),
+            (student + 2, "2", "Tanpa Angka", "Putus\u00a0Studi"),
         ],
         schema.COURSES: [
             (course, "OD000001", "SISTÉM BASIS DATA", 99, "Profesi"),
-            (course + 1, "OD000002", "Sistem Basis Data", 0, "P" * 51),
+            (course + 1, "OD000002", "Sistem\u00a0Basis Data", 0, "P" * 51),
         ],
         schema.TERMS: [(term, 2014, "Pendek")],
         schema.GRADES: [(grade, "CD", 1.55)],

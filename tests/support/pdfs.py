@@ -24,7 +24,11 @@ def pdf_of_streams(streams, *, deflate=True, font=PLAIN_FONT, trailer=b""):
             b"<< /Type /Page /Parent 2 0 R /MediaBox [0 0 595 842] /Contents %d 0 R" % (number + 1)
             + b" /Resources << /Font << /F1 3 0 R >> >> >>"
         )
-        objects[number + 1] = b"<< /Length %d %b >>\nstream\n%b\nendstream" % (len(data), coding, data)
+        objects[number + 1] = b"<< /Length %d %b >>\nstream\n%b\nendstream" % (
+            len(data),
+            coding,
+            data,
+        )
 
     body, offsets = b"%PDF-1.4\n", {}
     for number in sorted(objects, reverse=True):

@@ -70,7 +70,7 @@ ODD_TEXTS = [
     transcript(nrp="007", name="", status=""),
     transcript(name="\U0001f393" * 100),
     transcript(name="X" * 101),
-    transcript(name="Tono \n Contoh ", status="Y" * 50),
+    transcript(name="Tono\u00a0\n Contoh\u2003", status="Y" * 50),
     transcript("XY100006 Etika 2 A XY100007 Fisika 3 2023/Gs/B B"),
     transcript("XY100006 Etika 2 2023/Gs/A XY100007 Fisika 3 2023/Gs/B B"),
     transcript("XY100008 Magang; $1 12 2024/Gn/A A XY100009 Tanpa Nilai"),

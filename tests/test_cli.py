@@ -14,7 +14,8 @@ from tests.support.transcripts import BUDI, SARI
 def root(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("cli")
     files = {"a.pdf": pdf_of_text(SARI), "b.pdf": pdf_of_text(BUDI), "c.pdf": "no PDF"}
-    source, packed, root = write_files(folder / "source", files), folder / "packed", folder / "warehouse"
+    source = write_files(folder / "source", files)
+    packed, root = folder / "packed", folder / "warehouse"
     assert main(["pack", source, str(packed)], spark) == 0
     assert main(["load", str(packed), str(root), "--packed"], spark) == 0
     return str(root)
@@ -37,11 +38,11 @@ def test_rejects_say_why_a_file_failed(spark, root, capsys):
     assert "c.pdf is unreadable" in capsys.readouterr().out
 
 
-def test_compaction_leaves_one_plain_parquet_folder_per_table(spark, root, capsys):
+def test_full_compaction_leaves_one_plain_parquet_folder_per_table(spark, root, capsys):
     warehouse = Warehouse(spark, root)
     superseded = warehouse[FACTS].live_folders()
 
-    main(["compact", root], spark)
+    main(["compact", root, "--full"], spark)
 
     folders = [folder for table in STAR_TABLES for folder in warehouse[table].live_folders()]
     assert [spark.read.parquet(folder).count() for folder in folders] == [2, 5, 3, 7, 7, 4, 5, 5]

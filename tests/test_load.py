@@ -4,9 +4,11 @@ import shutil
 
 import pytest
 
-from gradehouse.plans import merges
+from gradehouse.operators.snapshots import SNAPSHOT_MEASURES
+from gradehouse.plans import merges, scope
 from gradehouse.plans.adopt import adopt_warehouse, orphans_of
-from gradehouse.plans.load import load_batch, load_folder, load_grades
+from gradehouse.plans.intake import batch_of_rows
+from gradehouse.plans.load import load_batch, load_dimensions, load_folder, load_grades
 from gradehouse.quality.audit import declared_constraints
 from gradehouse.reports import courses, students, terms
 from gradehouse.schema import (
@@ -78,15 +80,15 @@ def test_a_folder_fills_all_eight_tables(first_load):
     star = Star.from_warehouse(first_load)
 
     assert [star[table].count() for table in STAR_TABLES] == [2, 5, 3, 7, 7, 4, 5, 5]
-    assert set_of(star.with_keys(SNAPSHOTS), "nrp", "tahun", "semester", *list(SNAPSHOTS.columns)[3:]) == {
+    assert set_of(star.with_keys(SNAPSHOTS), "nrp", "tahun", "semester", *SNAPSHOT_MEASURES) == {
         (SARI_NRP, 2023, "Gasal", 2.5, 6, 3, 2, 2.5, 0),
         (SARI_NRP, 2023, "Genap", 3.17, 6, 6, 2, 2.83, 0.67),
         (SARI_NRP, 2024, "Gasal", 3.5, 4, 4, 1, 3, 0.33),
         (BUDI_NRP, 2023, "Gasal", 2.57, 7, 7, 2, 2.57, 0),
     }
     summaries = star.with_keys(ANALYSIS).join(star[PASS_COUNTS], ["id_mk", "id_waktu"])
-    measures = "jml_mahasiswa_lulus", "jumlah_nilai_d", "rata_rata_bobot_nilai", "persentase_kelulusan"
-    assert set_of(summaries, "kode_mk", *measures) == {
+    means = "rata_rata_bobot_nilai", "persentase_kelulusan"
+    assert set_of(summaries, "kode_mk", "jml_mahasiswa_lulus", "jumlah_nilai_d", *means) == {
         ("XY100001", 2, 0, 3.5, 100),
         ("XY100002", 1, 1, 1.5, 50),
         ("XY100003", 1, 0, 3.5, 100),
@@ -142,7 +144,10 @@ def test_a_reissue_overwrites_the_student_and_snapshots_but_no_fact(first_load,
     for table in (COURSES, FACTS, PASS_COUNTS, ANALYSIS):
         assert before[table.name] < after[table.name]
         assert len(after[table.name]) == len(before[table.name]) + 1
-    assert set_of(star[STUDENTS], "nrp", "status_mahasiswa") == {(SARI_NRP, "Lulus"), (BUDI_NRP, "Cuti")}
+    assert set_of(star[STUDENTS], "nrp", "status_mahasiswa") == {
+        (SARI_NRP, "Lulus"),
+        (BUDI_NRP, "Cuti"),
+    }
     snapshots = set_of(star.with_keys(SNAPSHOTS), "nrp", "tahun", "semester", "ips")
     assert {(SARI_NRP, 2023, "Gasal", 3.5), (BUDI_NRP, 2023, "Gasal", 2.57)} < snapshots
 
@@ -184,6 +189,30 @@ def test_a_load_that_died_is_finished_by_running_it_again(
     assert by_natural_keys(contents(warehouse)) == by_natural_keys(contents(second_load))
 
 
+def test_a_small_delivery_meets_only_its_own_part_of_the_warehouse(spark, first_load, tmp_path):
+    warehouse = copy_of(first_load, tmp_path)
+    delivery = frame(spark, HEADERS, [header()]), frame(spark, ENROLMENTS, [enrolment()])
+
+    with batch_of_rows(*delivery) as batch:
+        narrow = load_dimensions(warehouse, batch)
+
+    sizes = [narrow.read(warehouse, table).count() for table in (STUDENTS, FACTS, SNAPSHOTS)]
+    assert sizes == [1, 2, 1]
+
+
+def test_a_delivery_too_large_for_any_shortcut_loads_the_same(
+    spark, first_load, second_load, reissue, tmp_path, monkeypatch, settings
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scope, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(scope, "MAX_LISTED_VALUES", 0)
+    warehouse = copy_of(first_load, tmp_path)
+
+    load_folder(spark, reissue, warehouse.root)
+
+    assert by_natural_keys(contents(warehouse)) == by_natural_keys(contents(second_load))
+
+
 def test_split_loads_equal_one_load(spark, second_load, tmp_path):
     files = {"batch_id=2/a.pdf": SARI, "batch_id=2/b.pdf": BUDI, "batch_id=10/a.pdf": SARI_REISSUED}
     at_once = Warehouse(spark, tmp_path / "warehouse")

@@ -70,7 +70,9 @@ def test_failure_forecast_ranks_held_out_failures_high_without_seeing_them(spark
 
 def test_gpa_forecast_beats_the_mean_without_seeing_the_held_out_term(spark, medium_dir):
     star = Star.from_folder(spark, medium_dir)
-    snapshots = rows_of(star.with_keys(SNAPSHOTS, TERMS), "tahun", "semester", "id_waktu", "id_mahasiswa", "ips")
+    snapshots = rows_of(
+        star.with_keys(SNAPSHOTS, TERMS), "tahun", "semester", "id_waktu", "id_mahasiswa", "ips"
+    )
     latest = max(snapshots)[2]
     earlier = [row[3:] for row in snapshots if row[2] != latest]
     continuing = {row[3:] for row in snapshots if row[2] == latest and row[3] in dict(earlier)}
@@ -84,7 +86,9 @@ def test_gpa_forecast_beats_the_mean_without_seeing_the_held_out_term(spark, med
     baseline = abs(actual - np.mean([ips for _, ips in earlier])).mean()
     assert 0 <= predicted.min() and predicted.max() <= 4
     assert error <= 0.85 * baseline
-    assert forecast.quality == pytest.approx({"mean_absolute_error": error, "baseline_error": baseline})
+    assert forecast.quality == pytest.approx(
+        {"mean_absolute_error": error, "baseline_error": baseline}
+    )
 
     zeroed = {
         name: F.when(F.col("id_waktu") != latest, F.col(name)).otherwise(0)
@@ -131,7 +135,9 @@ def test_profiles_explain_most_of_the_spread(spark, medium_dir):
     assert [centre["size"] for centre in profiles.centres] == [len(cluster) for cluster in clusters]
 
 
-@pytest.mark.parametrize("gpas", [[], [3.1] * 5, [3.1, 0.7] * 4], ids=["none", "equal", "two kinds"])
+@pytest.mark.parametrize(
+    "gpas", [[], [3.1] * 5, [3.1, 0.7] * 4], ids=["none", "equal", "two kinds"]
+)
 def test_equal_students_share_a_profile(spark, gpas):
     rows = [snapshot(student, student, 1, ips, credits=0) for student, ips in enumerate(gpas)]
 

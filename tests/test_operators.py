@@ -20,7 +20,9 @@ from tests.support.builders import frame, rows_of, set_of, star_of
 
 def test_winners_bring_all_their_columns_even_null_ones(spark):
     columns = {"key": "string", "order": "string", "value": "int"}
-    rows = frame(spark, columns, [("k", "a", 1), ("k", "B", None), ("k", "é", 3), ("j", "z", 4)] * 2)
+    rows = frame(
+        spark, columns, [("k", "a", 1), ("k", "B", None), ("k", "é", 3), ("j", "z", 4)] * 2
+    )
 
     assert set_of(first_per_key(rows, ["key"], ["order"])) == {("k", "B", None), ("j", "z", 4)}
     assert set_of(last_per_key(rows, ["key"], ["order"])) == {("k", "é", 3), ("j", "z", 4)}
@@ -30,12 +32,18 @@ def test_repeats_are_summed_once_for_any_position_and_value(spark):
     rng = random.Random(5)
     positions = [*range(-70, 200), 2**31 - 1, -(2**31)]
     values = [0, 1, 7, 15, 16, -1, -17, 2**31 - 1, -(2**31)]
-    rows = [(key, place, rng.choice(values)) for key in range(6) for place in rng.sample(positions, 150)]
-    delivered = frame(spark, {"key": "int", "place": "int", "value": "int"}, rows + rng.choices(rows, k=2000))
+    rows = [
+        (key, place, rng.choice(values)) for key in range(6) for place in rng.sample(positions, 150)
+    ]
+    delivered = frame(
+        spark, {"key": "int", "place": "int", "value": "int"}, rows + rng.choices(rows, k=2000)
+    )
 
     totals = sum_once(delivered, ["key"], "place", {"value": 4})
 
-    assert set_of(totals) == {(key, 150, sum(v for k, _, v in rows if k == key)) for key in range(6)}
+    assert set_of(totals) == {
+        (key, 150, sum(v for k, _, v in rows if k == key)) for key in range(6)
+    }
 
 
 @pytest.mark.parametrize("descending", [True, False])
@@ -84,7 +92,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     ]
 
     found = defaultdict(set)
-    for node, component in set_of(connected_components(frame(spark, {"a": "int", "b": "int"}, links))):
+    for node, component in set_of(
+        connected_components(frame(spark, {"a": "int", "b": "int"}, links))
+    ):
         found[component].add(node)
 
     assert sorted(found.values(), key=min) == [set(group) for group in groups]
@@ -99,7 +109,9 @@ def test_failure_pairs_are_exact_however_lists_are_divided(spark, short_list):
         spark,
         {
             COURSES: [(course, f"C{99 - course}", "Kuliah", 3, "Sarjana") for course in range(40)],
-            FACTS: [(n, *attempt, n % 2, 7, 0) for n, attempt in enumerate(attempts + attempts[:9])],
+            FACTS: [
+                (n, *attempt, n % 2, 7, 0) for n, attempt in enumerate(attempts + attempts[:9])
+            ],
         },
     )
 
@@ -116,7 +128,11 @@ def test_pass_counts_add_to_previous_ones(spark):
     tallies = frame(spark, columns, [(1, 1, "A", 2), (1, 1, "D", 1), (2, 1, "E", 4)])
     previous = frame(spark, PASS_COUNTS, [(7, 1, 1, 10, 20), (8, 3, 1, 5, 0)])
 
-    assert set_of(pass_fail_counts(tallies, previous)) == {(1, 1, 12, 21), (2, 1, 0, 4), (3, 1, 5, 0)}
+    assert set_of(pass_fail_counts(tallies, previous)) == {
+        (1, 1, 12, 21),
+        (2, 1, 0, 4),
+        (3, 1, 5, 0),
+    }
 
 
 def test_a_shared_value_is_sorted_in_many_tasks(spark, settings):

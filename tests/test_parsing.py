@@ -23,7 +23,14 @@ def texts(spark, *values):
 def test_files_give_their_headers_and_rows(spark):
     parsed = parsing.parse_files(frame(spark, FILES, [file("a.pdf", SARI), file("b.pdf", BUDI)]))
 
-    header = ("nrp", "nama_mahasiswa", "status_mahasiswa", "ipk_kumulatif", "sks_tempuh", "sks_lulus")
+    header = (
+        "nrp",
+        "nama_mahasiswa",
+        "status_mahasiswa",
+        "ipk_kumulatif",
+        "sks_tempuh",
+        "sks_lulus",
+    )
     assert rows_of(parsed, "outcome", "page_count", *header) == [
         ("accepted", 2, "900023000001", "Sari Contoh", "Normal/Aktif", 3.0, 16, 13),
         ("accepted", 1, "900022000002", "Budi Contoh", "Cuti", 2.57, 7, 7),
@@ -63,7 +70,9 @@ def test_each_fault_gives_its_outcome(spark):
 def test_printed_gpas_are_rounded_half_up(spark):
     printed = {"3,50": 3.0, "3.": 3.0, ".5": 0.5, "3.125": 3.13, "2.675": 2.68, "035": 35.0}
 
-    students = parsing.extract_students(texts(spark, *(transcript(gpa=f"IPK {p}") for p in printed)))
+    students = parsing.extract_students(
+        texts(spark, *(transcript(gpa=f"IPK {p}") for p in printed))
+    )
 
     assert [row.ipk_kumulatif for row in students.collect()] == list(printed.values())
 
@@ -80,22 +89,33 @@ def test_printed_gpas_are_rounded_half_up(spark):
             ("XY100006", "Etika 2 A XY100007 Fisika", 3, "B"),
             1,
         ),
-        ("XY100006 Etika 2 2023/Gs/A XY100007 Fisika 3 2023/Gs/B B", ("XY100006", "Etika", 2, "XY"), 1),
+        (
+            "XY100006 Etika 2 2023/Gs/A XY100007 Fisika 3 2023/Gs/B B",
+            ("XY100006", "Etika", 2, "XY"),
+            1,
+        ),
     ],
 )
 def test_damaged_course_lines(spark, line, row, lost):
     parsed = parsing.parse_documents(texts(spark, line))
 
-    assert rows_of(parsing.course_rows(parsed), "kode_mk", "nama_mk", "sks_mk", "huruf_nilai") == [row]
+    columns = "kode_mk", "nama_mk", "sks_mk", "huruf_nilai"
+    assert rows_of(parsing.course_rows(parsed), *columns) == [row]
     assert rows_of(parsing.swallowed_rows(parsed), "rows_lost") == [(1,)] * lost
 
 
 def test_equal_rows_take_the_phase_of_their_own_place(spark):
-    text = f"{'\U0001f393' * 60} {ONE_COURSE} Tahap:\nSarjana {ONE_COURSE} Tahap: Persiapan {ONE_COURSE}"
+    # Characters that take two UTF-16 units each would shift an offset that counted those.
+    text = "\U0001f393" * 60 + ONE_COURSE
+    text += f" Tahap:\nSarjana {ONE_COURSE} Tahap: Persiapan {ONE_COURSE}"
 
     rows = parsing.extract_courses(texts(spark, text))
 
-    assert rows_of(rows, "row_seq", "tahap_mk") == [(1, "Persiapan"), (2, "Sarjana"), (3, "Sarjana")]
+    assert rows_of(rows, "row_seq", "tahap_mk") == [
+        (1, "Persiapan"),
+        (2, "Sarjana"),
+        (3, "Sarjana"),
+    ]
 
 
 def test_scrambled_transcripts_parse_as_the_plain_patterns_do(spark, tmp_path):
@@ -104,7 +124,7 @@ def test_scrambled_transcripts_parse_as_the_plain_patterns_do(spark, tmp_path):
 
     def scrambled():
         kept = [rng.choice(words) if rng.random() < 0.04 else word for word in words]
-        gaps = rng.choices([" ", "", "\n "], [30, 2, 1], k=len(kept))
+        gaps = rng.choices([" ", "", "\n\u00a0"], [30, 2, 1], k=len(kept))
         return "".join(word + gap for word, gap in zip(kept, gaps) if rng.random() > 0.02)
 
     rows = [(1, f"{number}.pdf", scrambled()) for number in range(1500)]
@@ -112,7 +132,9 @@ def test_scrambled_transcripts_parse_as_the_plain_patterns_do(spark, tmp_path):
     documents = read_table(spark, tmp_path, TEXTS)
 
     assert_matches_sql(parsing.extract_students(documents), sql.EXTRACT_STUDENT, tmp_path)
-    assert_matches_sql(plain_types(parsing.extract_courses(documents)), sql.EXTRACT_COURSES, tmp_path)
+    assert_matches_sql(
+        plain_types(parsing.extract_courses(documents)), sql.EXTRACT_COURSES, tmp_path
+    )
     outcomes = parsing.parse_documents(documents).select("batch_id", "path", "outcome", "nrp")
     assert_matches_sql(outcomes, VALIDATE_DOCUMENTS, tmp_path)
 

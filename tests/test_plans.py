@@ -23,7 +23,9 @@ def lines_with(plan, operator):
 
 
 def test_reports_read_only_the_columns_they_need(spark, small_dir):
-    assert "ReadSchema: struct<id_mk:bigint>" in plan_of(reports.course_popularity(spark, small_dir))
+    assert "ReadSchema: struct<id_mk:bigint>" in plan_of(
+        reports.course_popularity(spark, small_dir)
+    )
     assert "ReadSchema: struct<nrp:string>" in plan_of(reports.cohort_sizes(spark, small_dir))
 
 

@@ -1,9 +1,12 @@
 """Delivery over JDBC, to an embedded in-memory database."""
 
+from dataclasses import replace
+
 import pytest
 
+from gradehouse.plans.adopt import import_warehouse
 from gradehouse.plans.publish import DeliveryError, publish
-from gradehouse.schema import COURSES, FACTS, PASS_COUNTS, STUDENTS, TERMS
+from gradehouse.schema import BASE_TABLES, COURSES, FACTS, PASS_COUNTS, STUDENTS, TERMS
 from gradehouse.sources.jdbc import Database
 from tests.support.builders import rows_of, set_of, star_of
 
@@ -39,6 +42,19 @@ def test_values_survive_and_publishing_twice_doubles_nothing(spark, star, databa
     assert rows_of(counts) == [(1, 1, 1, 1)]
 
 
+def test_a_warehouse_can_start_from_a_database_with_its_own_table_names(
+    spark, star, database, tmp_path
+):
+    renamed = replace(database, table_names={STUDENTS.name: "registered_students"})
+    for table in BASE_TABLES:
+        renamed.write(table, star[table])
+
+    warehouse = import_warehouse(spark, renamed, tmp_path)
+
+    for table in BASE_TABLES:
+        assert set_of(warehouse.read(table)) == set_of(star[table])
+
+
 def test_a_table_that_arrives_changed_is_reported(star, database):
     class Lossy(Database):
         def write(self, table, rows):

@@ -7,18 +7,28 @@ from tests.support.builders import rows_of, set_of, star_of
 
 def students_with(spark, column, values):
     rows = [
-        {"id_mahasiswa": n, "nrp": str(n), "nama_mahasiswa": "", "status_mahasiswa": "Cuti", column: value}
+        {
+            "id_mahasiswa": n,
+            "nrp": str(n),
+            "nama_mahasiswa": "",
+            "status_mahasiswa": "Cuti",
+            column: value,
+        }
         for n, value in enumerate(values)
     ]
     return star_of(spark, {STUDENTS: rows})
 
 
 def test_nobody_is_above_a_mean_that_all_share(spark):
-    assert students.above_mean_gpa(students_with(spark, "ipk_kumulatif", [3.1] * 7 + [None])).isEmpty()
+    star = students_with(spark, "ipk_kumulatif", [3.1] * 7 + [None])
+
+    assert students.above_mean_gpa(star).isEmpty()
 
 
 def test_statuses_merge_by_case_and_accent_only(spark):
-    star = students_with(spark, "status_mahasiswa", ["Cuti", "CUTÍ", "cuti", "Cuti ", "", None, None])
+    star = students_with(
+        spark, "status_mahasiswa", ["Cuti", "CUTÍ", "cuti", "Cuti ", "", None, None]
+    )
 
     assert set_of(students.status_counts(star)) == {("CUTÍ", 3), ("Cuti ", 1), ("", 1), (None, 2)}
 
@@ -40,7 +50,9 @@ def test_a_mean_exactly_between_two_values_goes_up(spark):
     assert rows_of(courses.course_mean_grade(star)) == [("XY100001", "Logika", 0.001563, 1)]
 
 
-def test_a_new_edition_replaces_the_last_and_empty_reports_are_written(spark, tmp_path, monkeypatch):
+def test_a_new_edition_replaces_the_last_and_empty_reports_are_written(
+    spark, tmp_path, monkeypatch
+):
     reports = catalogue.standing_reports("")
     monkeypatch.setattr(catalogue, "standing_reports", lambda nrp: [reports[0], reports[12]])
 
@@ -49,5 +61,6 @@ def test_a_new_edition_replaces_the_last_and_empty_reports_are_written(spark, tm
         ranking, pass_rates = catalogue.write_reports(spark, star, tmp_path, "").collect()
 
     assert (ranking.name, ranking.row_count, pass_rates.row_count) == ("q01_gpa_desc", 2, 0)
-    assert rows_of(spark.read.parquet(ranking.folder), "ipk_kumulatif", "rank_no") == [(4, 1), (2.5, 2)]
+    written = spark.read.parquet(ranking.folder)
+    assert rows_of(written, "ipk_kumulatif", "rank_no") == [(4, 1), (2.5, 2)]
     assert "persentase_kelulusan" in spark.read.parquet(pass_rates.folder).columns

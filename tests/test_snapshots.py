@@ -29,12 +29,16 @@ CAREERS = {
 @pytest.fixture(scope="module")
 def careers(spark):
     rows = [
-        enrolment(10 * year + place, nrp=name, path=name, tahun=year, sks_mk=sks, huruf_nilai=letter)
+        enrolment(
+            10 * year + place, nrp=name, path=name, tahun=year, sks_mk=sks, huruf_nilai=letter
+        )
         for name, (terms, _) in CAREERS.items()
         for year, courses in enumerate(terms)
         for place, (sks, letter) in enumerate(courses)
     ]
-    return sorted(rows_of(snapshots(spark, rows), "nrp", "tahun", "ips", "ipk_saat_itu", "perubahan_ips"))
+    return sorted(
+        rows_of(snapshots(spark, rows), "nrp", "tahun", "ips", "ipk_saat_itu", "perubahan_ips")
+    )
 
 
 @pytest.mark.parametrize("name", CAREERS)

@@ -17,8 +17,16 @@ LISTING = ("batch_id", "path", "size_bytes")
 
 
 def test_only_pdf_names_directly_in_the_folder_count(spark, tmp_path):
-    taken = {"X.PDF": "x", "a b+c%20 (1).pdf": "xx", "é[1]{2}*.pdf": "xxx", "e.pdf": "", "_h.pdf": "x"}
-    ignored = dict.fromkeys(["notes.txt", "a.pdf.bak", "sub/c.pdf", "year=2020/d.pdf", "d.pdf/e.pdf"], "x")
+    taken = {
+        "X.PDF": "x",
+        "a b+c%20 (1).pdf": "xx",
+        "é[1]{2}*.pdf": "xxx",
+        "e.pdf": "",
+        "_h.pdf": "x",
+    }
+    ignored = dict.fromkeys(
+        ["notes.txt", "a.pdf.bak", "sub/c.pdf", "year=2020/d.pdf", "d.pdf/e.pdf"], "x"
+    )
     source = write_files(tmp_path / "in [box] 100%", {**taken, **ignored, "sub/empty.pdf": ""})
 
     listed = scan_documents(spark, source, batch_id=7)

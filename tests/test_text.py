@@ -20,16 +20,31 @@ def apply(spark, function, values, kind="string"):
     [
         (
             text.rejoin_split_words,
-            {"Logi ka": "Logika", "a b c": "ab c", "a b": "ab", "a  b": "a  b", "é b A B": "é b A B"},
+            {
+                "Logi ka": "Logika",
+                "a b c": "ab c",
+                "a\u00a0b": "ab",
+                "a  b": "a  b",
+                "é b A B": "é b A B",
+            },
         ),
         (
             text.detach_conjunctions,
             {"Medan": "Me dan", "AIRDAN.": "AIR DAN.", "xkedan": "x ke dan", "xdanke": "xdan ke"},
         ),
-        (text.detach_conjunctions, {same: same for same in ("dan", "Medané", "Medan_", "édan", "Medan2")}),
+        (
+            text.detach_conjunctions,
+            {same: same for same in ("dan", "Medané", "Medan_", "édan", "Medan2")},
+        ),
         (text.split_camel_case, {"KalkulusDasar": "Kalkulus Dasar", "IoT": "Io T", "éA": "éA"}),
-        (text.collapse_whitespace, {"\n a \t b c ": "a b c", " ": "", "a​b": "a​b"}),
-        (text.clean_page, {"Internet of Things": "Internetof Things", "Air dan\nApi": "Air dan Api", None: ""}),
+        (
+            text.collapse_whitespace,
+            {"\n a \t b\u2003c\u00a0": "a b c", " ": "", "a\u200bb": "a\u200bb"},
+        ),
+        (
+            text.clean_page,
+            {"Internet of Things": "Internetof Things", "Air dan\nApi": "Air dan Api", None: ""},
+        ),
     ],
 )
 def test_repair(spark, function, cases):
@@ -63,7 +78,7 @@ def test_one_scan_detaches_what_a_scan_per_word_would(spark, words):
 
 def test_cleaning_changes_only_white_space(spark):
     rng = random.Random(2)
-    pages = ["".join(rng.choices("adnkeDAN \n\t é1/$\\", k=40)) for _ in range(500)]
+    pages = ["".join(rng.choices("adnkeDAN \n\t\u00a0é1/$\\", k=40)) for _ in range(500)]
 
     cleaned = apply(spark, text.clean_page, pages)
 
@@ -79,7 +94,14 @@ def test_pages_are_cleaned_alone_and_each_ends_a_line(spark):
 
 
 def test_labels_ignore_case_and_accents_but_not_white_space(spark):
-    labels = ["Putus Studi", "PUTUS STUDÍ", "putus studí", "Putus Studi", "Putus Studi ", None]
+    labels = [
+        "Putus Studi",
+        "PUTUS STUDÍ",
+        "putus studi\u0301",
+        "Putus\u00a0Studi",
+        "Putus Studi ",
+        None,
+    ]
 
     matches = apply(spark, lambda label: text.reads_as(label, "Putus Studi"), labels)
 

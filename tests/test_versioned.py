@@ -32,7 +32,12 @@ def test_the_last_upsert_wins_and_a_reader_keeps_its_state(spark, notes):
     notes.upsert(frame(spark, NOTES, [("a", 1, "second"), (None, 2, "second")]))
     notes.upsert(frame(spark, NOTES, [("a", 1, None), ("c", 3, "third")]))
 
-    assert set_of(notes.read()) == {("a", 1, None), ("b", 1, "first"), (None, 2, "second"), ("c", 3, "third")}
+    assert set_of(notes.read()) == {
+        ("a", 1, None),
+        ("b", 1, "first"),
+        (None, 2, "second"),
+        ("c", 3, "third"),
+    }
     assert rows_of(opened, "note") == [("first",)] * 3
 
 
@@ -40,7 +45,9 @@ def test_a_failed_write_is_invisible_and_does_not_block_the_next(spark, notes):
     notes.append(frame(spark, NOTES, [("a", 1, "kept")]))
     doomed = spark.range(8).select(F.col("id").alias("key"), F.lit(1).alias("year"))
     with pytest.raises(Exception, match="disk on fire"):
-        notes.replace(doomed.withColumn("note", F.when(F.col("key") > 6, F.raise_error("disk on fire"))))
+        notes.replace(
+            doomed.withColumn("note", F.when(F.col("key") > 6, F.raise_error("disk on fire")))
+        )
     # What a process that died just before its marker leaves behind.
     write_parquet(Path(notes.location) / "commit=3" / "part.parquet", NOTES, [("x", 1, "lost")])
 
