@@ -58,11 +58,14 @@ def adjusted_course_difficulty(star: Star, iterations: int = 10) -> DataFrame:
     turn. The grades are partitioned by student once; after that only course levels move.
     """
     facts, weights = F.col("facts"), F.col("weights")
+    spark = star[FACTS].sparkSession
+    # Spark does not resize cached partitions, so their number follows the size of the facts.
+    partitions = max(star[FACTS].rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     graded = (
         star.joined(FACTS, COURSES, GRADES)
         .groupBy("id_mahasiswa", "id_mk")
         .agg(F.count("*").alias("facts"), F.sum("bobot_nilai").cast("double").alias("weights"))
-        .repartition("id_mahasiswa")
+        .repartition(partitions, "id_mahasiswa")
         .sortWithinPartitions("id_mahasiswa")
         .persist()
     )
@@ -80,7 +83,7 @@ def adjusted_course_difficulty(star: Star, iterations: int = 10) -> DataFrame:
     try:
         overall_mean = graded.agg(F.sum(weights) / F.sum(facts)).first()[0]
         levels = refit(graded.withColumn("level", F.lit(overall_mean).cast("double")))
-        with Staging(graded.sparkSession) as stage:
+        with Staging(spark) as stage:
             for _ in range(iterations - 1):
                 levels = refit(graded.join(stage(levels.select("id_mk", "level")), "id_mk"))
             levels = materialize(levels, "course-levels")

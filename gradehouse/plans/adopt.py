@@ -57,16 +57,17 @@ def _take_over(
 
     def take(table: Table) -> None:
         parents = {parent: tables[parent] for parent in table.parents if parent in tables}
-        if not has_orphans(tables[table], parents):
+        if warehouse[table].exists():
+            log.warning("Keeping %s as it is, since the warehouse already has it", table.name)
+        elif has_orphans(tables[table], parents):
+            log.warning("Setting aside the rows of %s that lack a dimension row", table.name)
+            flagged = flag_orphans(tables[table], parents)
+            warehouse[orphans_of(table)].replace(flagged.where("is_orphan"))
+            warehouse[table].replace(flagged.where("NOT is_orphan"))
+        else:
             take_whole(table)
-            return
-        log.warning("Setting aside the rows of %s that lack a dimension row", table.name)
-        flagged = flag_orphans(tables[table], parents)
-        warehouse[orphans_of(table)].replace(flagged.where("is_orphan"))
-        warehouse[table].replace(flagged.where("NOT is_orphan"))
-
-    absent = (table for table in tables if not warehouse[table].exists())
-    in_parallel(warehouse.spark, (partial(take, table) for table in absent))
+
+    in_parallel(warehouse.spark, (partial(take, table) for table in tables))
 
 
 def orphans_of(table: Table) -> Table:

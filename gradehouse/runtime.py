@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradehouse import storage
 from gradehouse.schema import FILE_KEY
@@ -83,12 +84,15 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> l
     return [future.result() for future in futures]
 
 
-def spread(deliveries: DataFrame) -> DataFrame:
+def spread(deliveries: DataFrame, splits_per_core: float = 2) -> DataFrame:
     """Deal out, file by file, a delivery that is too small to keep every core busy.
 
-    One of more than two splits per core is left alone, so this never shuffles a large input.
+    One of more than ``splits_per_core`` is left alone, so this never shuffles a large input. The
+    default suits text, which costs far more to parse than to move.
     """
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    if deliveries.rdd.getNumPartitions() > 2 * cores:
+    if deliveries.rdd.getNumPartitions() > splits_per_core * cores:
         return deliveries
-    return deliveries.repartition(cores, *FILE_KEY)
+    # Course rows stay together, in runs of 1,024, so that they still combine within a task.
+    run_of_rows = [F.shiftright("row_seq", 10)] if "row_seq" in deliveries.columns else []
+    return deliveries.repartition(cores, *FILE_KEY, *run_of_rows)
