@@ -46,8 +46,8 @@ CREDIT_FIELDS = ("sks_tempuh", "sks_lulus", "sks_persiapan", "sks_sarjana")
 
 
 def _regex(form: str) -> str:
-    """The form with Unicode's idea of white space, which includes no-break spaces."""
-    return f"(?U){form}"
+    """The form with Unicode's white space, which includes no-break spaces, but ASCII's cases."""
+    return f"(?U-u){form}"
 
 
 def printed_header(text: Column) -> Column:

@@ -43,7 +43,10 @@ def _glued_words_pattern(words: Sequence[str]) -> str:
     for word in map(re.escape, words):
         choices.append(f"{word}(?={split_off}{_WORD_END})")
         split_off = f"(?:{word})?{split_off}"
-    return f"(?i)(?<=[a-z])(?:{'|'.join(choices)})"
+    # One look at the next two letters rules out most places before any word is tried.
+    openings = list(zip(*words))[:2]
+    likely = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in openings)
+    return f"(?i)(?={likely})(?<=[a-z])(?:{'|'.join(choices)})"
 
 
 def split_camel_case(text: Column) -> Column:

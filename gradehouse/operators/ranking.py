@@ -6,14 +6,13 @@ are accumulated, and each row looks its rank up.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType
+from pyspark.sql.types import IntegerType
 
-# A decimal of up to this many digits has fewer than 20,000 values, however large the table is.
-_BROADCAST_DIGITS = 4
+from gradehouse.runtime import materialize
 
 
 def rank_rows(
@@ -22,28 +21,30 @@ def rank_rows(
     """Add ``rank_no``, 1 plus the number of rows ahead, and sort by it and then by ``ties``.
 
     Null is the lowest value. Sorting on ``ties`` as well lets Spark split a value that many rows
-    share. ``by`` is a narrow decimal, a 32-bit integer or a count: n rows can make only about
-    sqrt(2n) different counts, so none of these has more values than one task can accumulate.
+    share.
+
+    ``by`` is any 32-bit integer, or a measure with few enough values to broadcast whatever the
+    table's size: a GPA has 2,000, a rounded mean or percentage at most twenty million, and n facts
+    can make only about sqrt(2n) different counts.
     """
-    kind = rows.schema[by].dataType
     order = F.desc if descending else F.asc
     counts = rows.groupBy(F.col(by).alias("value")).count()
-
-    if isinstance(kind, IntegerType):
-        # At worst 65,536 bands of 65,536 values: accumulate within bands, then across them.
-        counts = counts.withColumn("band", F.coalesce(F.shiftright("value", 16), F.lit(-(2**16))))
-        bands = counts.groupBy("band").agg(F.sum("count").alias("count"))
-        offsets = bands.select("band", _ahead(Window.orderBy(order("band"))).alias("offset"))
-        counts = counts.join(F.broadcast(offsets), "band")
-        ahead = F.col("offset") + _ahead(Window.partitionBy("band").orderBy(order("value")))
+    if isinstance(rows.schema[by].dataType, IntegerType):
+        ahead = materialize(_ahead_by_band(counts, order), "ranks")
     else:
-        ahead = _ahead(Window.orderBy(order("value")))
-
-    ranks = counts.select("value", (ahead + 1).alias("rank_no"))
-    if isinstance(kind, DecimalType) and kind.precision <= _BROADCAST_DIGITS:
-        ranks = F.broadcast(ranks)
-    ranked = rows.join(ranks, F.col(by).eqNullSafe(F.col("value"))).drop("value")
-    return ranked.orderBy("rank_no", *ties)
+        ahead = F.broadcast(counts.withColumn("ahead", _ahead(Window.orderBy(order("value")))))
+    ranked = rows.join(ahead, F.col(by).eqNullSafe(F.col("value")))
+    rank_no = (F.col("ahead") + 1).alias("rank_no")
+    return ranked.select(*rows.columns, rank_no).orderBy("rank_no", *ties)
+
+
+def _ahead_by_band(counts: DataFrame, order: Callable[[str], Column]) -> DataFrame:
+    """Accumulate within at most 65,536 bands of 65,536 values each, and then across them."""
+    banded = counts.withColumn("band", F.coalesce(F.shiftright("value", 16), F.lit(-(2**16))))
+    bands = banded.groupBy("band").agg(F.sum("count").alias("count"))
+    offsets = bands.select("band", _ahead(Window.orderBy(order("band"))).alias("offset"))
+    ahead = F.col("offset") + _ahead(Window.partitionBy("band").orderBy(order("value")))
+    return banded.join(F.broadcast(offsets), "band").select("value", ahead.alias("ahead"))
 
 
 def _ahead(window: WindowSpec) -> Column:

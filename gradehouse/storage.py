@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -46,6 +46,15 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(match.getPath().getName() for match in _glob(spark, folder, pattern))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in a scan's own listing, which is never copied into Python."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = hadoop_path(spark, location)
     stream = file_system.open(path)

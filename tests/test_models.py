@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradehouse.analytics import queries
+from gradehouse.analytics.courses import approx_students_per_course
 from gradehouse.analytics.forecasts import predict_course_failure, predict_term_gpa
 from gradehouse.analytics.profiles import TRAITS, cluster_student_profiles
-from gradehouse.schema import COURSES, FACTS, SNAPSHOTS, TERMS
+from gradehouse.schema import COURSES, ENROLMENTS, FACTS, SNAPSHOTS, TERMS
 from gradehouse.star import Star
-from tests.support.builders import rows_of, set_of, star_of
+from tests.support.builders import enrolment, frame, rows_of, set_of, star_of
 from tests.support.compare import assert_same_rows, run_sql
 
 TWO_YEARS = [(1, 2022, "Genap"), (2, 2023, "Gasal")]
@@ -42,6 +43,18 @@ def test_student_estimates_are_close_to_the_exact_counts(spark, data_root):
         assert abs(estimate - students) <= max(2, 0.05 * students)
 
 
+def test_a_student_counts_once_however_many_rows_show_them(spark):
+    rows = [
+        *[enrolment()] * 50,
+        *(enrolment(nrp=nrp, huruf_nilai=None, nama_mk=None) for nrp in ("7", "07", "7")),
+        enrolment(kode_mk="xy100001", nrp=""),
+    ]
+
+    estimates = approx_students_per_course(frame(spark, ENROLMENTS, rows))
+
+    assert set_of(estimates) == {("XY100001", 53, 3), ("xy100001", 1, 1)}
+
+
 def test_failure_forecast_ranks_held_out_failures_high_without_seeing_them(spark, medium_dir):
     star = Star.from_folder(spark, medium_dir)
     _, held_out = run_sql(

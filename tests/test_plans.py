@@ -51,10 +51,13 @@ def test_top_students_are_cut_down_before_the_shuffle(spark, small_dir):
 
 
 @pytest.mark.parametrize("query", [reports.gpa_desc, reports.credits_asc, reports.pass_rates])
-def test_only_counts_of_values_meet_in_one_task(spark, small_dir, query):
-    inputs = re.findall(r"Exchange SinglePartition.*\n(.*)", plan_of(query(spark, small_dir)))
+def test_only_counts_of_values_meet_in_one_task(spark, data_root, query):
+    plan = plan_of(query(spark, data_root / "sf0.01"))
 
-    assert inputs and all("HashAggregate" in line for line in inputs)
+    inputs = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
+    assert all("HashAggregate" in line for line in inputs)
+    assert "BuildRight" in lines_with(plan, "Join")[0]
+    assert "Exchange rangepartitioning(rank_no" in plan
 
 
 def test_course_rows_are_combined_before_their_first_shuffle(spark, small_dir):
