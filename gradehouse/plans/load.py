@@ -15,7 +15,7 @@ from gradehouse.operators.facts import weigh_grades
 from gradehouse.plans import merges
 from gradehouse.plans.intake import Batch, LoadCounts, batch_of_files, batch_of_rows
 from gradehouse.plans.scope import Scope
-from gradehouse.runtime import in_parallel
+from gradehouse.runtime import in_parallel, spread
 from gradehouse.schema import GRADES, LOAD_LOG
 from gradehouse.sources.folders import scan_documents
 from gradehouse.sources.pages import PageDecoder
@@ -57,7 +57,10 @@ def load_batch(warehouse: Warehouse, headers: DataFrame, enrolments: DataFrame)
 
 
 def load_grades(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
-    """Fold course rows that come without headers into the facts alone. Returns the new facts."""
+    """Fold course rows that come without headers into the facts alone. Returns the new facts.
+
+    The summaries lag behind until :func:`gradehouse.plans.merges.refresh_summaries` runs.
+    """
     usable = obeying(weigh_grades(enrolments, warehouse.read(GRADES)), fact_rules())
     steps = [
         lambda: _load_terms(warehouse, enrolments),
@@ -66,7 +69,7 @@ def load_grades(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
         lambda: merges.quarantine(warehouse, _dropped_rows(warehouse, enrolments)),
     ]
     terms, *_ = in_parallel(warehouse.spark, steps)
-    return merges.merge_facts(warehouse, enrolments, Scope(terms))
+    return merges.merge_facts(warehouse, spread(enrolments, splits_per_core=0.5), Scope(terms))
 
 
 def load_snapshots(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def _load(warehouse: Warehouse, batch: Batch) -> LoadCounts:
         facts_and_summaries,
         lambda: merges.merge_snapshots(warehouse, batch.enrolments, scope),
         lambda: merges.quarantine(warehouse, *rejects),
-        lambda: warehouse[LOAD_LOG].upsert(batch.documents),
+        lambda: warehouse[LOAD_LOG].upsert(batch.outcomes),
         batch.counts,
     ]
     *_, counts = in_parallel(warehouse.spark, steps)

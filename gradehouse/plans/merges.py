@@ -44,8 +44,8 @@ log = logging.getLogger(__name__)
 
 def merge_students(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
     """Overwrite or add each student with their last header. Returns the rows written."""
-    stored = Scope(students=narrowed(warehouse.read(STUDENTS), headers, "nrp", headers.count()))
-    return _upsert_keeping_ids(warehouse, STUDENTS, dimensions.latest_headers(headers), stored)
+    scope = Scope(students=narrowed(warehouse.read(STUDENTS), headers, "nrp", headers.count()))
+    return _upsert_keeping_ids(warehouse, STUDENTS, dimensions.latest_headers(headers), scope)
 
 
 def infer_students(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
