@@ -10,10 +10,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import DecimalType, IntegerType
 
 from gradehouse.runtime import materialize
 
+# A decimal of up to this many digits has fewer than 20,000 values, however large the table is.
+_BROADCAST_DIGITS = 4
+
+
+def rank_groups(groups: DataFrame, by: str, ties: Sequence[str]) -> DataFrame:
+    """:func:`rank_rows`, highest first, for an aggregate that should be computed only once."""
+    return rank_rows(materialize(groups, "unranked"), by, ties)
+
 
 def rank_rows(
     rows: DataFrame, by: str, ties: Sequence[str], *, descending: bool = True
@@ -23,16 +31,21 @@ def rank_rows(
     Null is the lowest value. Sorting on ``ties`` as well lets Spark split a value that many rows
     share.
 
-    ``by`` is any 32-bit integer, or a measure with few enough values to broadcast whatever the
-    table's size: a GPA has 2,000, a rounded mean or percentage at most twenty million, and n facts
-    can make only about sqrt(2n) different counts.
+    ``by`` is any 32-bit integer, or a measure whose values one task can accumulate whatever the
+    table's size: a rounded mean or percentage has some millions at most, and n facts can make
+    only about sqrt(2n) different counts.
     """
+    kind = rows.schema[by].dataType
     order = F.desc if descending else F.asc
     counts = rows.groupBy(F.col(by).alias("value")).count()
-    if isinstance(rows.schema[by].dataType, IntegerType):
-        ahead = materialize(_ahead_by_band(counts, order), "ranks")
+    if isinstance(kind, IntegerType):
+        ahead = _ahead_by_band(counts, order)
     else:
-        ahead = F.broadcast(counts.withColumn("ahead", _ahead(Window.orderBy(order("value")))))
+        ahead = counts.select("value", _ahead(Window.orderBy(order("value"))).alias("ahead"))
+
+    # Without a known size here, Spark might rather send the rows to the ranks' single partition.
+    is_tiny = isinstance(kind, DecimalType) and kind.precision <= _BROADCAST_DIGITS
+    ahead = F.broadcast(ahead) if is_tiny else materialize(ahead, "ranks")
     ranked = rows.join(ahead, F.col(by).eqNullSafe(F.col("value")))
     rank_no = (F.col("ahead") + 1).alias("rank_no")
     return ranked.select(*rows.columns, rank_no).orderBy("rank_no", *ties)

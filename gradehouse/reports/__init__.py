@@ -1 +1 @@
-"""The thirty standing reports. Each takes a :class:`gradehouse.star.Star` and returns a plan."""
+"""The thirty standing reports. Each takes a :class:`gradehouse.star.Star` and gives its rows."""

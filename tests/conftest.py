@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gradehouse.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.builders import plan_of
+from tests.support.damage import write_damaged_copy
 
 
 @pytest.fixture(scope="session")
@@ -37,8 +38,6 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def damaged_dir(small_dir, tmp_path_factory):
     """The smallest data folder with odd rows added to every table."""
-    from tests.support.damage import write_damaged_copy
-
     return write_damaged_copy(small_dir, tmp_path_factory.mktemp("damaged"))
 
 
@@ -58,3 +57,16 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def all_plans(monkeypatch):
+    """A function that gives a result's plan, followed by those of everything written before it."""
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        written.append(writer._df)
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return lambda result: "\n".join(map(plan_of, [result, *written]))

@@ -22,11 +22,9 @@ def lines_with(plan, operator):
     return [line for line in plan.splitlines() if operator in line]
 
 
-def test_reports_read_only_the_columns_they_need(spark, small_dir):
-    assert "ReadSchema: struct<id_mk:bigint>" in plan_of(
-        reports.course_popularity(spark, small_dir)
-    )
-    assert "ReadSchema: struct<nrp:string>" in plan_of(reports.cohort_sizes(spark, small_dir))
+def test_reports_read_only_the_columns_they_need(spark, small_dir, all_plans):
+    assert "struct<id_mk:bigint>" in all_plans(reports.course_popularity(spark, small_dir))
+    assert "struct<nrp:string>" in all_plans(reports.cohort_sizes(spark, small_dir))
 
 
 def test_filters_reach_the_scan(spark, small_dir):
@@ -51,11 +49,11 @@ def test_top_students_are_cut_down_before_the_shuffle(spark, small_dir):
 
 
 @pytest.mark.parametrize("query", [reports.gpa_desc, reports.credits_asc, reports.pass_rates])
-def test_only_counts_of_values_meet_in_one_task(spark, data_root, query):
-    plan = plan_of(query(spark, data_root / "sf0.01"))
+def test_only_counts_of_values_meet_in_one_task(spark, data_root, all_plans, query):
+    plan = all_plans(query(spark, data_root / "sf0.01"))
 
     inputs = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
-    assert all("HashAggregate" in line for line in inputs)
+    assert inputs and all("HashAggregate" in line for line in inputs)
     assert "BuildRight" in lines_with(plan, "Join")[0]
     assert "Exchange rangepartitioning(rank_no" in plan
 
@@ -84,10 +82,10 @@ def test_file_contents_are_not_shuffled_to_compare_them(spark, small_dir):
         analytics.cohort_progress,
     ],
 )
-def test_no_table_is_broadcast_regardless_of_its_size(spark, small_dir, settings, query):
+def test_no_table_is_broadcast_regardless_of_its_size(spark, small_dir, settings, all_plans, query):
     settings(NOTHING_IS_SMALL)
 
-    assert "Broadcast" not in plan_of(query(spark, small_dir))
+    assert "Broadcast" not in all_plans(query(spark, small_dir))
 
 
 def test_the_lookup_of_a_hot_student_is_split(spark, settings):

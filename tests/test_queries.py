@@ -10,7 +10,7 @@ from gradehouse.plans import queries as plans
 from gradehouse.plans import sql as plans_sql
 from gradehouse.schema import COURSES, ENROLMENTS, ROW_KEY, STUDENTS, TERMS
 from gradehouse.sources.tables import read_table
-from tests.support.builders import plan_of, set_of
+from tests.support.builders import set_of
 from tests.support.compare import assert_matches_sql
 
 PACKAGES = ("sources", "operators", "reports", "quality", "analytics", "plans")
@@ -43,11 +43,12 @@ def queries_with_statements():
 
 
 @pytest.mark.parametrize(("query", "statement", "is_sorted"), list(queries_with_statements()))
-def test_query_matches_its_statement(spark, damaged_dir, query, statement, is_sorted):
+def test_query_matches_its_statement(spark, damaged_dir, all_plans, query, statement, is_sorted):
     result = query(spark, damaged_dir)
 
     assert_matches_sql(result, statement, damaged_dir, ordered=is_sorted)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
+    plans_used = all_plans(result)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plans_used]
 
 
 @pytest.mark.parametrize(
