@@ -115,13 +115,13 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold pending upserts into their tables, and list the folders no longer in use."""
+    """Fold pending upserts into their tables, and list the paths no longer in use."""
     warehouse = open_warehouse(spark, options.warehouse)
     for table in (*STAR_TABLES, LOAD_LOG, REJECTS):
         if options.full or warehouse[table].has_upserts():
             warehouse[table].compact()
-        for folder in warehouse[table].obsolete_folders():
-            print(folder)
+        for path in warehouse[table].obsolete_paths():
+            print(path)
 
 
 def _reading(options: Namespace) -> dict:

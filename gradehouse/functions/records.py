@@ -47,4 +47,5 @@ def new_id(highest_used: int) -> Column:
     they differ from one evaluation to the next: use them only as the last step before a write,
     and read them back from what was written.
     """
-    return F.monotonically_increasing_id() + (highest_used + 1)
+    unused = F.try_add(F.monotonically_increasing_id() + 1, F.lit(highest_used))
+    return F.coalesce(unused, F.raise_error(f"No ids are left above {highest_used}"))

@@ -31,7 +31,7 @@ _TEXT_TOKEN = re.compile(
     rb"|<(?P<hex>[0-9A-Fa-f\s]+)>"
     rb"|(?<![/\w])(?:T[*dDm]|ET)(?!\w)"
 )
-_NEEDS_LIBRARY = re.compile(rb"/(ObjStm|Type0|Type3|Differences|MacRomanEncoding|Form)\b")
+_NEEDS_LIBRARY = re.compile(rb"/(ObjStm|Form|Type0|Type3|ToUnicode|Differences|MacRomanEncoding)\b")
 
 # What the escapes of a PDF string stand for.
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
@@ -86,6 +86,8 @@ def _pages(unvisited: dict[bytes, bytes], numbers: list[bytes]) -> Iterator[byte
 
 
 def _inflated(entry: bytes, stream: bytes) -> bytes:
+    if b"/Length" not in entry:
+        raise ValueError("reading indirect page contents needs pypdf")
     filters = re.findall(rb"/(\w+)Decode\b", entry)
     if filters not in ([], [b"Flate"]):
         raise ValueError("reading this stream filter needs pypdf")

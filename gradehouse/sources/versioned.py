@@ -118,16 +118,17 @@ class VersionedTable:
         """The folders that make up the table. After a compaction there is one."""
         return [self._folder(commit) for commit in self._live_commits()]
 
-    def obsolete_folders(self) -> list[str]:
+    def obsolete_paths(self) -> list[str]:
         """Superseded and failed writes, which a retention policy may remove once nobody reads."""
         in_use = {commit.number for commit in self._live_commits()}
-        names = storage.list_names(self.spark, self.location, "commit=*")
-        numbers = sorted(int(name.partition("=")[2]) for name in names)
-        return [
-            f"{self.location}/commit={number}"
-            for number in numbers
-            if number not in in_use and number < max(in_use, default=0)
-        ]
+        folders = storage.list_names(self.spark, self.location, "commit=*")
+        numbers = {
+            **{f"{self.location}/{name}": int(name.partition("=")[2]) for name in folders},
+            **{self._marker(commit): commit.number for commit in self._commits()},
+        }
+        # A number above the last commit's may belong to a write that is still under way.
+        over = set(range(max(in_use, default=0))) - in_use
+        return [path for path, number in numbers.items() if number in over]
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, in tasks of even size, so that files are large."""
@@ -168,12 +169,15 @@ class VersionedTable:
         folders = [storage.literal_glob(self._folder(commit)) for commit in commits]
         return reader.option("basePath", self.location).parquet(*folders)
 
-    def _live_commits(self) -> list[Commit]:
-        """The last commit that started the table over, and those after it."""
+    def _commits(self) -> list[Commit]:
         names = storage.list_names(self.spark, f"{self.location}/_commits", "[0-9]*")
         markers = (name.split(".") for name in names)
+        return sorted(Commit(int(number), kind) for number, kind in markers)
+
+    def _live_commits(self) -> list[Commit]:
+        """The last commit that started the table over, and those after it."""
         live: list[Commit] = []
-        for commit in sorted(Commit(int(number), kind) for number, kind in markers):
+        for commit in self._commits():
             if commit.kind not in (APPEND, UPSERT):
                 live.clear()
             live.append(commit)
@@ -190,8 +194,10 @@ class VersionedTable:
         return Commit(number, kind)
 
     def _publish(self, commit: Commit) -> None:
-        marker = f"{self.location}/_commits/{commit.number}.{commit.kind}"
-        storage.write_new_text(self.spark, marker)
+        storage.write_new_text(self.spark, self._marker(commit))
+
+    def _marker(self, commit: Commit) -> str:
+        return f"{self.location}/_commits/{commit.number}.{commit.kind}"
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.location}/commit={commit.number}"

@@ -43,14 +43,19 @@ def list_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names directly in ``folder`` that match a glob; none if the folder is missing."""
-    return sorted(match.getPath().getName() for match in _glob(spark, folder, pattern))
+    matches = _glob(spark, folder, pattern)
+    if not matches:
+        return []
+    # One call for all names: a call per name would come to dominate in a long-lived table.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    joined = _as_seq(spark, paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0"))
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of each file in a scan's own listing, which is never copied into Python."""
     spark = scan.sparkSession
-    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
-    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = _as_seq(spark, scan._jdf.inputFiles())
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
@@ -77,3 +82,7 @@ def write_new_text(spark: SparkSession, location: str, text: str = "") -> None:
 def _glob(spark: SparkSession, folder: str, pattern: str):
     file_system, path = hadoop_path(spark, f"{literal_glob(folder)}/{pattern}")
     return file_system.globStatus(path) or []
+
+
+def _as_seq(spark: SparkSession, array):
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)

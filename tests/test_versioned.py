@@ -54,7 +54,7 @@ def test_a_failed_write_is_invisible_and_does_not_block_the_next(spark, notes):
     notes.append(frame(spark, NOTES, [("b", 1, "added")]))
 
     assert set_of(notes.read(), "note") == {("kept",), ("added",)}
-    assert notes.obsolete_folders() == [f"{notes.location}/commit=3"]
+    assert notes.obsolete_paths() == [f"{notes.location}/commit=3"]
 
 
 def test_many_upserts_are_folded_into_plain_parquet(spark, notes, monkeypatch):
@@ -66,8 +66,8 @@ def test_many_upserts_are_folded_into_plain_parquet(spark, notes, monkeypatch):
     (folder,) = notes.live_folders()
     expected = {("a", "3"), ("1", "1"), ("2", "2"), ("3", "3")}
     assert set_of(spark.read.parquet(folder), "key", "note") == expected
-    assert len(notes.obsolete_folders()) == 4
-    assert all(Path(obsolete).exists() for obsolete in notes.obsolete_folders())
+    assert len(notes.obsolete_paths()) == 2 * 4
+    assert all(Path(obsolete).exists() for obsolete in notes.obsolete_paths())
 
 
 def test_linked_data_is_extended_with_unused_ids_but_never_written(spark, tmp_path):
@@ -88,6 +88,15 @@ def test_linked_data_is_extended_with_unused_ids_but_never_written(spark, tmp_pa
     assert export.read_bytes() == original and list(export.parent.iterdir()) == [export]
 
 
+def test_ids_never_wrap_around(spark, tmp_path, settings):
+    settings({"spark.sql.ansi.enabled": "false"})
+    table = VersionedTable(spark, tmp_path, NUMBERED)
+    table.replace(frame(spark, NUMBERED, [(2**63 - 1, "a", 1, "last")]))
+
+    with pytest.raises(Exception, match="No ids are left"):
+        table.append(frame(spark, NOTES, [("b", 1, "one more")]))
+
+
 def test_a_filter_on_the_partition_column_skips_folders(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, replace(NOTES, partition_by="year"))
     table.append(frame(spark, NOTES, [("a", 1, "x"), ("b", 2, "y")]))
