@@ -29,6 +29,7 @@ class Profiles:
 
 
 def student_traits(star: Star) -> DataFrame:
+    """Each student's mean term GPA, mean credits per term and share of credits passed."""
     attempted = F.sum("sks_diambil_semester")
     pass_share = F.when(attempted > 0, F.sum("sks_lulus_semester") / attempted).otherwise(0.0)
     by_student = star[SNAPSHOTS].groupBy("id_mahasiswa")

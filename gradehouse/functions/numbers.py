@@ -39,6 +39,7 @@ def grade_point_average(hundredths: Column, credits: Column) -> Column:
 
 
 def percentage(part: Column, whole: Column, places: int) -> Column:
+    """``part`` per hundred of ``whole``, to ``places`` places, halves away from zero."""
     return ratio(part * 100, whole).cast(f"decimal({places + 3},{places})")
 
 

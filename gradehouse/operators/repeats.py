@@ -54,4 +54,5 @@ def partial_sums_once(
 
 
 def add_up_parts(parts: DataFrame, key: Sequence[str], measures: Iterable[str]) -> DataFrame:
+    """The totals per key of what :func:`partial_sums_once` gives."""
     return parts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("row_count", *measures)))

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row with the lowest ``order``, whole. Text sorts by code point."""
     return _one_per_key(rows, key, order, F.min)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row with the highest ``order``, whole. Text sorts by code point."""
     return _one_per_key(rows, key, order, F.max)
 
 

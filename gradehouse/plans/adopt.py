@@ -71,4 +71,5 @@ def _take_over(
 
 
 def orphans_of(table: Table) -> Table:
+    """The table that keeps the rows of ``table`` that were set aside when it was taken over."""
     return replace(table, name=f"{table.name}_orphans", parents=(), partition_by=None)

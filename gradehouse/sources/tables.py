@@ -24,10 +24,12 @@ def read_parquet(spark: SparkSession, location: str, table: Table) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table of a data folder."""
     return read_parquet(spark, table_location(data_dir, table), table)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
+    """No rows, in a form that the optimiser knows to be empty and so removes joins with."""
     nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
     return spark.range(0).selectExpr(*nulls).limit(0)
 

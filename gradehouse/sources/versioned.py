@@ -68,15 +68,15 @@ class VersionedTable:
         return unchanged.unionByName(changed.select(*self.table.columns))
 
     def highest_id(self) -> int:
-        """The highest surrogate id in use, or 0. Ids given out later are above it."""
+        """The highest surrogate id in use, and at least 0. Ids given out later are above it."""
         commits = self._data_commits()
-        # Ids only grow, so a last append that has rows spares a scan of the whole table.
-        last_append = [commit for commit in commits[-1:] if commit.kind == APPEND]
-        for candidates in filter(None, (last_append, commits)):
-            highest = self._scan(candidates).agg(F.max(self.table.id_column)).first()[0]
-            if highest is not None:
-                return highest
-        return 0
+        if not commits:
+            return 0
+        # A commit notes the highest id before it, so that the earlier ones need no scan.
+        note = f"{self._folder(commits[-1])}/_ids_above"
+        before = int(storage.read_text(self.spark, note)) if storage.exists(self.spark, note) else 0
+        within = self._scan(commits[-1:]).agg(F.max(self.table.id_column)).first()[0]
+        return max(before, within or 0)
 
     def create(self) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""
@@ -94,16 +94,16 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Start over from ``rows``, which bring their own ids. Returns them as written."""
-        return self._write(REPLACE, self._clustered(rows))
+        return self._write(REPLACE, rows)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys are not in the table, under new ids. Returns them as written."""
-        return self._write(APPEND, self._with_ids(self._clustered(rows), keep=False))
+        """Add rows whose keys are new, filling in missing ids. Returns them as written."""
+        return self._write(APPEND, rows, fill_ids=True)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or overwrite one row per key, filling in missing ids. Returns them as written."""
         kind = UPSERT if self._data_commits() else REPLACE
-        return self._write(kind, self._with_ids(self._clustered(rows), keep=True))
+        return self._write(kind, rows, fill_ids=True)
 
     def has_upserts(self) -> bool:
         """Whether readers have to merge changes, which a compaction would spare them."""
@@ -137,18 +137,21 @@ class VersionedTable:
         salted = rows.withColumn("salt", F.pmod(F.hash(*self.table.key), F.lit(_SALTS)))
         return salted.hint("rebalance", self.table.partition_by, "salt")
 
-    def _with_ids(self, rows: DataFrame, keep: bool) -> DataFrame:
-        column = self.table.id_column
-        if not column:
-            return rows
-        given = F.col(column) if keep and column in rows.columns else F.lit(None)
-        return rows.withColumn(column, F.coalesce(given, new_id(self.highest_id())))
-
-    def _write(self, kind: str, rows: DataFrame) -> DataFrame:
-        commit = self._next_commit(kind)
-        writer = self.table.conform(rows).write
-        writer.parquet(self._folder(commit), partitionBy=self.table.partition_by)
+    def _write(self, kind: str, rows: DataFrame, fill_ids: bool = False) -> DataFrame:
+        commit, rows = self._next_commit(kind), self._clustered(rows)
+        id_column = self.table.id_column if fill_ids else None
+        if id_column:
+            # After the last shuffle, so that a recomputed task can't repeat another's ids.
+            highest = self.highest_id()
+            given = F.col(id_column) if id_column in rows.columns else F.lit(None)
+            rows = rows.withColumn(id_column, F.coalesce(given, new_id(highest)))
+
+        folder = self._folder(commit)
+        self.table.conform(rows).write.parquet(folder, partitionBy=self.table.partition_by)
+        if id_column:
+            storage.write_new_text(self.spark, f"{folder}/_ids_above", str(highest))
         self._publish(commit)
+
         # Appends to a partitioned table cost its readers nothing, and it is too large to rewrite.
         worth_folding = kind == UPSERT or (kind == APPEND and not self.table.partition_by)
         if worth_folding and len(self._live_commits()) > MAX_LIVE_COMMITS:

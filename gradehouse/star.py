@@ -57,6 +57,7 @@ class Star:
         return self._opened[table]
 
     def only(self, *tables: Table) -> Mapping[Table, DataFrame]:
+        """Some of the tables, in the form that the lookup operators take."""
         return {table: self[table] for table in tables}
 
     def with_keys(self, table: Table, *parents: Table) -> DataFrame:
