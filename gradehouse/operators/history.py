@@ -22,14 +22,23 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     row = F.struct(*order, *(name for name in rows.columns if name not in (*key, *order)))
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    picked = rows.orderBy(F.xxhash64(*key, *order)).limit(
-        min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS)
-    )
+    cut_count = min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS)
+    picked = rows.orderBy(F.xxhash64(*key, *order)).limit(cut_count)
     cuts = picked.groupBy(*key).agg(F.sort_array(F.collect_list(row)).alias("cuts"))
 
     stretch = Window.partitionBy(*key, *(f"cut.{name}" for name in order)).orderBy(*order)
     return (
         rows.join(F.broadcast(cuts), list(key), "left")
-        .withColumn("cut", F.try_element_at(F.filter("cuts", lambda cut: cut < row), F.lit(-1)))
+        .withColumn("cut", _last_before(F.col("cuts"), row, cut_count))
         .select(*rows.columns, F.coalesce(F.lag(row).over(stretch), "cut").alias("previous"))
     )
+
+
+def _last_before(values: Column, limit: Column, max_size: int) -> Column:
+    """The last element of a sorted array that is below ``limit``, by binary search, or null."""
+
+    def advance(index: Column, step: Column) -> Column:
+        return F.when(F.get(values, index + step) < limit, index + step).otherwise(index)
+
+    steps = F.lit([2**power for power in reversed(range(max_size.bit_length()))])
+    return F.get(values, F.aggregate(steps, F.lit(-1), advance))
