@@ -33,6 +33,10 @@ class Commit(NamedTuple):
     kind: str
 
 
+class ConcurrentWriteError(RuntimeError):
+    """The table changed while a write was under way, so that write was not committed."""
+
+
 class VersionedTable:
     """The table ``table`` in its own folder under ``root``."""
 
@@ -138,6 +142,7 @@ class VersionedTable:
         return salted.hint("rebalance", self.table.partition_by, "salt")
 
     def _write(self, kind: str, rows: DataFrame, fill_ids: bool = False) -> DataFrame:
+        built_on = self._live_commits()
         commit, rows = self._next_commit(kind), self._clustered(rows)
         id_column = self.table.id_column if fill_ids else None
         if id_column:
@@ -150,11 +155,13 @@ class VersionedTable:
         self.table.conform(rows).write.parquet(folder, partitionBy=self.table.partition_by)
         if id_column:
             storage.write_new_text(self.spark, f"{folder}/_ids_above", str(highest))
+        if self._live_commits() != built_on:
+            raise ConcurrentWriteError(f"Another job changed {self.location}; run this one again.")
         self._publish(commit)
 
         # Appends to a partitioned table cost its readers nothing, and it is too large to rewrite.
         worth_folding = kind == UPSERT or (kind == APPEND and not self.table.partition_by)
-        if worth_folding and len(self._live_commits()) > MAX_LIVE_COMMITS:
+        if worth_folding and len(built_on) >= MAX_LIVE_COMMITS:
             self.compact()
         return self._scan([commit])
 

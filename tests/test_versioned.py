@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gradehouse.schema import Table
@@ -57,6 +58,21 @@ def test_a_failed_write_is_invisible_and_does_not_block_the_next(spark, notes):
     assert notes.obsolete_paths() == [f"{notes.location}/commit=3"]
 
 
+def test_a_write_that_is_overtaken_does_not_commit(spark, notes, monkeypatch):
+    parquet = DataFrameWriter.parquet
+
+    def overtaken(writer, *arguments, **options):
+        monkeypatch.undo()
+        parquet(writer, *arguments, **options)
+        notes.append(frame(spark, NOTES, [("a", 1, "fast")]))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(versioned.ConcurrentWriteError):
+        notes.append(frame(spark, NOTES, [("a", 1, "slow")]))
+
+    assert rows_of(notes.read(), "note") == [("fast",)]
+
+
 def test_many_upserts_are_folded_into_plain_parquet(spark, notes, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_LIVE_COMMITS", 2)
 
