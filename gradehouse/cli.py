@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from gradehouse.jobs import DATA_FOLDER_JOBS, WAREHOUSE_ANALYSES
 from gradehouse.plans import merges
 from gradehouse.plans.adopt import adopt_warehouse, import_warehouse
 from gradehouse.plans.load import load_folder
@@ -27,7 +28,7 @@ from gradehouse.streaming.runner import finish
 _ARGUMENT_HELP = {
     "source": "folder of transcript files",
     "warehouse": "root folder of the warehouse",
-    "data_dir": "folder with one <table>.parquet per dimension, facts and snapshots",
+    "data_dir": "folder that holds each table as <table>.parquet",
     "checkpoint": "folder in which the stream keeps its progress",
     "target": "folder to write to",
     "statement": "Spark SQL over the eight tables, load_log and rejects",
@@ -92,11 +93,17 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     Star.from_warehouse(warehouse).register_views(ignore_case=options.ignore_case)
     for table in (LOAD_LOG, REJECTS):
         warehouse.read(table).createOrReplaceTempView(table.name)
-    result = spark.sql(options.statement)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    _deliver(spark.sql(options.statement), options)
+
+
+def _analyse(spark: SparkSession, options: Namespace) -> None:
+    """Run an analysis or a forecast on a warehouse."""
+    _deliver(WAREHOUSE_ANALYSES[options.name](_star(spark, options)), options)
+
+
+def _job(spark: SparkSession, options: Namespace) -> None:
+    """Run a single step, report, check or analysis on a data folder."""
+    _deliver(DATA_FOLDER_JOBS[options.name](spark, options.data_dir), options)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> int:
@@ -124,6 +131,13 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
             print(path)
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _reading(options: Namespace) -> dict:
     return {"decoder": None if options.text else pdf_decoder(), "packed": options.packed}
 
@@ -168,8 +182,16 @@ def _parser() -> ArgumentParser:
     report.add_argument("--nrp", default="", help="the student whose GPA trend is reported")
     sql = command(_sql, "warehouse", "statement")
     sql.add_argument("--ignore-case", action="store_true", help="in names and statuses")
-    sql.add_argument("--output", help="write the result to this new Parquet folder")
-    sql.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+    analyse, job = command(_analyse, "warehouse"), command(_job, "data_dir")
+    for chooser, names in [(analyse, WAREHOUSE_ANALYSES), (job, DATA_FOLDER_JOBS)]:
+        chooser.add_argument("name", choices=names, metavar="name", help="one of those below")
+        chooser.formatter_class = RawDescriptionHelpFormatter
+        summaries = (f"{name}: {DATA_FOLDER_JOBS[name].__doc__.splitlines()[0]}" for name in names)
+        chooser.epilog = "\n".join(summaries)
+    for query in (sql, analyse, job):
+        query.add_argument("--output", help="write the result to this new Parquet folder")
+        query.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+
     command(_audit, "warehouse")
     command(_publish, "warehouse")
     compact = command(_compact, "warehouse")

@@ -32,12 +32,12 @@ def resolve_dimension_keys(
         return members.unionByName(write_and_read(unseen, f"{target}/{table.name}")), highest
 
     steps = (partial(extended, table) for table in _NEW_FLAGS)
-    members, highest_ids = zip(*in_parallel(enrolments.sparkSession, steps))
+    members, flags = {}, {}
+    for table, (rows, highest) in zip(_NEW_FLAGS, in_parallel(enrolments.sparkSession, steps)):
+        members[table] = rows
+        flags[_NEW_FLAGS[table]] = F.col(table.id_column) > highest
+
     # The two small dimensions go first: they swap text for ids before any shuffle.
-    keyed = attach_ids(enrolments, dict(reversed(list(zip(_NEW_FLAGS, members)))))
-    flags = {
-        flag: F.col(table.id_column) > highest
-        for (table, flag), highest in zip(_NEW_FLAGS.items(), highest_ids)
-    }
+    keyed = attach_ids(enrolments, {table: members[table] for table in (TERMS, COURSES, STUDENTS)})
     ids = [table.id_column for table in _NEW_FLAGS]
     return keyed.select(*ROW_KEY, *ids).distinct().withColumns(flags)

@@ -38,6 +38,22 @@ def test_rejects_say_why_a_file_failed(spark, root, capsys):
     assert "c.pdf is unreadable" in capsys.readouterr().out
 
 
+def test_an_analysis_runs_on_the_warehouse_by_name(spark, root, tmp_path):
+    main(["analyse", root, "retake_outcomes", "--output", str(tmp_path / "out")], spark)
+
+    failed = spark.read.parquet(str(tmp_path / "out")).where("failed_first > 0")
+    assert rows_of(failed, "kode_mk", "students") == [("XY100002", 2)]
+
+
+def test_jobs_are_listed_and_run_by_name(spark, small_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "--help"], spark)
+    assert "cohort_sizes: Students per entry year." in capsys.readouterr().out
+
+    main(["job", small_dir, "cohort_sizes"], spark)
+    assert "tahun_angkatan" in capsys.readouterr().out
+
+
 def test_full_compaction_leaves_one_plain_parquet_folder_per_table(spark, root, capsys):
     warehouse = Warehouse(spark, root)
     superseded = warehouse[FACTS].live_folders()

@@ -1,11 +1,11 @@
 """Every ready-to-run query against its SQL statement, on a data folder with odd rows added."""
 
 import importlib
-import inspect
 
 import pytest
 from pyspark.sql import functions as F
 
+from gradehouse.jobs import DATA_FOLDER_JOBS
 from gradehouse.plans import queries as plans
 from gradehouse.plans import sql as plans_sql
 from gradehouse.schema import COURSES, ENROLMENTS, ROW_KEY, STUDENTS, TERMS
@@ -13,8 +13,6 @@ from gradehouse.sources.tables import read_table
 from tests.support.builders import set_of
 from tests.support.compare import assert_matches_sql
 
-PACKAGES = ("sources", "operators", "reports", "quality", "analytics", "plans")
-
 # These give out ids, estimate or learn, and have tests of their own.
 WITHOUT_FIXED_RESULT = {
     "upsert_students",
@@ -31,15 +29,12 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 def queries_with_statements():
-    for package in PACKAGES:
-        queries = importlib.import_module(f"gradehouse.{package}.queries")
-        statements = importlib.import_module(f"gradehouse.{package}.sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            is_query = query.__module__ == queries.__name__ and not name.startswith("_")
-            if is_query and name not in WITHOUT_FIXED_RESULT:
-                statement = getattr(statements, name.upper())
-                is_sorted = package == "reports" and "ORDER BY" in statement.rpartition(")")[2]
-                yield pytest.param(query, statement, is_sorted, id=name)
+    for name, query in DATA_FOLDER_JOBS.items():
+        if name not in WITHOUT_FIXED_RESULT:
+            package = query.__module__.rpartition(".")[0]
+            statement = getattr(importlib.import_module(f"{package}.sql"), name.upper())
+            ends_in_a_sort = "ORDER BY" in statement.rpartition(")")[2]
+            yield pytest.param(query, statement, ends_in_a_sort, id=name)
 
 
 @pytest.mark.parametrize(("query", "statement", "is_sorted"), list(queries_with_statements()))
