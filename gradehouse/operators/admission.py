@@ -83,17 +83,17 @@ def refused_documents(documents: DataFrame) -> DataFrame:
 
 
 def match_documents(headers: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """One row per document of a parsed delivery, with its header and its ``outcome``."""
+    """Each document of a parsed delivery, with its header, row ``count`` and ``outcome``."""
     with_header = headers.distinct().withColumn("has_header", F.lit(True))
-    with_rows = enrolments.select(*DOCUMENT_KEY).distinct().withColumn("has_rows", F.lit(True))
+    with_rows = enrolments.groupBy(*DOCUMENT_KEY).count()
     outcome = (
         F.when(F.isnull("has_header"), NO_HEADER)
-        .when(F.isnull("has_rows"), NO_COURSES)
+        .when(F.isnull("count"), NO_COURSES)
         .when(too_long(STUDENTS), OVERSIZED)
         .otherwise(ACCEPTED)
     )
     documents = with_header.join(with_rows, DOCUMENT_KEY, "full")
-    return documents.select(*headers.columns, outcome.alias("outcome"))
+    return documents.select(*headers.columns, "count", outcome.alias("outcome"))
 
 
 def ingest_stats(documents: DataFrame, *by: str) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions.records import new_id
 from gradehouse.operators.dimensions import attach_ids, new_keys
-from gradehouse.runtime import in_parallel, write_and_read
+from gradehouse.operators.salting import join_evenly
+from gradehouse.runtime import in_parallel, materialize, write_and_read
 from gradehouse.schema import COURSES, ROW_KEY, STUDENTS, TERMS, Table
 
 _NEW_FLAGS = {STUDENTS: "new_student", COURSES: "new_course", TERMS: "new_term"}
@@ -24,20 +25,21 @@ def resolve_dimension_keys(
     Keys that are not ``stored`` get unused ids. They are written to a new folder
     ``<target>/<dimension>`` first, so the ids hold however often the result is computed.
     """
+    per_student = materialize(enrolments.groupBy(*STUDENTS.key).count(), "delivered-students")
 
-    def extended(table: Table) -> tuple[DataFrame, int]:
+    def extended(table: Table) -> tuple[DataFrame, Column]:
         members = stored[table].select(table.id_column, *table.key)
         highest = members.agg(F.max(table.id_column)).first()[0] or 0
-        unseen = new_keys(enrolments, members, table).withColumn(table.id_column, new_id(highest))
-        return members.unionByName(write_and_read(unseen, f"{target}/{table.name}")), highest
+        unseen = new_keys(per_student if table is STUDENTS else enrolments, members, table)
+        numbered = unseen.withColumn(table.id_column, new_id(highest))
+        written = write_and_read(numbered, f"{target}/{table.name}")
+        return members.unionByName(written), F.col(table.id_column) > highest
 
     steps = (partial(extended, table) for table in _NEW_FLAGS)
-    members, flags = {}, {}
-    for table, (rows, highest) in zip(_NEW_FLAGS, in_parallel(enrolments.sparkSession, steps)):
-        members[table] = rows
-        flags[_NEW_FLAGS[table]] = F.col(table.id_column) > highest
+    (students, courses, terms), is_new = zip(*in_parallel(enrolments.sparkSession, steps))
 
     # The two small dimensions go first: they swap text for ids before any shuffle.
-    keyed = attach_ids(enrolments, {table: members[table] for table in (TERMS, COURSES, STUDENTS)})
-    ids = [table.id_column for table in _NEW_FLAGS]
-    return keyed.select(*ROW_KEY, *ids).distinct().withColumns(flags)
+    keyed = attach_ids(enrolments, {TERMS: terms, COURSES: courses})
+    keyed = join_evenly(keyed, students, STUDENTS.key, "left", counts=per_student)
+    rows = keyed.select(*ROW_KEY, *(table.id_column for table in _NEW_FLAGS)).distinct()
+    return rows.withColumns(dict(zip(_NEW_FLAGS.values(), is_new)))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions.text import caseless
-from gradehouse.operators import admission
+from gradehouse.operators import admission, salting
 from gradehouse.operators.admission import DOCUMENT, ROW, WARNING, as_rejects, violations
 from gradehouse.operators.facts import weigh_grades
 from gradehouse.operators.history import with_previous
@@ -21,32 +21,34 @@ def check_constraints(headers: DataFrame, enrolments: DataFrame, grades: DataFra
     """One reject for each delivered row and each warehouse rule that it would break."""
     course_term = [*DOCUMENT_KEY, "kode_mk", *TERM_KEY]
     places = enrolments.groupBy(*course_term).agg(
-        F.min("row_seq").alias("first_seq"), F.max("row_seq").alias("last_seq")
-    )
-    printed_twice = places.where("first_seq < last_seq").drop("last_seq")
-    documents = admission.match_documents(headers, enrolments).select(*DOCUMENT_KEY, "outcome")
-    one_sided = documents.where(F.col("outcome").isin(admission.NO_HEADER, admission.NO_COURSES))
-
-    # Both lists are short next to the rows. Written down, they can be joined without a shuffle.
-    printed_twice, one_sided = in_parallel(
-        headers.sparkSession,
-        [
-            lambda: materialize(printed_twice, "printed-twice"),
-            lambda: materialize(one_sided, "one-sided"),
-        ],
-    )
-    rows = (
-        weigh_grades(enrolments, grades)
-        .join(one_sided, DOCUMENT_KEY, "left")
-        .join(printed_twice, course_term, "left")
+        F.min("row_seq").alias("first_seq"),
+        F.max("row_seq").alias("last_seq"),
+        F.count("*").alias("count"),
     )
+    documents = admission.match_documents(headers, enrolments)
+    is_one_sided = F.col("outcome").isin(admission.NO_HEADER, admission.NO_COURSES)
+    is_hot = F.col("count") > salting.HOT_ROWS
+    notable = [
+        documents.where(is_one_sided | is_hot).select(*DOCUMENT_KEY, "outcome", "count"),
+        places.where((F.col("first_seq") < F.col("last_seq")) | is_hot).drop("last_seq"),
+    ]
+    # Both lists are short next to the rows. While they are small, the rows need no more shuffles.
+    steps = (partial(materialize, table, "notable") for table in notable)
+    documents, places = in_parallel(headers.sparkSession, steps)
+
+    # A row's own faults are settled first, so that its name is never shuffled.
+    own_rules = {**admission.course_name_rules(), **admission.grade_rules()}
+    rows = weigh_grades(enrolments, grades).withColumns(own_rules)
+    rows = rows.select(*course_term, "row_seq", *own_rules)
+    for table, key in [(documents, DOCUMENT_KEY), (places, course_term)]:
+        rows = salting.join_evenly(rows, table.drop("count"), key, "left", counts=table)
     row_rules = {
+        **{name: F.col(name) for name in own_rules},
         "no_header": F.col("outcome") == admission.NO_HEADER,
-        **admission.course_name_rules(),
-        **admission.grade_rules(),
         "duplicate_key": F.col("row_seq") > F.col("first_seq"),
     }
-    without_rows = one_sided.where(F.col("outcome") == admission.NO_COURSES)
+
+    without_rows = documents.where(F.col("outcome") == admission.NO_COURSES)
     rejects = [
         violations(headers, admission.header_rules(), DOCUMENT),
         as_rejects(without_rows, DOCUMENT, F.lit("no_course_rows")),

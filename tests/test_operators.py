@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradehouse.analytics.failures import courses_failed_together
+from gradehouse.operators import salting
 from gradehouse.operators.components import connected_components
 from gradehouse.operators.history import with_previous
 from gradehouse.operators.ranking import rank_rows
@@ -135,6 +136,22 @@ def test_pass_counts_add_to_previous_ones(spark):
     }
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_equals_the_plain_one_and_deals_hot_keys_out(
+    spark, settings, monkeypatch, how
+):
+    monkeypatch.setattr(salting, "HOT_ROWS", 100)
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # A third of the rows are copies with a match, and a third are copies without one.
+    rows = spark.range(0, 9000, 1, 30).selectExpr("if(id % 3 = 2, id, id % 3) AS key")
+    table = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+
+    joined = salting.join_evenly(rows, table, ["key"], how, rows.groupBy("key").count())
+
+    assert Counter(joined.collect()) == Counter(rows.join(table, "key", how).collect())
+    assert max(Counter(joined.select("key", F.spark_partition_id()).collect()).values()) <= 1000
+
+
 def test_a_shared_value_is_sorted_in_many_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(8000).withColumn("gpa", F.lit(3).cast("decimal(3,2)"))
