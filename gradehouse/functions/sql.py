@@ -4,6 +4,9 @@ Each package's ``sql`` module states what its queries return, in the plainest SQ
 runs these statements: the tests do, as an independent check of the Spark plans.
 """
 
+from gradehouse.functions.text import CONJUNCTIONS
+from gradehouse.schema import GRADE_SCALE
+
 SPACE = r"[\t-\r\x85\p{Z}]"
 FAILED = "coalesce(huruf_nilai IN ('D', 'E'), false)"
 IS_TRANSCRIPT = "NOT contains(path, '/') AND ends_with(lower(path), '.pdf')"
@@ -44,7 +47,7 @@ def rejoined(text: str) -> str:
 
 
 def detached(text: str) -> str:
-    for word in ("dan", "atau", "serta", "untuk", "ke", "dari", "pada"):
+    for word in CONJUNCTIONS:
         text = rf"regexp_replace({text}, '([A-Za-z])((?i:{word})([^\pL\pN_]|$))', '\1 \2', 'g')"
     return text
 
@@ -68,7 +71,7 @@ def assembled(pages: str) -> str:
 
 LETTER_COUNTS = ", ".join(
     f"count(*) FILTER (WHERE huruf_nilai = '{letter}') AS jumlah_nilai_{letter.lower()}"
-    for letter in ("A", "AB", "B", "BC", "C", "D", "E")
+    for letter in GRADE_SCALE
 )
 
 PASS_COUNTS = f"""{count_where("NOT " + FAILED)} AS jml_mahasiswa_lulus,

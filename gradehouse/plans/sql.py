@@ -7,6 +7,7 @@ New ids can have any value, so the statements go by natural keys. Those whose na
 from gradehouse.functions import sql
 from gradehouse.functions.sql import FAILED, HEADER_FITS, IS_TRANSCRIPT, READABLE_TEXT
 from gradehouse.operators.sql import PARSED_TEXTS, PARSING_STEPS, TERM_STEPS
+from gradehouse.schema import GRADE_SCALE
 
 _FACT_KEY = "nrp, kode_mk, tahun, semester"
 _LOAD_ORDER = "ORDER BY batch_id, path, row_seq"
@@ -37,9 +38,8 @@ _FROM_ALL_ROWS = f"""
 
 # Each opening state defines the ``scale`` and whether the stored tables count.
 
-_STANDARD_SCALE = """
-    (VALUES ('A', 4.0), ('AB', 3.5), ('B', 3.0), ('BC', 2.5), ('C', 2.0), ('D', 1.0), ('E', 0.0))
-    AS standard(huruf_nilai, bobot_nilai)"""
+_STANDARD_SCALE = f"""
+    (VALUES {", ".join(map(str, GRADE_SCALE.items()))}) AS standard(huruf_nilai, bobot_nilai)"""
 
 _ONTO_NOTHING = f"scale AS (FROM {_STANDARD_SCALE}), opening AS (SELECT false AS kept)"
 

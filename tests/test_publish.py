@@ -6,7 +6,7 @@ import pytest
 
 from gradehouse.plans.adopt import import_warehouse
 from gradehouse.plans.publish import DeliveryError, publish
-from gradehouse.schema import BASE_TABLES, COURSES, FACTS, PASS_COUNTS, STUDENTS, TERMS
+from gradehouse.schema import BASE_TABLES, COURSES, FACTS, PASS_COUNTS, STAR_TABLES, STUDENTS, TERMS
 from gradehouse.sources.jdbc import Database
 from tests.support.builders import rows_of, set_of, star_of
 
@@ -55,6 +55,21 @@ def test_a_warehouse_can_start_from_a_database_with_its_own_table_names(
         assert set_of(warehouse.read(table)) == set_of(star[table])
 
 
+def test_rows_that_a_retried_task_doubled_are_put_right(star, database):
+    writes = []
+
+    class Stuttering(Database):
+        def write(self, table, rows):
+            doubled = table is FACTS and table not in writes
+            writes.append(table)
+            super().write(table, rows.union(rows) if doubled else rows)
+
+    receipt = publish(star, Stuttering(database.url, connections=1))
+
+    assert writes == [*STAR_TABLES, FACTS]
+    assert dict(rows_of(receipt, "table_name", "row_count"))[FACTS.name] == 2
+
+
 def test_a_table_that_arrives_changed_is_reported(star, database):
     class Lossy(Database):
         def write(self, table, rows):
