@@ -56,3 +56,17 @@ def partial_sums_once(
 def add_up_parts(parts: DataFrame, key: Sequence[str], measures: Iterable[str]) -> DataFrame:
     """The totals per key of what :func:`partial_sums_once` gives."""
     return parts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("row_count", *measures)))
+
+
+def drop_repeats(rows: DataFrame, position: str) -> DataFrame:
+    """``rows.distinct()``, for rows of which many differ in nothing but their position.
+
+    Those cross the shuffle as one row, with a word whose set bits are their positions.
+    """
+    shared = [name for name in rows.columns if name != position]
+    packed = rows.groupBy(*shared, F.shiftright(position, 6).alias("block")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {position} & 63))").alias("slots")
+    )
+    slots = packed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    taken = slots.where("(shiftright(slots, slot) & 1) = 1")
+    return taken.withColumn(position, F.col("block") * 64 + F.col("slot")).select(*rows.columns)

@@ -15,6 +15,7 @@ from gradehouse.functions.numbers import total
 from gradehouse.functions.records import is_failure
 from gradehouse.operators import admission, facts
 from gradehouse.operators.admission import ROW, violations
+from gradehouse.operators.repeats import drop_repeats
 from gradehouse.operators.snapshots import SNAPSHOT_MEASURES
 from gradehouse.operators.summaries import PASS_COUNT_MEASURES, tally
 from gradehouse.plans import intake, keys, load, merges
@@ -225,7 +226,7 @@ def weigh_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     merges.quarantine(_trial(spark, data_dir), unknown)
 
     known = F.isnotnull("id_nilai")
-    weighed = facts.weigh_grades(enrolments.distinct(), grades).withColumns(
+    weighed = facts.weigh_grades(drop_repeats(enrolments, "row_seq"), grades).withColumns(
         {"known": known, "passed": F.when(known, ~is_failure())}
     )
     columns = ("huruf_nilai", "known", "bobot_nilai", "bobot_matkul", "passed")

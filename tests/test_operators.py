@@ -12,7 +12,7 @@ from gradehouse.operators import salting
 from gradehouse.operators.components import connected_components
 from gradehouse.operators.history import with_previous
 from gradehouse.operators.ranking import rank_rows
-from gradehouse.operators.repeats import sum_once
+from gradehouse.operators.repeats import drop_repeats, sum_once
 from gradehouse.operators.summaries import pass_fail_counts
 from gradehouse.operators.winners import first_per_key, last_per_key
 from gradehouse.schema import COURSES, FACTS, PASS_COUNTS
@@ -29,7 +29,7 @@ def test_winners_bring_all_their_columns_even_null_ones(spark):
     assert set_of(last_per_key(rows, ["key"], ["order"])) == {("k", "é", 3), ("j", "z", 4)}
 
 
-def test_repeats_are_summed_once_for_any_position_and_value(spark):
+def test_repeats_count_once_for_any_position_and_value(spark):
     rng = random.Random(5)
     positions = [*range(-70, 200), 2**31 - 1, -(2**31)]
     values = [0, 1, 7, 15, 16, -1, -17, 2**31 - 1, -(2**31)]
@@ -42,6 +42,7 @@ def test_repeats_are_summed_once_for_any_position_and_value(spark):
 
     totals = sum_once(delivered, ["key"], "place", {"value": 4})
 
+    assert set_of(drop_repeats(delivered, "place")) == set(rows)
     assert set_of(totals) == {
         (key, 150, sum(v for k, _, v in rows if k == key)) for key in range(6)
     }
