@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _SHORT_WORD_BYTES = 32
+_LEADING_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 SPANS = "array<struct<start:bigint,stop:bigint>>"
 
@@ -27,6 +27,33 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def stir(values: np.ndarray) -> np.ndarray:
+    """A cheaper :func:`mix` that works in place, for hashes that need not pass for random."""
+    values ^= values >> 32
+    values *= _MULTIPLIERS[0]
+    values ^= values >> 29
+    return values
+
+
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit keys sorted stably, and the place that each came from.
+
+    Sorting values is several times faster than sorting indices, so the places ride in the keys'
+    lowest bits. The few keys that differ only there are put right afterwards.
+    """
+    mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~mask
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= mask
+    order = packed.view(np.int64)
+    in_order = keys.take(order)
+    if (in_order[1:] >= in_order[:-1]).all():
+        return in_order, order
+    repair = in_order.argsort(kind="stable")
+    return in_order[repair], order[repair]
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
@@ -86,7 +113,7 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, max_rows: int = 1 << 14
+    batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 18, max_rows: int = 1 << 13
 ) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each holds about ``max_bytes`` of text, or one longer row."""
     for batch in batches:
@@ -124,23 +151,29 @@ class Words:
         self.stops = np.flatnonzero(inside & ~joined[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
-        self.text_of = np.arange(len(self.counts)).repeat(self.counts)
+
+    def holders(self) -> np.ndarray:
+        """The index of each word's text."""
+        return np.arange(len(self.counts)).repeat(self.counts)
 
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """The place of each word and the bounds of the texts, with a free place after each text."""
-        return np.arange(len(self.starts)) + self.text_of, offsets_of(self.counts + 1)
+        return np.arange(len(self.starts)) + self.holders(), offsets_of(self.counts + 1)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, read eight bytes at a time."""
         padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
         octets = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         lengths = self.stops - self.starts
-        hashes = lengths.astype(np.uint64) * GOLDEN
-        unread = slice(None)
-        for done, following in pairwise(range(0, _SHORT_WORD_BYTES + 1, 8)):
-            spare_bits = 8 * np.maximum(following - lengths[unread], 0).astype(np.uint64)
-            hashes[unread] = mix(hashes[unread] ^ octets[self.starts[unread] + done] << spare_bits)
-            unread = np.flatnonzero(lengths > following)
+        hashes = lengths.view(np.uint64) * GOLDEN
+        hashes ^= octets[self.starts] & _LEADING_BYTES.take(lengths, mode="clip")
+        stir(hashes)
+        unread = np.flatnonzero(lengths > 8)
+        for done in range(8, _SHORT_WORD_BYTES, 8):
+            left = lengths[unread] - done
+            more = octets[self.starts[unread] + done] & _LEADING_BYTES.take(left, mode="clip")
+            hashes[unread] = stir(hashes[unread] * GOLDEN + more)
+            unread = unread[left > 8]
         hashes[unread] = digests(self.data, self.starts[unread], self.stops[unread])
         return hashes
 

@@ -155,11 +155,18 @@ class _Tests:
     def __init__(self, items: pa.Table):
         words = _words(items["text"])
         self.ids = pc.unique(items["item_id"]).sort()
-        self.hashes = words.hashes()
-        self.starts, self.bounds = words.spaced()
-        self.items = pc.index_in(items["item_id"], self.ids).to_numpy()[words.text_of]
-        self.item_starts = self.starts - self.bounds[words.text_of]
-        self.item_lengths = words.counts[words.text_of]
+        self.starts, bounds = words.spaced()
+        self._vocabulary = pc.unique(words.hashes())
+        self.tokens = self.tokens_of(words)
+        holders = words.holders()
+        self.items = pc.index_in(items["item_id"], self.ids).to_numpy()[holders]
+        self.item_starts = self.starts - bounds[holders]
+        self.item_lengths = words.counts[holders]
+
+    def tokens_of(self, words: Words) -> np.ndarray:
+        """A number per word. One that no item has ends every match, as the end of a text does."""
+        numbers = pc.index_in(words.hashes(), self._vocabulary).fill_null(END - 1).to_numpy() + 1
+        return np.insert(numbers, words.bounds[1:], END)
 
 
 class _Shard:
@@ -169,23 +176,16 @@ class _Shard:
         self._docs = docs.sort_by("doc_id", null_placement="at_start")
         self._tests = tests
         words = _words(self._docs["text"])
-        places, self._bounds = words.spaced()
-        coded = pa.array(words.hashes()).dictionary_encode()
-        tokens = np.full(self._bounds[-1], END)
-        tokens[places] = coded.indices.to_numpy() + 1
-
-        known = pc.index_in(tests.hashes, coded.dictionary).fill_null(len(coded.dictionary))
-        self._test = np.full(tests.bounds[-1], END)
-        self._test[tests.starts] = known.to_numpy() + 1
-        self._index = SuffixIndex(tokens, tests.item_lengths.max(initial=0))
+        self._bounds = arrays.offsets_of(words.counts + 1)
+        self._index = SuffixIndex(tests.tokens_of(words), tests.item_lengths.max(initial=0))
         remaining = tests.item_lengths - tests.item_starts
-        self._matched = self._index.longest(self._test, tests.starts, remaining)
+        self._matched = self._index.longest(tests.tokens, tests.starts, remaining)
 
     def longest(self, min_words: int) -> pa.RecordBatch:
         tests = self._tests
         suffixes = np.flatnonzero(self._matched >= max(1, min_words))
         lengths = self._matched[suffixes]
-        ranks = self._index.ranks(self._test, tests.starts[suffixes], lengths)
+        ranks = self._index.ranks(tests.tokens, tests.starts[suffixes], lengths)
         ranges, of_suffix = np.unique(np.column_stack(ranks), axis=0, return_inverse=True)
         firsts = [self._index.order[low:high].min() for low, high in ranges]
         places = np.array(firsts, np.int64)[of_suffix]
@@ -205,7 +205,7 @@ class _Shard:
         lengths = np.minimum(tests.item_lengths, window)
         suffixes = np.flatnonzero(self._matched >= lengths)
         lengths = lengths[suffixes]
-        low, high = self._index.ranks(self._test, tests.starts[suffixes], lengths)
+        low, high = self._index.ranks(tests.tokens, tests.starts[suffixes], lengths)
 
         # A phrase's places are listed once, however many items have that phrase.
         _, firsts, phrase_of, _ = np.unique_all(low * (window + 1) + lengths)

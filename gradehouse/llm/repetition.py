@@ -116,9 +116,8 @@ def _coverage(words: Words, lengths: set[int]) -> Iterator[tuple[int, np.ndarray
     for length in sorted(lengths):
         # An n-gram can only repeat where the shorter ones did.
         repeated = repeated[room[repeated] >= length]
-        ngrams = arrays.rolling_hashes(hashes, length)[repeated]
-        order = np.argsort(ngrams)
-        _, counts = arrays.runs(ngrams[order])
+        ngrams, order = arrays.sort_with_order(arrays.rolling_hashes(hashes, length)[repeated])
+        _, counts = arrays.runs(ngrams)
         repeated = repeated[order[(counts > 1).repeat(counts)]]
 
         starts, stops = arrays.merged(repeated, repeated + length)

@@ -12,7 +12,7 @@ END = 0
 class SuffixIndex:
     """The suffixes of ``tokens``, sorted by their first ``depth`` tokens at least.
 
-    Tokens are positive numbers, and ``END`` follows each text.
+    Tokens are positive numbers. ``END`` follows each text; no suffix starts at it or runs past it.
     """
 
     def __init__(self, tokens: np.ndarray, depth: int):
@@ -57,24 +57,25 @@ class SuffixIndex:
 
 def _sorted_suffixes(tokens: np.ndarray, depth: int) -> np.ndarray:
     """Prefix doubling that sorts only the suffixes still tied (Larsson and Sadakane, 2007)."""
-    total = len(tokens)
-    bits = max(1, int(tokens.max()).bit_length())
-    width = 63 // bits
-    padded = np.concatenate((tokens, np.full(width, END)))
-    keys = np.zeros(total, np.int64)
-    for shift in range(width):
-        keys <<= bits
-        keys |= padded[shift : shift + total]
+    total, order = len(tokens), np.flatnonzero(tokens != END)
+    starts, counts = arrays.runs(order - np.arange(len(order)))
+    reach = np.zeros(total, np.int64)
+    reach[order] = (starts + counts).repeat(counts) - np.arange(len(order))
 
-    order, tied, ranks = np.arange(total), np.arange(total), np.zeros(total + 1, np.int64)
+    bits, place_bits = max(1, int(tokens.max()).bit_length()), total.bit_length()
+    width = max(1, (64 - place_bits) // bits)
+    keys = np.zeros(len(order), np.int64)
+    for shift in range(width):
+        keys = keys << bits | tokens.take(order + shift, mode="clip")
+    key_bits, tied, ranks = width * bits, np.arange(len(order)), np.zeros(total, np.int64)
     while True:
-        by_key = np.argsort(keys)
-        order[tied] = places = order[tied[by_key]]
-        firsts, counts = arrays.runs(keys[by_key])
+        keys, by_key = arrays.sort_with_order(keys.view(np.uint64) << 64 - key_bits)
+        order[tied] = places = order[tied][by_key]
+        firsts, counts = arrays.runs(keys)
         ranks[places] = (tied[firsts] + 1).repeat(counts)
-        tied = tied[(counts > 1).repeat(counts)]
+        tied = tied[((counts > 1) & (reach[places[firsts]] >= width)).repeat(counts)]
         if width >= depth or not len(tied):
             return order
         places = order[tied]
-        keys = ranks[places] * (total + 1) + ranks[np.minimum(places + width, total)]
-        width *= 2
+        keys = ranks[places] << place_bits | ranks[places + width]
+        key_bits, width = 2 * place_bits, 2 * width
