@@ -3,10 +3,11 @@
 No bucket is capped and none is expanded into all its pairs:
 
 1. Texts with equal shingles become one *node*, and each node is verified against one pivot of
-   each of its buckets. That settles every bucket of two, and every one whose members all pass.
+   each of its buckets. That settles all buckets whose other members are now of one class.
 2. Nodes of the other buckets are filed again under their rarest shingles, which parts those that
    only share boilerplate, and are verified against the most central node under each.
-3. What is left are pairs under one shingle, in different classes, whose weights permit a link.
+3. What is left are pairs under one shingle and in different classes. They are screened by exact
+   bounds from weights and parity bitmaps (Sandes et al., 2020), and the few that pass are verified.
 """
 
 from __future__ import annotations
@@ -16,17 +17,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradehouse.llm import arrays
 from gradehouse.llm.corpus import ROW_KEY, Steps, boxed, row_key, texts
+from gradehouse.llm.linkage import linked_classes
 from gradehouse.llm.probminhash import Bags, band_hashes, probability_jaccard, signatures
-from gradehouse.operators.components import connected_components
 from gradehouse.operators.salting import join_evenly
 
 _ROUNDING = 1e-9
 _TILE_NODES = 1_000
+_PARITY_WORDS = 4
 _BAG_KEY = ["bag", "signature"]
 
 Batches = Iterator[pa.RecordBatch]
@@ -86,19 +88,11 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         members = _shared_buckets(step, nodes.select("node", F.explode("buckets").alias("bucket")))
         candidates = docs.toDF("node", "text").join(members.select("node").distinct(), "node")
-        components = _Linker(step, step(candidates.distinct()), similarity).components(members)
+        classes = _Linker(step, step(candidates.distinct()), similarity).classes(members)
 
-        names = step(
-            components.groupBy("component").agg(
-                F.min("node").alias("smallest"), F.count("*").alias("count")
-            )
-        )
-        named = join_evenly(components, names.drop("count"), ["component"], "inner", names)
-        of_bag = nodes.join(named, "node", "left").select(
-            *_BAG_KEY, F.coalesce("smallest", "node").alias("class_id")
-        )
+        of_bag = _with_class(nodes.select(*_BAG_KEY, "node"), classes)
         rows = join_evenly(sketches.drop("buckets"), of_bag, _BAG_KEY, "left", nodes)
-        class_id = F.when(F.isnotnull("doc_id"), F.col("class_id")).alias("class_id")
+        class_id = F.when(F.isnotnull("doc_id"), F.col("class")).alias("class_id")
         return step.keep(rows.select("doc_id", *ROW_KEY, class_id), "near-duplicates")
 
 
@@ -130,27 +124,60 @@ def _shared_buckets(step: Steps, members: DataFrame) -> DataFrame:
     return step(join_evenly(members, pivots, ["bucket"], "inner", pivots))
 
 
+def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add each ``node``'s class. One without links is a class of its own."""
+    return rows.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+
+
+def _outline() -> Column:
+    """Over the shingles that a node shares with any other, what :func:`_least_slack` needs."""
+    node, shingle = Window.partitionBy("node"), F.col("shingle")
+    shared = F.least(F.sum("share").over(node), F.lit(1.0))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(shingle, F.lit(64)).cast("int"))
+    word = F.pmod(F.shiftright(shingle, 6), F.lit(_PARITY_WORDS))
+    parity = (F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_PARITY_WORDS))
+    return F.struct(
+        (1 / shared - 1).alias("private"),
+        (F.min("share").over(node) / shared**2).alias("per_shingle"),
+        F.array(*(bits.over(node) for bits in parity)).alias("parity"),
+    )
+
+
+def _least_slack(one: Column, other: Column) -> Column:
+    """A lower bound on two nodes' slack: each parity bit that differs proves an unshared shingle."""
+    differing = sum(
+        F.bit_count(one["parity"][at].bitwiseXOR(other["parity"][at])) for at in range(_PARITY_WORDS)
+    )
+    cost = F.least(one["per_shingle"], other["per_shingle"])
+    return one["private"] + other["private"] + differing * cost
+
+
 class _Linker:
-    """Turns buckets into components, given the ``text`` of each ``node`` in them."""
+    """Turns buckets into classes, given the ``text`` of each ``node`` in them."""
 
     def __init__(self, step: Steps, node_texts: DataFrame, similarity: Similarity):
         self._step, self._texts, self._similarity = step, node_texts, similarity
 
-    def components(self, members: DataFrame) -> DataFrame:
+    def classes(self, members: DataFrame) -> DataFrame:
         others = members.where(F.col("node") != F.col("pivot"))
-        links = self._verified(others)
-        failed = others.where(F.col("count") > 2).join(links, ["pivot", "node"], "left_anti")
-        unsettled = self._step(failed.select("bucket", "count").distinct())
-        if unsettled.isEmpty():
-            return connected_components(links.toDF("a", "b"))
+        classes = linked_classes(self._step, self._verified(others))
+        others = _with_class(others.where(F.col("count") > 2), classes)
+        unsettled = self._step(
+            others.groupBy("bucket", "count")
+            .agg((F.min("class") < F.max("class")).alias("is_mixed"))
+            .where("is_mixed")
+        )
+        if not unsettled.count():
+            return classes
 
         doubtful = join_evenly(others, unsettled, ["bucket"], "left_semi", unsettled)
-        refiled = self._under_rare_shingles(doubtful.select("node").distinct())
-        components = connected_components(links.union(self._verified(refiled)).toDF("a", "b"))
-        late_links = self._verified(self._pairs_across_classes(refiled, components))
-        if late_links.isEmpty():
-            return components
-        return connected_components(components.union(late_links).toDF("a", "b"))
+        refiled = self._under_rare_shingles(doubtful.select("node", "class").distinct())
+        classes = self._joined_by(refiled.where(F.col("class") != F.col("pivot_class")), classes)
+        return self._joined_by(self._pairs_across_classes(refiled, classes), classes)
+
+    def _joined_by(self, pairs: DataFrame, classes: DataFrame) -> DataFrame:
+        links = self._verified(pairs)
+        return linked_classes(self._step, classes.union(links)) if links.count() else classes
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs of ``pivot`` and ``node`` whose exact similarity is high enough."""
@@ -164,7 +191,7 @@ class _Linker:
                 yield batch.select(["pivot", "node"]).filter(passes)
 
         pairs = self._step(pairs.select("pivot", "node").distinct())
-        if pairs.isEmpty():
+        if not pairs.count():
             return pairs
         pivot_texts = self._texts.toDF("pivot", "pivot_text")
         halves = join_evenly(pairs, pivot_texts, ["pivot"], "inner", pairs.groupBy("pivot").count())
@@ -177,29 +204,33 @@ class _Linker:
 
         If so, all its rarer shingles are unshared, and ``slack`` is their weight over that of the
         rest. A shingle's ``pivot`` is its node of least slack, which has no row of its own.
+        Shingles that the very same nodes have, like those of one passage, are filed as one.
         """
         max_slack = self._similarity.max_slack
         shares = self._step(self._shingle_shares(nodes))
-        common = self._step(shares.groupBy("shingle").count().where(F.col("count") > 1))
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+        common = self._step(
+            shares.groupBy("shingle")
+            .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("holders"))
+            .where(F.col("count") > 1)
+        )
+        # The window's frame takes in ties, so all shingles of the same holders get one slack.
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "holders")
         slack = F.greatest(1 / F.sum("share").over(commonest_first) - 1, F.lit(0.0))
         entries = self._step(
             join_evenly(shares, common, ["shingle"], "inner", common)
-            .select("shingle", "node", slack.alias("slack"))
+            .withColumns({"slack": slack, "outline": _outline()})
+            .select(F.col("holders").alias("shingle"), "node", "class", "slack", "outline")
             .where(F.col("slack") <= max_slack)
+            .distinct()
         )
-        pivots = self._step(
-            entries.groupBy("shingle").agg(
-                F.min(F.struct("slack", "node"))["node"].alias("pivot"),
-                F.min("slack").alias("least"),
-                F.count("*").alias("count"),
-            )
-        )
+        central = F.min(F.struct("slack", "node", "class")).alias("central")
+        pivots = self._step(entries.groupBy("shingle").agg(central, F.count("*").alias("count")))
         return self._step(
             join_evenly(entries, pivots, ["shingle"], "inner", pivots)
-            .where(F.col("node") != F.col("pivot"))
-            .where(F.col("slack") + F.col("least") <= max_slack)
-            .select("shingle", "node", "slack", "pivot")
+            .where(F.col("node") != F.col("central.node"))
+            .where(F.col("slack") + F.col("central.slack") <= max_slack)
+            .withColumns({"pivot": F.col("central.node"), "pivot_class": F.col("central.class")})
+            .drop("central", "count")
         )
 
     def _shingle_shares(self, nodes: DataFrame) -> DataFrame:
@@ -210,22 +241,19 @@ class _Linker:
                 bags = Bags.of(batch["text"], length)
                 holders = bags.holders()
                 shares = bags.weights / bags.sums(bags.weights)[holders]
-                columns = [batch["node"].take(holders), bags.shingles.view(np.int64), shares]
-                yield pa.record_batch(columns, ["node", "shingle", "share"])
+                keys = batch.select(["node", "class"]).take(holders).columns
+                columns = [*keys, bags.shingles.view(np.int64), shares]
+                yield pa.record_batch(columns, ["node", "class", "shingle", "share"])
 
-        own_texts = self._texts.join(nodes, "node", "left_semi")
-        return own_texts.mapInArrow(explode, "node long, shingle long, share double")
+        schema = "node long, class long, shingle long, share double"
+        return self._texts.join(nodes, "node").mapInArrow(explode, schema)
 
-    def _pairs_across_classes(self, refiled: DataFrame, components: DataFrame) -> DataFrame:
+    def _pairs_across_classes(self, refiled: DataFrame, classes: DataFrame) -> DataFrame:
         """Pairs under one shingle that could still join two classes.
 
         Each has an end outside the shingle's largest class, and only such nodes seek partners.
         """
-        entries = self._step(
-            refiled.join(components, "node", "left").select(
-                "shingle", "node", "slack", F.coalesce("component", "node").alias("class")
-            )
-        )
+        entries = _with_class(refiled.select("shingle", "node", "slack", "outline"), classes)
         mixed = self._step(
             entries.groupBy("shingle", "class")
             .count()
@@ -234,17 +262,19 @@ class _Linker:
             .where(F.col("largest.count") < F.col("count"))
         )
         entries = join_evenly(entries, mixed, ["shingle"], "inner", mixed)
-        tiles, entry = F.ceil(F.col("count") / _TILE_NODES), F.struct("node", "slack", "class")
+        tiles = F.ceil(F.col("count") / _TILE_NODES)
+        entry = F.struct("node", "class", "slack", "outline")
         partners = entries.select(
             "shingle", F.pmod(F.xxhash64("node"), tiles).alias("tile"), entry.alias("partner")
         )
         seekers = entries.where(F.col("class") != F.col("largest.class")).select(
             "shingle", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), entry.alias("own")
         )
-        ends = "own.node", "partner.node"
+        ends, max_slack = ("own.node", "partner.node"), self._similarity.max_slack
         return (
             seekers.join(partners, ["shingle", "tile"])
             .where(F.col("own.class") != F.col("partner.class"))
-            .where(F.col("own.slack") + F.col("partner.slack") <= self._similarity.max_slack)
+            .where(F.col("own.slack") + F.col("partner.slack") <= max_slack)
+            .where(_least_slack(F.col("own.outline"), F.col("partner.outline")) <= max_slack)
             .select(F.least(*ends).alias("pivot"), F.greatest(*ends).alias("node"))
         )
