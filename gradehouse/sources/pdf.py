@@ -1,112 +1,29 @@
-"""Page decoders for PDF files.
-
-General PDF reading is left to ``pypdf``. For clusters without it there is a small decoder for
-the plain files that report generators print: standard fonts, and raw or deflated page streams.
-"""
+"""The page decoder for PDF files, which leaves the reading to ``pypdf``."""
 
 from __future__ import annotations
 
 import importlib
 import importlib.util
 import io
-import logging
-import re
-import sys
-import zlib
-from collections.abc import Iterator
-from functools import partial
-
-from pyspark import cloudpickle
 
 from gradehouse.sources.pages import PageDecoder
 
-log = logging.getLogger(__name__)
-
-# The decoders travel with their tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OBJECT = re.compile(rb"(?s)\b(\d+) \d+ obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj")
-_TEXT_TOKEN = re.compile(
-    rb"(?s)\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)(?P<quote>\s*['\"])?"
-    rb"|<(?P<hex>[0-9A-Fa-f\s]+)>"
-    rb"|(?<![/\w])(?:T[*dDm]|ET)(?!\w)"
-)
-_NEEDS_LIBRARY = re.compile(rb"/(ObjStm|Form|Type0|Type3|ToUnicode|Differences|MacRomanEncoding)\b")
-
-# What the escapes of a PDF string stand for.
-_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
+class MissingPdfLibrary(ImportError):
+    """No library is installed that could read a PDF."""
 
 
 def pdf_decoder() -> PageDecoder:
-    """The best PDF decoder that is installed."""
-    for library in ("pypdf", "PyPDF2"):
-        if importlib.util.find_spec(library):
-            return partial(_decode_with_library, library)
-    log.warning("pypdf is not installed, so only plain PDFs with standard fonts can be read")
-    return decode_plain_pdf
-
-
-def _decode_with_library(library: str, content: bytes) -> list[str]:
-    document = importlib.import_module(library).PdfReader(io.BytesIO(content))
-    return [page.extract_text() for page in document.pages]
-
-
-def decode_plain_pdf(content: bytes) -> list[str]:
-    """The text of each page of a plain PDF. Any other file raises an error that says why."""
-    if b"%PDF-" not in content[:1024] or b"%%EOF" not in content[-1024:]:
-        raise ValueError("not a complete PDF file")
-    if re.search(rb"/Encrypt\s*(?:\d+ \d+ R|<<)", content):
-        raise ValueError("the PDF file is encrypted")
-
-    entries, streams = {}, {}
-    for number, entry, stream in _OBJECT.findall(content):
-        if feature := _NEEDS_LIBRARY.search(entry):
-            raise ValueError(f"reading /{feature[1].decode()} needs pypdf")
-        entries[number], streams[number] = entry, stream
-
-    def page_text(page: bytes) -> str:
-        parts = (_inflated(entries[part], streams[part]) for part in _links(page, b"Contents"))
-        return _shown_text(b"\n".join(parts))
-
-    catalog = entries[_links(content, b"Root")[-1]]
-    return [page_text(page) for page in _pages(dict(entries), _links(catalog, b"Pages"))]
-
-
-def _links(entry: bytes, name: bytes) -> list[bytes]:
-    """The numbers of the objects that a dictionary points to under ``name``."""
-    values = re.findall(rb"/%b\s*(\[[^\]]*\]|\d+ \d+ R)" % name, entry)
-    return re.findall(rb"(\d+) \d+ R", b" ".join(values))
-
-
-def _pages(unvisited: dict[bytes, bytes], numbers: list[bytes]) -> Iterator[bytes]:
-    """The leaves of the page tree, in order. A tree that loops raises ``KeyError``."""
-    for number in numbers:
-        node = unvisited.pop(number)
-        yield from _pages(unvisited, _links(node, b"Kids")) if b"/Kids" in node else [node]
-
-
-def _inflated(entry: bytes, stream: bytes) -> bytes:
-    if b"/Length" not in entry:
-        raise ValueError("reading indirect page contents needs pypdf")
-    filters = re.findall(rb"/(\w+)Decode\b", entry)
-    if filters not in ([], [b"Flate"]):
-        raise ValueError("reading this stream filter needs pypdf")
-    return zlib.decompress(stream) if filters else stream
-
+    """A decoder that uses the installed PDF library.
 
-def _shown_text(stream: bytes) -> str:
-    """The strings that a page shows, with a line break wherever the text position moves."""
-    lines = [b""]
-    for token in _TEXT_TOKEN.finditer(stream):
-        if token.lastgroup in (None, "quote"):
-            lines.append(b"")
-        if token["literal"]:
-            lines[-1] += re.sub(rb"(?s)\\(?:([0-7]{1,3})|(.))", _unescaped, token["literal"])
-        elif token["hex"]:
-            lines[-1] += bytes.fromhex(token["hex"].decode())
-    return b"\n".join(filter(None, lines)).decode("cp1252", errors="replace")
+    Without one this raises at once, so that sound transcripts are never quarantined for it.
+    """
+    library = next(filter(importlib.util.find_spec, ("pypdf", "PyPDF2")), None)
+    if library is None:
+        raise MissingPdfLibrary("Install pypdf on every node to read PDF files.")
 
+    def decode(content: bytes) -> list[str]:
+        document = importlib.import_module(library).PdfReader(io.BytesIO(content))
+        return [page.extract_text() for page in document.pages]
 
-def _unescaped(escape: re.Match) -> bytes:
-    octal, character = escape.groups()
-    return bytes([int(octal, 8) % 256]) if octal else _ESCAPES.get(character, character)
+    return decode
