@@ -75,7 +75,7 @@ def grade_dashboard_totals(star: Star) -> DataFrame:
         .agg(
             F.count("*").alias("facts"),
             F.count_if(is_failure()).alias("failures"),
-            total(F.col("bobot_matkul")).alias("points"),
+            F.sum("bobot_matkul").alias("points"),
             total(F.col("bobot_nilai")).alias("weights"),
         )
         .join(star[TERMS], "id_waktu")

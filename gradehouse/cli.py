@@ -9,17 +9,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.jobs import DATA_FOLDER_JOBS, WAREHOUSE_ANALYSES
-from gradehouse.plans import merges
-from gradehouse.plans.adopt import adopt_warehouse, import_warehouse
+from gradehouse.plans.adopt import adopt_warehouse
+from gradehouse.plans.corrections import apply_corrections
+from gradehouse.plans.imports import import_report, import_warehouse
+from gradehouse.plans.intake import batch_of_files
 from gradehouse.plans.load import load_folder
 from gradehouse.plans.publish import publish
+from gradehouse.plans.summaries import refresh_summaries, update_summaries
 from gradehouse.quality.audit import audit_warehouse, declared_constraints
 from gradehouse.reports.catalogue import write_reports
-from gradehouse.schema import LOAD_LOG, REJECTS, STAR_TABLES
+from gradehouse.schema import BOOKKEEPING, STAR_TABLES
 from gradehouse.session import build_session
-from gradehouse.sources.folders import pack_documents
+from gradehouse.sources.folders import pack_documents, scan_documents
 from gradehouse.sources.jdbc import Database
-from gradehouse.sources.pdf import pdf_decoder
+from gradehouse.sources.pdf import MissingPdfLibrary, pdf_decoder
 from gradehouse.sources.warehouse import open_warehouse
 from gradehouse.star import Star
 from gradehouse.streaming.ingest import incremental_ingest
@@ -31,7 +34,7 @@ _ARGUMENT_HELP = {
     "data_dir": "folder that holds each table as <table>.parquet",
     "checkpoint": "folder in which the stream keeps its progress",
     "target": "folder to write to",
-    "statement": "Spark SQL over the eight tables, load_log and rejects",
+    "statement": "Spark SQL over the eight tables and the bookkeeping, such as rejects",
 }
 
 
@@ -43,7 +46,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("gradehouse").setLevel(logging.INFO)
     try:
         return options.run(spark or build_session(options.master), options) or 0
-    except FileNotFoundError as error:
+    except (FileNotFoundError, MissingPdfLibrary) as error:
         parser.error(str(error))
 
 
@@ -68,17 +71,26 @@ def _pack(spark: SparkSession, options: Namespace) -> None:
 
 def _adopt(spark: SparkSession, options: Namespace) -> None:
     """Start a warehouse from exported tables, keeping their ids."""
-    adopt_warehouse(spark, options.data_dir, options.warehouse)
+    update_summaries(adopt_warehouse(spark, options.data_dir, options.warehouse))
 
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Start a warehouse from the database that spark.gradehouse.jdbc.url names."""
-    import_warehouse(spark, _database(spark), options.warehouse)
+    report = import_report(import_warehouse(spark, _database(spark), options.warehouse))
+    report.groupBy("table_name").pivot("outcome").count().fillna(0).show(truncate=False)
+
+
+def _correct(spark: SparkSession, options: Namespace) -> None:
+    """Apply the corrected grades in a folder of transcripts, which a load ignores."""
+    warehouse, decoder = open_warehouse(spark, options.warehouse), _reading(options)["decoder"]
+    files = scan_documents(spark, options.source, packed=options.packed)
+    with batch_of_files(spark, files, decoder) as batch:
+        print(f"corrected: {apply_corrections(warehouse, batch.enrolments).count()}")
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild all pass counts and the course analysis, as after editing the grade scale."""
-    print(f"refreshed: {merges.refresh_summaries(open_warehouse(spark, options.warehouse))}")
+    print(f"refreshed: {refresh_summaries(open_warehouse(spark, options.warehouse))}")
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -91,7 +103,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run your own query."""
     warehouse = open_warehouse(spark, options.warehouse)
     Star.from_warehouse(warehouse).register_views(ignore_case=options.ignore_case)
-    for table in (LOAD_LOG, REJECTS):
+    for table in BOOKKEEPING:
         warehouse.read(table).createOrReplaceTempView(table.name)
     _deliver(spark.sql(options.statement), options)
 
@@ -117,14 +129,14 @@ def _audit(spark: SparkSession, options: Namespace) -> int:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Copy the eight tables to the database that spark.gradehouse.jdbc.url names."""
+    """Bring the copy in the database that spark.gradehouse.jdbc.url names up to date."""
     publish(_star(spark, options), _database(spark)).show(truncate=False)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Fold pending upserts into their tables, and list the paths no longer in use."""
     warehouse = open_warehouse(spark, options.warehouse)
-    for table in (*STAR_TABLES, LOAD_LOG, REJECTS):
+    for table in (*STAR_TABLES, *BOOKKEEPING):
         if options.full or warehouse[table].has_upserts():
             warehouse[table].compact()
         for path in warehouse[table].obsolete_paths():
@@ -169,7 +181,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--batch-id", type=int, help="number of this run; by default the next")
     watch = command(_watch, "source", "warehouse", "checkpoint")
     watch.add_argument("--interval", help='keep running and look this often, e.g. "5 minutes"')
-    for reader in (load, watch):
+    for reader in (load, watch, command(_correct, "source", "warehouse")):
         reader.add_argument("--text", action="store_true", help="files are form-fed text, not PDF")
         reader.add_argument("--packed", action="store_true", help="the source is packed Parquet")
 

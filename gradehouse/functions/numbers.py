@@ -44,12 +44,12 @@ def percentage(part: Column, whole: Column, places: int) -> Column:
 
 
 def total(value: Column) -> Column:
-    """Aggregate: the sum of a GPA or points column, with room for any number of rows."""
+    """Aggregate: the sum of a GPA or weight column, with room for any number of rows."""
     return F.sum(value.cast("decimal(8,2)"))
 
 
 def exact_mean(value: Column) -> Column:
-    """Aggregate: the unrounded mean of a GPA or points column, skipping nulls."""
+    """Aggregate: the unrounded mean of a GPA or weight column, skipping nulls."""
     return ratio(total(value), F.count(value))
 
 

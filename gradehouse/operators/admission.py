@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions.records import any_of, too_long
-from gradehouse.schema import COURSES, DOCUMENT_KEY, FILE_KEY, STUDENTS
+from gradehouse.schema import COURSES, DOCUMENT_KEY, FILE_KEY, SNAPSHOTS, STUDENTS
 
 # Outcomes of a document.
 ACCEPTED, NO_HEADER, NO_COURSES, OVERSIZED = "accepted", "no_header", "no_courses", "oversized"
@@ -29,7 +29,7 @@ def header_rules() -> Rules:
 
 
 def course_name_rules() -> Rules:
-    """The conditions under which a course row makes neither a course nor a fact."""
+    """The conditions under which a course row makes no course, nor a fact of an unknown one."""
     return {
         "course_name_missing": F.isnull("nama_mk"),
         "course_name_too_long": too_long(COURSES, "nama_mk"),
@@ -43,8 +43,15 @@ def grade_rules() -> Rules:
 
 def fact_rules() -> Rules:
     """All conditions under which a weighed course row makes no fact."""
-    too_many_points = F.abs("bobot_matkul") >= 100
-    return {**course_name_rules(), **grade_rules(), "points_out_of_range": too_many_points}
+    return {**course_name_rules(), **grade_rules()}
+
+
+def snapshot_rules() -> Rules:
+    """The condition under which a term's measures, as from negative credits, can't be stored."""
+    ids = SNAPSHOTS.id_column, *SNAPSHOTS.key
+    measures = {name: kind for name, kind in SNAPSHOTS.columns.items() if name not in ids}
+    misfits = (F.isnull(F.col(name).try_cast(kind)) for name, kind in measures.items())
+    return {"snapshot_out_of_range": any_of(misfits)}
 
 
 def obeying(rows: DataFrame, rules: Rules) -> DataFrame:

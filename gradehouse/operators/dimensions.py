@@ -32,8 +32,21 @@ def new_courses(enrolments: DataFrame, courses: DataFrame) -> DataFrame:
     """The codes that ``courses`` lacks, each as its first row with a usable name prints it."""
     attributes = [name for name in COURSES.columns if name != COURSES.id_column]
     unseen = obeying(enrolments, course_name_rules()).join(courses, COURSES.key, "left_anti")
-    first_rows = first_per_key(unseen.select(*attributes, *ROW_KEY), COURSES.key, ROW_KEY)
-    return first_rows.select(*attributes)
+    return first_per_key(unseen.select(*attributes, *ROW_KEY), COURSES.key, ROW_KEY)
+
+
+def excuse_names(enrolments: DataFrame, courses: DataFrame, origins: DataFrame) -> DataFrame:
+    """Blank the name on rows whose course existed by then, as they need none to make a fact.
+
+    ``origins`` has the row that added a course, unless the course has always been there.
+    """
+    place = F.struct(*ROW_KEY)
+    known = courses.select(*COURSES.key, F.lit(True).alias("is_known"))
+    known = known.join(origins.select(*COURSES.key, place.alias("since")), COURSES.key, "left")
+    existed = F.col("is_known") & (F.isnull("since") | (F.col("since") <= place))
+    name = F.when(existed, "").otherwise(F.col("nama_mk"))
+    excused = enrolments.join(known, COURSES.key, "left").withColumn("nama_mk", name)
+    return excused.select(*enrolments.columns)
 
 
 def new_keys(rows: DataFrame, members: DataFrame, dimension: Table) -> DataFrame:
@@ -59,6 +72,11 @@ def attach_keys(rows: DataFrame, tables: Mapping[Table, DataFrame]) -> DataFrame
     return rows
 
 
+def without_orphans(rows: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """The rows whose ids are all in their dimensions."""
+    return attach_keys(rows, parents).select(*rows.columns)
+
+
 def has_orphans(rows: DataFrame, parents: Mapping[Table, DataFrame]) -> bool:
     """Whether any row has an id that its dimension lacks. Only distinct ids are shuffled."""
     unknown_ids = [

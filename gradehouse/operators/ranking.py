@@ -18,13 +18,22 @@ from gradehouse.runtime import materialize
 _BROADCAST_DIGITS = 4
 
 
-def rank_groups(groups: DataFrame, by: str, ties: Sequence[str]) -> DataFrame:
-    """:func:`rank_rows`, highest first, for an aggregate that should be computed only once."""
-    return rank_rows(materialize(groups, "unranked"), by, ties)
+def rank_members(members: DataFrame, by: str, ties: Sequence[str]) -> DataFrame:
+    """:func:`rank_rows`, highest first, for one row per term or per course of the catalogue.
+
+    Those are few however many facts there are, so one task ranks them and nothing is written.
+    """
+    rank_no = F.rank().over(Window.orderBy(F.desc(by))).cast("bigint")
+    return members.withColumn("rank_no", rank_no).orderBy("rank_no", *ties)
 
 
 def rank_rows(
-    rows: DataFrame, by: str, ties: Sequence[str], *, descending: bool = True
+    rows: DataFrame,
+    by: str,
+    ties: Sequence[str],
+    *,
+    descending: bool = True,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``rank_no``, 1 plus the number of rows ahead, and sort by it and then by ``ties``.
 
@@ -33,7 +42,8 @@ def rank_rows(
 
     ``by`` is any 32-bit integer, or a measure whose values one task can accumulate whatever the
     table's size: a rounded mean or percentage has some millions at most, and n facts can make
-    only about sqrt(2n) different counts.
+    only about sqrt(2n) different counts. The ranks of a wide measure are written, by ``stage``
+    if it is given.
     """
     kind = rows.schema[by].dataType
     order = F.desc if descending else F.asc
@@ -45,7 +55,10 @@ def rank_rows(
 
     # Without a known size here, Spark might rather send the rows to the ranks' single partition.
     is_tiny = isinstance(kind, DecimalType) and kind.precision <= _BROADCAST_DIGITS
-    ahead = F.broadcast(ahead) if is_tiny else materialize(ahead, "ranks")
+    if is_tiny:
+        ahead = F.broadcast(ahead)
+    else:
+        ahead = stage(ahead) if stage else materialize(ahead, "ranks")
     ranked = rows.join(ahead, F.col(by).eqNullSafe(F.col("value")))
     rank_no = (F.col("ahead") + 1).alias("rank_no")
     return ranked.select(*rows.columns, rank_no).orderBy("rank_no", *ties)

@@ -88,12 +88,15 @@ def gpa_change(totals: DataFrame) -> DataFrame:
     return totals.withColumn("perubahan_ips", change.otherwise(0))
 
 
-def latest_snapshots(enrolments: DataFrame, grades: DataFrame) -> DataFrame:
-    """Per student and term, the measures of the last document that shows the term."""
-    key = ["nrp", *TERM_KEY]
+def term_measures(enrolments: DataFrame, grades: DataFrame) -> DataFrame:
+    """All ``SNAPSHOT_MEASURES`` of every term of every document."""
     measured = gpa_change(running_gpa(semester_totals(enrolments, grades)))
-    latest = last_per_key(measured.select(*key, *FILE_KEY, *SNAPSHOT_MEASURES), key, FILE_KEY)
-    return latest.drop(*FILE_KEY)
+    return measured.select("nrp", *TERM_KEY, *FILE_KEY, *SNAPSHOT_MEASURES)
+
+
+def latest_snapshots(measures: DataFrame) -> DataFrame:
+    """Per student and term, the :func:`term_measures` of the last document that shows the term."""
+    return last_per_key(measures, ["nrp", *TERM_KEY], FILE_KEY).drop(*FILE_KEY)
 
 
 def _terms_in_order() -> WindowSpec:

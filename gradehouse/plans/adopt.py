@@ -1,4 +1,4 @@
-"""Starting a warehouse from an existing one: Parquet exports, or a relational database."""
+"""Starting a warehouse from the tables of an existing one."""
 
 from __future__ import annotations
 
@@ -8,16 +8,18 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradehouse.operators.dimensions import flag_orphans, has_orphans
-from gradehouse.runtime import Staging, in_parallel
+from gradehouse.runtime import in_parallel
 from gradehouse.schema import BASE_TABLES, Table
-from gradehouse.sources.jdbc import Database
 from gradehouse.sources.tables import read_table, table_location
 from gradehouse.sources.warehouse import Warehouse, create_warehouse
 
 log = logging.getLogger(__name__)
 
+ORPHAN = "orphan"
+
 
 def adopt_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
     """Create a warehouse at ``root`` whose opening state is the six tables in ``data_dir``."""
@@ -25,28 +27,18 @@ def adopt_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
     return create_warehouse(spark, root)
 
 
-def import_warehouse(spark: SparkSession, database: Database, root: str) -> Warehouse:
-    """Create a warehouse at ``root`` that starts as a copy of the one in a relational database."""
-    warehouse = Warehouse(spark, root)
-    with Staging(spark) as stage:
-        # Dimensions are read last, so they cover the facts even if the database is in use.
-        copies = {table: stage(database.read(spark, table)) for table in reversed(BASE_TABLES)}
-        _take_over(warehouse, copies, lambda table: warehouse[table].replace(copies[table]))
-    return create_warehouse(spark, root)
-
-
 def adopt_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[Table]) -> None:
     """Take over tables of a data folder without copying them.
 
     They are read in place and never written, so they must be kept until a full compaction.
     """
     exported = {table: read_table(warehouse.spark, data_dir, table) for table in tables}
-    _take_over(
+    take_over(
         warehouse, exported, lambda table: warehouse[table].link(table_location(data_dir, table))
     )
 
 
-def _take_over(
+def take_over(
     warehouse: Warehouse, tables: Mapping[Table, DataFrame], take_whole: Callable[[Table], object]
 ) -> None:
     """Start each table that the warehouse lacks from the given one, with its ids.
@@ -61,7 +53,7 @@ def _take_over(
             log.warning("Keeping %s as it is, since the warehouse already has it", table.name)
         elif has_orphans(tables[table], parents):
             log.warning("Setting aside the rows of %s that lack a dimension row", table.name)
-            flagged = flag_orphans(tables[table], parents)
+            flagged = flag_orphans(tables[table], parents).withColumn("reason", F.lit(ORPHAN))
             warehouse[orphans_of(table)].replace(flagged.where("is_orphan"))
             warehouse[table].replace(flagged.where("NOT is_orphan"))
         else:
@@ -71,5 +63,6 @@ def _take_over(
 
 
 def orphans_of(table: Table) -> Table:
-    """The table that keeps the rows of ``table`` that were set aside when it was taken over."""
-    return replace(table, name=f"{table.name}_orphans", parents=(), partition_by=None)
+    """The rows that were set aside when ``table`` was taken over, each with its ``reason``."""
+    name, columns = f"{table.name}_orphans", {**table.columns, "reason": "string"}
+    return replace(table, name=name, columns=columns, parents=(), partition_by=None)

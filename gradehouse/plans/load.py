@@ -7,20 +7,47 @@ repeated, so a load that stopped anywhere is finished by running it again.
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.operators.admission import ROW, fact_rules, obeying, violations
+from gradehouse.functions.records import too_long
+from gradehouse.operators import admission
+from gradehouse.operators.admission import ROW, WARNING, obeying, violations
+from gradehouse.operators.dimensions import excuse_names
 from gradehouse.operators.facts import weigh_grades
+from gradehouse.operators.snapshots import term_measures
 from gradehouse.plans import merges
 from gradehouse.plans.intake import Batch, LoadCounts, batch_of_files, batch_of_rows
-from gradehouse.plans.scope import Scope
-from gradehouse.runtime import in_parallel, spread
-from gradehouse.schema import GRADES, LOAD_LOG
+from gradehouse.plans.scope import Scope, among
+from gradehouse.plans.summaries import update_summaries
+from gradehouse.runtime import Staging, in_parallel, spread
+from gradehouse.schema import (
+    COURSE_ORIGINS,
+    COURSES,
+    GRADES,
+    LOAD_LOG,
+    STAR_TABLES,
+    STUDENTS,
+    TERM_KEY,
+    TERMS,
+)
 from gradehouse.sources.folders import scan_documents
 from gradehouse.sources.pages import PageDecoder
 from gradehouse.sources.warehouse import Warehouse, create_warehouse
 
+log = logging.getLogger(__name__)
+
+
+class DayReport(NamedTuple):
+    """A day's files, and the rows that they made the load write per table."""
+
+    processed: int
+    failed: int
+    rows_written: dict[str, int]
+
 
 def load_folder(
     spark: SparkSession,
@@ -30,24 +57,44 @@ def load_folder(
     decoder: PageDecoder | None = None,
     packed: bool = False,
     batch_id: int | None = None,
+    require_names: bool = False,
 ) -> LoadCounts:
     """Fold the transcript files of ``source`` into the warehouse at ``root``, creating it if new.
 
     Files that lie directly in the folder are logged as the run ``batch_id``, by default the one
     after the last. A missing folder loads nothing and counts zero.
+
+    A row whose course name is missing or too long still makes a fact if its course is known by
+    then, unless ``require_names`` is set.
     """
     warehouse = create_warehouse(spark, root)
     run = next_batch_id(warehouse) if batch_id is None else batch_id
     files = scan_documents(spark, source, packed=packed, batch_id=run)
-    return load_files(warehouse, files, decoder)
+    return load_files(warehouse, files, decoder, require_names=require_names)
+
+
+def load_day(
+    warehouse: Warehouse, source: str, batch_id: int, decoder: PageDecoder | None = None
+) -> DayReport:
+    """Fold one day's folder of loose files in as the run ``batch_id``, and report what it wrote."""
+    before = {table: warehouse[table].version() for table in STAR_TABLES}
+    files = scan_documents(warehouse.spark, source, batch_id=batch_id)
+    counts = load_files(warehouse, files, decoder)
+    written = {each.name: warehouse[each].rows_written_since(before[each]) for each in before}
+    log.info("Run %d wrote these numbers of rows: %s", batch_id, written)
+    return DayReport(*counts, written)
 
 
 def load_files(
-    warehouse: Warehouse, files: DataFrame, decoder: PageDecoder | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    decoder: PageDecoder | None = None,
+    *,
+    require_names: bool = False,
 ) -> LoadCounts:
     """Fold files, given as ``batch_id``, ``path`` and ``content``, into the warehouse."""
     with batch_of_files(warehouse.spark, files, decoder) as batch:
-        return _load(warehouse, batch)
+        return _load(warehouse, batch, require_names)
 
 
 def load_batch(warehouse: Warehouse, headers: DataFrame, enrolments: DataFrame) -> LoadCounts:
@@ -59,27 +106,40 @@ def load_batch(warehouse: Warehouse, headers: DataFrame, enrolments: DataFrame)
 def load_grades(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
     """Fold course rows that come without headers into the facts alone. Returns the new facts.
 
-    The summaries lag behind until :func:`gradehouse.plans.merges.refresh_summaries` runs.
+    The summaries lag behind until :func:`gradehouse.plans.summaries.update_summaries` runs.
     """
-    usable = obeying(weigh_grades(enrolments, warehouse.read(GRADES)), fact_rules())
+    graded = obeying(weigh_grades(enrolments, warehouse.read(GRADES)), admission.grade_rules())
     steps = [
         lambda: _load_terms(warehouse, enrolments),
         lambda: merges.merge_courses(warehouse, enrolments),
-        lambda: merges.infer_students(warehouse, usable),
-        lambda: merges.quarantine(warehouse, _dropped_rows(warehouse, enrolments)),
+        lambda: merges.infer_students(warehouse, graded),
     ]
     terms, *_ = in_parallel(warehouse.spark, steps)
-    return merges.merge_facts(warehouse, spread(enrolments, splits_per_core=0.5), Scope(terms))
+    rows = gradable_rows(warehouse, spread(enrolments, splits_per_core=0.5))
+    dropped = _dropped_rows(warehouse, gradable_rows(warehouse, enrolments))
+    steps = [
+        lambda: merges.merge_facts(warehouse, rows, Scope(terms)),
+        lambda: merges.quarantine(warehouse, dropped, _long_numbers(graded)),
+    ]
+    return in_parallel(warehouse.spark, steps)[0]
 
 
 def load_snapshots(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
     """Fold course rows that come without headers into the snapshots alone. Returns those set."""
-    steps = [
-        lambda: _load_terms(warehouse, enrolments),
-        lambda: merges.infer_students(warehouse, enrolments),
-    ]
-    terms, _ = in_parallel(warehouse.spark, steps)
-    return merges.merge_snapshots(warehouse, enrolments, Scope(terms))
+    with Staging(warehouse.spark) as stage:
+        measures = stage(term_measures(enrolments, warehouse.read(GRADES)))
+        steps = [
+            lambda: _load_terms(warehouse, measures),
+            lambda: merges.infer_students(warehouse, measures),
+            lambda: merges.quarantine(warehouse, _misfits(measures), _long_numbers(measures)),
+        ]
+        terms, *_ = in_parallel(warehouse.spark, steps)
+        return merges.merge_snapshots(warehouse, measures, Scope(terms))
+
+
+def gradable_rows(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
+    """The course rows as the facts take them, once the courses are merged."""
+    return excuse_names(enrolments, warehouse.read(COURSES), warehouse.read(COURSE_ORIGINS))
 
 
 def load_dimensions(warehouse: Warehouse, batch: Batch) -> Scope:
@@ -100,29 +160,48 @@ def next_batch_id(warehouse: Warehouse) -> int:
     return (warehouse.read(LOAD_LOG).agg(F.max("batch_id")).first()[0] or 0) + 1
 
 
-def _load(warehouse: Warehouse, batch: Batch) -> LoadCounts:
-    scope = load_dimensions(warehouse, batch)
-
-    def facts_and_summaries() -> None:
-        merges.merge_facts(warehouse, batch.enrolments, scope)
-        merges.refresh_summaries(warehouse, scope.terms)
-
-    rejects = batch.document_rejects, _dropped_rows(warehouse, batch.enrolments)
-    steps = [
-        facts_and_summaries,
-        lambda: merges.merge_snapshots(warehouse, batch.enrolments, scope),
-        lambda: merges.quarantine(warehouse, *rejects),
-        lambda: warehouse[LOAD_LOG].upsert(batch.outcomes),
-        batch.counts,
-    ]
-    *_, counts = in_parallel(warehouse.spark, steps)
+def _load(warehouse: Warehouse, batch: Batch, require_names: bool = False) -> LoadCounts:
+    with Staging(warehouse.spark) as stage:
+        steps = [
+            lambda: load_dimensions(warehouse, batch),
+            lambda: stage(term_measures(batch.enrolments, warehouse.read(GRADES))),
+            batch.counts,
+        ]
+        scope, measures, counts = in_parallel(warehouse.spark, steps)
+        rows = batch.enrolments if require_names else gradable_rows(warehouse, batch.enrolments)
+
+        def facts_and_summaries() -> None:
+            merges.merge_facts(warehouse, rows, scope)
+            update_summaries(warehouse)
+
+        rejects = batch.document_rejects, _dropped_rows(warehouse, rows), _misfits(measures)
+        steps = [
+            facts_and_summaries,
+            lambda: merges.merge_snapshots(warehouse, measures, scope),
+            lambda: merges.quarantine(warehouse, *rejects),
+        ]
+        in_parallel(warehouse.spark, steps)
+    # Last of all, so that a document in the log is known to be loaded in full.
+    warehouse[LOAD_LOG].upsert(batch.outcomes)
     return counts
 
 
-def _load_terms(warehouse: Warehouse, enrolments: DataFrame) -> Column:
-    merges.merge_terms(warehouse, enrolments)
-    return merges.delivered_terms(warehouse, enrolments)
+def _load_terms(warehouse: Warehouse, rows: DataFrame) -> Column:
+    """Merge the rows' terms. Returns a condition for the partitions of a table that hold them."""
+    with Staging(warehouse.spark) as stage:
+        delivered = stage(rows.select(*TERM_KEY).distinct())
+        merges.merge_terms(warehouse, delivered)
+        return among(warehouse.read(TERMS).join(delivered, TERM_KEY), "id_waktu")
 
 
 def _dropped_rows(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
-    return violations(weigh_grades(enrolments, warehouse.read(GRADES)), fact_rules(), ROW)
+    return violations(weigh_grades(enrolments, warehouse.read(GRADES)), admission.fact_rules(), ROW)
+
+
+def _misfits(measures: DataFrame) -> DataFrame:
+    return violations(measures, admission.snapshot_rules(), ROW)
+
+
+def _long_numbers(rows: DataFrame) -> DataFrame:
+    """A warning per document whose student gets a member though their number is too long."""
+    return violations(rows.drop("row_seq"), {"nrp_too_long": too_long(STUDENTS, "nrp")}, WARNING)

@@ -5,47 +5,39 @@ Table                          When its key is delivered again
 =============================  ==========================================================
 students, snapshots            the last document wins and the id stays
 courses, terms, facts          the first row stays for good
-pass counts, course analysis   recomputed from the facts, so nobody is ever counted twice
 =============================  ==========================================================
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.operators import dimensions
+from gradehouse.operators.admission import obeying, snapshot_rules
 from gradehouse.operators.facts import new_facts
 from gradehouse.operators.snapshots import latest_snapshots
-from gradehouse.operators.summaries import SUMMARISERS, tally
-from gradehouse.plans.scope import EVERYTHING, Scope, among, narrowed
-from gradehouse.runtime import Staging, in_parallel
+from gradehouse.plans.scope import EVERYTHING, Scope, narrowed
 from gradehouse.schema import (
+    COURSE_ORIGINS,
     COURSES,
     DIMENSIONS,
     FACTS,
-    GRADES,
     REJECTS,
     SNAPSHOTS,
     STUDENTS,
-    SUMMARIES,
-    TERM_KEY,
     TERMS,
     Table,
 )
 from gradehouse.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def merge_students(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
     """Overwrite or add each student with their last header. Returns the rows written."""
     scope = Scope(students=narrowed(warehouse.read(STUDENTS), headers, "nrp", headers.count()))
-    return _upsert_keeping_ids(warehouse, STUDENTS, dimensions.latest_headers(headers), scope)
+    return upsert_keeping_ids(warehouse, STUDENTS, dimensions.latest_headers(headers), scope)
 
 
 def infer_students(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
@@ -60,7 +52,9 @@ def infer_students(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
 
 def merge_courses(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
     """Add the course codes not seen before. Returns them."""
-    return warehouse[COURSES].append(dimensions.new_courses(enrolments, warehouse.read(COURSES)))
+    first_rows = dimensions.new_courses(enrolments, warehouse.read(COURSES))
+    # Their places are kept, so that a rerun still knows which rows came before their course.
+    return warehouse[COURSES].append(warehouse[COURSE_ORIGINS].upsert(first_rows))
 
 
 def merge_terms(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
@@ -68,16 +62,6 @@ def merge_terms(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
     return warehouse[TERMS].append(dimensions.new_keys(enrolments, warehouse.read(TERMS), TERMS))
 
 
-def delivered_terms(warehouse: Warehouse, enrolments: DataFrame) -> Column:
-    """A condition that limits a stored table to the partitions of the delivered terms.
-
-    It comes from the delivery and not from the facts that were added: a load that is run again
-    after a stop adds none, and must still refresh their summaries.
-    """
-    delivered = enrolments.select(*TERM_KEY).distinct()
-    return among(warehouse.read(TERMS).join(delivered, TERM_KEY), "id_waktu")
-
-
 def merge_facts(
     warehouse: Warehouse, enrolments: DataFrame, scope: Scope = EVERYTHING
 ) -> DataFrame:
@@ -87,32 +71,12 @@ def merge_facts(
 
 
 def merge_snapshots(
-    warehouse: Warehouse, enrolments: DataFrame, scope: Scope = EVERYTHING
+    warehouse: Warehouse, measures: DataFrame, scope: Scope = EVERYTHING
 ) -> DataFrame:
-    """Overwrite or add the snapshot of each delivered student and term. Returns those written."""
-    latest = latest_snapshots(enrolments, warehouse.read(GRADES))
+    """Set each student and term to its last term measures that fit. Returns the rows written."""
+    latest = latest_snapshots(obeying(measures, snapshot_rules()))
     members = {table: scope.read(warehouse, table) for table in (TERMS, STUDENTS)}
-    return _upsert_keeping_ids(warehouse, SNAPSHOTS, dimensions.attach_ids(latest, members), scope)
-
-
-def refresh_summaries(
-    warehouse: Warehouse, terms: Column | None = None, tables: Sequence[Table] = SUMMARIES
-) -> int:
-    """Recompute the summaries from the facts, and return the number of course terms refreshed.
-
-    ``terms`` limits the work to some terms, unless a summary has never been filled.
-    """
-    scope = EVERYTHING if any(warehouse[table].is_empty() for table in tables) else Scope(terms)
-    with Staging(warehouse.spark) as stage:
-        tallies = stage(tally(scope.read(warehouse, FACTS)))
-        graded = tallies.join(warehouse.read(GRADES), "id_nilai")
-        steps = (
-            partial(_upsert_keeping_ids, warehouse, table, SUMMARISERS[table](graded), scope)
-            for table in tables
-        )
-        refreshed = in_parallel(warehouse.spark, steps)[0].count()
-    log.info("Refreshed the summaries of %d course terms", refreshed)
-    return refreshed
+    return upsert_keeping_ids(warehouse, SNAPSHOTS, dimensions.attach_ids(latest, members), scope)
 
 
 def quarantine(warehouse: Warehouse, *rejects: DataFrame) -> DataFrame:
@@ -120,8 +84,9 @@ def quarantine(warehouse: Warehouse, *rejects: DataFrame) -> DataFrame:
     return warehouse[REJECTS].upsert(reduce(DataFrame.unionByName, rejects).distinct())
 
 
-def _upsert_keeping_ids(
-    warehouse: Warehouse, table: Table, rows: DataFrame, scope: Scope
+def upsert_keeping_ids(
+    warehouse: Warehouse, table: Table, rows: DataFrame, scope: Scope = EVERYTHING
 ) -> DataFrame:
+    """Overwrite or add rows by their natural key. Returns them as written."""
     stored = {table: scope.read(warehouse, table)}
     return warehouse[table].upsert(dimensions.attach_ids(rows, stored, "left"))

@@ -11,17 +11,18 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.functions.numbers import total
+from gradehouse.functions.numbers import sum_where
 from gradehouse.functions.records import is_failure
 from gradehouse.operators import admission, facts
 from gradehouse.operators.admission import ROW, violations
 from gradehouse.operators.repeats import drop_repeats
 from gradehouse.operators.snapshots import SNAPSHOT_MEASURES
 from gradehouse.operators.summaries import PASS_COUNT_MEASURES, tally
-from gradehouse.plans import intake, keys, load, merges
+from gradehouse.plans import intake, keys, load, merges, summaries
 from gradehouse.plans.adopt import adopt_tables, adopt_warehouse
-from gradehouse.plans.publish import CONTROL_COLUMNS, control_totals, publish
-from gradehouse.runtime import in_parallel, new_shared_folder
+from gradehouse.plans.corrections import apply_corrections
+from gradehouse.plans.publish import LOAD_CONTROL_COLUMNS, control_totals, publish
+from gradehouse.runtime import in_parallel, materialize, new_shared_folder
 from gradehouse.schema import (
     ANALYSIS,
     BASE_TABLES,
@@ -40,6 +41,7 @@ from gradehouse.schema import (
     SNAPSHOTS,
     STAR_TABLES,
     STUDENTS,
+    TALLIES,
     TERM_KEY,
     TERMS,
     TEXTS,
@@ -61,6 +63,14 @@ def _trial(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     return warehouse
 
 
+def _in_place(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+    """Like :func:`_trial`, but with the tables as they are, orphans included, and unread."""
+    warehouse = _trial(spark, data_dir)
+    for table in tables:
+        warehouse[table].link(table_location(data_dir, table))
+    return warehouse
+
+
 def _added_later(warehouse: Warehouse, table: Table) -> Column:
     """``is_new``: true for the rows that the table gains from now on."""
     return (F.col(table.id_column) > warehouse[table].highest_id()).alias("is_new")
@@ -71,9 +81,12 @@ def _parsed_delivery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def load_transcript_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The historical load: all delivered files into an empty warehouse. Returns its facts."""
-    warehouse = _trial(spark, data_dir)
-    load.load_folder(spark, table_location(data_dir, FILES), warehouse.root, packed=True)
+    """The historical load: all delivered files into an empty warehouse. Returns its facts.
+
+    With no catalogue to vouch for them, rows whose course name is too long make no fact.
+    """
+    warehouse, source = _trial(spark, data_dir), table_location(data_dir, FILES)
+    load.load_folder(spark, source, warehouse.root, packed=True, require_names=True)
     columns = ("nama_mahasiswa", "nama_mk", "tahap_mk", "huruf_nilai", "bobot_matkul")
     return plain_types(Star(warehouse.read).joined(FACTS).select(*_FACT_KEY, *columns))
 
@@ -84,7 +97,7 @@ def load_folder_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     load.load_folder(spark, table_location(data_dir, FILES), warehouse.root, packed=True)
 
     star = Star(warehouse.read)
-    points = star[FACTS].groupBy(*SNAPSHOTS.key).agg(total(F.col("bobot_matkul")).alias("points"))
+    points = star[FACTS].groupBy(*SNAPSHOTS.key).agg(F.sum("bobot_matkul").alias("points"))
     snapshots = star.joined(SNAPSHOTS).join(points, SNAPSHOTS.key, "left")
     fact_points = F.coalesce("points", F.lit(0)).alias("fact_points")
     return plain_types(
@@ -98,7 +111,7 @@ def load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     load.load_batch(warehouse, *_parsed_delivery(spark, data_dir))
 
     measures = {
-        FACTS: {"fact_count": F.count("*"), "total_points": total(F.col("bobot_matkul"))},
+        FACTS: {"fact_count": F.count("*"), "total_points": F.sum("bobot_matkul")},
         SNAPSHOTS: {"term_count": F.count("*"), "total_credits": F.sum("sks_diambil_semester")},
     }
     students = warehouse.read(STUDENTS).select(
@@ -116,12 +129,13 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = adopt_warehouse(spark, data_dir, new_shared_folder(spark, "warehouse"))
     delivery = _parsed_delivery(spark, data_dir)
     with intake.batch_of_rows(*delivery) as batch:
-        merges.merge_facts(stopped, batch.enrolments, load.load_dimensions(stopped, batch))
+        scope = load.load_dimensions(stopped, batch)
+        merges.merge_facts(stopped, load.gradable_rows(stopped, batch.enrolments), scope)
 
     reopened = warehouses.open_warehouse(spark, stopped.root)
     load.load_batch(reopened, *delivery)
     tables = {table: reopened.read(table) for table in STAR_TABLES}
-    totals = control_totals(tables, {**CONTROL_COLUMNS, STUDENTS: "sks_lulus"})
+    totals = control_totals(tables, LOAD_CONTROL_COLUMNS)
     return plain_types(totals.select("table_name", "row_count", "control_total"))
 
 
@@ -148,9 +162,7 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse in an empty place and over the stored tables, and count both."""
 
     def set_up(scenario: str, existing: tuple[Table, ...]) -> DataFrame:
-        warehouse = _trial(spark, data_dir)
-        for table in existing:
-            warehouse[table].link(table_location(data_dir, table))
+        warehouse = _in_place(spark, data_dir, *existing)
         warehouses.create_warehouse(spark, warehouse.root)
         counts = (
             warehouse.read(table).agg(
@@ -243,15 +255,24 @@ def load_transcript_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pass_fail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the delivered grades to the pass and fail counts of each course and term."""
-    warehouse = _trial(spark, data_dir, *DIMENSIONS, FACTS)
-    new_facts = load.load_grades(warehouse, read_table(spark, data_dir, ENROLMENTS))
-    merges.refresh_summaries(warehouse, tables=[PASS_COUNTS])
+    """Add the delivered grades to the pass and fail counts of each course and term.
 
+    They are only counted; no fact is written. Rows without a usable course name don't count.
+    """
+    warehouse = _in_place(spark, data_dir, COURSES, TERMS, GRADES)
+    enrolments = read_table(spark, data_dir, ENROLMENTS)
+    steps = merges.merge_courses, merges.merge_terms
+    in_parallel(spark, (partial(step, warehouse, enrolments) for step in steps))
+
+    stored = Star.from_folder(spark, data_dir).with_keys(FACTS)
+    grades = facts.counted_grades(enrolments, stored, Star(warehouse.read))
+    by_origin = materialize(tally(grades, [*TALLIES.key, "is_new"]), "counted-grades")
+    summaries.write_summaries(warehouse, by_origin, [PASS_COUNTS])
+
+    added = sum_where(F.col("is_new"), F.col("facts")).alias("added")
     counts = Star(warehouse.read).with_keys(PASS_COUNTS)
-    counts = counts.join(tally(new_facts, COURSE_TERM_IDS), COURSE_TERM_IDS, "left")
-    added = F.coalesce("facts", F.lit(0)).alias("added")
-    return plain_types(counts.select("kode_mk", *TERM_KEY, *PASS_COUNT_MEASURES, added))
+    counts = counts.join(by_origin.groupBy(*COURSE_TERM_IDS).agg(added), COURSE_TERM_IDS)
+    return plain_types(counts.select("kode_mk", *TERM_KEY, *PASS_COUNT_MEASURES, "added"))
 
 
 def upsert_semester_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,8 +286,8 @@ def upsert_semester_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_course_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored analysis of every course and term from the facts, and return it."""
-    warehouse = _trial(spark, data_dir, COURSES, TERMS, GRADES, FACTS)
-    merges.refresh_summaries(warehouse, tables=[ANALYSIS])
+    warehouse = _in_place(spark, data_dir, COURSES, TERMS, GRADES, FACTS)
+    summaries.write_summaries(warehouse, summaries.count_facts(warehouse), [ANALYSIS])
     measures = ("jumlah_pengambil_mk", "rata_rata_bobot_nilai", "persentase_kelulusan")
     stored = Star(warehouse.read).with_keys(ANALYSIS)
     return plain_types(
@@ -274,6 +295,20 @@ def refresh_course_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apply_grade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the delivered corrections to the stored grades. Returns the restated course terms."""
+    warehouse = _trial(spark, data_dir, *DIMENSIONS, FACTS)
+    applied = apply_corrections(warehouse, read_table(spark, data_dir, ENROLMENTS))
+
+    star = Star(warehouse.read)
+    corrected = applied.groupBy(*COURSE_TERM_IDS).agg(F.count("*").alias("corrected"))
+    points = star[FACTS].groupBy(*COURSE_TERM_IDS).agg(F.sum("bobot_matkul").alias("total_points"))
+    parts = corrected, points, star[PASS_COUNTS], star.with_keys(ANALYSIS)
+    restated = reduce(lambda left, right: left.join(right, COURSE_TERM_IDS), parts)
+    measures = "total_points", *PASS_COUNT_MEASURES, "rata_rata_bobot_nilai", "persentase_kelulusan"
+    return plain_types(restated.select("kode_mk", *TERM_KEY, "corrected", *measures))
+
+
 def publish_jdbc(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Deliver the star schema to a database, and return the stored tables' totals as read back.
 
@@ -282,4 +317,25 @@ def publish_jdbc(spark: SparkSession, data_dir: str, database: Database | None =
     database = database or Database.from_session(spark) or Database.embedded(spark)
     receipt = publish(Star.from_folder(spark, data_dir), database)
     stored = receipt.where(F.col("table_name").isin([table.name for table in BASE_TABLES]))
-    return plain_types(stored.drop("checksum"))
+    return plain_types(stored.select("table_name", "row_count", "null_cells", "control_total"))
+
+
+def sync_relational_copy(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Fill a database, load the parsed delivery and bring the copy up to date. Returns both syncs.
+
+    The database is chosen as for :func:`publish_jdbc`.
+    """
+    database = database or Database.from_session(spark) or Database.embedded(spark)
+    warehouse = adopt_warehouse(spark, data_dir, new_shared_folder(spark, "warehouse"))
+    summaries.update_summaries(warehouse)
+
+    def sync(number: int) -> DataFrame:
+        receipt = publish(Star.from_warehouse(warehouse), database, columns=LOAD_CONTROL_COLUMNS)
+        counts = "inserted", "updated", "row_count", "control_total"
+        return receipt.select(F.lit(number).alias("sync_no"), "table_name", *counts)
+
+    opening = sync(1)
+    load.load_batch(warehouse, *_parsed_delivery(spark, data_dir))
+    return plain_types(opening.union(sync(2)))

@@ -42,7 +42,7 @@ EVERYTHING = Scope()
 
 
 def among(delivered: DataFrame, column: str) -> Column:
-    """A condition that keeps at least the delivered values of a partition column."""
+    """A condition that keeps at least the delivered values of a column."""
     values = delivered.select(column).distinct().take(MAX_LISTED_VALUES + 1)
     if len(values) > MAX_LISTED_VALUES:
         return F.lit(True)
@@ -53,6 +53,9 @@ def narrowed(stored: DataFrame, delivered: DataFrame, column: str, row_count: in
     """At least the stored rows that share ``column`` with one of ``row_count`` delivered rows."""
     if row_count > MAX_BROADCAST_KEYS:
         return stored
+    if row_count <= MAX_LISTED_VALUES:
+        # A list reaches the scan, which then skips the row groups without any of its values.
+        return stored.where(among(delivered, column))
     # Hashes have a fixed size whatever was delivered, and a collision only keeps a row too many.
     keys = F.broadcast(delivered.select(F.xxhash64(column).alias("delivered")))
     return stored.join(keys, F.xxhash64(column) == F.col("delivered"), "left_semi")

@@ -7,13 +7,16 @@ New ids can have any value, so the statements go by natural keys. Those whose na
 from gradehouse.functions import sql
 from gradehouse.functions.sql import FAILED, HEADER_FITS, IS_TRANSCRIPT, READABLE_TEXT
 from gradehouse.operators.sql import PARSED_TEXTS, PARSING_STEPS, TERM_STEPS
-from gradehouse.schema import GRADE_SCALE
+from gradehouse.schema import GRADE_SCALE, STUDENT_COLUMNS
 
 _FACT_KEY = "nrp, kode_mk, tahun, semester"
 _LOAD_ORDER = "ORDER BY batch_id, path, row_seq"
 _LATEST_FIRST = "ORDER BY batch_id DESC, path DESC"
 _MEASURES = """ips, sks_diambil_semester, sks_lulus_semester, jumlah_mk_semester, ipk_saat_itu,
     perubahan_ips"""
+_STUDENT_COLUMNS = ", ".join(STUDENT_COLUMNS)
+_SNAPSHOT_COLUMNS = f"nrp, tahun, semester, {_MEASURES}"
+_ANALYSIS_COLUMNS = f"{sql.ANALYSIS_MEASURES}, {sql.LETTER_COUNTS}"
 
 # Each intake defines the ``delivered_headers`` and the ``delivered`` course rows that load.
 
@@ -53,6 +56,16 @@ _ONTO_WAREHOUSE = f"""
 
 _KEPT = "(SELECT kept FROM opening)"
 
+# Which course rows may make a fact: those with a usable name, or all whose course exists by then.
+
+_NAMED_ROWS = "gradable AS (FROM delivered WHERE length(nama_mk) <= 200)"
+
+_ROWS_OF_KNOWN_COURSES = f"""
+    gradable AS (
+        FROM delivered
+        QUALIFY bool_or(length(nama_mk) <= 200) OVER (PARTITION BY kode_mk {_LOAD_ORDER})
+                OR kode_mk IN (SELECT kode_mk FROM dim_matakuliah))"""
+
 _MERGED = f"""
     latest_headers AS (
         SELECT nrp, batch_id, path, nama_mahasiswa, status_mahasiswa,
@@ -90,8 +103,7 @@ _MERGED = f"""
         SELECT *, false AS is_new FROM old_facts
         UNION ALL
         SELECT {_FACT_KEY}, huruf_nilai, sks_mk * bobot_nilai, true
-        FROM delivered JOIN scale USING (huruf_nilai) ANTI JOIN old_facts USING ({_FACT_KEY})
-        WHERE length(nama_mk) <= 200
+        FROM gradable JOIN scale USING (huruf_nilai) ANTI JOIN old_facts USING ({_FACT_KEY})
         QUALIFY row_number() OVER (PARTITION BY {_FACT_KEY} {_LOAD_ORDER}) = 1),
     {TERM_STEPS},
     old_snapshots AS (
@@ -106,10 +118,12 @@ _MERGED = f"""
         UNION ALL
         SELECT *, false FROM old_snapshots ANTI JOIN terms USING (nrp, tahun, semester))"""
 
-FILES_INTO_NOTHING = f"WITH {_FROM_FILES}, {_ONTO_NOTHING}, {_MERGED}"
-FILES_INTO_STORED = f"WITH {_FROM_FILES}, {_ONTO_WAREHOUSE}, {_MERGED}"
-DOCUMENTS_INTO_STORED = f"WITH {_FROM_DOCUMENTS}, {_ONTO_WAREHOUSE}, {_MERGED}"
-ROWS_INTO_STORED = f"WITH {_FROM_ALL_ROWS}, {_ONTO_TABLES}, {_MERGED}"
+_LOADED = f"{_ROWS_OF_KNOWN_COURSES}, {_MERGED}"
+
+FILES_INTO_NOTHING = f"WITH {_FROM_FILES}, {_ONTO_NOTHING}, {_NAMED_ROWS}, {_MERGED}"
+FILES_INTO_STORED = f"WITH {_FROM_FILES}, {_ONTO_WAREHOUSE}, {_LOADED}"
+DOCUMENTS_INTO_STORED = f"WITH {_FROM_DOCUMENTS}, {_ONTO_WAREHOUSE}, {_LOADED}"
+ROWS_INTO_STORED = f"WITH {_FROM_ALL_ROWS}, {_ONTO_TABLES}, {_LOADED}"
 
 LOAD_TRANSCRIPT_FOLDER = f"""{FILES_INTO_NOTHING}
     SELECT {_FACT_KEY}, nama_mahasiswa, nama_mk, tahap_mk, huruf_nilai,
@@ -198,7 +212,7 @@ WEIGH_GRADES = f"""
 LOAD_TRANSCRIPT_FACTS = f"""{ROWS_INTO_STORED}
     SELECT * REPLACE (bobot_matkul::DOUBLE AS bobot_matkul) FROM facts"""
 
-PASS_FAIL_COUNTS = f"""{ROWS_INTO_STORED}
+PASS_FAIL_COUNTS = f"""WITH {_FROM_ALL_ROWS}, {_ONTO_TABLES}, {_NAMED_ROWS}, {_MERGED}
     SELECT kode_mk, tahun, semester, {sql.PASS_COUNTS}, {sql.count_where("is_new")} AS added
     FROM facts GROUP BY ALL"""
 
@@ -223,3 +237,56 @@ PUBLISH_JDBC = " UNION ALL ".join(
         ("fact_prestasi_semester", "ips"),
     )
 )
+
+APPLY_GRADE_CORRECTIONS = f"""{ROWS_INTO_STORED},
+    latest AS (
+        SELECT {_FACT_KEY}, huruf_nilai AS latest_letter, sks_mk * bobot_nilai AS latest_points
+        FROM delivered JOIN scale USING (huruf_nilai)
+        QUALIFY row_number() OVER (PARTITION BY {_FACT_KEY} {_LATEST_FIRST}, row_seq DESC) = 1),
+    restated AS (
+        SELECT kode_mk, tahun, semester, coalesce(latest_letter <> huruf_nilai, false) AS differs,
+               if(differs, latest_points, bobot_matkul) AS points,
+               coalesce(latest_letter, old_facts.huruf_nilai) AS letter
+        FROM old_facts LEFT JOIN latest USING ({_FACT_KEY}))
+    SELECT kode_mk, tahun, semester, {sql.count_where("differs")} AS corrected,
+           sum(points)::DOUBLE AS total_points, {sql.PASS_COUNTS},
+           {sql.mean("bobot_nilai", 2)} AS rata_rata_bobot_nilai,
+           {sql.pass_rate(2)} AS persentase_kelulusan
+    FROM restated JOIN scale ON letter = huruf_nilai
+    GROUP BY kode_mk, tahun, semester HAVING bool_or(differs)"""
+
+
+def _summary_of(measures: str) -> str:
+    return f"""SELECT kode_mk, tahun, semester, {measures}
+               FROM {{}}facts JOIN scale USING (huruf_nilai) GROUP BY kode_mk, tahun, semester"""
+
+
+def _syncs(name: str, column: str, before: str, after: str) -> str:
+    total = f"count(*) AS row_count, coalesce(sum({column}::DECIMAL(18, 2)), 0)::DOUBLE"
+    return f"""
+        SELECT 1::BIGINT AS sync_no, '{name}' AS table_name, count(*) AS inserted,
+               0::BIGINT AS updated, {total} AS control_total
+        FROM ({before})
+        UNION ALL
+        SELECT 2, '{name}', count(*) - (SELECT count(*) FROM ({before})),
+               (SELECT count(*) FROM ({before} EXCEPT {after})), {total}
+        FROM ({after})"""
+
+
+SYNC_RELATIONAL_COPY = DOCUMENTS_INTO_STORED + " UNION ALL ".join(
+    [
+        _syncs("dim_waktu", "tahun", "FROM calendar WHERE NOT is_new", "FROM calendar"),
+        *(
+            _syncs(name, column, rows.format("old_"), rows.format(""))
+            for name, column, rows in (
+                ("dim_mahasiswa", "sks_lulus", f"SELECT {_STUDENT_COLUMNS} FROM {{}}students"),
+                ("dim_matakuliah", "sks_mk", "SELECT kode_mk, sks_mk FROM {}courses"),
+                ("dim_nilai", "bobot_nilai", "FROM scale"),
+                ("fact_transkrip", "bobot_matkul", "SELECT bobot_matkul FROM {}facts"),
+                ("fact_prestasi_semester", "ips", f"SELECT {_SNAPSHOT_COLUMNS} FROM {{}}snapshots"),
+                ("fact_kelulusan", "jml_mahasiswa_lulus", _summary_of(sql.PASS_COUNTS)),
+                ("fact_analisis_matakuliah", "jumlah_pengambil_mk", _summary_of(_ANALYSIS_COLUMNS)),
+            )
+        ),
+    ]
+)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.functions.numbers import grade_point_average, to_hundredths, total
+from gradehouse.functions.numbers import grade_point_average, to_hundredths
 from gradehouse.functions.records import is_failure
 from gradehouse.operators.dimensions import attach_ids, attach_keys
 from gradehouse.operators.winners import last_per_key
@@ -27,11 +27,11 @@ from gradehouse.schema import (
 from gradehouse.star import Star
 
 
-def ignored_grade_corrections(star: Star, enrolments: DataFrame) -> DataFrame:
-    """The stored facts whose letter differs from the one on the last delivered transcript."""
+def corrected_facts(star: Star, enrolments: DataFrame) -> DataFrame:
+    """Each fact beside its last course row, where the ``stored`` and ``latest`` grade differ."""
     key = ["nrp", "id_mk", "id_waktu"]
     known = attach_ids(enrolments, star.only(TERMS, GRADES, COURSES))
-    latest = last_per_key(known.select(*key, *ROW_KEY, "id_nilai"), key, ROW_KEY)
+    latest = last_per_key(known.select(*key, *ROW_KEY, "id_nilai", "sks_mk"), key, ROW_KEY)
     latest = attach_ids(latest, star.only(STUDENTS)).withColumnRenamed("id_nilai", "latest_id")
     stored = star[FACTS].withColumnRenamed("id_nilai", "stored_id")
     corrected = stored.join(latest, FACTS.key).where("stored_id <> latest_id")
@@ -40,7 +40,12 @@ def ignored_grade_corrections(star: Star, enrolments: DataFrame) -> DataFrame:
         grade = F.struct("huruf_nilai", "bobot_nilai", is_failure().alias("fails"))
         grades = star[GRADES].select(F.col("id_nilai").alias(f"{side}_id"), grade.alias(side))
         corrected = corrected.join(grades, f"{side}_id")
-    return attach_keys(corrected, star.only(COURSES, TERMS)).select(
+    return corrected
+
+
+def ignored_grade_corrections(star: Star, enrolments: DataFrame) -> DataFrame:
+    """The stored facts whose letter differs from the one on the last delivered transcript."""
+    return attach_keys(corrected_facts(star, enrolments), star.only(COURSES, TERMS)).select(
         "nrp",
         "kode_mk",
         *TERM_KEY,
@@ -55,7 +60,7 @@ def ignored_grade_corrections(star: Star, enrolments: DataFrame) -> DataFrame:
 def snapshot_fact_drift(star: Star) -> DataFrame:
     """The students and terms whose snapshot and facts disagree, and the first way they do."""
     facts = star[FACTS].groupBy(*SNAPSHOTS.key)
-    totals = facts.agg(F.count("*").alias("facts"), total(F.col("bobot_matkul")).alias("points"))
+    totals = facts.agg(F.count("*").alias("facts"), F.sum("bobot_matkul").alias("points"))
     has_snapshot, has_facts = F.isnotnull("ips"), F.isnotnull("facts")
     credits = F.col("sks_diambil_semester").cast("bigint")
     gpa = grade_point_average(to_hundredths(F.col("points")), credits)

@@ -22,7 +22,8 @@ def with_status(star: Star, status: str) -> DataFrame:
 
 def student_ranking(star: Star, by: str, *, descending: bool = True) -> DataFrame:
     """All students, ranked by one of their GPAs or credit totals. Null is the lowest value."""
-    return rank_rows(star[STUDENTS].select(*_STUDENT, by), by, ["nrp"], descending=descending)
+    students = star[STUDENTS].select(*_STUDENT, by)
+    return rank_rows(students, by, ["nrp"], descending=descending, stage=star.stage)
 
 
 def status_counts(star: Star) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.functions.numbers import exact_mean, ratio
 from gradehouse.functions.records import ACTIVE_STATUS
-from gradehouse.operators.ranking import rank_groups
+from gradehouse.operators.ranking import rank_members
 from gradehouse.reports.students import with_status
 from gradehouse.schema import SNAPSHOTS, STUDENTS, TERM_KEY, TERMS
 from gradehouse.star import Star
@@ -39,7 +39,7 @@ def term_mean_gpa(star: Star) -> DataFrame:
     name = "rata_rata_ips_semester"
     mean = exact_mean(F.col("ips")).cast("decimal(7,6)").alias(name)
     by_term = star.with_keys(SNAPSHOTS, TERMS).groupBy(*TERM_KEY)
-    return rank_groups(by_term.agg(mean), name, TERM_KEY)
+    return rank_members(by_term.agg(mean), name, TERM_KEY)
 
 
 def term_mean_credits(star: Star, status: str = ACTIVE_STATUS) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 FILE_KEY = ["batch_id", "path"]
 DOCUMENT_KEY = [*FILE_KEY, "nrp"]
@@ -20,6 +21,9 @@ COURSE_TERM_IDS = ["id_mk", "id_waktu"]
 GRADE_SCALE = {"A": 4.0, "AB": 3.5, "B": 3.0, "BC": 2.5, "C": 2.0, "D": 1.0, "E": 0.0}
 FAILING_LETTERS = ("D", "E")
 
+# Holds any weight times any 32-bit number of credits.
+ANY_POINTS = "decimal(13,2)"
+
 LETTER_COUNT_COLUMNS = {letter: f"jumlah_nilai_{letter.lower()}" for letter in GRADE_SCALE}
 
 
@@ -29,6 +33,9 @@ class Table:
 
     ``key`` is the natural key and ``id_column`` the surrogate one. Only ``optional`` columns may
     be null. The id column of each of the ``parents`` is a foreign key here, under the same name.
+
+    A column in ``full_types`` may hold values beyond its declared type. Files keep that type, and
+    have such a value in ``<name>_full`` instead; readers see the two as one column.
     """
 
     name: str
@@ -39,16 +46,35 @@ class Table:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     parents: tuple[Table, ...] = ()
     partition_by: str | None = None
+    full_types: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def stored_ddl(self) -> str:
+        return self.ddl + "".join(f", {name}_full {kind}" for name, kind in self.full_types.items())
+
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Select the declared columns, in order and with their declared types."""
-        return rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        )
+        """Select the declared columns, in order and with types that hold their full values."""
+        types = {**self.columns, **self.full_types}
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows with the columns of ``stored_ddl``."""
+        rows = self.conform(rows)
+        for name in self.full_types:
+            fitted = F.col(name).try_cast(self.columns[name])
+            overflow = F.when(fitted.isNull(), F.col(name))
+            rows = rows.withColumns({name: fitted, f"{name}_full": overflow})
+        return rows
+
+    def in_full(self, stored: DataFrame) -> DataFrame:
+        """The inverse of :meth:`as_stored`."""
+        for name in self.full_types:
+            stored = stored.withColumn(name, F.coalesce(f"{name}_full", name)).drop(f"{name}_full")
+        return stored
 
 
 FILE_COLUMNS = {"batch_id": "bigint", "path": "string"}
@@ -173,6 +199,7 @@ FACTS = Table(
     id_column="id_transkrip",
     parents=(STUDENTS, COURSES, TERMS, GRADES),
     partition_by="id_waktu",
+    full_types={"bobot_matkul": ANY_POINTS},
 )
 
 SNAPSHOTS = Table(
@@ -251,3 +278,34 @@ REJECTS = Table(
     key=[*ROW_KEY, "reason"],
     optional=("detail",),
 )
+
+TALLIES = Table(
+    "grade_tallies",
+    dict.fromkeys([*COURSE_TERM_IDS, "id_nilai", "facts"], "bigint"),
+    key=[*COURSE_TERM_IDS, "id_nilai"],
+    parents=(COURSES, TERMS, GRADES),
+)
+
+COURSE_ORIGINS = Table(
+    "course_origins",
+    {
+        name: ENROLMENTS.columns[name]
+        for name in ("kode_mk", "nama_mk", "sks_mk", "tahap_mk", *ROW_KEY)
+    },
+    key=COURSES.key,
+)
+
+CORRECTIONS = Table(
+    "grade_corrections",
+    {
+        **dict.fromkeys([FACTS.id_column, *FACTS.key, "id_nilai"], "bigint"),
+        **FILE_COLUMNS,
+        "old_letter": "string",
+        "old_points": ANY_POINTS,
+        "new_letter": "string",
+        "new_points": ANY_POINTS,
+    },
+    key=[FACTS.id_column, *FILE_KEY],
+)
+
+BOOKKEEPING = (LOAD_LOG, REJECTS, TALLIES, COURSE_ORIGINS, CORRECTIONS)

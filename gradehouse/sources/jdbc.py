@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradehouse.runtime import is_local
 from gradehouse.schema import Table
 
 _SETTINGS_PREFIX = "spark.gradehouse.jdbc."
 _ROWS_PER_TRIP = 10_000
+_SPARK_JDBC = "org.apache.spark.sql.execution.datasources.jdbc"
 
 
 @dataclass(frozen=True)
@@ -47,29 +51,74 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """An in-memory Derby database for trials. Only its own process sees it."""
+        """A new in-memory Derby database for trials. Only its own process sees it."""
         if not is_local(spark):
             raise RuntimeError(f"Set {_SETTINGS_PREFIX}url to a database that all executors reach.")
         # Derby would otherwise leave a log file in the working folder.
         no_log = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         spark.sparkContext.setSystemProperty(*no_log)
-        return cls("jdbc:derby:memory:gradehouse;create=true")
+        return cls(f"jdbc:derby:memory:trial{uuid.uuid4().hex};create=true", connections=1)
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content. A table that exists keeps its indexes and grants."""
-        dealt = table.conform(rows).repartition(self.connections, table.id_column)
-        writer = dealt.write.options(truncate="true", batchsize=_ROWS_PER_TRIP)
-        writer.jdbc(self.url, self._name(table), "overwrite", dict(self.properties))
+    def name_of(self, table: Table) -> str:
+        return self.table_names.get(table.name, table.name)
+
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        return self._dialect(spark).quoteIdentifier(column)
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with closing(self._connect(spark)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def column_widths(self, spark: SparkSession, table: Table) -> dict[str, int] | None:
+        """The length or precision of each column, or ``None`` if there is no such table."""
+        name = self.name_of(table)
+        with closing(self._connect(spark)) as connection:
+            utilities = getattr(spark._jvm, f"{_SPARK_JDBC}.JdbcUtils")
+            if not utilities.tableExists(connection, self._options(spark, name)):
+                return None
+            no_rows = connection.createStatement().executeQuery(f"SELECT * FROM {name} WHERE 1 = 0")
+            columns = no_rows.getMetaData()
+            places = range(1, columns.getColumnCount() + 1)
+            return {columns.getColumnName(at).lower(): columns.getPrecision(at) for at in places}
+
+    def insert(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table, in order of their ids. A missing table is created without keys."""
+        parts = [table.conform(rows)]
+        # Spark sends a null text as a large object, which some databases refuse for a VARCHAR.
+        for name in table.optional:
+            if table.columns[name] == "string":
+                without = [part.where(F.isnull(name)).drop(name) for part in parts]
+                parts = [*(part.dropna(subset=name) for part in parts), *without]
+        for part in parts:
+            dealt = part.repartition(self.connections, table.id_column)
+            writer = dealt.sortWithinPartitions(table.id_column).write
+            properties = {"batchsize": str(_ROWS_PER_TRIP), **self.properties}
+            writer.jdbc(self.url, self.name_of(table), "append", properties)
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The whole table, with one range of ids per connection."""
-        name, properties = self._name(table), {"fetchsize": str(_ROWS_PER_TRIP), **self.properties}
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        ids = dialect.quoteIdentifier(table.id_column)
+        name, ids = self.name_of(table), self.quoted(spark, table.id_column)
+        properties = {"fetchsize": str(_ROWS_PER_TRIP), **self.properties}
         ends = f"(SELECT MIN({ids}) AS lowest, MAX({ids}) AS highest FROM {name}) id_range"
         lowest, highest = spark.read.jdbc(self.url, ends, properties=properties).fillna(0).first()
         ranges = table.id_column, lowest, highest, self.connections
         return table.conform(spark.read.jdbc(self.url, name, *ranges, properties=properties))
 
-    def _name(self, table: Table) -> str:
-        return self.table_names.get(table.name, table.name)
+    def _dialect(self, spark: SparkSession):
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _options(self, spark: SparkSession, table_name: str):
+        settings = {**self.properties, "url": self.url, "dbtable": table_name}
+        as_map = getattr(spark._jvm, "org.apache.spark.api.python.PythonUtils").toScalaMap
+        return getattr(spark._jvm, f"{_SPARK_JDBC}.JdbcOptionsInWrite")(as_map(settings))
+
+    def _connect(self, spark: SparkSession):
+        """A connection made as Spark makes its own, so that it finds the same JDBC classes."""
+        return self._dialect(spark).createConnectionFactory(self._options(spark, "any")).apply(-1)

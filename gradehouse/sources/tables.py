@@ -20,7 +20,8 @@ def table_location(data_dir: str, table: Table) -> str:
 
 
 def read_parquet(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(storage.literal_glob(location))
+    reader = spark.read.schema(table.stored_ddl)
+    return table.in_full(reader.parquet(storage.literal_glob(location)))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Parquet table that takes appends and upserts without changing or deleting a file.
+"""A Parquet table that takes appends and upserts without changing or deleting a committed file.
 
 Each write goes to a new folder ``commit=N`` and counts only once the empty marker
 ``_commits/N.<kind>`` exists. A write that fails half way is therefore invisible, a reader keeps
@@ -7,7 +7,9 @@ the state that it opened, and a load writes only what it changes. One writer wor
 
 from __future__ import annotations
 
+import json
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,8 +22,8 @@ from gradehouse.sources.tables import empty_table, read_parquet
 
 CREATE, LINK, REPLACE, APPEND, UPSERT = "create", "link", "replace", "append", "upsert"
 
-# Readers merge upserts on the fly, so after this many commits the table is rewritten as one.
-MAX_LIVE_COMMITS = 16
+# How many small commits a folding table lets pile up before it merges them with each other.
+FOLD_COMMITS = 16
 
 # The newest terms hold most of a load. Each is written in this many shares, which Spark merges
 # where they are small and splits again where they are large.
@@ -29,8 +31,16 @@ _SALTS = 16
 
 
 class Commit(NamedTuple):
+    """One write. A fold has a ``tier`` above 0, and stands for all commits from ``first`` on."""
+
     number: int
     kind: str
+    tier: int = 0
+    first: int = 0
+
+    @property
+    def starts_over(self) -> bool:
+        return self.kind not in (APPEND, UPSERT)
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -38,49 +48,62 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class VersionedTable:
-    """The table ``table`` in its own folder under ``root``."""
+    """The table ``table`` in its own folder under ``root``.
+
+    With ``folding``, which suits a stream's many small writes, a write first merges earlier small
+    commits with each other. The table's base is only ever rewritten by :meth:`compact`.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, table: Table):
+    def __init__(self, spark: SparkSession, root: str, table: Table, *, folding: bool = False):
         self.spark = spark
         self.table = table
         self.location = f"{str(root).rstrip('/')}/{table.name}"
+        self._folding = folding
 
     def exists(self) -> bool:
         return bool(self._live_commits())
 
     def is_empty(self) -> bool:
         commits = self._data_commits()
+        if commits and self._note(commits[-1]).get("rows"):
+            return False
         return not commits or self._scan(commits).isEmpty()
 
     def read(self) -> DataFrame:
         """The rows as they are now, whatever is written later. A missing table has none."""
+        return self._merged(self._data_commits())
+
+    def version(self) -> int:
+        """A number that grows with every commit."""
+        return max((commit.number for commit in self._live_commits()), default=0)
+
+    def source_version(self) -> int | None:
+        """For a derived table, the version of its source that its last write took in."""
         commits = self._data_commits()
-        upserts = [commit for commit in commits if commit.kind == UPSERT]
-        settled = self._scan([commit for commit in commits if commit.kind != UPSERT])
-        if not upserts:
-            return settled
+        return self._note(commits[-1]).get("source_version") if commits else None
 
-        changed = self._scan_folders(upserts)
-        same_key = [
-            F.expr(f"old.{name} {'<=>' if name in self.table.optional else '='} new.{name}")
-            for name in self.table.key
-        ]
-        unchanged = settled.alias("old").join(changed.alias("new"), same_key, "left_anti")
-        if len(upserts) > 1:
-            newest_first = Window.partitionBy(*self.table.key).orderBy(F.desc("commit"))
-            changed = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return unchanged.unionByName(changed.select(*self.table.columns))
+    def written_since(self, version: int | None, kind: str) -> DataFrame | None:
+        """The rows of the commits after ``version``; ``None`` unless all are plain ``kind``."""
+        if version is None:
+            return None
+        later = self._commits_after(version)
+        if any(commit.kind != kind or commit.tier for commit in later):
+            return None
+        return self._scan(later)
+
+    def rows_written_since(self, version: int) -> int:
+        return sum(self._note(commit).get("rows", 0) for commit in self._commits_after(version))
 
     def highest_id(self) -> int:
         """The highest surrogate id in use, and at least 0. Ids given out later are above it."""
         commits = self._data_commits()
         if not commits:
             return 0
-        # A commit notes the highest id before it, so that the earlier ones need no scan.
-        note = f"{self._folder(commits[-1])}/_ids_above"
-        before = int(storage.read_text(self.spark, note)) if storage.exists(self.spark, note) else 0
-        within = self._scan(commits[-1:]).agg(F.max(self.table.id_column)).first()[0]
-        return max(before, within or 0)
+        # Linked data has no note until its ids are first needed, and is scanned only then.
+        if not (note := self._note(commits[-1])):
+            (highest,) = self._scan(commits).agg(F.max(self.table.id_column)).first()
+            self._write_note(commits[-1], note := {"highest_id": max(0, highest or 0)})
+        return note["highest_id"]
 
     def create(self) -> None:
         """Create the table, empty and with its declared columns, unless it exists."""
@@ -96,18 +119,27 @@ class VersionedTable:
         storage.write_new_text(self.spark, f"{self._folder(commit)}/_target", target)
         self._publish(commit)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, *, source_version: int | None = None) -> DataFrame:
         """Start over from ``rows``, which bring their own ids. Returns them as written."""
-        return self._write(REPLACE, rows)
+        return self._write(self._next_commit(REPLACE), rows, None, source_version)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are new, filling in missing ids. Returns them as written."""
-        return self._write(APPEND, rows, fill_ids=True)
+        # Appends to a partitioned table cost its readers nothing, so they need no folding.
+        if not self.table.partition_by:
+            self._fold()
+        return self._write(self._next_commit(APPEND), rows, self._ids_above(0), None)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add or overwrite one row per key, filling in missing ids. Returns them as written."""
-        kind = UPSERT if self._data_commits() else REPLACE
-        return self._write(kind, rows, fill_ids=True)
+    def upsert(
+        self, rows: DataFrame, *, source_version: int | None = None, reserved_ids: int = 0
+    ) -> DataFrame:
+        """Add or overwrite one row per key. Returns the rows as written.
+
+        Missing ids are filled in, above all in use and above ``reserved_ids``.
+        """
+        self._fold()
+        commit = self._next_commit(UPSERT if self._data_commits() else REPLACE)
+        return self._write(commit, rows, self._ids_above(reserved_ids), source_version)
 
     def has_upserts(self) -> bool:
         """Whether readers have to merge changes, which a compaction would spare them."""
@@ -116,7 +148,7 @@ class VersionedTable:
     def compact(self) -> None:
         """Rewrite the table as one folder of plain Parquet."""
         if [commit.kind for commit in self._data_commits()] not in ([], [REPLACE]):
-            self.replace(self.read())
+            self._rewrite(self._next_commit(REPLACE), self.read())
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table. After a compaction there is one."""
@@ -134,36 +166,77 @@ class VersionedTable:
         over = set(range(max(in_use, default=0))) - in_use
         return [path for path, number in numbers.items() if number in over]
 
+    def _ids_above(self, reserved: int) -> int | None:
+        return max(reserved, self.highest_id()) if self.table.id_column else None
+
+    def _fold(self) -> None:
+        """Merge runs of commits of one tier, so that a row is rewritten once per tier."""
+        while self._folding and len(pending := self._data_commits()[1:]) >= FOLD_COMMITS:
+            tier = pending[-1].tier
+            run = list(takewhile(lambda commit: commit.tier == tier, reversed(pending)))[::-1]
+            if len(run) < FOLD_COMMITS:
+                return
+            kind = UPSERT if any(commit.kind == UPSERT for commit in run) else APPEND
+            fold = self._next_commit(kind)._replace(tier=tier + 1, first=run[0].number)
+            self._rewrite(fold, self._merged(run))
+
+    def _rewrite(self, commit: Commit, rows: DataFrame) -> None:
+        self._write(commit, rows, self._ids_above(0), self.source_version())
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, in tasks of even size, so that files are large."""
-        if not self.table.partition_by:
+        """Bring each partition's rows together, in tasks of even size, so that files are large.
+
+        Sorted by key, they also let a lookup of a few keys skip most of a file.
+        """
+        partition, key = self.table.partition_by, self.table.key
+        if not partition:
             return rows
-        salted = rows.withColumn("salt", F.pmod(F.hash(*self.table.key), F.lit(_SALTS)))
-        return salted.hint("rebalance", self.table.partition_by, "salt")
-
-    def _write(self, kind: str, rows: DataFrame, fill_ids: bool = False) -> DataFrame:
-        built_on = self._live_commits()
-        commit, rows = self._next_commit(kind), self._clustered(rows)
-        id_column = self.table.id_column if fill_ids else None
-        if id_column:
+        salted = rows.withColumn("salt", F.pmod(F.hash(*key), F.lit(_SALTS)))
+        return salted.hint("rebalance", partition, "salt").sortWithinPartitions(partition, *key)
+
+    def _write(
+        self, commit: Commit, rows: DataFrame, ids_above: int | None, source_version: int | None
+    ) -> DataFrame:
+        built_on, rows, id_column = self._live_commits(), self._clustered(rows), self.table.id_column
+        if ids_above is not None:
             # After the last shuffle, so that a recomputed task can't repeat another's ids.
-            highest = self.highest_id()
             given = F.col(id_column) if id_column in rows.columns else F.lit(None)
-            rows = rows.withColumn(id_column, F.coalesce(given, new_id(highest)))
-
+            rows = rows.withColumn(id_column, F.coalesce(given, new_id(ids_above)))
         folder = self._folder(commit)
-        self.table.conform(rows).write.parquet(folder, partitionBy=self.table.partition_by)
-        if id_column:
-            storage.write_new_text(self.spark, f"{folder}/_ids_above", str(highest))
+        self.table.as_stored(rows).write.parquet(folder, partitionBy=self.table.partition_by)
+
+        written = self._scan([commit])
+        count, highest = written.agg(F.count("*"), F.max(id_column or F.lit(0))).first()
+        if not count and not commit.starts_over:
+            file_system, just_made = storage.hadoop_path(self.spark, folder)
+            file_system.delete(just_made, True)
+            return self._scan([])
+
+        highest = max(0, ids_above or 0, highest or 0)
+        note = {"rows": count, "highest_id": highest, "source_version": source_version}
+        self._write_note(commit, note)
         if self._live_commits() != built_on:
             raise ConcurrentWriteError(f"Another job changed {self.location}; run this one again.")
         self._publish(commit)
+        return written
 
-        # Appends to a partitioned table cost its readers nothing, and it is too large to rewrite.
-        worth_folding = kind == UPSERT or (kind == APPEND and not self.table.partition_by)
-        if worth_folding and len(built_on) >= MAX_LIVE_COMMITS:
-            self.compact()
-        return self._scan([commit])
+    def _merged(self, commits: list[Commit]) -> DataFrame:
+        """The last row of each key in the commits."""
+        upserts = [commit for commit in commits if commit.kind == UPSERT]
+        settled = self._scan([commit for commit in commits if commit.kind != UPSERT])
+        if not upserts:
+            return settled
+
+        changed = self._scan_folders(upserts)
+        same_key = [
+            F.expr(f"old.{name} {'<=>' if name in self.table.optional else '='} new.{name}")
+            for name in self.table.key
+        ]
+        unchanged = settled.alias("old").join(changed.alias("new"), same_key, "left_anti")
+        if len(upserts) > 1:
+            newest_first = Window.partitionBy(*self.table.key).orderBy(F.desc("commit"))
+            changed = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return unchanged.unionByName(changed.select(*self.table.columns))
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         """All rows that the commits hold, without regard to keys."""
@@ -175,39 +248,52 @@ class VersionedTable:
         return reduce(DataFrame.unionByName, scans or [empty_table(self.spark, self.table)])
 
     def _scan_folders(self, commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.table.ddl}, commit int")
+        reader = self.spark.read.schema(f"{self.table.stored_ddl}, commit int")
         folders = [storage.literal_glob(self._folder(commit)) for commit in commits]
-        return reader.option("basePath", self.location).parquet(*folders)
+        return self.table.in_full(reader.option("basePath", self.location).parquet(*folders))
 
     def _commits(self) -> list[Commit]:
         names = storage.list_names(self.spark, f"{self.location}/_commits", "[0-9]*")
         markers = (name.split(".") for name in names)
-        return sorted(Commit(int(number), kind) for number, kind in markers)
+        return sorted(Commit(int(number), kind, *map(int, fold)) for number, kind, *fold in markers)
 
     def _live_commits(self) -> list[Commit]:
-        """The last commit that started the table over, and those after it."""
+        """The last commit that started the table over, and those after it that are not folded."""
         live: list[Commit] = []
         for commit in self._commits():
-            if commit.kind not in (APPEND, UPSERT):
-                live.clear()
+            if commit.starts_over or commit.tier:
+                live = [earlier for earlier in live if earlier.number < commit.first]
             live.append(commit)
         return live
 
     def _data_commits(self) -> list[Commit]:
         return [commit for commit in self._live_commits() if commit.kind != CREATE]
 
+    def _commits_after(self, version: int) -> list[Commit]:
+        return [commit for commit in self._data_commits() if commit.number > version]
+
     def _next_commit(self, kind: str) -> Commit:
         """The next number that neither a commit nor a failed attempt has used."""
-        number = max((commit.number for commit in self._live_commits()), default=0) + 1
+        number = self.version() + 1
         while storage.exists(self.spark, self._folder(Commit(number, kind))):
             number += 1
         return Commit(number, kind)
 
+    def _note(self, commit: Commit) -> dict:
+        """What was recorded about a commit, so that nobody has to scan it for that."""
+        note = f"{self._folder(commit)}/_note"
+        is_there = storage.exists(self.spark, note)
+        return json.loads(storage.read_text(self.spark, note)) if is_there else {}
+
+    def _write_note(self, commit: Commit, note: dict) -> None:
+        storage.write_new_text(self.spark, f"{self._folder(commit)}/_note", json.dumps(note))
+
     def _publish(self, commit: Commit) -> None:
         storage.write_new_text(self.spark, self._marker(commit))
 
     def _marker(self, commit: Commit) -> str:
-        return f"{self.location}/_commits/{commit.number}.{commit.kind}"
+        name = ".".join(map(str, commit if commit.tier else commit[:2]))
+        return f"{self.location}/_commits/{name}"
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.location}/commit={commit.number}"

@@ -13,12 +13,17 @@ from gradehouse.sources.versioned import VersionedTable
 class Warehouse:
     """A handle on the warehouse at ``root``. It holds no state but the location."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, folding: bool = False):
         self.spark = spark
         self.root = str(root)
+        self._folding = folding
 
     def __getitem__(self, table: Table) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, table)
+        return VersionedTable(self.spark, self.root, table, folding=self._folding)
+
+    def for_stream(self) -> Warehouse:
+        """A handle whose tables merge their small commits as these pile up."""
+        return Warehouse(self.spark, self.root, folding=True)
 
     def read(self, table: Table) -> DataFrame:
         return self[table].read()

@@ -20,12 +20,17 @@ class Star:
     """Indexed by table, as in ``star[STUDENTS]``. Each table is opened once, when first used.
 
     ``open_table`` may give ``None`` for a summary, which is then derived from the facts, or from
-    ``tallies`` where those stand in for them.
+    ``tallies`` where those stand in for them. ``stage`` writes the intermediate results of reports
+    that need not outlast their job.
     """
 
     def __init__(
-        self, open_table: Callable[[Table], DataFrame | None], tallies: DataFrame | None = None
+        self,
+        open_table: Callable[[Table], DataFrame | None],
+        tallies: DataFrame | None = None,
+        stage: Callable[[DataFrame], DataFrame] | None = None,
     ):
+        self.stage = stage
         self._open_table = open_table
         self._tallies = tallies
         self._opened: dict[Table, DataFrame] = {}
@@ -88,7 +93,7 @@ class Star:
     def tallied_once(self, stage: Callable[[DataFrame], DataFrame]) -> Star:
         """The same state, in which all tallies and summaries share one pass over the facts."""
         tallies = stage(self.tallies("id_mk", "id_waktu", "id_nilai"))
-        return Star(lambda table: None if table in SUMMARIES else self[table], tallies)
+        return Star(lambda table: None if table in SUMMARIES else self[table], tallies, stage)
 
     def register_views(self, *, ignore_case: bool = False) -> None:
         """Offer each table under its name to ``spark.sql``.

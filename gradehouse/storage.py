@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -35,29 +36,17 @@ def literal_glob(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
-def list_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
-    """The size in bytes of each file directly in ``folder`` whose name matches a glob."""
-    matches = _glob(spark, folder, pattern)
-    return {match.getPath().getName(): match.getLen() for match in matches if match.isFile()}
-
-
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The names directly in ``folder`` that match a glob; none if the folder is missing."""
-    matches = _glob(spark, folder, pattern)
-    if not matches:
+    """The names directly in a small ``folder`` that match a glob; none if it is missing."""
+    file_system, path = hadoop_path(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    if not entries:
         return []
     # One call for all names: a call per name would come to dominate in a long-lived table.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-    joined = _as_seq(spark, paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0"))
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of each file in a scan's own listing, which is never copied into Python."""
-    spark = scan.sparkSession
-    uris = _as_seq(spark, scan._jdf.inputFiles())
-    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    as_seq = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    names = (path.rpartition("/")[2] for path in as_seq(paths).mkString("\0").split("\0"))
+    return sorted(name for name in names if fnmatchcase(name, pattern))
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -77,12 +66,3 @@ def write_new_text(spark: SparkSession, location: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-def _glob(spark: SparkSession, folder: str, pattern: str):
-    file_system, path = hadoop_path(spark, f"{literal_glob(folder)}/{pattern}")
-    return file_system.globStatus(path) or []
-
-
-def _as_seq(spark: SparkSession, array):
-    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)

@@ -14,16 +14,19 @@ from gradehouse.operators.winners import first_per_key
 from gradehouse.plans.scope import among, narrowed
 from gradehouse.runtime import Staging
 from gradehouse.schema import ENROLMENTS, ROW_KEY, TERM_KEY, Table
+from gradehouse.sources.versioned import UPSERT
 from gradehouse.sources.warehouse import Warehouse
 from gradehouse.streaming.runner import start
 
 _COURSE_TERM = ["kode_mk", *TERM_KEY]
 _ATTEMPT = ["nrp", *_COURSE_TERM]
+_GRADE = [*_ATTEMPT, *ROW_KEY, "huruf_nilai"]
 
 FIRST_GRADES = Table(
     "first_grades",
-    {name: ENROLMENTS.columns[name] for name in (*_ATTEMPT, *ROW_KEY, "huruf_nilai")},
+    {**{name: ENROLMENTS.columns[name] for name in _GRADE}, "replaced_letter": "string"},
     key=_ATTEMPT,
+    optional=("replaced_letter",),
     partition_by="tahun",
 )
 
@@ -50,24 +53,34 @@ def track_pass_counts(
     That takes a memory of every counted grade, which is as large as the fact table. It is kept as
     the table ``first_grades``, because a state store can't gain partitions as it grows.
     """
-    named = obeying(enrolments, course_name_rules()).select(*FIRST_GRADES.columns)
+    named = obeying(enrolments, course_name_rules()).select(*_GRADE)
     usable = named.join(grades.select("huruf_nilai"), "huruf_nilai", "left_semi")
-    return start(usable, partial(fold_grades, tables), checkpoint, interval)
+    return start(usable, partial(fold_grades, tables.for_stream()), checkpoint, interval)
 
 
 def fold_grades(tables: Warehouse, usable: DataFrame) -> None:
-    """Merge usable rows into ``first_grades`` and recount the course terms that they touch."""
+    """Merge usable rows into ``first_grades``, and apply what that changed to the counts."""
     with Staging(tables.spark) as stage:
-        touched = stage(usable.groupBy(*_COURSE_TERM).count())
-        years, row_count = among(touched, "tahun"), touched.agg(F.sum("count")).first()[0] or 0
+        firsts = stage(first_per_key(usable, _ATTEMPT, ROW_KEY))
+        stored = tables.read(FIRST_GRADES).where(among(firsts, "tahun"))
+        order, replaced = F.struct(*ROW_KEY), F.col("huruf_nilai").alias("replaced_letter")
+        stored = narrowed(stored, firsts, "nrp", firsts.count())
+        known = stored.select(*_ATTEMPT, order.alias("known"), replaced)
+        rivals = firsts.join(known, _ATTEMPT, "left")
+        tables[FIRST_GRADES].upsert(rivals.where(F.isnull("known") | (order < F.col("known"))))
+    _update_counts(tables)
 
-        order = F.struct(*ROW_KEY)
-        stored = narrowed(tables.read(FIRST_GRADES).where(years), usable, "nrp", row_count)
-        known = stored.select(*_ATTEMPT, order.alias("known"))
-        candidates = first_per_key(usable, _ATTEMPT, ROW_KEY).join(known, _ATTEMPT, "left")
-        tables[FIRST_GRADES].upsert(candidates.where(F.isnull("known") | (order < F.col("known"))))
 
-        # Recounting, unlike adding, gives the same result when a micro-batch is repeated.
-        letters = tally(tables.read(FIRST_GRADES).where(years), [*_COURSE_TERM, "huruf_nilai"])
-        counts = pass_fail_counts(letters, by=_COURSE_TERM).join(touched, _COURSE_TERM)
-        tables[CURRENT_PASS_COUNTS].upsert(counts)
+def _update_counts(tables: Warehouse) -> None:
+    """The counts note the last commit of grades that they include, so none is applied twice."""
+    grades, counts = tables[FIRST_GRADES], tables[CURRENT_PASS_COUNTS]
+    version, by_letter = grades.version(), [*_COURSE_TERM, "huruf_nilai"]
+    changed = grades.written_since(counts.source_version(), UPSERT)
+    if changed is None:
+        moves, before = tally(grades.read(), by_letter), None
+    else:
+        gains = changed.select(*by_letter, F.lit(1).alias("facts"))
+        losses = changed.select(*_COURSE_TERM, "replaced_letter", F.lit(-1))
+        moves = tally(gains.union(losses.dropna(subset="replaced_letter")), by_letter)
+        before = counts.read().join(moves.select(*_COURSE_TERM), _COURSE_TERM, "left_semi")
+    counts.upsert(pass_fail_counts(moves, before, _COURSE_TERM), source_version=version)

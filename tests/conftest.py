@@ -1,4 +1,5 @@
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,3 +73,16 @@ def all_plans(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return lambda result: "\n".join(map(plan_of, [result, *written]))
+
+
+@pytest.fixture
+def files_read(monkeypatch):
+    """The files that each write reads, by the name of the table or scratch folder written to."""
+    inputs, parquet = defaultdict(set), DataFrameWriter.parquet
+
+    def recording(writer, folder, *arguments, **options):
+        inputs[Path(folder).parent.name].update(writer._df.inputFiles())
+        parquet(writer, folder, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return inputs

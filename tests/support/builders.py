@@ -18,6 +18,7 @@ _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
     "decimal(3,2)": pa.decimal128(3, 2),
     "decimal(4,2)": pa.decimal128(4, 2),
+    "decimal(5,2)": pa.decimal128(5, 2),
 }
 
 NOON = datetime.datetime(2025, 3, 1, 12, tzinfo=datetime.UTC)

@@ -73,6 +73,11 @@ def _odd_parsed_rows():
             *printed_rows,
             *[enrolment(1, nama_mk=None)] * 50,
             enrolment(65, sks_mk=24),
+            enrolment(66, kode_mk="OD000003", sks_mk=25),
+            enrolment(67, kode_mk="OD000004", nama_mk=None, tahun=2020),
+            enrolment(68, kode_mk="OD000004", tahun=2021, huruf_nilai="T"),
+            enrolment(69, kode_mk="OD000004", nama_mk="N" * 201, tahun=2022),
+            enrolment(70, kode_mk="OD000002", nama_mk=None),
             enrolment(2**31 - 1, kode_mk="xy100001", sks_mk=-2, tahun=1900, semester="Pendek"),
             enrolment(3, kode_mk="", nama_mk="", sks_mk=0, tahun=2024),
             enrolment(4, huruf_nilai="a", tahun=2025),

@@ -1,4 +1,4 @@
-"""The command line, from PDF files to reports. The transcripts are made up for the tests."""
+"""The command line, from transcript files to reports. The transcripts are made up for the tests."""
 
 import pytest
 
@@ -6,18 +6,17 @@ from gradehouse.cli import main
 from gradehouse.schema import FACTS, STAR_TABLES
 from gradehouse.sources.warehouse import Warehouse
 from tests.support.builders import rows_of, write_files
-from tests.support.pdfs import pdf_of_text
 from tests.support.transcripts import BUDI, SARI
 
 
 @pytest.fixture(scope="module")
 def root(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("cli")
-    files = {"a.pdf": pdf_of_text(SARI), "b.pdf": pdf_of_text(BUDI), "c.pdf": "no PDF"}
+    files = {"a.pdf": SARI, "_b.pdf": BUDI, "c.pdf": b"\xff"}
     source = write_files(folder / "source", files)
     packed, root = folder / "packed", folder / "warehouse"
     assert main(["pack", source, str(packed)], spark) == 0
-    assert main(["load", str(packed), str(root), "--packed"], spark) == 0
+    assert main(["load", str(packed), str(root), "--packed", "--text"], spark) == 0
     return str(root)
 
 

@@ -1,18 +1,21 @@
 """Loads from folders and from parsed rows. Every transcript here is made up for the tests."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
 from gradehouse.operators.snapshots import SNAPSHOT_MEASURES
-from gradehouse.plans import merges, scope
+from gradehouse.plans import merges, queries, scope, summaries
 from gradehouse.plans.adopt import adopt_warehouse, orphans_of
+from gradehouse.plans.corrections import apply_corrections
 from gradehouse.plans.intake import batch_of_rows
-from gradehouse.plans.load import load_batch, load_dimensions, load_folder, load_grades
+from gradehouse.plans.load import load_batch, load_day, load_dimensions, load_folder, load_grades
 from gradehouse.quality.audit import declared_constraints
 from gradehouse.reports import courses, students, terms
 from gradehouse.schema import (
     ANALYSIS,
+    CORRECTIONS,
     COURSES,
     ENROLMENTS,
     FACTS,
@@ -58,7 +61,8 @@ def copy_of(warehouse, folder):
 @pytest.fixture(scope="module")
 def first_load(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("first")
-    files = {"a.pdf": SARI, "b.PDF": BUDI, "c.pdf": transcript(""), "d.pdf": "", "e.txt": SARI}
+    files = {"_a.pdf": SARI, "b 10:30.PDF": BUDI, "c.pdf": transcript(""), "d.pdf": ""}
+    files["log 10:30.txt"] = SARI
     warehouse = Warehouse(spark, folder / "warehouse")
     assert load_folder(spark, write_files(folder / "source", files), warehouse.root) == (2, 2)
     return warehouse
@@ -123,8 +127,8 @@ def test_reports_read_the_loaded_warehouse(first_load):
 
 def test_every_file_is_accounted_for(second_load):
     assert set_of(second_load.read(LOAD_LOG), "batch_id", "path", "outcome") == {
-        (1, "a.pdf", "accepted"),
-        (1, "b.PDF", "accepted"),
+        (1, "_a.pdf", "accepted"),
+        (1, "b 10:30.PDF", "accepted"),
         (1, "c.pdf", "no_courses"),
         (1, "d.pdf", "unreadable"),
         (2, "a.pdf", "accepted"),
@@ -245,18 +249,99 @@ def test_bad_documents_are_refused_whole_and_bad_rows_alone(spark, tmp_path):
 
     assert counts == (1, 3)
     assert set_of(warehouse.read(COURSES), "kode_mk") == {("XY100001",), ("UNKNOWN",), ("HEAVY",)}
-    assert rows_of(warehouse.read(FACTS), "bobot_matkul") == [(12,)]
+    assert set_of(warehouse.read(FACTS), "bobot_matkul") == {(12,), (100,)}
+    stored_types = dict(spark.read.parquet(warehouse[FACTS].live_folders()[-1]).dtypes)
+    assert stored_types["bobot_matkul"] == "decimal(4,2)"
     assert set_of(warehouse.read(SNAPSHOTS), "ips", "sks_lulus_semester") == {(2, 6), (4, 28)}
     assert set_of(warehouse.read(REJECTS), "path", "row_seq", "reason") == {
         ("a.pdf", 2, "unknown_grade"),
         ("a.pdf", 3, "course_name_too_long"),
-        ("a.pdf", 4, "points_out_of_range"),
         ("long.pdf", 0, "oversized"),
         ("bare.pdf", 0, "no_courses"),
         ("headless.pdf", 0, "no_header"),
     }
 
 
+def test_a_term_that_cannot_be_stored_stops_nothing_else(spark, tmp_path):
+    warehouse = create_warehouse(spark, tmp_path)
+    credits = {"fine": (3, 1), "negative": (3, -2), "huge": (2**31 - 1, 2**31 - 1)}
+    headers = [header(path=name, nrp=name) for name in credits]
+    rows = [
+        enrolment(place, path=name, nrp=name, kode_mk=letter, huruf_nilai=letter, sks_mk=amount)
+        for name, amounts in credits.items()
+        for place, (letter, amount) in enumerate(zip("AE", amounts), start=1)
+    ]
+
+    counts = load_batch(warehouse, frame(spark, HEADERS, headers), frame(spark, ENROLMENTS, rows))
+
+    assert counts == (3, 0) and warehouse.read(FACTS).count() == 6
+    assert rows_of(warehouse.read(SNAPSHOTS), "ips") == [(3,)]
+    assert set_of(warehouse.read(REJECTS), "path", "reason") == {
+        ("negative", "snapshot_out_of_range"),
+        ("huge", "snapshot_out_of_range"),
+    }
+
+
+def test_a_nameless_row_counts_once_its_course_exists_and_never_before(spark, tmp_path):
+    warehouse, student = create_warehouse(spark, tmp_path), "9" * 21
+    names = {2020: None, 2021: "Logika", 2022: None}
+    rows = [enrolment(year, nrp=student, tahun=year, nama_mk=name) for year, name in names.items()]
+
+    for _ in range(2):
+        load_grades(warehouse, frame(spark, ENROLMENTS, rows))
+
+    assert set_of(Star(warehouse.read).with_keys(FACTS), "tahun") == {(2021,), (2022,)}
+    assert set_of(warehouse.read(REJECTS), "row_seq", "severity", "reason") == {
+        (2020, "row", "course_name_missing"),
+        (0, "warning", "nrp_too_long"),
+    }
+
+
+def test_a_day_writes_only_what_it_touches_however_many_came_before(
+    first_load, reissue, tmp_path, files_read
+):
+    warehouse = copy_of(first_load, tmp_path)
+    for table in (STUDENTS, SNAPSHOTS, PASS_COUNTS, LOAD_LOG):
+        # Twenty earlier days, each of which delivered the same rows again.
+        location, last = Path(warehouse[table].location), warehouse[table].version()
+        for number in range(last + 1, last + 21):
+            shutil.copytree(location / f"commit={last}", location / f"commit={number}")
+            (location / "_commits" / f"{number}.upsert").touch()
+    folders = {table: warehouse[table].live_folders() for table in (*STAR_TABLES, LOAD_LOG)}
+    earlier_facts = set(warehouse.read(FACTS).inputFiles())
+
+    report = load_day(warehouse, reissue, 2)
+
+    assert report[:2] == (1, 0)
+    assert list(report.rows_written.values()) == [1, 1, 1, 0, 1, 4, 1, 1]
+    for table, before in folders.items():
+        assert set(before) <= set(warehouse[table].live_folders())
+    assert [name for name, files in files_read.items() if files & earlier_facts] == [FACTS.name]
+
+
+@pytest.mark.parametrize("query", [queries.pass_fail_counts, queries.refresh_course_analysis])
+def test_counting_rewrites_no_facts_despite_orphans(spark, damaged_dir, files_read, query):
+    query(spark, damaged_dir)
+
+    assert files_read and not [name for name in files_read if name.startswith(FACTS.name)]
+
+
+def test_corrections_are_applied_once_and_recorded(spark, first_load, tmp_path):
+    warehouse = copy_of(first_load, tmp_path)
+    rows = frame(spark, ENROLMENTS, [enrolment(1, sks_mk=9), enrolment(2, kode_mk="XY100002")])
+
+    assert apply_corrections(warehouse, rows).count() == 1
+    corrected = contents(warehouse)
+    assert apply_corrections(warehouse, rows).count() == 0
+
+    assert contents(warehouse) == corrected
+    ids = FACTS.id_column, *FACTS.key
+    assert set_of(warehouse.read(FACTS), *ids) == set_of(first_load.read(FACTS), *ids)
+    assert warehouse.read(PASS_COUNTS).where("jml_mahasiswa_tidak_lulus > 0").isEmpty()
+    record = "path", "old_letter", "old_points", "new_letter", "new_points"
+    assert rows_of(warehouse.read(CORRECTIONS), *record) == [("a.pdf", "D", 3, "A", 12)]
+
+
 def test_a_late_header_fills_in_the_student_that_its_rows_made(spark, tmp_path):
     warehouse = create_warehouse(spark, tmp_path)
     (fact,) = load_grades(warehouse, frame(spark, ENROLMENTS, [enrolment()])).collect()
@@ -274,7 +359,7 @@ def test_an_edited_scale_survives_and_a_refresh_applies_it(spark, first_load, tm
 
     create_warehouse(spark, warehouse.root)
 
-    assert merges.refresh_summaries(warehouse) == 5
+    assert summaries.refresh_summaries(warehouse) == 5
     columns = "id_analisis_mk", "rata_rata_bobot_nilai"
     doubled = {(key, mean * 2) for key, mean in set_of(first_load.read(ANALYSIS), *columns)}
     assert set_of(warehouse.read(ANALYSIS), *columns) == doubled

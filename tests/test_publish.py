@@ -3,12 +3,23 @@
 from dataclasses import replace
 
 import pytest
-
-from gradehouse.plans.adopt import import_warehouse
-from gradehouse.plans.publish import DeliveryError, publish
-from gradehouse.schema import BASE_TABLES, COURSES, FACTS, PASS_COUNTS, STAR_TABLES, STUDENTS, TERMS
+from pyspark.sql import functions as F
+
+from gradehouse.plans.imports import import_report, import_warehouse
+from gradehouse.plans.publish import CHANGES, DeliveryError, publish
+from gradehouse.schema import (
+    ANALYSIS,
+    BASE_TABLES,
+    COURSES,
+    FACTS,
+    PASS_COUNTS,
+    STAR_TABLES,
+    STUDENTS,
+    TERMS,
+)
 from gradehouse.sources.jdbc import Database
-from tests.support.builders import rows_of, set_of, star_of
+from gradehouse.star import Star
+from tests.support.builders import frame, rows_of, set_of, star_of
 
 
 @pytest.fixture
@@ -36,47 +47,90 @@ def test_values_survive_and_publishing_twice_doubles_nothing(spark, star, databa
     receipt = publish(star, database)
 
     assert dict(rows_of(receipt, "table_name", "row_count"))[FACTS.name] == 2
+    assert set(rows_of(receipt, *CHANGES)) == {(0, 0, 0)}
     for table in (STUDENTS, FACTS):
         assert set_of(spark.read.jdbc(database.url, table.name)) == set_of(star[table])
     counts = spark.read.jdbc(database.url, PASS_COUNTS.name).drop(PASS_COUNTS.id_column)
     assert rows_of(counts) == [(1, 1, 1, 1)]
 
 
-def test_a_warehouse_can_start_from_a_database_with_its_own_table_names(
+def test_a_second_publish_sends_only_changes_with_all_keys_in_force(spark, star, database):
+    publish(star, database)
+    # One student goes with their grade, and the other outgrows two declared widths.
+    changed = {
+        STUDENTS: frame(spark, STUDENTS, [(2**62, "007", "N" * 150), (5, "5", "Baru")]),
+        FACTS: frame(spark, FACTS, [(1, 2**62, 1, 1, 2)]).withColumn("bobot_matkul", F.lit(123.5)),
+    }
+    later = Star(({table: star[table] for table in BASE_TABLES} | changed).get)
+
+    receipt = publish(later, database)
+
+    assert {row for row in rows_of(receipt, "table_name", *CHANGES) if any(row[1:])} == {
+        (STUDENTS.name, 1, 1, 1),
+        (FACTS.name, 0, 1, 1),
+        (PASS_COUNTS.name, 0, 1, 0),
+        (ANALYSIS.name, 0, 1, 0),
+    }
+    widths = database.column_widths(spark, STUDENTS)
+    assert (widths["nrp"], widths["nama_mahasiswa"]) == (20, 150)
+    for statement, rule in [
+        (f"DELETE FROM {STUDENTS.name}", "foreign key"),
+        (f"UPDATE {STUDENTS.name} SET \"nrp\" = 'same'", "duplicate key"),
+    ]:
+        with pytest.raises(Exception, match=rule):
+            database.execute(spark, statement)
+
+
+def test_an_import_keeps_ids_sets_orphans_aside_and_mends_summaries(
     spark, star, database, tmp_path
 ):
     renamed = replace(database, table_names={STUDENTS.name: "registered_students"})
-    for table in BASE_TABLES:
-        renamed.write(table, star[table])
+    counts = {name: "bigint" for name in PASS_COUNTS.columns}
+    extra = {
+        FACTS: frame(spark, FACTS, [(3, 99, 1, 1, 1, 4)]),
+        TERMS: frame(spark, TERMS, [(2, 2024, "Gasal")]),
+        PASS_COUNTS: frame(spark, counts, [(7, 1, 1, 2, None), (8, 1, 2, 1, 0), (9, 5, 1, 1, 0)]),
+        ANALYSIS: frame(spark, ANALYSIS, []),
+    }
+    for table, rows in [*star.only(*BASE_TABLES).items(), *extra.items()]:
+        renamed.insert(table, rows)
 
     warehouse = import_warehouse(spark, renamed, tmp_path)
+    versions = [warehouse[table].version() for table in STAR_TABLES]
+    import_warehouse(spark, renamed, tmp_path)
 
-    for table in BASE_TABLES:
+    assert [warehouse[table].version() for table in STAR_TABLES] == versions
+    for table in (STUDENTS, COURSES, FACTS):
         assert set_of(warehouse.read(table)) == set_of(star[table])
+    assert rows_of(warehouse.read(PASS_COUNTS)) == [(7, 1, 1, 1, 1)]
+    assert rows_of(warehouse.read(ANALYSIS), "jumlah_pengambil_mk") == [(2,)]
+    assert set_of(import_report(warehouse).where("outcome <> 'kept'")) == {
+        (FACTS.name, 3, "orphan", None),
+        (PASS_COUNTS.name, 7, "corrected", 1),
+        (PASS_COUNTS.name, 8, "no_facts", None),
+        (PASS_COUNTS.name, 9, "orphan", None),
+    }
 
 
-def test_rows_that_a_retried_task_doubled_are_put_right(star, database):
-    writes = []
-
+def test_a_task_that_sends_its_rows_twice_does_not_stop_the_delivery(star, database):
     class Stuttering(Database):
-        def write(self, table, rows):
-            doubled = table is FACTS and table not in writes
-            writes.append(table)
-            super().write(table, rows.union(rows) if doubled else rows)
+        def insert(self, table, rows):
+            for _ in range(2 if table is FACTS else 1):
+                super().insert(table, rows)
 
     receipt = publish(star, Stuttering(database.url, connections=1))
 
-    assert writes == [*STAR_TABLES, FACTS]
-    assert dict(rows_of(receipt, "table_name", "row_count"))[FACTS.name] == 2
+    counts = dict(rows_of(receipt, "table_name", "row_count"))
+    assert (counts[FACTS.name], counts[ANALYSIS.name]) == (2, 1)
 
 
 def test_a_table_that_arrives_changed_is_reported(star, database):
     class Lossy(Database):
-        def write(self, table, rows):
-            super().write(table, rows.replace("007", "7"))
+        def insert(self, table, rows):
+            super().insert(table, rows.replace("007", "7"))
 
     with pytest.raises(DeliveryError, match=f": {STUDENTS.name}$"):
-        publish(star, Lossy(database.url, connections=1))
+        publish(star, Lossy(database.url, connections=1), attempts=2)
 
 
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, settings):

@@ -7,13 +7,14 @@ from fractions import Fraction
 
 import pytest
 
-from gradehouse.operators.snapshots import SNAPSHOT_MEASURES, latest_snapshots
+from gradehouse.operators.snapshots import SNAPSHOT_MEASURES, latest_snapshots, term_measures
 from gradehouse.schema import ENROLMENTS, GRADE_SCALE, GRADES
 from tests.support.builders import SCALE, enrolment, frame, rows_of
 
 
 def snapshots(spark, rows):
-    return latest_snapshots(frame(spark, ENROLMENTS, rows), frame(spark, GRADES, SCALE))
+    measures = term_measures(frame(spark, ENROLMENTS, rows), frame(spark, GRADES, SCALE))
+    return latest_snapshots(measures)
 
 
 CAREERS = {

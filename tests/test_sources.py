@@ -9,9 +9,9 @@ from pyspark.errors import PythonException
 from gradehouse.schema import FILES
 from gradehouse.sources import pdf
 from gradehouse.sources.folders import pack_documents, scan_documents
+from gradehouse.sources.loose import LooseFolder
 from gradehouse.sources.pages import extract_pages
 from tests.support.builders import file, frame, plan_of, rows_of, set_of, write_files
-from tests.support.pdfs import pdf_of_streams, pdf_of_text
 
 LISTING = ("batch_id", "path", "size_bytes")
 
@@ -23,15 +23,27 @@ def test_only_pdf_names_directly_in_the_folder_count(spark, tmp_path):
         "é[1]{2}*.pdf": "xxx",
         "e.pdf": "",
         "_h.pdf": "x",
+        ".#dot.pdf": "xx",
+        "scan 10:30.pdf": "xxx",
     }
     ignored = dict.fromkeys(
         ["notes.txt", "a.pdf.bak", "sub/c.pdf", "year=2020/d.pdf", "d.pdf/e.pdf"], "x"
     )
-    source = write_files(tmp_path / "in [box] 100%", {**taken, **ignored, "sub/empty.pdf": ""})
+    ignored |= {"sub/empty.pdf": "", "log 10:30.txt": "x"}
+    source = write_files(tmp_path / "in [box] 100%", {**taken, **ignored})
 
     listed = scan_documents(spark, source, batch_id=7)
 
     assert set_of(listed, *LISTING) == {(7, name, len(content)) for name, content in taken.items()}
+    assert {path: content.decode() for path, content in rows_of(listed, "path", "content")} == taken
+    assert "LocalTableScan" not in plan_of(listed)
+
+
+def test_a_file_that_cannot_be_opened_fails_alone(spark, tmp_path):
+    folder = LooseFolder(spark, write_files(tmp_path, {"here.pdf": "x"}))
+    paths = frame(spark, {"path": "string"}, [("gone.pdf",), ("here.pdf",)]).coalesce(1)
+
+    assert rows_of(paths.select(folder.content(paths.path))) == [(None,), (b"x",)]
 
 
 def test_run_folders_give_the_batch_and_listing_reads_no_content(spark, tmp_path):
@@ -41,7 +53,7 @@ def test_run_folders_give_the_batch_and_listing_reads_no_content(spark, tmp_path
     listed = scan_documents(spark, source).select(*LISTING)
 
     assert set_of(listed) == {(1, "a.pdf", 1), (10, "a.pdf", 0), (10, ".pdf", 2)}
-    assert "content:binary" not in plan_of(listed)
+    assert "read_files" not in plan_of(listed)
 
 
 @pytest.mark.parametrize("packed", [False, True])
@@ -51,13 +63,13 @@ def test_a_missing_or_empty_folder_has_no_files(spark, tmp_path, name, packed):
 
 
 def test_packing_keeps_every_file_once(spark, tmp_path):
-    source = write_files(tmp_path / "loose", {"a.pdf": "abc", "empty.pdf": "", "notes.txt": "x"})
+    source = write_files(tmp_path / "loose", {"_a.pdf": "abc", "empty.pdf": "", "notes.txt": "x"})
     target = str(tmp_path / "packed")
 
     for batch_id in (1, 1, 2):
         pack_documents(spark, source, target, batch_id=batch_id)
 
-    expected = {(run, *entry) for run in (1, 2) for entry in [("a.pdf", 3), ("empty.pdf", 0)]}
+    expected = {(run, *entry) for run in (1, 2) for entry in [("_a.pdf", 3), ("empty.pdf", 0)]}
     assert set_of(scan_documents(spark, target, packed=True), *LISTING) == expected
 
 
@@ -92,37 +104,14 @@ def test_a_missing_library_fails_the_job_and_not_the_files(spark):
         decoded(spark, ["x"], decoder)
 
 
-def test_pdf_pages_come_in_order_and_bad_files_fail_alone(spark):
-    good = pdf_of_text("Satu\nDua é\f\fTiga")
-    # Made-up faults: a file cut short, one that claims encryption, and one that is no PDF.
-    bad = [good[:200], pdf_of_streams([b"(x) Tj"], trailer=b"/Encrypt 9 0 R"), b"plain text"]
-
-    results = decoded(spark, [good, *bad], pdf.decode_plain_pdf)
-
-    assert results[0] == (["Satu\nDua é", "", "Tiga"], None)
-    assert [pages for pages, _ in results[1:]] == [None] * 3
-    assert "encrypted" in results[2][1]
-
-
-@pytest.mark.parametrize("deflate", [True, False])
-@pytest.mark.parametrize(
-    ("operators", "text"),
-    [
-        (rb"[(Lo) -20 (gika)] TJ", "Logika"),
-        (rb"(a \(b\) \\ \351 (c)) Tj", "a (b) \\ é (c)"),
-        (rb"<41 42> Tj 0 -12 Td (ET) Tj (next) '", "AB\nET\nnext"),
-    ],
-)
-def test_plain_pdf_strings(operators, text, deflate):
-    assert pdf.decode_plain_pdf(pdf_of_streams([operators], deflate=deflate)) == [text]
-
+def test_without_a_pdf_library_no_job_starts(monkeypatch):
+    monkeypatch.setattr("importlib.util.find_spec", lambda name: None)
 
-def test_a_font_that_needs_a_library_is_refused_rather_than_misread():
-    with pytest.raises(ValueError, match="needs pypdf"):
-        pdf.decode_plain_pdf(pdf_of_streams([b"<0001> Tj"], font=b"/Subtype /Type0"))
+    with pytest.raises(pdf.MissingPdfLibrary, match="Install pypdf"):
+        pdf.pdf_decoder()
 
 
-def test_an_installed_library_is_preferred(monkeypatch):
+def test_the_installed_library_decodes(monkeypatch):
     # A made-up stand-in for the library, with the two names that the decoder uses.
     library = types.ModuleType("pypdf")
     library.__spec__ = object()

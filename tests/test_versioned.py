@@ -73,19 +73,36 @@ def test_a_write_that_is_overtaken_does_not_commit(spark, notes, monkeypatch):
     assert rows_of(notes.read(), "note") == [("fast",)]
 
 
-def test_many_upserts_are_folded_into_plain_parquet(spark, notes, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_LIVE_COMMITS", 2)
+def test_a_stream_folds_its_small_commits_but_never_the_base(spark, notes, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_COMMITS", 2)
+    notes = VersionedTable(spark, tmp_path, notes.table, folding=True)
+    notes.replace(frame(spark, NOTES, [("a", 1, "base"), ("b", 1, "base")]))
+    (base,) = notes.live_folders()
 
-    for edition in "123":
+    for edition in "12345":
         notes.upsert(frame(spark, NOTES, [("a", 1, edition), (edition, 2, edition)]))
 
+    first, folded, _ = notes.live_folders()
+    expected = {("a", "5"), ("b", "base"), *((edition, edition) for edition in "12345")}
+    assert first == base and spark.read.parquet(folded).count() == 5
+    assert set_of(notes.read(), "key", "note") == expected
+
+    notes.compact()
+
     (folder,) = notes.live_folders()
-    expected = {("a", "3"), ("1", "1"), ("2", "2"), ("3", "3")}
     assert set_of(spark.read.parquet(folder), "key", "note") == expected
-    assert len(notes.obsolete_paths()) == 2 * 4
+    assert len(notes.obsolete_paths()) == 2 * 10
     assert all(Path(obsolete).exists() for obsolete in notes.obsolete_paths())
 
 
+def test_a_write_without_rows_leaves_no_trace(spark, notes):
+    notes.append(frame(spark, NOTES, [("a", 1, "only")]))
+    before = sorted(Path(notes.location).rglob("*"))
+
+    assert notes.upsert(frame(spark, NOTES, [])).collect() == []
+    assert sorted(Path(notes.location).rglob("*")) == before
+
+
 def test_linked_data_is_extended_with_unused_ids_but_never_written(spark, tmp_path):
     export = tmp_path / "export" / "notes.parquet"
     write_parquet(export, NUMBERED, [(41, "a", 1, "old"), (-3, "b", 1, "old")])
