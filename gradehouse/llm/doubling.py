@@ -67,7 +67,9 @@ def remove_repeated_passages(
 
     with Steps(spark) as step:
         state, candidates = None, (size or 0) // _BYTES_PER_WORD
-        shorter, length = 1, min(first_level, window)
+        # Nearly all windows below the first level repeat, so asking about them would be futile.
+        length = min(first_level, window)
+        shorter = length - length // 2
         for number in count():
             buckets = shard_count(spark, candidates, max(1, block_bytes // _BYTES_PER_WORD))
             level = _Level(shorter, length, window, buckets, reads_text=number == 0)
@@ -98,13 +100,21 @@ class _Block:
     cut_stops: np.ndarray
 
     @classmethod
-    def from_texts(cls, rows: pa.Table) -> _Block:
+    def from_texts(cls, rows: pa.Table, length: int) -> _Block:
+        """The block with every window of ``length`` words as a candidate."""
         rows = _in_order(rows)
-        words = Words(rows["text"])
-        places, bounds = words.spaced()
+        counts, hashes = [], []
+        for batch in arrays.slices(rows.to_batches()):
+            words = Words(batch["text"])
+            counts.append(words.counts)
+            hashes.append(arrays.stir(arrays.rolling_hashes(words.hashes(), length)))
+        counts = np.concatenate(counts)
+        bounds, windows = arrays.offsets_of(counts + 1), np.maximum(counts - length + 1, 0)
+        places = arrays.ranges(bounds[:-1], windows)
+        names = np.concatenate(hashes).take(arrays.ranges(counts.cumsum() - counts, windows))
         doc_ids = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         none = np.empty(0, np.int64)
-        return cls(doc_ids, bounds, np.zeros_like(doc_ids), places, words.hashes(), none, none)
+        return cls(doc_ids, bounds, np.zeros_like(doc_ids), places, names, none, none)
 
     @classmethod
     def from_row(cls, row: pa.Table) -> _Block:
@@ -121,27 +131,25 @@ class _Block:
         return np.flatnonzero(ahead - self.places[: len(ahead)] == words)
 
     def extended(self, words: int) -> tuple[_Block, np.ndarray]:
-        """The candidates that are ``words`` longer, and a hash of each besides its name."""
+        """The candidates that are ``words`` longer, and a second hash of each besides its name."""
         starts = self.extensible(words)
-        head, tail = self.names[starts], self.names[starts + words]
-        longer = replace(self, places=self.places[starts], names=arrays.mix(head * GOLDEN + tail))
-        return longer, (tail * GOLDEN - head) >> 32
+        head, tail = self.names.take(starts), self.names[words:].take(starts)
+        names = arrays.stir(head * GOLDEN + tail)
+        return replace(self, places=self.places.take(starts), names=names), tail * GOLDEN - head
 
-    def holders(self) -> np.ndarray:
-        """The index of each candidate's document."""
-        per_document = np.diff(np.searchsorted(self.places, self.bounds))
-        return np.arange(len(self.doc_ids), dtype=np.int32).repeat(per_document)
+    def per_candidate(self, per_document: np.ndarray) -> np.ndarray:
+        return per_document.repeat(np.diff(np.searchsorted(self.places, self.bounds)))
 
 
 @dataclass(frozen=True)
 class _Tally:
-    """A block's distinct candidates in the order of its questions, and which one each place has."""
+    """A block's candidates in the ``order`` of its questions, where equal ones form runs."""
 
-    buckets: np.ndarray
+    order: np.ndarray
+    routes: np.ndarray
     names: np.ndarray
-    first_doc_ids: np.ndarray
-    in_several: np.ndarray
-    of_place: np.ndarray
+    firsts: np.ndarray
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -174,53 +182,41 @@ class _Level:
         )
 
     def _candidates(self, rows: pa.Table) -> tuple[_Block, _Tally]:
-        block = _Block.from_texts(rows) if self.reads_text else _Block.from_row(rows)
-        length = self.shorter
-        # Nearly all windows below the first level repeat, so asking about them would be futile.
-        while 2 * length < self.length:
-            block, length = block.extended(length)[0], 2 * length
-        block, routes = block.extended(self.length - length)
-
-        order = np.argsort(block.names)
-        firsts, counts = arrays.runs(block.names[order])
-        # Documents are in order of their ids, so a name's first place is in its first document.
-        earliest, latest = np.minimum.reduceat(order, firsts), np.maximum.reduceat(order, firsts)
-        # The bucket comes from a second hash, so names grow more selective as buckets multiply.
-        buckets = (routes[earliest] * self.buckets >> 32).astype(np.min_scalar_type(self.buckets))
-
-        asked = np.argsort(buckets, kind="stable")
-        slots, of_place = np.empty(len(asked), np.int32), np.empty(len(order), np.int32)
-        slots[asked] = np.arange(len(asked))
-        of_place[order] = slots.repeat(counts)
-        earliest, holders = earliest[asked], block.holders()
-        first_ids = block.doc_ids[holders[earliest]]
-        in_several = block.doc_ids[holders[latest[asked]]] > first_ids
-        return block, _Tally(buckets[asked], block.names[earliest], first_ids, in_several, of_place)
+        block = _Block.from_texts(rows, self.shorter) if self.reads_text else _Block.from_row(rows)
+        block, routes = block.extended(self.length - self.shorter)
+        routes, order = arrays.sort_with_order(routes)
+        names = block.names.take(order)
+        return block, _Tally(order, routes, names, *arrays.runs(names))
 
     def _ask(self, rows: pa.Table) -> pa.Table:
-        _, tally = self._candidates(rows)
-        questions = np.empty(len(tally.names), self.question)
-        questions["name"] = tally.names
+        block, tally = self._candidates(rows)
+        questions = np.empty(len(tally.firsts), self.question)
+        questions["name"] = tally.names.take(tally.firsts)
         if self.is_exact:
-            questions["doc_id"] = tally.first_doc_ids
-        firsts, _ = arrays.runs(tally.buckets)
+            # Documents are in order of their ids, so a run starts in its first document.
+            questions["doc_id"] = block.per_candidate(block.doc_ids)[tally.order[tally.firsts]]
+        # The bucket comes from the second hash, so names grow more selective as buckets multiply.
+        buckets = (tally.routes.take(tally.firsts) >> 32) * self.buckets >> 32
+        starts, _ = arrays.runs(buckets)
         return pa.table(
             {
-                "bucket": tally.buckets[firsts].astype(np.int64),
-                "block": pa.repeat(rows["block"][0], len(firsts)),
-                "packed": arrays.binary_column(questions, np.append(firsts, len(questions))),
+                "bucket": buckets[starts].view(np.int64),
+                "block": pa.repeat(rows["block"][0], len(starts)),
+                "packed": arrays.binary_column(questions, np.append(starts, len(questions))),
             }
         )
 
     def _answer(self, rows: pa.Table) -> pa.Table:
         packed, bounds = arrays.flat_bytes(rows["packed"])
         questions = packed.view(self.question)
-        names = questions["name"].astype(np.uint64)
-        order = np.argsort(names)
-        firsts, counts = arrays.runs(names[order])
-        answers = np.empty(len(order), np.uint8)
-        answers[order] = np.where(counts > 1, _SHARED, _ALONE).repeat(counts)
+        names, order = arrays.sort_with_order(questions["name"] * GOLDEN)
+        same = np.concatenate(([False], names[1:] == names[:-1], [False]))
+        shared = np.flatnonzero(same[1:] | same[:-1])
+        order = order[shared]
+        answers = np.full(len(questions), _ALONE, np.uint8)
+        answers[order] = _SHARED
         if self.is_exact:
+            firsts, counts = arrays.runs(names[shared])
             doc_ids = questions["doc_id"][order]
             is_later = doc_ids > np.minimum.reduceat(doc_ids, firsts).repeat(counts)
             answers[order[is_later]] = _SEEN_EARLIER
@@ -230,22 +226,27 @@ class _Level:
     def _keep_survivors(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         block, tally = self._candidates(rows)
         answers, _ = arrays.flat_bytes(replies.sort_by("bucket")["packed"])
+        repeated = np.flatnonzero((answers != _ALONE) | (tally.counts > 1))
+        answers, counts = answers[repeated], tally.counts[repeated]
+        members = tally.order[arrays.ranges(tally.firsts[repeated], counts)]
+        doc_ids = block.per_candidate(block.doc_ids)[members]
+        edges = arrays.offsets_of(counts)
+        first_ids, last_ids = doc_ids[edges[:-1]], doc_ids[edges[1:] - 1]
+
         if self.is_exact:
-            block = self._with_findings(block, tally, answers)
-        survives = ((answers != _ALONE) | tally.in_several)[tally.of_place]
-        block = replace(block, places=block.places[survives], names=block.names[survives])
+            is_later = doc_ids > first_ids.repeat(counts)
+            is_later |= (answers == _SEEN_EARLIER).repeat(counts)
+            block = self._with_findings(block, block.places[np.sort(members[is_later])])
+        survivors = np.sort(members[((answers != _ALONE) | (first_ids < last_ids)).repeat(counts)])
+        block = replace(block, places=block.places[survivors], names=block.names[survivors])
         candidates = len(block.extensible(self.next_length - self.length))
         return pa.table({"block": rows["block"][:1], "candidates": [candidates]} | block.columns())
 
-    def _with_findings(self, block: _Block, tally: _Tally, answers: np.ndarray) -> _Block:
-        holders = block.holders()
-        is_repeat = answers[tally.of_place] == _SEEN_EARLIER
-        is_repeat |= block.doc_ids[holders] > tally.first_doc_ids[tally.of_place]
-        longest = block.longest.copy()
-        longest[holders[is_repeat]] = self.length
+    def _with_findings(self, block: _Block, repeats: np.ndarray) -> _Block:
+        has_any = np.diff(np.searchsorted(repeats, block.bounds)) > 0
+        longest = np.where(has_any, self.length, block.longest)
         if self.length > self.window:
             return replace(block, longest=longest)
-        repeats = block.places[is_repeat]
         starts, stops = arrays.merged(repeats, repeats + self.length)
         return replace(block, longest=longest, cut_starts=starts, cut_stops=stops)
 
