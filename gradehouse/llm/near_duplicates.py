@@ -133,7 +133,8 @@ def _outline() -> Column:
     """Over the shingles that a node shares with any other, what :func:`_least_slack` needs."""
     node, shingle = Window.partitionBy("node"), F.col("shingle")
     shared = F.least(F.sum("share").over(node), F.lit(1.0))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(shingle, F.lit(64)).cast("int"))
+    place = F.pmod(shingle, F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     word = F.pmod(F.shiftright(shingle, 6), F.lit(_PARITY_WORDS))
     parity = (F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_PARITY_WORDS))
     return F.struct(
@@ -144,10 +145,9 @@ def _outline() -> Column:
 
 
 def _least_slack(one: Column, other: Column) -> Column:
-    """A lower bound on two nodes' slack: each parity bit that differs proves an unshared shingle."""
-    differing = sum(
-        F.bit_count(one["parity"][at].bitwiseXOR(other["parity"][at])) for at in range(_PARITY_WORDS)
-    )
+    """A lower bound on two nodes' slack: each differing parity bit proves an unshared shingle."""
+    words = (one["parity"][at].bitwiseXOR(other["parity"][at]) for at in range(_PARITY_WORDS))
+    differing = sum(map(F.bit_count, words))
     cost = F.least(one["per_shingle"], other["per_shingle"])
     return one["private"] + other["private"] + differing * cost
 

@@ -120,8 +120,9 @@ class SecretFilter:
         rows = findings.select("path", "before", "value", "after", "is_secret")
         rows = rows.dropna(subset="is_secret").distinct()
         sample = rows.orderBy(F.xxhash64(F.lit(seed), *rows.columns)).limit(max_rows)
+        label = F.col("is_secret").cast("double").alias("label")
         with Steps(findings.sparkSession) as step:
-            sample = step(sample.select(F.col("is_secret").cast("double").alias("label"), _vector()))
+            sample = step(sample.select(label, _vector()))
             lowest, highest = sample.agg(F.min("label"), F.max("label")).first()
             if lowest == highest:
                 return cls(None) if lowest is None else cls(None, lowest)

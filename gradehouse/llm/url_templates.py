@@ -158,7 +158,8 @@ def _descend(step: Steps, shapes: DataFrame, settings: TreeSettings) -> DataFram
 
     expected = F.col("labelled") * F.col("share")
     error = F.sqrt(expected * (1 - F.col("share")))
-    stays_apart = (F.abs(F.col("good") - expected) > settings.min_z * error) | (F.col("branch") == "")
+    differs = F.abs(F.col("good") - expected) > settings.min_z * error
+    stays_apart = differs | (F.col("branch") == "")
     branches = step(
         segments.groupBy(*_NODE, "branch", *of_parent)
         .agg(*_sums())

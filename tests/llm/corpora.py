@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own, and some that need quoting.
-CLASHING = ["row", "doc", "version", "count", "kept", "edits", "size", "node", "origin", "a.b", "c`d"]
+CLASHING = "row doc version count kept edits size node origin a.b c`d".split()
 
 
 def words(count, seed):

@@ -36,7 +36,8 @@ def test_parts_become_ordered_placeholders_with_their_tokens(spark):
         {"type": "image"},
         {"type": "text", "text": "😀"},
     ]
-    messages = spark.createDataFrame([(1, 1, "assistant", answer), (1, 0, "user", question)], MESSAGES)
+    rows = [(1, 1, "assistant", answer), (1, 0, "user", question)]
+    messages = spark.createDataFrame(rows, MESSAGES)
 
     (row,) = read_back(format_conversations(messages)).collect()
 

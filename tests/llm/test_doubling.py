@@ -58,7 +58,8 @@ def test_doubling_goes_on_until_nothing_survives(spark):
     found = {row.doc_id: row for row in result.collect()}
 
     assert bag(outcome(result)) == bag(brute_force(rows, 13))
-    assert [found[key].longest_repeat for key in (1, 2, 3, 4, 5, 10, 11)] == [0, 52, 13, 0, 0, 0, 26]
+    longest = {1: 0, 2: 52, 3: 13, 4: 0, 5: 0, 10: 0, 11: 26}
+    assert {key: found[key].longest_repeat for key in longest} == longest
     assert found[2].text == "own  start\nown\tend"
     assert found[1].text == rows[0][1]
 

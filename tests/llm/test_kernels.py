@@ -16,7 +16,8 @@ from gradehouse.llm.suffix_search import END, SuffixIndex
 from tests.llm.corpora import prose
 
 examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
-repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"b", b"ab", b"aab", b"\xff"])).map(b"".join)
+fragments = st.sampled_from([b"\0", b"a", b"b", b"ab", b"aab", b"\xff"])
+repetitive_bytes = st.lists(fragments).map(b"".join)
 tokens = st.lists(st.integers(1, 3), max_size=60)
 
 

@@ -43,7 +43,7 @@ def test_labels_generalise_to_held_out_urls(spark, every_key_is_hot):
 def test_hosts_paths_and_the_longest_rule(spark):
     endless = "/x" * 20_000
     expected = {
-        "HTTP://A.Example.ORG/en/12?x=/es/": ("a.example.org", "/en/12", "example.org/en/1", "block"),
+        "HTTP://A.Example.ORG/en/12?/es/": ("a.example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/en/2#/es/": ("example.org", "/en/2", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
         "http://example.org?q=/es/": ("example.org", "", None, "allow"),
