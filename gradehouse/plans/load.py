@@ -21,7 +21,7 @@ from gradehouse.operators.facts import weigh_grades
 from gradehouse.operators.snapshots import term_measures
 from gradehouse.plans import merges
 from gradehouse.plans.intake import Batch, LoadCounts, batch_of_files, batch_of_rows
-from gradehouse.plans.scope import Scope, among
+from gradehouse.plans.scope import MAX_LISTED_VALUES, Scope, among
 from gradehouse.plans.summaries import update_summaries
 from gradehouse.runtime import Staging, in_parallel, spread
 from gradehouse.schema import (
@@ -36,6 +36,7 @@ from gradehouse.schema import (
 )
 from gradehouse.sources.folders import scan_documents
 from gradehouse.sources.pages import PageDecoder
+from gradehouse.sources.tables import small_table
 from gradehouse.sources.warehouse import Warehouse, create_warehouse
 
 log = logging.getLogger(__name__)
@@ -188,10 +189,12 @@ def _load(warehouse: Warehouse, batch: Batch, require_names: bool = False) -> Lo
 
 def _load_terms(warehouse: Warehouse, rows: DataFrame) -> Column:
     """Merge the rows' terms. Returns a condition for the partitions of a table that hold them."""
-    with Staging(warehouse.spark) as stage:
-        delivered = stage(rows.select(*TERM_KEY).distinct())
-        merges.merge_terms(warehouse, delivered)
-        return among(warehouse.read(TERMS).join(delivered, TERM_KEY), "id_waktu")
+    delivered = rows.select(*TERM_KEY).distinct()
+    # Both steps below need the terms. Listed once, they cost one pass over the rows.
+    if 0 < len(listed := delivered.take(MAX_LISTED_VALUES + 1)) <= MAX_LISTED_VALUES:
+        delivered = small_table(warehouse.spark, listed, TERM_KEY).coalesce(1)
+    merges.merge_terms(warehouse, delivered)
+    return among(warehouse.read(TERMS).join(delivered, TERM_KEY), "id_waktu")
 
 
 def _dropped_rows(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:

@@ -65,10 +65,9 @@ def write_summaries(
     graded = tallies.join(warehouse.read(GRADES), "id_nilai")
     first = warehouse[tables[0]]
     before = first.version()
-    in_parallel(
-        warehouse.spark,
-        (partial(upsert_keeping_ids, warehouse, each, SUMMARISERS[each](graded)) for each in tables),
-    )
+    upsert = partial(upsert_keeping_ids, warehouse)
+    steps = (partial(upsert, table, SUMMARISERS[table](graded)) for table in tables)
+    in_parallel(warehouse.spark, steps)
     refreshed = first.rows_written_since(before)
     log.info("Refreshed the summaries of %d course terms", refreshed)
     return refreshed

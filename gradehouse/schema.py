@@ -58,8 +58,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns, in order and with types that hold their full values."""
-        types = {**self.columns, **self.full_types}
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
+        types = {**self.columns, **self.full_types}.items()
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types))
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """The rows with the columns of ``stored_ddl``."""

@@ -197,7 +197,8 @@ class VersionedTable:
     def _write(
         self, commit: Commit, rows: DataFrame, ids_above: int | None, source_version: int | None
     ) -> DataFrame:
-        built_on, rows, id_column = self._live_commits(), self._clustered(rows), self.table.id_column
+        built_on, id_column = self._live_commits(), self.table.id_column
+        rows = self._clustered(rows)
         if ids_above is not None:
             # After the last shuffle, so that a recomputed task can't repeat another's ids.
             given = F.col(id_column) if id_column in rows.columns else F.lit(None)

@@ -1,5 +1,7 @@
 """Corners of the reports, and the job that writes them all."""
 
+from pathlib import Path
+
 from gradehouse.reports import catalogue, courses, students, terms
 from gradehouse.schema import COURSES, FACTS, STUDENTS
 from tests.support.builders import rows_of, set_of, star_of
@@ -55,6 +57,8 @@ def test_a_new_edition_replaces_the_last_and_empty_reports_are_written(
 ):
     reports = catalogue.standing_reports("")
     monkeypatch.setattr(catalogue, "standing_reports", lambda nrp: [reports[0], reports[12]])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    left_by_others = set(scratch.glob("*/*"))
 
     for gpas in ([1, 2, 3], [2.5, 4]):
         star = students_with(spark, "ipk_kumulatif", gpas)
@@ -64,3 +68,4 @@ def test_a_new_edition_replaces_the_last_and_empty_reports_are_written(
     written = spark.read.parquet(ranking.folder)
     assert rows_of(written, "ipk_kumulatif", "rank_no") == [(4, 1), (2.5, 2)]
     assert "persentase_kelulusan" in spark.read.parquet(pass_rates.folder).columns
+    assert set(scratch.glob("*/*")) == left_by_others
