@@ -69,7 +69,8 @@ def _with_edits(docs: DataFrame, key: str | None) -> DataFrame:
             .groupBy(*ROW_KEY)
             .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
         )
-        return boxed(docs).join(step.keep(edits, "surrogates"), ROW_KEY, "left")
+        # The edits grow with the corpus, so they are never broadcast, however small their files.
+        return boxed(docs).join(step.keep(edits, "surrogates").hint("merge"), ROW_KEY, "left")
 
 
 def _derived_key(entities: DataFrame) -> str:
