@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gradehouse.llm.corpus import ROW_KEY, Steps, bind, row_key
 
 _CONTEXT_CHARS = 48
+_SPARE_ROWS = 100
 
 # Whatever is assigned, and any long token with a digit.
 _ASSIGNMENT = r"""[=:][ \t]{0,4}+["']?"""
@@ -118,8 +119,7 @@ class SecretFilter:
         null. If all have one label, every candidate gets it; if there are none, all are kept.
         """
         rows = findings.select("path", "before", "value", "after", "is_secret")
-        rows = rows.dropna(subset="is_secret").distinct()
-        sample = rows.orderBy(F.xxhash64(F.lit(seed), *rows.columns)).limit(max_rows)
+        sample = _lowest_hashes(rows.dropna(subset="is_secret"), max_rows, seed)
         label = F.col("is_secret").cast("double").alias("label")
         with Steps(findings.sparkSession) as step:
             sample = step(sample.select(label, _vector()))
@@ -185,6 +185,18 @@ def features() -> dict[str, Column]:
     }
 
 
+def _lowest_hashes(rows: DataFrame, count: int, seed: int) -> DataFrame:
+    """The ``count`` distinct rows that hash lowest.
+
+    A limit alone would send ``count`` rows of every partition to one task. So a ceiling on the
+    hash comes first, which lets about twice as many through in all, however many there are.
+    """
+    rank = F.xxhash64(F.lit(seed), *rows.columns)
+    (distinct,) = rows.agg(F.approx_count_distinct(rank)).first()
+    share = (2 * count + _SPARE_ROWS) / max(distinct, 1)
+    return rows.where(rank / 2.0**64 + 0.5 <= share).distinct().orderBy(rank).limit(count)
+
+
 def _vector() -> Column:
     numbers = F.array(*(feature.cast("double") for feature in features().values()))
     return array_to_vector(numbers).alias("features")

@@ -6,6 +6,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
+from gradehouse.llm import secret_scan
 from gradehouse.llm.secret_scan import SecretFilter, features, find_candidates, scan_secrets
 from tests.llm.corpora import bag, documents, prose
 
@@ -49,6 +50,16 @@ def test_held_out_findings_are_told_apart(spark, model):
     assert model.forest.numFeatures == len(features())
 
 
+@pytest.mark.parametrize("count", [1, 200, 9000])
+def test_the_training_sample_is_the_distinct_rows_that_hash_lowest(spark, count):
+    rows = spark.range(12_000).select(F.greatest("id", F.lit(4000)).alias("value"))
+    ranked = sorted(set(rows.select(F.xxhash64(F.lit(7), "value"), "value").collect()))
+
+    sample = secret_scan._lowest_hashes(rows, count, seed=7)
+
+    assert [row.value for row in sample.collect()] == [row.value for row in ranked[:count]]
+
+
 def test_candidates_have_their_places_and_context(spark):
     text = f"😀 token = '{TOKEN}' at https://example.com and {TOKEN[::-1]}\npwd:hunter2hunter2"
     long_text = f"{prose(100_000, 1)} {TOKEN}"
