@@ -8,6 +8,10 @@ Documents are hashed into blocks of bounded size. At each level a block *asks* a
 candidates, hash buckets of bounded size *answer*, and the block keeps the survivors. A passage in
 a third of all documents thus costs its bucket one entry per block. Questions and answers travel
 packed, without positions: a block works out the same order again when the answers arrive.
+
+A repeat is longest from its first word, where its copies are preceded by different words. So from
+the deciding length on, only the windows that open a repeat and those that follow them end to end
+stay candidates. That finds the same lengths with one in 13 of a copied text's windows.
 """
 
 from __future__ import annotations
@@ -24,12 +28,13 @@ from gradehouse.llm import arrays
 from gradehouse.llm.arrays import GOLDEN, SPANS, Words
 from gradehouse.llm.corpus import Steps, shard_count, texts
 
-_ALONE, _SHARED, _SEEN_EARLIER = range(3)
+_SHARED, _SEEN_EARLIER, _OPENS = 1, 2, 4
 _BYTES_PER_WORD = 6
 
 # Below the deciding length a false alarm only keeps a candidate alive, so short names will do.
 _ROUGH_QUESTION = np.dtype([("name", np.uint32)])
 _EXACT_QUESTION = np.dtype([("name", np.uint64), ("doc_id", np.int64)])
+_DECIDING_QUESTION = np.dtype([*_EXACT_QUESTION.descr, ("lead", np.uint64)])
 
 _MESSAGES = "bucket long, block long, packed binary"
 _STORED = "doc_ids", "bounds", "longest", "places", "names", "cut_starts", "cut_stops"
@@ -125,17 +130,42 @@ class _Block:
         stored = vars(self) | {"places": np.diff(self.places, prepend=0)}
         return {name: arrays.binary_column(held, [0, len(held)]) for name, held in stored.items()}
 
-    def extensible(self, words: int) -> np.ndarray:
-        """The candidates whose next ``words`` windows are all candidates too."""
+    def halves(self, words: int, is_thinned: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of candidates ``words`` apart. Until thinned, all between are candidates too."""
+        if is_thinned:
+            wanted = self.places + words
+            tails = np.searchsorted(self.places, wanted)
+            heads = np.flatnonzero(self.places.take(tails, mode="clip") == wanted)
+            return heads, tails[heads]
         ahead = self.places[words:]
-        return np.flatnonzero(ahead - self.places[: len(ahead)] == words)
+        heads = np.flatnonzero(ahead - self.places[: len(ahead)] == words)
+        return heads, heads + words
 
-    def extended(self, words: int) -> tuple[_Block, np.ndarray]:
-        """The candidates that are ``words`` longer, and a second hash of each besides its name."""
-        starts = self.extensible(words)
-        head, tail = self.names.take(starts), self.names[words:].take(starts)
+    def extended(self, heads: np.ndarray, tails: np.ndarray) -> tuple[_Block, np.ndarray]:
+        """The candidates made of these halves, and a second hash of each besides its name."""
+        head, tail = self.names.take(heads), self.names.take(tails)
         names = arrays.stir(head * GOLDEN + tail)
-        return replace(self, places=self.places.take(starts), names=names), tail * GOLDEN - head
+        return replace(self, places=self.places.take(heads), names=names), tail * GOLDEN - head
+
+    def only(self, chosen: np.ndarray) -> _Block:
+        return replace(self, places=self.places[chosen], names=self.names[chosen])
+
+    def leads(self) -> np.ndarray:
+        """For each candidate, the name of the one a word before it, or 0 if there is none."""
+        leads = np.zeros_like(self.names)
+        np.copyto(leads[1:], self.names[:-1], where=np.diff(self.places) == 1)
+        return leads
+
+    def thinned(self, openings: np.ndarray, length: int) -> _Block:
+        """Every ``length``-th candidate from the places ``openings`` on, up to the next gap."""
+        numbers = np.arange(len(self.places))
+        firsts, counts = arrays.runs(self.places - numbers)
+        origins = firsts.repeat(counts)
+        lanes = origins + (numbers - origins) % length
+        opening = np.searchsorted(self.places, openings)
+        earliest = np.full_like(numbers, len(numbers))
+        np.minimum.at(earliest, lanes[opening], opening)
+        return self.only(numbers >= earliest[lanes])
 
     def per_candidate(self, per_document: np.ndarray) -> np.ndarray:
         return per_document.repeat(np.diff(np.searchsorted(self.places, self.bounds)))
@@ -170,8 +200,14 @@ class _Level:
     def is_exact(self) -> bool:
         return self.length >= self.window
 
+    @property
+    def is_deciding(self) -> bool:
+        return self.length == self.window
+
     @property
     def question(self) -> np.dtype:
+        if self.is_deciding:
+            return _DECIDING_QUESTION
         return _EXACT_QUESTION if self.is_exact else _ROUGH_QUESTION
 
     def run(self, blocks: GroupedData) -> DataFrame:
@@ -183,7 +219,8 @@ class _Level:
 
     def _candidates(self, rows: pa.Table) -> tuple[_Block, _Tally]:
         block = _Block.from_texts(rows, self.shorter) if self.reads_text else _Block.from_row(rows)
-        block, routes = block.extended(self.length - self.shorter)
+        halves = block.halves(self.length - self.shorter, is_thinned=self.length > self.window)
+        block, routes = block.extended(*halves)
         routes, order = arrays.sort_with_order(routes)
         names = block.names.take(order)
         return block, _Tally(order, routes, names, *arrays.runs(names))
@@ -195,6 +232,8 @@ class _Level:
         if self.is_exact:
             # Documents are in order of their ids, so a run starts in its first document.
             questions["doc_id"] = block.per_candidate(block.doc_ids)[tally.order[tally.firsts]]
+        if self.is_deciding:
+            questions["lead"] = _agreed(block.leads().take(tally.order), tally.firsts)
         # The bucket comes from the second hash, so names grow more selective as buckets multiply.
         buckets = (tally.routes.take(tally.firsts) >> 32) * self.buckets >> 32
         starts, _ = arrays.runs(buckets)
@@ -213,20 +252,24 @@ class _Level:
         same = np.concatenate(([False], names[1:] == names[:-1], [False]))
         shared = np.flatnonzero(same[1:] | same[:-1])
         order = order[shared]
-        answers = np.full(len(questions), _ALONE, np.uint8)
+        answers = np.zeros(len(questions), np.uint8)
         answers[order] = _SHARED
         if self.is_exact:
             firsts, counts = arrays.runs(names[shared])
             doc_ids = questions["doc_id"][order]
             is_later = doc_ids > np.minimum.reduceat(doc_ids, firsts).repeat(counts)
-            answers[order[is_later]] = _SEEN_EARLIER
+            answers[order[is_later]] |= _SEEN_EARLIER
+            if self.is_deciding:
+                leads = questions["lead"].copy()
+                leads[order] = _agreed(leads[order], firsts).repeat(counts)
+                answers[leads == 0] |= _OPENS
         replies = arrays.binary_column(answers, bounds // self.question.itemsize)
         return pa.table({"bucket": rows["bucket"], "block": rows["block"], "packed": replies})
 
     def _keep_survivors(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         block, tally = self._candidates(rows)
         answers, _ = arrays.flat_bytes(replies.sort_by("bucket")["packed"])
-        repeated = np.flatnonzero((answers != _ALONE) | (tally.counts > 1))
+        repeated = np.flatnonzero((answers & _SHARED > 0) | (tally.counts > 1))
         answers, counts = answers[repeated], tally.counts[repeated]
         members = tally.order[arrays.ranges(tally.firsts[repeated], counts)]
         doc_ids = block.per_candidate(block.doc_ids)[members]
@@ -235,12 +278,15 @@ class _Level:
 
         if self.is_exact:
             is_later = doc_ids > first_ids.repeat(counts)
-            is_later |= (answers == _SEEN_EARLIER).repeat(counts)
+            is_later |= (answers & _SEEN_EARLIER > 0).repeat(counts)
             block = self._with_findings(block, block.places[np.sort(members[is_later])])
-        survivors = np.sort(members[((answers != _ALONE) | (first_ids < last_ids)).repeat(counts)])
-        block = replace(block, places=block.places[survivors], names=block.names[survivors])
-        candidates = len(block.extensible(self.next_length - self.length))
-        return pa.table({"block": rows["block"][:1], "candidates": [candidates]} | block.columns())
+        survives = (answers & _SHARED > 0) | (first_ids < last_ids)
+        kept = block.only(np.sort(members[survives.repeat(counts)]))
+        if self.is_deciding:
+            opens = survives & (answers & _OPENS > 0)
+            kept = kept.thinned(block.places[members[opens.repeat(counts)]], self.length)
+        heads, _ = kept.halves(self.next_length - self.length, is_thinned=self.is_exact)
+        return pa.table({"block": rows["block"][:1], "candidates": [len(heads)]} | kept.columns())
 
     def _with_findings(self, block: _Block, repeats: np.ndarray) -> _Block:
         has_any = np.diff(np.searchsorted(repeats, block.bounds)) > 0
@@ -251,6 +297,12 @@ class _Level:
         return replace(block, longest=longest, cut_starts=starts, cut_stops=stops)
 
 
+def _agreed(leads: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each run, the lead that all its members have, or 0 if they differ."""
+    lowest = np.minimum.reduceat(leads, firsts)
+    return np.where(lowest == np.maximum.reduceat(leads, firsts), lowest, 0)
+
+
 def _in_order(rows: pa.Table) -> pa.Table:
     """A block's documents in an order that no shuffle or retry can change."""
     return rows.sort_by([("doc_id", "ascending"), ("version", "ascending")])

@@ -64,6 +64,28 @@ def test_doubling_goes_on_until_nothing_survives(spark):
     assert found[1].text == rows[0][1]
 
 
+def spliced_texts(count, seed):
+    """Texts pieced together from those before them, so that repeats start inside other repeats."""
+    draw, texts = random.Random(seed), [prose(70, seed).split()]
+    for _ in range(count):
+        pieces = [(words, draw.randrange(len(words))) for words in draw.choices(texts, k=2)]
+        texts.append([word for words, at in pieces for word in words[at : at + 30]])
+    return [(draw.randrange(count), " ".join(words)) for words in texts + texts[::4]]
+
+
+def test_longest_repeats_match_brute_force(spark):
+    rows = spliced_texts(60, 1)
+    longest = [0] * len(rows)
+    for length in (3, 6, 12, 24, 48):
+        removed = (found[-1] for found in brute_force(rows, length))
+        longest = [length if count else before for count, before in zip(removed, longest)]
+
+    result = remove_repeated_passages(documents(spark, rows), 3, block_bytes=4000)
+
+    expected = [(doc_id, length) for (doc_id, _), length in zip(rows, longest)]
+    assert bag(result.select("doc_id", "longest_repeat").collect()) == bag(expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
     result = remove_repeated_passages(documents(spark, rows))
