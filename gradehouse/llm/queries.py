@@ -6,18 +6,24 @@ so that two runs can be compared without keeping either.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse import storage
-from gradehouse.llm import chat
+from gradehouse.llm import chat, vocabularies
+from gradehouse.llm.centroids import cluster_embeddings
 from gradehouse.llm.decontamination import find_contamination
 from gradehouse.llm.doubling import remove_repeated_passages
+from gradehouse.llm.license_scan import scan_licenses
 from gradehouse.llm.mixing import cycled_weights, plan_mix
 from gradehouse.llm.near_duplicates import near_duplicate_classes
 from gradehouse.llm.repeated_bytes import remove_repeated_bytes
 from gradehouse.llm.repetition import repetition_report
 from gradehouse.llm.surrogates import surrogate_report
+from gradehouse.llm.token_alignment import SCORES, index_alignments
 from gradehouse.llm.url_templates import ALLOW, BLOCK, Rule
 
 SOURCE_WEIGHTS = 1, 2, 3
@@ -29,6 +35,13 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+# The names whose places the licence report counts, even inside longer ones, and their labels.
+BASE_LICENSE_NAMES = {
+    "mit license": "mit",
+    "apache license": "apache",
+    "general public license": "gpl",
+}
+
 _SMALL_TABLE_BYTES = 64 << 20
 
 
@@ -110,6 +123,65 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of sixteen, with its distance, the inertias and its centroid."""
+    found = cluster_embeddings(read(spark, data_dir, "embeddings"))
+    spelt = [",".join(map(str, point)) for point in found.centroids.points]
+
+    def of_cluster(values: list, kind: str) -> Column:
+        return F.get(F.lit(values).cast(f"array<{kind}>"), "cluster")
+
+    return found.members.select(
+        "*",
+        of_cluster(list(found.inertias), "long").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        F.sha2(of_cluster(spelt, "string"), 256).alias("centroid_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names the three commonest licences, and what all its findings allow."""
+    label_of = F.map_from_arrays(*(F.lit(list(side)) for side in zip(*BASE_LICENSE_NAMES.items())))
+    base = F.filter("findings", lambda finding: finding["phrase"].isin(*BASE_LICENSE_NAMES))
+    base_labels = F.transform("base.phrase", lambda phrase: label_of[phrase])
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    scanned = scan_licenses(read_documents(spark, data_dir)).withColumn("base", base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        _count("base", "n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        listed(base_labels).alias("base_labels"),
+        listed(F.concat(base_labels, "labels")).alias("labels"),
+        "score",
+        "expression",
+        F.array_join("duties", ",").alias("duties"),
+        "allowed",
+    )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenization of each document line up.
+
+    The vocabularies are read from ``tokenizer_dir``, by default the variable ``TOKENIZER_DIR``.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    index = index_alignments(
+        read_documents(spark, data_dir),
+        vocabularies.byte_level(folder / "byte_bpe_50k.json"),
+        vocabularies.sentence_piece(folder / "piece_bpe_32k.model"),
+        stored=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    digest = F.col("groups").alias("groups_sha256")
+    return index.scored_documents().select("doc_id", "n_a", "n_b", "n_groups", *SCORES, digest)
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format plain-text ``turns``, and digest what can be read back from each conversation."""
     template, formatted = chat.Template(), F.col("formatted")

@@ -121,3 +121,78 @@ targets AS (
 SELECT doc_id, len(words) AS size, source_size, target
 FROM split JOIN targets ON split.source IS NOT DISTINCT FROM targets.source
 """
+
+DOCUMENT_LICENSES = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split
+),
+labelled AS (
+    SELECT doc_id, place, CASE
+        WHEN word IN ('mit', 'apache') AND lead(word) OVER onwards = 'license' THEN word
+        WHEN word = 'general' AND lead(word) OVER onwards = 'public'
+             AND lead(word, 2) OVER onwards = 'license' THEN 'gpl'
+    END AS label
+    FROM placed WINDOW onwards AS (PARTITION BY doc_id ORDER BY place)
+),
+found AS (
+    SELECT doc_id, count(*) AS places, min(place) AS first_word, max(place) AS last_word,
+           array_to_string(list_sort(list(DISTINCT label)), ',') AS labels
+    FROM labelled WHERE label IS NOT NULL GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_base, first_word, last_word,
+       coalesce(labels, '') AS base_labels
+FROM split LEFT JOIN found USING (doc_id)
+"""
+
+
+def _assigned(step: int) -> str:
+    return f"""
+assigned{step} AS (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM components JOIN centroids{step} USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+
+def _moved(step: int) -> str:
+    return f"""
+centroids{step + 1} AS (
+    SELECT cluster, axis, coalesce(mean, c) AS c
+    FROM centroids{step} LEFT JOIN (
+        SELECT cluster, axis, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM components JOIN assigned{step} USING (vec_id) GROUP BY cluster, axis
+    ) USING (cluster, axis)
+)"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS (
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+),
+components AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS axis,
+           floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM kept
+),
+seeds AS (
+    SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INTEGER AS cluster
+    FROM kept QUALIFY cluster < 16
+),
+centroids0 AS (SELECT cluster, axis, x AS c FROM seeds JOIN components USING (vec_id)),
+{",".join(f"{_assigned(step)}, {_moved(step)}" for step in range(3))}, {_assigned(3)}
+SELECT vec_id, cluster, distance,
+       sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM assigned3 JOIN (
+    SELECT cluster, sha256(string_agg(c::VARCHAR, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids3 GROUP BY cluster
+) USING (cluster)
+"""

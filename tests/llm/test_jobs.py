@@ -9,9 +9,9 @@ import pytest
 
 import corpus_pipeline
 from gradehouse.llm import queries, sql
-from tests.llm import test_near_duplicates, test_repeated_bytes
+from tests.llm import test_near_duplicates, test_repeated_bytes, test_token_alignment
 from tests.llm.corpora import bag, prose
-from tests.support.compare import assert_matches_sql, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 
 DOCUMENTS = pa.schema(
     {
@@ -46,7 +46,8 @@ def odd_rows(odd_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["repeated_passages", "repetition_quality", "benchmark_overlap", "source_mix"]
+    "name",
+    "repeated_passages repetition_quality benchmark_overlap source_mix document_licenses".split(),
 )
 def test_job_matches_its_statement(spark, odd_dir, name):
     statement = getattr(sql, name.upper())
@@ -65,6 +66,25 @@ def test_repeated_bytes_match_brute_force(spark, odd_dir, odd_rows):
     assert bag(queries.repeated_bytes(spark, odd_dir).collect()) == bag(expected)
 
 
+def test_embedding_clusters_match_their_statement(spark, small_dir):
+    columns, expected = run_sql(sql.EMBEDDING_CLUSTERS, small_dir)
+
+    clusters = queries.embedding_clusters(spark, small_dir)
+
+    assert clusters.dtypes == [(name, kind.replace("integer", "int")) for name, kind in columns]
+    assert_same_rows(clusters.collect(), expected)
+
+
+def test_token_alignments_match_brute_force(spark, odd_dir, odd_rows):
+    scored, _ = test_token_alignment.brute_force(odd_rows)
+    expected = [
+        (*counts, groups and hashlib.sha256(groups.encode()).hexdigest())
+        for *counts, groups in scored
+    ]
+
+    assert bag(queries.token_alignments(spark, odd_dir).collect()) == bag(expected)
+
+
 def test_near_duplicates_match_brute_force(spark, odd_dir, odd_rows, all_plans):
     classes = queries.near_duplicates(spark, odd_dir).drop("kept")
 
