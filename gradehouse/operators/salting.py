@@ -8,31 +8,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradehouse.runtime import materialize
+
 HOT_ROWS = 100_000
-_MAX_HOT_KEYS = 200
+
+# Hot keys are marked by their hash among this many slots, which bounds what is broadcast. Another
+# key in a marked slot is dealt out too, and that does no harm.
+SLOTS = 1 << 22
+
 _SHARES_PER_PARTITION = 4
 
 
 def join_evenly(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, counts: DataFrame
 ) -> DataFrame:
-    """``rows.join(table, key, how)`` for an inner or any left join, with hot keys dealt out.
+    """``rows.join(table, key, how)`` for an inner or any left join, with all hot keys dealt out.
 
     ``counts`` has the ``count`` of rows per key, at least for keys of more than ``HOT_ROWS``. The
-    rows of the hottest keep apart by the task that read them, and meet copies of their match.
+    rows of such a key keep apart by the task that read them, and meet copies of their match. The
+    hotter it is, the more copies are made.
     """
-    hashed = F.xxhash64(*key)
-    hottest = counts.where(F.col("count") > HOT_ROWS).orderBy(F.desc("count")).select(hashed)
-    hot = [value for (value,) in hottest.take(_MAX_HOT_KEYS)]
-    if not hot:
+    hot = counts.where(F.col("count") > HOT_ROWS)
+    if hot.isEmpty():
         return rows.join(table, list(key), how)
 
-    shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share_count = F.when(hashed.isin(hot), shares).otherwise(1)
+    most = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = F.ceil(_SHARES_PER_PARTITION * F.max("count") / HOT_ROWS)
+    slot = F.pmod(F.xxhash64(*key), F.lit(SLOTS)).alias("hot_slot")
+    slots = hot.groupBy(slot).agg(F.least(wanted, F.lit(most)).cast("int").alias("hot_shares"))
+    slots, share_count = materialize(slots, "hot-keys"), F.coalesce("hot_shares", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", slot).join(F.broadcast(slots), "hot_slot", "left")
+        return marked.withColumn("salt", salt).drop(*slots.columns)
+
     # A salt from the row's own values could not tell its exact repeats apart.
-    salted = rows.withColumn("salt", F.spark_partition_id() % share_count)
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), share_count - 1)))
-    return salted.join(copies, [*key, "salt"], how).drop("salt")
+    dealt = salted(rows, F.spark_partition_id() % share_count)
+    copies = salted(table, F.explode(F.sequence(F.lit(0), share_count - 1)))
+    return dealt.join(copies, [*key, "salt"], how).drop("salt")

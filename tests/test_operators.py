@@ -153,6 +153,21 @@ def test_a_salted_join_equals_the_plain_one_and_deals_hot_keys_out(
     assert max(Counter(joined.select("key", F.spark_partition_id()).collect()).values()) <= 1000
 
 
+@pytest.mark.parametrize("slots", [salting.SLOTS, 64])
+def test_any_number_of_hot_keys_are_all_dealt_out(spark, settings, monkeypatch, slots):
+    monkeypatch.setattr(salting, "HOT_ROWS", 10)
+    monkeypatch.setattr(salting, "SLOTS", slots)
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 31_000, 1, 20).selectExpr("if(id < 30000, id % 500, id) AS key")
+    table = spark.range(31_000).selectExpr("id AS key")
+
+    joined = salting.join_evenly(rows, table, ["key"], "inner", rows.groupBy("key").count())
+
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    tasks = Counter(key for key, _ in set(placed))
+    assert len(placed) == 31_000 and all(tasks[key] > 1 for key in range(500))
+
+
 def test_a_shared_value_is_sorted_in_many_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(8000).withColumn("gpa", F.lit(3).cast("decimal(3,2)"))
