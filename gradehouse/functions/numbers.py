@@ -45,7 +45,7 @@ def percentage(part: Column, whole: Column, places: int) -> Column:
 
 def total(value: Column) -> Column:
     """Aggregate: the sum of a GPA or weight column, with room for any number of rows."""
-    return F.sum(value.cast("decimal(8,2)"))
+    return F.sum(value + F.lit(0).cast("decimal(7,2)"))
 
 
 def exact_mean(value: Column) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from gradehouse.schema import FAILING_LETTERS, Table
 
-# The status printed for a student who is currently enrolled.
+# The statuses printed for a student who is currently enrolled, and for one who has withdrawn.
 ACTIVE_STATUS = "Normal/Aktif"
+WITHDRAWN_STATUS = "Mengundurkan Diri"
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -37,7 +37,7 @@ def term_mean_header_gpa(star: Star) -> DataFrame:
 def term_mean_gpa(star: Star) -> DataFrame:
     """Terms ranked by the mean term GPA of their students."""
     name = "rata_rata_ips_semester"
-    mean = exact_mean(F.col("ips")).cast("decimal(7,6)").alias(name)
+    mean = exact_mean(F.col("ips")).cast("decimal(22,6)").alias(name)
     by_term = star.with_keys(SNAPSHOTS, TERMS).groupBy(*TERM_KEY)
     return rank_members(by_term.agg(mean), name, TERM_KEY)
 
@@ -46,5 +46,5 @@ def term_mean_credits(star: Star, status: str = ACTIVE_STATUS) -> DataFrame:
     """Per term, the mean credits attempted by the students who have one status today."""
     students = with_status(star, status).select("id_mahasiswa")
     snapshots = star.with_keys(SNAPSHOTS, TERMS).join(students, "id_mahasiswa", "left_semi")
-    mean = ratio(F.sum("sks_diambil_semester"), F.count("*")).cast("decimal(14,4)")
+    mean = ratio(F.sum("sks_diambil_semester"), F.count("*")).cast("decimal(22,4)")
     return snapshots.groupBy(*TERM_KEY).agg(mean.alias("rata_rata_sks_diambil")).orderBy(*TERM_KEY)

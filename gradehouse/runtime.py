@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse import storage
@@ -41,6 +42,27 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A block in which the session has another value for a setting."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def observed(source: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates that are taken while they are written, without another job.
+
+    They are exact, even if tasks are retried, as long as no shuffle follows before that write.
+    """
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return source.observe(observation, *named), observation
+
+
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return a scan of it."""
     rows.write.parquet(folder)
@@ -66,6 +88,11 @@ class Staging:
     def __call__(self, rows: DataFrame) -> DataFrame:
         return write_and_read(rows, f"{self._own_folder}/{uuid.uuid4().hex}")
 
+    def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The staged rows and their number."""
+        rows, seen = observed(rows, rows=F.count("*"))
+        return self(rows), seen.get["rows"]
+
     def __enter__(self) -> Staging:
         return self
 

@@ -5,11 +5,10 @@ Column names are those of the registrar's Indonesian records; the README has a g
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 FILE_KEY = ["batch_id", "path"]
 DOCUMENT_KEY = [*FILE_KEY, "nrp"]
@@ -24,6 +23,9 @@ FAILING_LETTERS = ("D", "E")
 # Holds any weight times any 32-bit number of credits.
 ANY_POINTS = "decimal(13,2)"
 
+# Negative credits can cancel out others, so a GPA may be as large as a sum of points.
+ANY_GPA = "decimal(18,2)"
+
 LETTER_COUNT_COLUMNS = {letter: f"jumlah_nilai_{letter.lower()}" for letter in GRADE_SCALE}
 
 
@@ -35,7 +37,8 @@ class Table:
     be null. The id column of each of the ``parents`` is a foreign key here, under the same name.
 
     A column in ``full_types`` may hold values beyond its declared type. Files keep that type, and
-    have such a value in ``<name>_full`` instead; readers see the two as one column.
+    have such a value in ``<name>_full`` instead; readers see the two as one column, which has the
+    wider type only if a value needs it. Files can be skipped by the values of ``lookup_by``.
     """
 
     name: str
@@ -46,6 +49,7 @@ class Table:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     parents: tuple[Table, ...] = ()
     partition_by: str | None = None
+    lookup_by: str | None = None
     full_types: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -54,7 +58,22 @@ class Table:
 
     @property
     def stored_ddl(self) -> str:
-        return self.ddl + "".join(f", {name}_full {kind}" for name, kind in self.full_types.items())
+        return self.ddl_with(self.full_types)
+
+    @property
+    def row_type(self) -> str:
+        """A struct that holds any row in full."""
+        types = {**self.columns, **self.full_types}.items()
+        return f"struct<{','.join(f'{name}:{kind}' for name, kind in types)}>"
+
+    @property
+    def bucket_by(self) -> str | None:
+        """The column by which the table can be given buckets: the student's id, if it has one."""
+        return STUDENTS.id_column if STUDENTS in self.parents else None
+
+    def ddl_with(self, wide: Iterable[str]) -> str:
+        """The columns to read from files in which only the ``wide`` ones exceed their types."""
+        return self.ddl + "".join(f", {name}_full {self.full_types[name]}" for name in wide)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns, in order and with types that hold their full values."""
@@ -64,17 +83,15 @@ class Table:
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """The rows with the columns of ``stored_ddl``."""
         rows = self.conform(rows)
-        for name in self.full_types:
-            fitted = F.col(name).try_cast(self.columns[name])
-            overflow = F.when(fitted.isNull(), F.col(name))
-            rows = rows.withColumns({name: fitted, f"{name}_full": overflow})
-        return rows
+        fitted = {name: f"try_cast({name} AS {self.columns[name]})" for name in self.full_types}
+        declared = (f"{fitted.get(name, name)} AS {name}" for name in self.columns)
+        beyond = (f"if({fit} IS NULL, {name}, NULL) AS {name}_full" for name, fit in fitted.items())
+        return rows.selectExpr(*declared, *beyond) if fitted else rows
 
-    def in_full(self, stored: DataFrame) -> DataFrame:
-        """The inverse of :meth:`as_stored`."""
-        for name in self.full_types:
-            stored = stored.withColumn(name, F.coalesce(f"{name}_full", name)).drop(f"{name}_full")
-        return stored
+    def in_full(self, stored: DataFrame, wide: Iterable[str], *more: str) -> DataFrame:
+        """The inverse of :meth:`as_stored`, for rows read with :meth:`ddl_with`."""
+        whole = {name: f"coalesce({name}_full, {name}) AS {name}" for name in wide}
+        return stored.selectExpr(*(whole.get(name, name) for name in self.columns), *more)
 
 
 FILE_COLUMNS = {"batch_id": "bigint", "path": "string"}
@@ -105,6 +122,8 @@ FILES = Table(
     optional=("content",),
 )
 
+DAILY_FILES = replace(FILES, name="daily_files")
+
 PAGES = Table(
     "transcript_pages",
     {**FILE_COLUMNS, "pages": "array<string>", "error": "string"},
@@ -153,6 +172,7 @@ STUDENTS = Table(
     id_column="id_mahasiswa",
     optional=("status_mahasiswa", "ipk_kumulatif", "sks_tempuh", "sks_lulus", *PHASE_TOTAL_COLUMNS),
     max_lengths={"nrp": 20, "nama_mahasiswa": 100, "status_mahasiswa": 50},
+    lookup_by="nrp",
 )
 
 COURSES = Table(
@@ -199,6 +219,7 @@ FACTS = Table(
     id_column="id_transkrip",
     parents=(STUDENTS, COURSES, TERMS, GRADES),
     partition_by="id_waktu",
+    lookup_by="id_mahasiswa",
     full_types={"bobot_matkul": ANY_POINTS},
 )
 
@@ -220,6 +241,12 @@ SNAPSHOTS = Table(
     optional=("perubahan_ips",),
     parents=(STUDENTS, TERMS),
     partition_by="id_waktu",
+    lookup_by="id_mahasiswa",
+    full_types={
+        **dict.fromkeys(["ips", "ipk_saat_itu", "perubahan_ips"], ANY_GPA),
+        **dict.fromkeys(["sks_diambil_semester", "sks_lulus_semester"], "bigint"),
+        "jumlah_mk_semester": "bigint",
+    },
 )
 
 PASS_COUNTS = Table(
@@ -253,8 +280,10 @@ ANALYSIS = Table(
 )
 
 DIMENSIONS = (STUDENTS, COURSES, TERMS, GRADES)
-BASE_TABLES = (*DIMENSIONS, FACTS, SNAPSHOTS)
+STUDENT_FACTS = (FACTS, SNAPSHOTS)
 SUMMARIES = (PASS_COUNTS, ANALYSIS)
+BASE_TABLES = (*DIMENSIONS, *STUDENT_FACTS)
+FACT_TABLES = (*STUDENT_FACTS, *SUMMARIES)
 STAR_TABLES = (*BASE_TABLES, *SUMMARIES)
 
 # Bookkeeping: what happened to each document and row.
@@ -308,4 +337,19 @@ CORRECTIONS = Table(
     key=[FACTS.id_column, *FILE_KEY],
 )
 
-BOOKKEEPING = (LOAD_LOG, REJECTS, TALLIES, COURSE_ORIGINS, CORRECTIONS)
+FILE_VERSIONS = Table(
+    "file_versions",
+    {
+        "location": "string",
+        "version": "int",
+        **LOAD_LOG.columns,
+        "modification_time": "timestamp",
+        "size_bytes": "bigint",
+        "sha256": "string",
+    },
+    key=["location", "version"],
+    optional=("nrp",),
+    lookup_by="location",
+)
+
+BOOKKEEPING = (LOAD_LOG, REJECTS, TALLIES, COURSE_ORIGINS, CORRECTIONS, FILE_VERSIONS)

@@ -20,8 +20,12 @@ def table_location(data_dir: str, table: Table) -> str:
 
 
 def read_parquet(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    reader = spark.read.schema(table.stored_ddl)
-    return table.in_full(reader.parquet(storage.literal_glob(location)))
+    """The table's columns, with their declared types unless the files have room for more."""
+    files = storage.literal_glob(location)
+    present = spark.read.parquet(files).columns if table.full_types else []
+    wide = [name for name in table.full_types if f"{name}_full" in present]
+    rows = spark.read.schema(table.ddl_with(wide)).parquet(files)
+    return table.in_full(rows, wide) if wide else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

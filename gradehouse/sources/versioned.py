@@ -10,14 +10,14 @@ from __future__ import annotations
 import json
 from functools import reduce
 from itertools import takewhile
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradehouse import storage
-from gradehouse.functions.records import new_id
 from gradehouse.schema import Table
+from gradehouse.sources.layout import write_files
 from gradehouse.sources.tables import empty_table, read_parquet
 
 CREATE, LINK, REPLACE, APPEND, UPSERT = "create", "link", "replace", "append", "upsert"
@@ -25,13 +25,11 @@ CREATE, LINK, REPLACE, APPEND, UPSERT = "create", "link", "replace", "append", "
 # How many small commits a folding table lets pile up before it merges them with each other.
 FOLD_COMMITS = 16
 
-# The newest terms hold most of a load. Each is written in this many shares, which Spark merges
-# where they are small and splits again where they are large.
-_SALTS = 16
+_OPEN_SCANS = 16
 
 
 class Commit(NamedTuple):
-    """One write. A fold has a ``tier`` above 0, and stands for all commits from ``first`` on."""
+    """One write. With a ``tier`` it changes no row, but stands for all commits from ``first``."""
 
     number: int
     kind: str
@@ -50,7 +48,7 @@ class ConcurrentWriteError(RuntimeError):
 class VersionedTable:
     """The table ``table`` in its own folder under ``root``.
 
-    With ``folding``, which suits a stream's many small writes, a write first merges earlier small
+    With ``folding``, which suits a long run of small writes, a write first merges earlier small
     commits with each other. The table's base is only ever rewritten by :meth:`compact`.
     """
 
@@ -59,44 +57,53 @@ class VersionedTable:
         self.table = table
         self.location = f"{str(root).rstrip('/')}/{table.name}"
         self._folding = folding
+        self._notes: dict[Commit, dict] = {}
+        self._scans: dict[tuple[Commit, ...], DataFrame] = {}
 
     def exists(self) -> bool:
         return bool(self._live_commits())
 
     def is_empty(self) -> bool:
-        commits = self._data_commits()
+        commits = self.data_commits()
         if commits and self._note(commits[-1]).get("rows"):
             return False
         return not commits or self._scan(commits).isEmpty()
 
-    def read(self) -> DataFrame:
-        """The rows as they are now, whatever is written later. A missing table has none."""
-        return self._merged(self._data_commits())
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows now or at a ``version``, whatever is written later. A missing table has none."""
+        later = [] if version is None else self.changes_since(version)
+        return self.last_rows(self.data_commits(later[0].number if later else None))
 
     def version(self) -> int:
         """A number that grows with every commit."""
         return max((commit.number for commit in self._live_commits()), default=0)
 
-    def source_version(self) -> int | None:
+    def source_version(self) -> Any:
         """For a derived table, the version of its source that its last write took in."""
-        commits = self._data_commits()
-        return self._note(commits[-1]).get("source_version") if commits else None
+        return self._last_note().get("source_version")
+
+    def buckets(self) -> int | None:
+        """Into how many buckets the table's files are divided, if they are."""
+        return self._last_note().get("buckets")
+
+    def changes_since(self, version: int) -> list[Commit]:
+        """The commits after ``version`` that wrote anything new."""
+        later = (commit for commit in self._commits() if commit.number > version)
+        return [commit for commit in later if commit.kind != CREATE and not commit.tier]
 
     def written_since(self, version: int | None, kind: str) -> DataFrame | None:
-        """The rows of the commits after ``version``; ``None`` unless all are plain ``kind``."""
+        """The rows of the changes after ``version``; ``None`` unless all are of one ``kind``."""
         if version is None:
             return None
-        later = self._commits_after(version)
-        if any(commit.kind != kind or commit.tier for commit in later):
-            return None
-        return self._scan(later)
+        later = self.changes_since(version)
+        return self._scan(later) if all(commit.kind == kind for commit in later) else None
 
     def rows_written_since(self, version: int) -> int:
-        return sum(self._note(commit).get("rows", 0) for commit in self._commits_after(version))
+        return sum(self._note(commit).get("rows", 0) for commit in self.changes_since(version))
 
     def highest_id(self) -> int:
         """The highest surrogate id in use, and at least 0. Ids given out later are above it."""
-        commits = self._data_commits()
+        commits = self.data_commits()
         if not commits:
             return 0
         # Linked data has no note until its ids are first needed, and is scanned only then.
@@ -109,50 +116,62 @@ class VersionedTable:
         """Create the table, empty and with its declared columns, unless it exists."""
         if not self.exists():
             commit = self._next_commit(CREATE)
-            empty_table(self.spark, self.table).write.parquet(self._folder(commit))
+            empty_table(self.spark, self.table).write.parquet(self.folder(commit))
             self._publish(commit)
 
     def link(self, location: str) -> None:
         """Start over from the Parquet data at ``location``, which is only ever read, in place."""
         commit = self._next_commit(LINK)
         target = storage.qualified(self.spark, location)
-        storage.write_new_text(self.spark, f"{self._folder(commit)}/_target", target)
+        storage.write_new_text(self.spark, f"{self.folder(commit)}/_target", target)
         self._publish(commit)
 
-    def replace(self, rows: DataFrame, *, source_version: int | None = None) -> DataFrame:
+    def link_target(self) -> str | None:
+        """The linked data, while the table still reads it."""
+        links = [commit for commit in self.data_commits() if commit.kind == LINK]
+        return self._target(links[0]) if links else None
+
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        source_version: Any = None,
+        reserved_ids: int = 0,
+        buckets: int | None = None,
+    ) -> DataFrame:
         """Start over from ``rows``, which bring their own ids. Returns them as written."""
-        return self._write(self._next_commit(REPLACE), rows, None, source_version)
+        commit = self._next_commit(REPLACE)
+        return self._write(commit, rows, reserved_ids or None, source_version, buckets)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, *, source_version: Any = None) -> DataFrame:
         """Add rows whose keys are new, filling in missing ids. Returns them as written."""
-        # Appends to a partitioned table cost its readers nothing, so they need no folding.
-        if not self.table.partition_by:
-            self._fold()
-        return self._write(self._next_commit(APPEND), rows, self._ids_above(0), None)
+        self._fold()
+        return self._write(self._next_commit(APPEND), rows, self._ids_above(0), source_version)
 
     def upsert(
-        self, rows: DataFrame, *, source_version: int | None = None, reserved_ids: int = 0
+        self, rows: DataFrame, *, source_version: Any = None, reserved_ids: int = 0
     ) -> DataFrame:
         """Add or overwrite one row per key. Returns the rows as written.
 
         Missing ids are filled in, above all in use and above ``reserved_ids``.
         """
         self._fold()
-        commit = self._next_commit(UPSERT if self._data_commits() else REPLACE)
+        commit = self._next_commit(UPSERT if self.data_commits() else REPLACE)
         return self._write(commit, rows, self._ids_above(reserved_ids), source_version)
 
     def has_upserts(self) -> bool:
         """Whether readers have to merge changes, which a compaction would spare them."""
         return any(commit.kind == UPSERT for commit in self._live_commits())
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder of plain Parquet."""
-        if [commit.kind for commit in self._data_commits()] not in ([], [REPLACE]):
-            self._rewrite(self._next_commit(REPLACE), self.read())
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the table as one folder of plain Parquet. It keeps ``buckets`` from now on."""
+        is_plain = [commit.kind for commit in self.data_commits()] in ([], [REPLACE])
+        if not is_plain or buckets not in (None, self.buckets()):
+            self._rewrite(self._next_commit(REPLACE)._replace(tier=1), self.read(), buckets)
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table. After a compaction there is one."""
-        return [self._folder(commit) for commit in self._live_commits()]
+        return [self.folder(commit) for commit in self._live_commits()]
 
     def obsolete_paths(self) -> list[str]:
         """Superseded and failed writes, which a retention policy may remove once nobody reads."""
@@ -166,128 +185,134 @@ class VersionedTable:
         over = set(range(max(in_use, default=0))) - in_use
         return [path for path, number in numbers.items() if number in over]
 
+    def data_commits(self, before: int | None = None) -> list[Commit]:
+        """The commits that hold the table's rows, now or just ``before`` a number."""
+        return [commit for commit in self._live_commits(before) if commit.kind != CREATE]
+
+    def folder(self, commit: Commit) -> str:
+        return f"{self.location}/commit={commit.number}"
+
+    def last_rows(self, commits: list[Commit]) -> DataFrame:
+        """The last row of each key in the commits."""
+        upserts = [commit for commit in commits if commit.kind == UPSERT]
+        settled = self._scan([commit for commit in commits if commit.kind != UPSERT])
+        if not upserts:
+            return settled
+
+        changed = self._open(*upserts)
+        same_key = " AND ".join(
+            f"settled.{name} {'<=>' if name in self.table.optional else '='} changed.{name}"
+            for name in self.table.key
+        )
+        later = changed.alias("changed")
+        unchanged = settled.alias("settled").join(later, F.expr(same_key), "left_anti")
+        if len(upserts) > 1:
+            newest_first = Window.partitionBy(*self.table.key).orderBy(F.desc("commit"))
+            changed = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return unchanged.union(changed.drop("commit", "age"))
+
     def _ids_above(self, reserved: int) -> int | None:
         return max(reserved, self.highest_id()) if self.table.id_column else None
 
     def _fold(self) -> None:
         """Merge runs of commits of one tier, so that a row is rewritten once per tier."""
-        while self._folding and len(pending := self._data_commits()[1:]) >= FOLD_COMMITS:
+        while self._folding and len(pending := self.data_commits()[1:]) >= FOLD_COMMITS:
             tier = pending[-1].tier
             run = list(takewhile(lambda commit: commit.tier == tier, reversed(pending)))[::-1]
             if len(run) < FOLD_COMMITS:
                 return
             kind = UPSERT if any(commit.kind == UPSERT for commit in run) else APPEND
             fold = self._next_commit(kind)._replace(tier=tier + 1, first=run[0].number)
-            self._rewrite(fold, self._merged(run))
-
-    def _rewrite(self, commit: Commit, rows: DataFrame) -> None:
-        self._write(commit, rows, self._ids_above(0), self.source_version())
+            self._rewrite(fold, self.last_rows(run))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, in tasks of even size, so that files are large.
-
-        Sorted by key, they also let a lookup of a few keys skip most of a file.
-        """
-        partition, key = self.table.partition_by, self.table.key
-        if not partition:
-            return rows
-        salted = rows.withColumn("salt", F.pmod(F.hash(*key), F.lit(_SALTS)))
-        return salted.hint("rebalance", partition, "salt").sortWithinPartitions(partition, *key)
+    def _rewrite(self, commit: Commit, rows: DataFrame, buckets: int | None = None) -> None:
+        self._write(commit, rows, self._ids_above(0), self.source_version(), buckets)
 
     def _write(
-        self, commit: Commit, rows: DataFrame, ids_above: int | None, source_version: int | None
+        self,
+        commit: Commit,
+        rows: DataFrame,
+        ids_above: int | None,
+        source_version: Any,
+        buckets: int | None = None,
     ) -> DataFrame:
-        built_on, id_column = self._live_commits(), self.table.id_column
-        rows = self._clustered(rows)
-        if ids_above is not None:
-            # After the last shuffle, so that a recomputed task can't repeat another's ids.
-            given = F.col(id_column) if id_column in rows.columns else F.lit(None)
-            rows = rows.withColumn(id_column, F.coalesce(given, new_id(ids_above)))
-        folder = self._folder(commit)
-        self.table.as_stored(rows).write.parquet(folder, partitionBy=self.table.partition_by)
-
-        written = self._scan([commit])
-        count, highest = written.agg(F.count("*"), F.max(id_column or F.lit(0))).first()
-        if not count and not commit.starts_over:
+        built_on, folder = self._live_commits(), self.folder(commit)
+        buckets = self.table.bucket_by and (buckets or self.buckets())
+        written = write_files(rows, self.table, folder, ids_above, buckets)
+        if not written.rows and not commit.starts_over:
             file_system, just_made = storage.hadoop_path(self.spark, folder)
             file_system.delete(just_made, True)
             return self._scan([])
 
-        highest = max(0, ids_above or 0, highest or 0)
-        note = {"rows": count, "highest_id": highest, "source_version": source_version}
-        self._write_note(commit, note)
+        note = written._replace(highest_id=max(0, ids_above or 0, written.highest_id))._asdict()
+        self._write_note(commit, note | {"source_version": source_version, "buckets": buckets})
         if self._live_commits() != built_on:
             raise ConcurrentWriteError(f"Another job changed {self.location}; run this one again.")
         self._publish(commit)
-        return written
-
-    def _merged(self, commits: list[Commit]) -> DataFrame:
-        """The last row of each key in the commits."""
-        upserts = [commit for commit in commits if commit.kind == UPSERT]
-        settled = self._scan([commit for commit in commits if commit.kind != UPSERT])
-        if not upserts:
-            return settled
-
-        changed = self._scan_folders(upserts)
-        same_key = [
-            F.expr(f"old.{name} {'<=>' if name in self.table.optional else '='} new.{name}")
-            for name in self.table.key
-        ]
-        unchanged = settled.alias("old").join(changed.alias("new"), same_key, "left_anti")
-        if len(upserts) > 1:
-            newest_first = Window.partitionBy(*self.table.key).orderBy(F.desc("commit"))
-            changed = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return unchanged.unionByName(changed.select(*self.table.columns))
+        return self._scan([commit])
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         """All rows that the commits hold, without regard to keys."""
-        links = [f"{self._folder(commit)}/_target" for commit in commits if commit.kind == LINK]
-        targets = [storage.read_text(self.spark, link) for link in links]
-        scans = [read_parquet(self.spark, target, self.table) for target in targets]
+        scans = [self._open(commit) for commit in commits if commit.kind == LINK]
         if written := [commit for commit in commits if commit.kind != LINK]:
-            scans.append(self._scan_folders(written).select(*self.table.columns))
-        return reduce(DataFrame.unionByName, scans or [empty_table(self.spark, self.table)])
+            scans.append(self._open(*written).drop("commit"))
+        return reduce(DataFrame.union, scans or [empty_table(self.spark, self.table)])
 
-    def _scan_folders(self, commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.table.stored_ddl}, commit int")
-        folders = [storage.literal_glob(self._folder(commit)) for commit in commits]
-        return self.table.in_full(reader.option("basePath", self.location).parquet(*folders))
+    def _open(self, *commits: Commit) -> DataFrame:
+        """A link's rows, or those of written commits with ``commit``. Files are listed once."""
+        if (rows := self._scans.get(commits)) is not None:
+            return rows
+        table = self.table
+        if commits[0].kind == LINK:
+            rows = read_parquet(self.spark, self._target(commits[0]), table)
+        else:
+            notes = map(self._note, commits if table.full_types else ())
+            wide = {name for note in notes for name in note.get("wide", table.full_types)}
+            reader = self.spark.read.schema(f"{table.ddl_with(wide)}, commit int")
+            folders = [storage.literal_glob(self.folder(commit)) for commit in commits]
+            stored = reader.option("basePath", self.location).parquet(*folders)
+            rows = table.in_full(stored, wide, "`commit`")
+        self._scans = dict([*self._scans.items(), (commits, rows)][-_OPEN_SCANS:])
+        return rows
+
+    def _target(self, link: Commit) -> str:
+        return storage.read_text(self.spark, f"{self.folder(link)}/_target")
 
     def _commits(self) -> list[Commit]:
         names = storage.list_names(self.spark, f"{self.location}/_commits", "[0-9]*")
         markers = (name.split(".") for name in names)
         return sorted(Commit(int(number), kind, *map(int, fold)) for number, kind, *fold in markers)
 
-    def _live_commits(self) -> list[Commit]:
+    def _live_commits(self, before: int | None = None) -> list[Commit]:
         """The last commit that started the table over, and those after it that are not folded."""
         live: list[Commit] = []
-        for commit in self._commits():
+        for commit in takewhile(lambda commit: commit.number != before, self._commits()):
             if commit.starts_over or commit.tier:
                 live = [earlier for earlier in live if earlier.number < commit.first]
             live.append(commit)
         return live
 
-    def _data_commits(self) -> list[Commit]:
-        return [commit for commit in self._live_commits() if commit.kind != CREATE]
-
-    def _commits_after(self, version: int) -> list[Commit]:
-        return [commit for commit in self._data_commits() if commit.number > version]
-
     def _next_commit(self, kind: str) -> Commit:
         """The next number that neither a commit nor a failed attempt has used."""
         number = self.version() + 1
-        while storage.exists(self.spark, self._folder(Commit(number, kind))):
+        while storage.exists(self.spark, self.folder(Commit(number, kind))):
             number += 1
         return Commit(number, kind)
 
     def _note(self, commit: Commit) -> dict:
         """What was recorded about a commit, so that nobody has to scan it for that."""
-        note = f"{self._folder(commit)}/_note"
-        is_there = storage.exists(self.spark, note)
-        return json.loads(storage.read_text(self.spark, note)) if is_there else {}
+        note = f"{self.folder(commit)}/_note"
+        if commit not in self._notes and storage.exists(self.spark, note):
+            self._notes[commit] = json.loads(storage.read_text(self.spark, note))
+        return self._notes.get(commit, {})
+
+    def _last_note(self) -> dict:
+        commits = self.data_commits()
+        return self._note(commits[-1]) if commits else {}
 
     def _write_note(self, commit: Commit, note: dict) -> None:
-        storage.write_new_text(self.spark, f"{self._folder(commit)}/_note", json.dumps(note))
+        self._notes[commit] = note
+        storage.write_new_text(self.spark, f"{self.folder(commit)}/_note", json.dumps(note))
 
     def _publish(self, commit: Commit) -> None:
         storage.write_new_text(self.spark, self._marker(commit))
@@ -295,6 +320,3 @@ class VersionedTable:
     def _marker(self, commit: Commit) -> str:
         name = ".".join(map(str, commit if commit.tier else commit[:2]))
         return f"{self.location}/_commits/{name}"
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.location}/commit={commit.number}"

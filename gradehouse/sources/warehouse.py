@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.runtime import in_parallel
-from gradehouse.schema import GRADE_SCALE, GRADES, STAR_TABLES, Table
+from gradehouse.schema import FACTS, GRADE_SCALE, GRADES, STAR_TABLES, STUDENT_FACTS, Table
 from gradehouse.sources.tables import small_table
 from gradehouse.sources.versioned import VersionedTable
 
+FACTS_PER_BUCKET = 20_000_000
+
 
 class Warehouse:
-    """A handle on the warehouse at ``root``. It holds no state but the location."""
+    """A handle on the warehouse at ``root``. It remembers only what can never change."""
 
     def __init__(self, spark: SparkSession, root: str, *, folding: bool = False):
         self.spark = spark
         self.root = str(root)
         self._folding = folding
+        self._tables: dict[Table, VersionedTable] = {}
 
     def __getitem__(self, table: Table) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, table, folding=self._folding)
+        new = VersionedTable(self.spark, self.root, table, folding=self._folding)
+        return self._tables.setdefault(table, new)
 
-    def for_stream(self) -> Warehouse:
+    def folding(self) -> Warehouse:
         """A handle whose tables merge their small commits as these pile up."""
         return Warehouse(self.spark, self.root, folding=True)
 
@@ -49,6 +55,17 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return warehouse
 
 
+def bucket_by_student(warehouse: Warehouse, buckets: int | None = None) -> None:
+    """Rewrite the facts and snapshots in buckets, which all later writes keep.
+
+    A load of any size then shuffles only what it delivers. One task joins one bucket, so by default
+    there is one per ``FACTS_PER_BUCKET`` facts, and at least one per core.
+    """
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    buckets = buckets or max(cores, warehouse.read(FACTS).count() // FACTS_PER_BUCKET)
+    in_parallel(warehouse.spark, (partial(warehouse[t].compact, buckets) for t in STUDENT_FACTS))
+
+
 def grade_scale(spark: SparkSession) -> DataFrame:
     """The standard letters and their weights, best first."""
     return small_table(spark, list(GRADE_SCALE.items()), ["huruf_nilai", "bobot_nilai"]).coalesce(1)

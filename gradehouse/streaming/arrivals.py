@@ -34,4 +34,4 @@ def track_arrivals(
         F.sum(F.coalesce(F.octet_length("content"), F.lit(0))).alias("total_bytes"),
         F.count(text_error(F.col("content"))).alias("unreadable"),
     )
-    return start(days, tables.for_stream()[DAILY_ARRIVALS].upsert, checkpoint, interval)
+    return start(days, tables.folding()[DAILY_ARRIVALS].upsert, checkpoint, interval)

@@ -44,7 +44,7 @@ def track_documents(
         enrolments.select(*DOCUMENT_KEY, "row_seq", "sks_mk", F.lit(False).alias("is_header"))
     )
     parts = partial_sums_once(arrivals, [*DOCUMENT_KEY, "is_header"], "row_seq", {"sks_mk": 4})
-    return start(parts, tables.for_stream()[DOCUMENT_PARTS].upsert, checkpoint, interval)
+    return start(parts, tables.folding()[DOCUMENT_PARTS].upsert, checkpoint, interval)
 
 
 def document_completeness(tables: Warehouse) -> DataFrame:

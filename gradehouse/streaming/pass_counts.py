@@ -55,7 +55,7 @@ def track_pass_counts(
     """
     named = obeying(enrolments, course_name_rules()).select(*_GRADE)
     usable = named.join(grades.select("huruf_nilai"), "huruf_nilai", "left_semi")
-    return start(usable, partial(fold_grades, tables.for_stream()), checkpoint, interval)
+    return start(usable, partial(fold_grades, tables.folding()), checkpoint, interval)
 
 
 def fold_grades(tables: Warehouse, usable: DataFrame) -> None:

@@ -1,13 +1,19 @@
 import os
 from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gradehouse.plans.load import load_folder
 from gradehouse.session import build_session
-from tests.support.builders import plan_of
+from gradehouse.sources.versioned import VersionedTable
+from gradehouse.sources.warehouse import Warehouse
+from tests.support.builders import plan_of, write_files
 from tests.support.damage import write_damaged_copy
+from tests.support.transcripts import BUDI, SARI, SARI_REISSUED, transcript
+from tests.support.warehouses import copy_of
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +50,48 @@ def damaged_dir(small_dir, tmp_path_factory):
     return write_damaged_copy(small_dir, tmp_path_factory.mktemp("damaged"))
 
 
+@pytest.fixture(scope="session")
+def first_load(spark, tmp_path_factory):
+    """A warehouse of two made-up students. Tests write only to copies of it."""
+    folder = tmp_path_factory.mktemp("first")
+    files = {"_a.pdf": SARI, "b 10:30.PDF": BUDI, "c.pdf": transcript(""), "d.pdf": ""}
+    files["log 10:30.txt"] = SARI
+    warehouse = Warehouse(spark, folder / "warehouse")
+    assert load_folder(spark, write_files(folder / "source", files), warehouse.root) == (2, 2)
+    return warehouse
+
+
+@pytest.fixture(scope="session")
+def reissue(tmp_path_factory):
+    return write_files(tmp_path_factory.mktemp("reissue"), {"a.pdf": SARI_REISSUED})
+
+
+@pytest.fixture(scope="session")
+def second_load(spark, first_load, reissue, tmp_path_factory):
+    warehouse = copy_of(first_load, tmp_path_factory.mktemp("second"))
+    assert load_folder(spark, reissue, warehouse.root) == (1, 0)
+    return warehouse
+
+
+@pytest.fixture
+def dying_at(monkeypatch):
+    """A block that must fail, because one table's next commit dies just before its marker."""
+    publish = VersionedTable._publish
+
+    @contextmanager
+    def dying(table, error=ConnectionError):
+        def die(self, commit):
+            if self.table is table:
+                raise ConnectionError("the cluster went away")
+            publish(self, commit)
+
+        with monkeypatch.context() as patch, pytest.raises(error):
+            patch.setattr(VersionedTable, "_publish", die)
+            yield
+
+    return dying
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

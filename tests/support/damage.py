@@ -10,6 +10,7 @@ from tests.support.transcripts import ODD_TEXTS, SARI, SARI_REISSUED
 
 _TABLES = (
     schema.FILES,
+    schema.DAILY_FILES,
     schema.PAGES,
     schema.TEXTS,
     schema.HEADERS,
