@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradehouse.plans.announce import announce
 from gradehouse.plans.summaries import update_summaries
 from gradehouse.quality.drift import corrected_facts
 from gradehouse.schema import CORRECTIONS, FACTS
@@ -15,8 +16,8 @@ from gradehouse.star import Star
 def apply_corrections(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
     """Give each fact the letter and points of its last course row, where the letters differ.
 
-    Facts keep their ids, none is added, and the summaries are restated. Each change is recorded
-    in ``grade_corrections`` before it is made, so a rerun after a stop loses no old grade.
+    Facts keep their ids, none is added, and only their course terms' summaries are restated. Each
+    change is recorded in ``grade_corrections`` before it is made, so a rerun loses no old grade.
     Returns this run's records.
     """
     found = corrected_facts(Star(warehouse.read), enrolments)
@@ -33,4 +34,5 @@ def apply_corrections(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
     )
     warehouse[FACTS].upsert(recorded.withColumnRenamed("new_points", "bobot_matkul"))
     update_summaries(warehouse)
+    announce(warehouse)
     return recorded

@@ -2,45 +2,63 @@
 
 A day's delivery is tiny next to the warehouse. Narrowing the stored side first means that a load
 skips the other terms' partitions and shuffles only the delivered students' rows. It never changes
-a result, so each narrowing is simply left out when the delivery is too large for it.
+a result, so each narrowing is simply left out when the delivery is too large for it. Such a
+delivery still leaves the stored rows unshuffled if their table has buckets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.schema import STUDENTS, TERMS, Table
+from gradehouse.runtime import setting
+from gradehouse.schema import STUDENT_FACTS, STUDENTS, TERMS, Table
+from gradehouse.sources.catalog import bucketed_keys
 from gradehouse.sources.warehouse import Warehouse
 
 MAX_LISTED_VALUES = 1000
 MAX_BROADCAST_KEYS = 1_000_000
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _whole(stored: DataFrame) -> DataFrame:
+    return stored
+
 
 @dataclass(frozen=True)
 class Scope:
-    """A condition on ``id_waktu``, and the dimension rows of the delivered students."""
+    """A condition on ``id_waktu``, the delivered students' dimension rows and a way to theirs."""
 
     terms: Column | None = None
     students: DataFrame | None = None
+    of_students: Narrowing = _whole
 
     def read(self, warehouse: Warehouse, table: Table) -> DataFrame:
-        """At least those rows of a table that lie within the scope."""
+        """At least those rows of a table that lie within the scope; of facts, only ids and keys."""
         if table is STUDENTS and self.students is not None:
             return self.students
-        rows = warehouse.read(table)
+        stored = warehouse[table]
+        rows = bucketed_keys(stored) if table.bucket_by and stored.buckets() else stored.read()
         if TERMS in table.parents and self.terms is not None:
             rows = rows.where(self.terms)
-        if STUDENTS in table.parents and self.students is not None:
-            rows = narrowed(rows, self.students, STUDENTS.id_column, self.students.count())
-        return rows
+        return self.of_students(rows) if STUDENTS in table.parents else rows
 
 
 EVERYTHING = Scope()
 
 
+def joining_by_bucket(warehouse: Warehouse, delivered: DataFrame) -> AbstractContextManager:
+    """A block in which a delivery's joins on whole keys make do with buckets by student."""
+    if not any(warehouse[table].buckets() for table in STUDENT_FACTS):
+        return nullcontext()
+    return setting(delivered.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def among(delivered: DataFrame, column: str) -> Column:
     """A condition that keeps at least the delivered values of a column."""
     values = delivered.select(column).distinct().take(MAX_LISTED_VALUES + 1)
@@ -49,13 +67,19 @@ def among(delivered: DataFrame, column: str) -> Column:
     return F.col(column).isin([value for (value,) in values])
 
 
-def narrowed(stored: DataFrame, delivered: DataFrame, column: str, row_count: int) -> DataFrame:
-    """At least the stored rows that share ``column`` with one of ``row_count`` delivered rows."""
+def narrowing(delivered: DataFrame, column: str, row_count: int) -> Narrowing:
+    """Keeps at least the rows that share ``column`` with one of up to ``row_count`` delivered."""
     if row_count > MAX_BROADCAST_KEYS:
-        return stored
+        return _whole
     if row_count <= MAX_LISTED_VALUES:
-        # A list reaches the scan, which then skips the row groups without any of its values.
-        return stored.where(among(delivered, column))
+        # A list reaches the scan, where Bloom filters skip the row groups without its values.
+        listed = F.col(column).isin({value for (value,) in delivered.select(column).collect()})
+        return lambda stored: stored.where(listed)
     # Hashes have a fixed size whatever was delivered, and a collision only keeps a row too many.
     keys = F.broadcast(delivered.select(F.xxhash64(column).alias("delivered")))
-    return stored.join(keys, F.xxhash64(column) == F.col("delivered"), "left_semi")
+    return lambda stored: stored.join(keys, F.xxhash64(column) == F.col("delivered"), "left_semi")
+
+
+def narrowed(stored: DataFrame, delivered: DataFrame, column: str, row_count: int) -> DataFrame:
+    """``stored`` after a :func:`narrowing`."""
+    return narrowing(delivered, column, row_count)(stored)

@@ -12,34 +12,40 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradehouse.operators.dimensions import without_orphans
 from gradehouse.operators.summaries import SUMMARISERS, tally
+from gradehouse.plans.changes import row_changes
 from gradehouse.plans.merges import upsert_keeping_ids
 from gradehouse.runtime import Staging, in_parallel
 from gradehouse.schema import COURSE_TERM_IDS, FACTS, GRADES, SUMMARIES, TALLIES, Table
-from gradehouse.sources.versioned import APPEND
 from gradehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def update_summaries(warehouse: Warehouse) -> None:
-    """Take in the facts added since the last time; if any were changed instead, count all."""
+    """Take in the facts added or corrected since the last time, and restate their course terms.
+
+    All facts are counted only the first time, and after the table has been replaced.
+    """
     facts, tallies = warehouse[FACTS], warehouse[TALLIES]
     version, counted = facts.version(), tallies.source_version()
-    if counted == version:
-        return
-    added = facts.written_since(counted, APPEND)
-    if added is None:
+    if counted is None or any(commit.starts_over for commit in facts.changes_since(counted)):
         refresh_summaries(warehouse)
-        return
-    with Staging(warehouse.spark) as stage:
-        gains = tally(added)
-        before = tallies.read().join(gains.select(*COURSE_TERM_IDS), COURSE_TERM_IDS, "left_semi")
-        touched = stage(tally(before.unionByName(gains)))
-        write_summaries(warehouse, touched)
-        tallies.upsert(touched, source_version=version)
+    elif (changes := row_changes(facts, counted)) is not None:
+        gains, losses = (
+            changes.where(F.isnotnull(side)).selectExpr(f"{side}.*", f"{sign} AS facts")
+            for side, sign in [("new", 1), ("old", -1)]
+        )
+        moves = gains.union(losses).select(*TALLIES.columns)
+        moved = moves.select(*COURSE_TERM_IDS).distinct()
+        before = tallies.read().join(moved, COURSE_TERM_IDS, "left_semi")
+        with Staging(warehouse.spark) as stage:
+            touched = stage(tally(before.unionByName(moves)))
+            write_summaries(warehouse, touched)
+            tallies.upsert(touched, source_version=version)
 
 
 def refresh_summaries(warehouse: Warehouse) -> int:

@@ -106,11 +106,16 @@ class Database:
         """The whole table, with one range of ids per connection."""
         name, ids = self.name_of(table), self.quoted(spark, table.id_column)
         properties = {"fetchsize": str(_ROWS_PER_TRIP), **self.properties}
-        ends = f"(SELECT MIN({ids}) AS lowest, MAX({ids}) AS highest FROM {name}) id_range"
-        lowest, highest = spark.read.jdbc(self.url, ends, properties=properties).fillna(0).first()
+        ends = self.select(spark, table, f"MIN({ids}) AS lowest, MAX({ids}) AS highest")
+        lowest, highest = ends.fillna(0).first()
         ranges = table.id_column, lowest, highest, self.connections
         return table.conform(spark.read.jdbc(self.url, name, *ranges, properties=properties))
 
+    def select(self, spark: SparkSession, table: Table, columns: str) -> DataFrame:
+        """A small result that the database itself works out from a table."""
+        query = f"(SELECT {columns} FROM {self.name_of(table)}) chosen"
+        return spark.read.jdbc(self.url, query, properties=dict(self.properties))
+
     def _dialect(self, spark: SparkSession):
         return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
 
