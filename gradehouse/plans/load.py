@@ -8,6 +8,7 @@ repeated, so a load that stopped anywhere is finished by running it again.
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +17,20 @@ from pyspark.sql import functions as F
 from gradehouse.functions.records import too_long
 from gradehouse.operators import admission
 from gradehouse.operators.admission import ROW, WARNING, obeying, violations
-from gradehouse.operators.dimensions import excuse_names
+from gradehouse.operators.dimensions import attach_ids, excuse_names
 from gradehouse.operators.facts import weigh_grades
 from gradehouse.operators.snapshots import term_measures
 from gradehouse.plans import merges
-from gradehouse.plans.intake import Batch, LoadCounts, batch_of_files, batch_of_rows
-from gradehouse.plans.scope import MAX_LISTED_VALUES, Scope, among
+from gradehouse.plans.announce import announce
+from gradehouse.plans.intake import Batch, LoadCounts, batch_of_files, batch_of_rows, write_outcomes
+from gradehouse.plans.scope import (
+    MAX_LISTED_VALUES,
+    Narrowing,
+    Scope,
+    among,
+    joining_by_bucket,
+    narrowing,
+)
 from gradehouse.plans.summaries import update_summaries
 from gradehouse.runtime import Staging, in_parallel, spread
 from gradehouse.schema import (
@@ -58,20 +67,19 @@ def load_folder(
     decoder: PageDecoder | None = None,
     packed: bool = False,
     batch_id: int | None = None,
-    require_names: bool = False,
 ) -> LoadCounts:
     """Fold the transcript files of ``source`` into the warehouse at ``root``, creating it if new.
 
     Files that lie directly in the folder are logged as the run ``batch_id``, by default the one
     after the last. A missing folder loads nothing and counts zero.
 
-    A row whose course name is missing or too long still makes a fact if its course is known by
-    then, unless ``require_names`` is set.
+    A row with a missing or over-long course name makes a fact if its course is known by then.
     """
-    warehouse = create_warehouse(spark, root)
-    run = next_batch_id(warehouse) if batch_id is None else batch_id
-    files = scan_documents(spark, source, packed=packed, batch_id=run)
-    return load_files(warehouse, files, decoder, require_names=require_names)
+    warehouse = create_warehouse(spark, root).folding()
+    run = (last_batch_id(warehouse) or 0) + 1 if batch_id is None else batch_id
+    with Staging(spark) as stage:
+        files = scan_documents(spark, source, packed=packed, batch_id=run, stage=stage)
+        return load_files(warehouse, files, decoder)
 
 
 def load_day(
@@ -79,35 +87,33 @@ def load_day(
 ) -> DayReport:
     """Fold one day's folder of loose files in as the run ``batch_id``, and report what it wrote."""
     before = {table: warehouse[table].version() for table in STAR_TABLES}
-    files = scan_documents(warehouse.spark, source, batch_id=batch_id)
-    counts = load_files(warehouse, files, decoder)
+    with Staging(warehouse.spark) as stage:
+        files = scan_documents(warehouse.spark, source, batch_id=batch_id, stage=stage)
+        counts = load_files(warehouse, files, decoder)
     written = {each.name: warehouse[each].rows_written_since(before[each]) for each in before}
     log.info("Run %d wrote these numbers of rows: %s", batch_id, written)
     return DayReport(*counts, written)
 
 
 def load_files(
-    warehouse: Warehouse,
-    files: DataFrame,
-    decoder: PageDecoder | None = None,
-    *,
-    require_names: bool = False,
+    warehouse: Warehouse, files: DataFrame, decoder: PageDecoder | None = None
 ) -> LoadCounts:
     """Fold files, given as ``batch_id``, ``path`` and ``content``, into the warehouse."""
     with batch_of_files(warehouse.spark, files, decoder) as batch:
-        return _load(warehouse, batch, require_names)
+        return load_validated(warehouse, batch)
 
 
 def load_batch(warehouse: Warehouse, headers: DataFrame, enrolments: DataFrame) -> LoadCounts:
     """Fold headers and course rows that were parsed elsewhere into the warehouse."""
     with batch_of_rows(headers, enrolments) as batch:
-        return _load(warehouse, batch)
+        return load_validated(warehouse, batch)
 
 
 def load_grades(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
     """Fold course rows that come without headers into the facts alone. Returns the new facts.
 
-    The summaries lag behind until :func:`gradehouse.plans.summaries.update_summaries` runs.
+    The summaries lag behind until :func:`gradehouse.plans.summaries.update_summaries` runs, and
+    the change feed and shared tables until :func:`gradehouse.plans.announce.announce` does.
     """
     graded = obeying(weigh_grades(enrolments, warehouse.read(GRADES)), admission.grade_rules())
     steps = [
@@ -122,7 +128,8 @@ def load_grades(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
         lambda: merges.merge_facts(warehouse, rows, Scope(terms)),
         lambda: merges.quarantine(warehouse, dropped, _long_numbers(graded)),
     ]
-    return in_parallel(warehouse.spark, steps)[0]
+    with joining_by_bucket(warehouse, rows):
+        return in_parallel(warehouse.spark, steps)[0]
 
 
 def load_snapshots(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
@@ -132,10 +139,13 @@ def load_snapshots(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
         steps = [
             lambda: _load_terms(warehouse, measures),
             lambda: merges.infer_students(warehouse, measures),
-            lambda: merges.quarantine(warehouse, _misfits(measures), _long_numbers(measures)),
+            lambda: merges.quarantine(warehouse, _long_numbers(measures)),
         ]
         terms, *_ = in_parallel(warehouse.spark, steps)
-        return merges.merge_snapshots(warehouse, measures, Scope(terms))
+        with joining_by_bucket(warehouse, measures):
+            written = merges.merge_snapshots(warehouse, measures, Scope(terms))
+    announce(warehouse)
+    return written
 
 
 def gradable_rows(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
@@ -145,53 +155,59 @@ def gradable_rows(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
 
 def load_dimensions(warehouse: Warehouse, batch: Batch) -> Scope:
     """Merge a batch's students, courses and terms. Returns the scope of its other steps."""
+
+    def students() -> tuple[DataFrame, Narrowing]:
+        members = merges.merge_students(warehouse, batch.headers, batch.document_count)
+        return members, narrowing(members, STUDENTS.id_column, batch.document_count)
+
     steps = [
         lambda: _load_terms(warehouse, batch.enrolments),
-        lambda: merges.merge_students(warehouse, batch.headers),
+        students,
         lambda: merges.merge_courses(warehouse, batch.enrolments),
     ]
-    terms, students, _ = in_parallel(warehouse.spark, steps)
-    return Scope(terms, students)
+    terms, delivered, _ = in_parallel(warehouse.spark, steps)
+    return Scope(terms, *delivered)
 
 
-def next_batch_id(warehouse: Warehouse) -> int:
-    """The number after that of the last run in the load log."""
-    if not warehouse[LOAD_LOG].exists():
-        return 1
-    return (warehouse.read(LOAD_LOG).agg(F.max("batch_id")).first()[0] or 0) + 1
+def load_validated(warehouse: Warehouse, batch: Batch) -> LoadCounts:
+    """Fold a batch into all eight tables, log its documents and announce the result."""
+    scope = load_dimensions(warehouse, batch)
+    rows = gradable_rows(warehouse, batch.enrolments)
 
+    def facts_and_summaries() -> None:
+        merges.merge_facts(warehouse, rows, scope)
+        update_summaries(warehouse)
 
-def _load(warehouse: Warehouse, batch: Batch, require_names: bool = False) -> LoadCounts:
-    with Staging(warehouse.spark) as stage:
-        steps = [
-            lambda: load_dimensions(warehouse, batch),
-            lambda: stage(term_measures(batch.enrolments, warehouse.read(GRADES))),
-            batch.counts,
-        ]
-        scope, measures, counts = in_parallel(warehouse.spark, steps)
-        rows = batch.enrolments if require_names else gradable_rows(warehouse, batch.enrolments)
+    def snapshots() -> None:
+        measures = term_measures(batch.enrolments, warehouse.read(GRADES))
+        merges.merge_snapshots(warehouse, measures, scope)
 
-        def facts_and_summaries() -> None:
-            merges.merge_facts(warehouse, rows, scope)
-            update_summaries(warehouse)
+    def rejects() -> None:
+        merges.quarantine(warehouse, batch.document_rejects, _dropped_rows(warehouse, rows))
 
-        rejects = batch.document_rejects, _dropped_rows(warehouse, rows), _misfits(measures)
-        steps = [
-            facts_and_summaries,
-            lambda: merges.merge_snapshots(warehouse, measures, scope),
-            lambda: merges.quarantine(warehouse, *rejects),
-        ]
-        in_parallel(warehouse.spark, steps)
-    # Last of all, so that a document in the log is known to be loaded in full.
-    warehouse[LOAD_LOG].upsert(batch.outcomes)
+    with joining_by_bucket(warehouse, rows):
+        in_parallel(warehouse.spark, [facts_and_summaries, snapshots, rejects])
+    # After the tables, so that a document in the log is known to be loaded in full.
+    counts, last_run = write_outcomes(batch.outcomes, warehouse[LOAD_LOG].upsert)
+    announce(warehouse, last_run)
     return counts
 
 
+def last_batch_id(warehouse: Warehouse) -> int | None:
+    """The number of the last run in the load log, if there is one."""
+    if not warehouse[LOAD_LOG].exists():
+        return None
+    return warehouse.read(LOAD_LOG).agg(F.max("batch_id")).first()[0]
+
+
 def _load_terms(warehouse: Warehouse, rows: DataFrame) -> Column:
     """Merge the rows' terms. Returns a condition for the partitions of a table that hold them."""
     delivered = rows.select(*TERM_KEY).distinct()
-    # Both steps below need the terms. Listed once, they cost one pass over the rows.
-    if 0 < len(listed := delivered.take(MAX_LISTED_VALUES + 1)) <= MAX_LISTED_VALUES:
+    # Listed once, the terms cost one pass over the rows, and on most days need no write.
+    known = attach_ids(delivered, {TERMS: warehouse.read(TERMS)}, "left")
+    if len(listed := known.take(MAX_LISTED_VALUES + 1)) <= MAX_LISTED_VALUES:
+        if None not in (ids := [term.id_waktu for term in listed]):
+            return F.col("id_waktu").isin(ids)
         delivered = small_table(warehouse.spark, listed, TERM_KEY).coalesce(1)
     merges.merge_terms(warehouse, delivered)
     return among(warehouse.read(TERMS).join(delivered, TERM_KEY), "id_waktu")
@@ -201,10 +217,6 @@ def _dropped_rows(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
     return violations(weigh_grades(enrolments, warehouse.read(GRADES)), admission.fact_rules(), ROW)
 
 
-def _misfits(measures: DataFrame) -> DataFrame:
-    return violations(measures, admission.snapshot_rules(), ROW)
-
-
 def _long_numbers(rows: DataFrame) -> DataFrame:
     """A warning per document whose student gets a member though their number is too long."""
     return violations(rows.drop("row_seq"), {"nrp_too_long": too_long(STUDENTS, "nrp")}, WARNING)

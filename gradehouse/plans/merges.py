@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.operators import dimensions
-from gradehouse.operators.admission import obeying, snapshot_rules
 from gradehouse.operators.facts import new_facts
 from gradehouse.operators.snapshots import latest_snapshots
 from gradehouse.plans.scope import EVERYTHING, Scope, narrowed
@@ -34,9 +33,10 @@ from gradehouse.schema import (
 from gradehouse.sources.warehouse import Warehouse
 
 
-def merge_students(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
-    """Overwrite or add each student with their last header. Returns the rows written."""
-    scope = Scope(students=narrowed(warehouse.read(STUDENTS), headers, "nrp", headers.count()))
+def merge_students(warehouse: Warehouse, headers: DataFrame, count: int | None = None) -> DataFrame:
+    """Overwrite or add each student with their last of ``count`` headers. Returns those written."""
+    count = headers.count() if count is None else count
+    scope = Scope(students=narrowed(warehouse.read(STUDENTS), headers, "nrp", count))
     return upsert_keeping_ids(warehouse, STUDENTS, dimensions.latest_headers(headers), scope)
 
 
@@ -73,8 +73,8 @@ def merge_facts(
 def merge_snapshots(
     warehouse: Warehouse, measures: DataFrame, scope: Scope = EVERYTHING
 ) -> DataFrame:
-    """Set each student and term to its last term measures that fit. Returns the rows written."""
-    latest = latest_snapshots(obeying(measures, snapshot_rules()))
+    """Set each student and term to its last term measures. Returns the rows written."""
+    latest = latest_snapshots(measures)
     members = {table: scope.read(warehouse, table) for table in (TERMS, STUDENTS)}
     return upsert_keeping_ids(warehouse, SNAPSHOTS, dimensions.attach_ids(latest, members), scope)
 

@@ -28,56 +28,12 @@ from gradehouse.schema import (
     STAR_TABLES,
     STUDENTS,
 )
-from gradehouse.sources.versioned import VersionedTable
+from gradehouse.sources import versioned
 from gradehouse.sources.warehouse import Warehouse, create_warehouse
 from gradehouse.star import Star
 from tests.support.builders import enrolment, frame, header, rows_of, set_of, write_files
 from tests.support.transcripts import BUDI, SARI, SARI_REISSUED, transcript
-
-SARI_NRP, BUDI_NRP = "900023000001", "900022000002"
-
-
-def contents(warehouse):
-    return {table.name: set_of(warehouse.read(table)) for table in STAR_TABLES}
-
-
-def by_natural_keys(tables):
-    """The contents with each foreign key replaced by its dimension row, and no ids left."""
-    members, result = {}, {}
-    for table in STAR_TABLES:
-        names = list(table.columns)[1:]
-        members[table.id_column] = {
-            row[0]: tuple(members.get(name, {}).get(v, v) for name, v in zip(names, row[1:]))
-            for row in tables[table.name]
-        }
-        result[table.name] = sorted(members[table.id_column].values())
-    return result
-
-
-def copy_of(warehouse, folder):
-    return Warehouse(warehouse.spark, shutil.copytree(warehouse.root, folder / "warehouse"))
-
-
-@pytest.fixture(scope="module")
-def first_load(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("first")
-    files = {"_a.pdf": SARI, "b 10:30.PDF": BUDI, "c.pdf": transcript(""), "d.pdf": ""}
-    files["log 10:30.txt"] = SARI
-    warehouse = Warehouse(spark, folder / "warehouse")
-    assert load_folder(spark, write_files(folder / "source", files), warehouse.root) == (2, 2)
-    return warehouse
-
-
-@pytest.fixture(scope="module")
-def reissue(tmp_path_factory):
-    return write_files(tmp_path_factory.mktemp("reissue"), {"a.pdf": SARI_REISSUED})
-
-
-@pytest.fixture(scope="module")
-def second_load(spark, first_load, reissue, tmp_path_factory):
-    warehouse = copy_of(first_load, tmp_path_factory.mktemp("second"))
-    assert load_folder(spark, reissue, warehouse.root) == (1, 0)
-    return warehouse
+from tests.support.warehouses import BUDI_NRP, SARI_NRP, by_natural_keys, contents, copy_of
 
 
 def test_a_folder_fills_all_eight_tables(first_load):
@@ -173,18 +129,11 @@ def test_loading_again_changes_nothing(spark, second_load, reissue, tmp_path):
 
 @pytest.mark.parametrize("table", [COURSES, FACTS, ANALYSIS], ids=lambda table: table.name)
 def test_a_load_that_died_is_finished_by_running_it_again(
-    spark, first_load, second_load, reissue, tmp_path, monkeypatch, table
+    spark, first_load, second_load, reissue, tmp_path, dying_at, table
 ):
     warehouse = copy_of(first_load, tmp_path)
-    publish = VersionedTable._publish
 
-    def die_before_the_marker(self, commit):
-        if self.table is table:
-            raise ConnectionError("the cluster went away")
-        publish(self, commit)
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(VersionedTable, "_publish", die_before_the_marker)
+    with dying_at(table):
         load_folder(spark, reissue, warehouse.root)
     assert set_of(warehouse.read(table)) == set_of(first_load.read(table))
 
@@ -262,11 +211,12 @@ def test_bad_documents_are_refused_whole_and_bad_rows_alone(spark, tmp_path):
     }
 
 
-def test_a_term_that_cannot_be_stored_stops_nothing_else(spark, tmp_path):
+def test_a_term_beyond_its_types_is_kept_in_full_from_its_last_document(spark, tmp_path):
     warehouse = create_warehouse(spark, tmp_path)
     credits = {"fine": (3, 1), "negative": (3, -2), "huge": (2**31 - 1, 2**31 - 1)}
-    headers = [header(path=name, nrp=name) for name in credits]
-    rows = [
+    earlier = [{"batch_id": 0, "path": name, "nrp": name} for name in credits]
+    headers = [header(**{**document, "batch_id": run}) for document in earlier for run in (0, 1)]
+    rows = [enrolment(**document) for document in earlier] + [
         enrolment(place, path=name, nrp=name, kode_mk=letter, huruf_nilai=letter, sks_mk=amount)
         for name, amounts in credits.items()
         for place, (letter, amount) in enumerate(zip("AE", amounts), start=1)
@@ -274,12 +224,11 @@ def test_a_term_that_cannot_be_stored_stops_nothing_else(spark, tmp_path):
 
     counts = load_batch(warehouse, frame(spark, HEADERS, headers), frame(spark, ENROLMENTS, rows))
 
-    assert counts == (3, 0) and warehouse.read(FACTS).count() == 6
-    assert rows_of(warehouse.read(SNAPSHOTS), "ips") == [(3,)]
-    assert set_of(warehouse.read(REJECTS), "path", "reason") == {
-        ("negative", "snapshot_out_of_range"),
-        ("huge", "snapshot_out_of_range"),
-    }
+    assert counts == (6, 0) and warehouse.read(FACTS).count() == 9
+    snapshots = set_of(warehouse.read(SNAPSHOTS), "ips", "sks_diambil_semester")
+    assert snapshots == {(3, 4), (12, 1), (2, 2**32 - 2)}
+    assert warehouse.read(REJECTS).isEmpty()
+    assert rows_of(terms.term_mean_gpa(Star(warehouse.read)))[0][2] == 5.666667
 
 
 def test_a_nameless_row_counts_once_its_course_exists_and_never_before(spark, tmp_path):
@@ -319,6 +268,24 @@ def test_a_day_writes_only_what_it_touches_however_many_came_before(
     assert [name for name, files in files_read.items() if files & earlier_facts] == [FACTS.name]
 
 
+def test_daily_commits_fold_without_a_recount_or_a_rewritten_base(
+    spark, second_load, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "FOLD_COMMITS", 2)
+    monkeypatch.delattr(summaries, "refresh_summaries")
+    warehouse = copy_of(second_load, tmp_path)
+    bases = {table: warehouse[table].data_commits()[0] for table in (STUDENTS, FACTS, PASS_COUNTS)}
+
+    for day in "34":
+        source = write_files(tmp_path / day, {"a.pdf": transcript(nrp=day)})
+        load_folder(spark, source, warehouse.root)
+
+    for table, base in bases.items():
+        first, folded, _ = warehouse[table].data_commits()
+        assert first == base and folded.tier == 1
+    assert max(rows_of(warehouse.read(PASS_COUNTS), "jml_mahasiswa_lulus")) == (4,)
+
+
 @pytest.mark.parametrize("query", [queries.pass_fail_counts, queries.refresh_course_analysis])
 def test_counting_rewrites_no_facts_despite_orphans(spark, damaged_dir, files_read, query):
     query(spark, damaged_dir)
@@ -331,6 +298,8 @@ def test_corrections_are_applied_once_and_recorded(spark, first_load, tmp_path):
     rows = frame(spark, ENROLMENTS, [enrolment(1, sks_mk=9), enrolment(2, kode_mk="XY100002")])
 
     assert apply_corrections(warehouse, rows).count() == 1
+    for summary in (PASS_COUNTS, ANALYSIS):
+        assert warehouse[summary].rows_written_since(first_load[summary].version()) == 1
     corrected = contents(warehouse)
     assert apply_corrections(warehouse, rows).count() == 0
 
