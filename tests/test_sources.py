@@ -5,9 +5,10 @@ import types
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from gradehouse.schema import FILES
-from gradehouse.sources import pdf
+from gradehouse.sources import loose, packing, pdf
 from gradehouse.sources.folders import pack_documents, scan_documents
 from gradehouse.sources.loose import LooseFolder
 from gradehouse.sources.pages import extract_pages
@@ -62,6 +63,22 @@ def test_a_missing_or_empty_folder_has_no_files(spark, tmp_path, name, packed):
     assert scan_documents(spark, str(tmp_path / name), packed=packed).count() == 0
 
 
+@pytest.mark.parametrize("files_per_packer", [1000, 200])
+def test_very_uneven_files_make_even_tasks(spark, tmp_path, monkeypatch, files_per_packer):
+    monkeypatch.setattr(loose, "FILES_PER_PACKER", files_per_packer)
+    monkeypatch.setattr(packing, "task_count", lambda *_: 8)
+    sizes = [900_000 // (1 + number // 4) for number in range(400)]
+    source = write_files(tmp_path, {f"{n}.pdf": bytes(size) for n, size in enumerate(sizes)})
+
+    files = scan_documents(spark, source).select(F.spark_partition_id(), F.length("content"))
+
+    read = rows_of(files)
+    loads = [sum(size + packing.OPEN_BYTES for at, size in read if at == task) for task in range(8)]
+    assert sorted(size for _, size in read) == sorted(sizes)
+    per_packer = [loads] if files_per_packer > len(sizes) else [loads[:4], loads[4:]]
+    assert all(max(own) < 1.02 * min(own) for own in per_packer)
+
+
 def test_packing_keeps_every_file_once(spark, tmp_path):
     source = write_files(tmp_path / "loose", {"_a.pdf": "abc", "empty.pdf": "", "notes.txt": "x"})
     target = str(tmp_path / "packed")
