@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradehouse.jobs import DATA_FOLDER_JOBS, WAREHOUSE_ANALYSES
 from gradehouse.plans.adopt import adopt_warehouse
+from gradehouse.plans.announce import announce
+from gradehouse.plans.copies import DatabaseCopy, FolderCopy, sync_copy
 from gradehouse.plans.corrections import apply_corrections
+from gradehouse.plans.erasure import erase_students
+from gradehouse.plans.feed import CHANGE_FEED
 from gradehouse.plans.imports import import_report, import_warehouse
 from gradehouse.plans.intake import batch_of_files
 from gradehouse.plans.load import load_folder
@@ -18,12 +22,15 @@ from gradehouse.plans.publish import publish
 from gradehouse.plans.summaries import refresh_summaries, update_summaries
 from gradehouse.quality.audit import audit_warehouse, declared_constraints
 from gradehouse.reports.catalogue import write_reports
+from gradehouse.reports.records import student_records
 from gradehouse.schema import BOOKKEEPING, STAR_TABLES
 from gradehouse.session import build_session
+from gradehouse.sources.catalog import share_warehouse
 from gradehouse.sources.folders import pack_documents, scan_documents
 from gradehouse.sources.jdbc import Database
 from gradehouse.sources.pdf import MissingPdfLibrary, pdf_decoder
-from gradehouse.sources.warehouse import open_warehouse
+from gradehouse.sources.tables import small_table
+from gradehouse.sources.warehouse import bucket_by_student, open_warehouse
 from gradehouse.star import Star
 from gradehouse.streaming.ingest import incremental_ingest
 from gradehouse.streaming.runner import finish
@@ -34,6 +41,8 @@ _ARGUMENT_HELP = {
     "data_dir": "folder that holds each table as <table>.parquet",
     "checkpoint": "folder in which the stream keeps its progress",
     "target": "folder to write to",
+    "database": "name of a database in the SQL catalog",
+    "numbers": "text file, or a folder of them, with one student number per line",
     "statement": "Spark SQL over the eight tables and the bookkeeping, such as rejects",
 }
 
@@ -46,7 +55,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("gradehouse").setLevel(logging.INFO)
     try:
         return options.run(spark or build_session(options.master), options) or 0
-    except (FileNotFoundError, MissingPdfLibrary) as error:
+    except (FileExistsError, FileNotFoundError, MissingPdfLibrary) as error:
         parser.error(str(error))
 
 
@@ -59,9 +68,10 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
-    """Load only the files that have arrived since the last time."""
+    """Load only the files that have arrived or been replaced since the last time."""
     locations = options.source, options.warehouse, options.checkpoint
-    finish(incremental_ingest(spark, *locations, interval=options.interval, **_reading(options)))
+    pace = {name: getattr(options, name) for name in ("interval", "max_bytes", "recheck")}
+    finish(incremental_ingest(spark, *locations, **pace, **_reading(options)))
 
 
 def _pack(spark: SparkSession, options: Namespace) -> None:
@@ -90,7 +100,28 @@ def _correct(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild all pass counts and the course analysis, as after editing the grade scale."""
-    print(f"refreshed: {refresh_summaries(open_warehouse(spark, options.warehouse))}")
+    warehouse = open_warehouse(spark, options.warehouse)
+    print(f"refreshed: {refresh_summaries(warehouse)}")
+    announce(warehouse)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Write the warehouse to a new folder without some students. Then delete the old one."""
+    numbers = spark.read.text(options.numbers).selectExpr("trim(value) AS nrp")
+    erasure = erase_students(open_warehouse(spark, options.warehouse), numbers, options.target)
+    for name, count in erasure.rows_removed.items():
+        print(f"{name}: {count} removed")
+
+
+def _share(spark: SparkSession, options: Namespace) -> None:
+    """Offer the eight tables by name in the SQL catalog, and keep them current from now on."""
+    share_warehouse(open_warehouse(spark, options.warehouse), options.database)
+
+
+def _lookup(spark: SparkSession, options: Namespace) -> None:
+    """Show all grades of some students."""
+    numbers = small_table(spark, list(zip(options.nrp)), ["nrp"])
+    _deliver(student_records(_star(spark, options), numbers), options)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -103,7 +134,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run your own query."""
     warehouse = open_warehouse(spark, options.warehouse)
     Star.from_warehouse(warehouse).register_views(ignore_case=options.ignore_case)
-    for table in BOOKKEEPING:
+    for table in (*BOOKKEEPING, CHANGE_FEED):
         warehouse.read(table).createOrReplaceTempView(table.name)
     _deliver(spark.sql(options.statement), options)
 
@@ -129,16 +160,31 @@ def _audit(spark: SparkSession, options: Namespace) -> int:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Bring the copy in the database that spark.gradehouse.jdbc.url names up to date."""
+    """Compare the copy in the database that spark.gradehouse.jdbc.url names, and mend it."""
     publish(_star(spark, options), _database(spark)).show(truncate=False)
 
 
+def _sync(spark: SparkSession, options: Namespace) -> None:
+    """Update a copy in that database or in a folder from the change feed alone."""
+    warehouse, folder = open_warehouse(spark, options.warehouse), options.folder
+    copy = FolderCopy(spark, folder) if folder else DatabaseCopy(spark, _database(spark))
+    for name, counts in sync_copy(warehouse, copy).items():
+        print(f"{name}: {dict(counts)}")
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Fold pending upserts into their tables, and list the paths no longer in use."""
     warehouse = open_warehouse(spark, options.warehouse)
-    for table in (*STAR_TABLES, *BOOKKEEPING):
+    tables = (*STAR_TABLES, *BOOKKEEPING)
+    update_summaries(warehouse)
+    if options.buckets is not None:
+        bucket_by_student(warehouse, options.buckets)
+    for table in tables:
         if options.full or warehouse[table].has_upserts():
             warehouse[table].compact()
+    # Only now do the summaries, the feed and the shared tables need no superseded commit.
+    announce(warehouse)
+    for table in tables:
         for path in warehouse[table].obsolete_paths():
             print(path)
 
@@ -181,6 +227,8 @@ def _parser() -> ArgumentParser:
     load.add_argument("--batch-id", type=int, help="number of this run; by default the next")
     watch = command(_watch, "source", "warehouse", "checkpoint")
     watch.add_argument("--interval", help='keep running and look this often, e.g. "5 minutes"')
+    watch.add_argument("--max-bytes", type=int, help="load a backlog in portions of this size")
+    watch.add_argument("--recheck", action="store_true", help="compare the bytes of all files")
     for reader in (load, watch, command(_correct, "source", "warehouse")):
         reader.add_argument("--text", action="store_true", help="files are form-fed text, not PDF")
         reader.add_argument("--packed", action="store_true", help="the source is packed Parquet")
@@ -190,6 +238,10 @@ def _parser() -> ArgumentParser:
     command(_adopt, "data_dir", "warehouse")
     command(_import, "warehouse")
     command(_refresh, "warehouse")
+    command(_erase, "warehouse", "numbers", "target")
+    command(_share, "warehouse", "database")
+    lookup = command(_lookup, "warehouse")
+    lookup.add_argument("nrp", nargs="+", help="student numbers")
     report = command(_report, "warehouse", "target")
     report.add_argument("--nrp", default="", help="the student whose GPA trend is reported")
     sql = command(_sql, "warehouse", "statement")
@@ -200,12 +252,15 @@ def _parser() -> ArgumentParser:
         chooser.formatter_class = RawDescriptionHelpFormatter
         summaries = (f"{name}: {DATA_FOLDER_JOBS[name].__doc__.splitlines()[0]}" for name in names)
         chooser.epilog = "\n".join(summaries)
-    for query in (sql, analyse, job):
+    for query in (sql, lookup, analyse, job):
         query.add_argument("--output", help="write the result to this new Parquet folder")
         query.add_argument("--rows", type=int, default=50, help="rows to show without --output")
 
     command(_audit, "warehouse")
     command(_publish, "warehouse")
+    sync = command(_sync, "warehouse")
+    sync.add_argument("--folder", help="keep the copy in this folder instead of the database")
     compact = command(_compact, "warehouse")
     compact.add_argument("--full", action="store_true", help="rewrite every table as one folder")
+    compact.add_argument("--buckets", type=int, help="bucket grades by student; 0 goes by size")
     return parser

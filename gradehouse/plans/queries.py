@@ -6,28 +6,37 @@ returns what it finds there afterwards, so these also serve as dry runs of a del
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradehouse.functions.numbers import sum_where
-from gradehouse.functions.records import is_failure
-from gradehouse.operators import admission, facts
+from gradehouse.functions.records import WITHDRAWN_STATUS, is_failure
+from gradehouse.functions.text import reads_as
+from gradehouse.operators import admission, facts, parsing
 from gradehouse.operators.admission import ROW, violations
+from gradehouse.operators.dimensions import attach_keys
 from gradehouse.operators.repeats import drop_repeats
 from gradehouse.operators.snapshots import SNAPSHOT_MEASURES
 from gradehouse.operators.summaries import PASS_COUNT_MEASURES, tally
-from gradehouse.plans import intake, keys, load, merges, summaries
+from gradehouse.plans import erasure, intake, keys, load, merges, summaries
 from gradehouse.plans.adopt import adopt_tables, adopt_warehouse
+from gradehouse.plans.changes import INSERT, UPDATE
+from gradehouse.plans.copies import Copy, DatabaseCopy, FolderCopy, sync_copy
 from gradehouse.plans.corrections import apply_corrections
+from gradehouse.plans.feed import ChangeFeed
 from gradehouse.plans.publish import LOAD_CONTROL_COLUMNS, control_totals, publish
-from gradehouse.runtime import in_parallel, materialize, new_shared_folder
+from gradehouse.reports.records import student_records, student_totals
+from gradehouse.runtime import in_parallel, materialize, new_shared_folder, spread
 from gradehouse.schema import (
     ANALYSIS,
     BASE_TABLES,
     COURSE_TERM_IDS,
     COURSES,
+    DAILY_FILES,
     DIMENSIONS,
     ENROLMENTS,
     FACTS,
@@ -40,6 +49,7 @@ from gradehouse.schema import (
     ROW_KEY,
     SNAPSHOTS,
     STAR_TABLES,
+    STUDENT_FACTS,
     STUDENTS,
     TALLIES,
     TERM_KEY,
@@ -48,8 +58,10 @@ from gradehouse.schema import (
     Table,
 )
 from gradehouse.sources import warehouse as warehouses
+from gradehouse.sources.catalog import share_warehouse
+from gradehouse.sources.folders import only_transcripts
 from gradehouse.sources.jdbc import Database
-from gradehouse.sources.tables import plain_types, read_table, table_location
+from gradehouse.sources.tables import plain_types, read_table, small_table, table_location
 from gradehouse.sources.warehouse import Warehouse
 from gradehouse.star import Star
 
@@ -80,13 +92,20 @@ def _parsed_delivery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return read_table(spark, data_dir, HEADERS), read_table(spark, data_dir, ENROLMENTS)
 
 
-def load_transcript_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The historical load: all delivered files into an empty warehouse. Returns its facts.
+def _daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return only_transcripts(read_table(spark, data_dir, DAILY_FILES))
 
-    With no catalogue to vouch for them, rows whose course name is too long make no fact.
-    """
+
+def _days(files: DataFrame) -> Iterator[DataFrame]:
+    """The files of each run, oldest first."""
+    runs = sorted(files.select("batch_id").distinct().collect())
+    return (files.where(F.col("batch_id") == run) for (run,) in runs)
+
+
+def load_transcript_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The historical load: all delivered files into an empty warehouse. Returns its facts."""
     warehouse, source = _trial(spark, data_dir), table_location(data_dir, FILES)
-    load.load_folder(spark, source, warehouse.root, packed=True, require_names=True)
+    load.load_folder(spark, source, warehouse.root, packed=True)
     columns = ("nama_mahasiswa", "nama_mk", "tahap_mk", "huruf_nilai", "bobot_matkul")
     return plain_types(Star(warehouse.read).joined(FACTS).select(*_FACT_KEY, *columns))
 
@@ -109,19 +128,30 @@ def load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed headers and rows into the stored warehouse. Returns each student's totals."""
     warehouse = adopt_warehouse(spark, data_dir, new_shared_folder(spark, "warehouse"))
     load.load_batch(warehouse, *_parsed_delivery(spark, data_dir))
+    return plain_types(student_totals(Star(warehouse.read)))
 
-    measures = {
-        FACTS: {"fact_count": F.count("*"), "total_points": F.sum("bobot_matkul")},
-        SNAPSHOTS: {"term_count": F.count("*"), "total_credits": F.sum("sks_diambil_semester")},
-    }
-    students = warehouse.read(STUDENTS).select(
-        "id_mahasiswa", "nrp", "status_mahasiswa", "ipk_kumulatif"
-    )
-    for table, sums in measures.items():
-        by_student = warehouse.read(table).groupBy("id_mahasiswa")
-        totals = by_student.agg(*(measure.alias(name) for name, measure in sums.items()))
-        students = students.join(totals, "id_mahasiswa", "left").fillna(0, list(sums))
-    return plain_types(students.drop("id_mahasiswa"))
+
+def load_bucketed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket the stored grades by student, and load without shuffling them. Returns as a load.
+
+    The rewrite is paid once, and every later load profits from it.
+    """
+    warehouse = adopt_warehouse(spark, data_dir, new_shared_folder(spark, "warehouse"))
+    warehouses.bucket_by_student(warehouse)
+    load.load_batch(warehouse, *_parsed_delivery(spark, data_dir))
+    return plain_types(student_totals(Star(warehouse.read)))
+
+
+def look_up_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stored warehouse holds about the students of the daily files, before they load.
+
+    The exported tables are first rewritten with Bloom filters, as a compaction would leave them.
+    """
+    warehouse = _in_place(spark, data_dir, *BASE_TABLES)
+    in_parallel(spark, (warehouse[table].compact for table in (STUDENTS, *STUDENT_FACTS)))
+    documents = parsing.parse_files(spread(_daily_files(spark, data_dir)))
+    asked_for = documents.where(admission.is_accepted())
+    return plain_types(student_records(Star(warehouse.read), asked_for))
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +287,7 @@ def load_transcript_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_fail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered grades to the pass and fail counts of each course and term.
 
-    They are only counted; no fact is written. Rows without a usable course name don't count.
+    They are only counted, by the rules by which a load makes facts; no fact is written.
     """
     warehouse = _in_place(spark, data_dir, COURSES, TERMS, GRADES)
     enrolments = read_table(spark, data_dir, ENROLMENTS)
@@ -265,7 +295,8 @@ def pass_fail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     in_parallel(spark, (partial(step, warehouse, enrolments) for step in steps))
 
     stored = Star.from_folder(spark, data_dir).with_keys(FACTS)
-    grades = facts.counted_grades(enrolments, stored, Star(warehouse.read))
+    rows = load.gradable_rows(warehouse, enrolments)
+    grades = facts.counted_grades(rows, stored, Star(warehouse.read))
     by_origin = materialize(tally(grades, [*TALLIES.key, "is_new"]), "counted-grades")
     summaries.write_summaries(warehouse, by_origin, [PASS_COUNTS])
 
@@ -298,6 +329,7 @@ def refresh_course_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_grade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delivered corrections to the stored grades. Returns the restated course terms."""
     warehouse = _trial(spark, data_dir, *DIMENSIONS, FACTS)
+    summaries.update_summaries(warehouse)
     applied = apply_corrections(warehouse, read_table(spark, data_dir, ENROLMENTS))
 
     star = Star(warehouse.read)
@@ -329,13 +361,98 @@ def sync_relational_copy(
     """
     database = database or Database.from_session(spark) or Database.embedded(spark)
     warehouse = adopt_warehouse(spark, data_dir, new_shared_folder(spark, "warehouse"))
-    summaries.update_summaries(warehouse)
 
-    def sync(number: int) -> DataFrame:
-        receipt = publish(Star.from_warehouse(warehouse), database, columns=LOAD_CONTROL_COLUMNS)
-        counts = "inserted", "updated", "row_count", "control_total"
-        return receipt.select(F.lit(number).alias("sync_no"), "table_name", *counts)
+    def sync(number: int) -> Iterator[tuple]:
+        sent = sync_copy(warehouse, DatabaseCopy(spark, database))
+        for table, column in LOAD_CONTROL_COLUMNS.items():
+            total = f"SUM(CAST({database.quoted(spark, column)} AS DECIMAL(28, 2))) AS total"
+            rows, amount = database.select(spark, table, f"COUNT(*) AS held, {total}").first()
+            counts = sent[table.name]
+            yield number, table.name, counts[INSERT], counts[UPDATE], rows, float(amount or 0)
 
-    opening = sync(1)
+    opening = list(sync(1))
     load.load_batch(warehouse, *_parsed_delivery(spark, data_dir))
-    return plain_types(opening.union(sync(2)))
+    names = "sync_no", "table_name", "inserted", "updated", "row_count", "control_total"
+    return small_table(spark, [*opening, *sync(2)], names)
+
+
+def warehouse_change_feed(
+    spark: SparkSession, data_dir: str, copy: Copy | None = None
+) -> DataFrame:
+    """Load the daily files day by day, with a copy that follows the feed. Returns the feed.
+
+    Each line shows its row's natural key, and one column before and after. The copy is the one
+    passed, else the database in the session's settings, else a new folder.
+    """
+    database, folder = Database.from_session(spark), new_shared_folder(spark, "copy")
+    copy = copy or (DatabaseCopy(spark, database) if database else FolderCopy(spark, folder))
+    warehouse = adopt_warehouse(spark, data_dir, new_shared_folder(spark, "warehouse")).folding()
+    sync_copy(warehouse, copy)
+    for files in _days(_daily_files(spark, data_dir)):
+        load.load_files(warehouse, files)
+        sync_copy(warehouse, copy)
+
+    def first_of(paths: list[str], name: str) -> Column:
+        return F.coalesce(*paths).alias(name)
+
+    named = STUDENTS, COURSES, TERMS
+    ids = (
+        first_of([f"{each.name}.new.{name}" for each in STAR_TABLES if name in each.columns], name)
+        for name in (dimension.id_column for dimension in named)
+    )
+    controls = LOAD_CONTROL_COLUMNS.items()
+    values = (
+        first_of([f"{table.name}.{side}.{column}" for table, column in controls], f"{side}_value")
+        for side in ("old", "new")
+    )
+    feed = ChangeFeed(warehouse).read()
+    lines = feed.select("batch_id", "table_name", "change_type", *ids, *values)
+    for dimension in named:
+        members = warehouse.read(dimension).select(dimension.id_column, *dimension.key)
+        lines = lines.join(members, dimension.id_column, "left")
+    change = "change_type", "old_value", "new_value"
+    return plain_types(lines.select("batch_id", "table_name", *_FACT_KEY, *change))
+
+
+def share_warehouse_tables(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """Offer the stored warehouse in the catalog. Returns what new sessions see around its loads.
+
+    The database has the name given, else a new one.
+    """
+    database = database or f"gradehouse_{uuid.uuid4().hex}"
+    warehouse = adopt_warehouse(spark, data_dir, new_shared_folder(spark, "warehouse")).folding()
+    summaries.update_summaries(warehouse)
+    share_warehouse(warehouse, database)
+
+    def seen(stage: str) -> list[tuple]:
+        visitor = spark.newSession()
+        tables = {table: visitor.table(f"{database}.{table.name}") for table in STAR_TABLES}
+        widths = {table.name: len(rows.columns) for table, rows in tables.items()}
+        totals = control_totals(tables, LOAD_CONTROL_COLUMNS)
+        lines = totals.select("table_name", "row_count", "control_total").collect()
+        return [(stage, name, widths[name], rows, float(total)) for name, rows, total in lines]
+
+    opening = seen("opening")
+    for files in _days(_daily_files(spark, data_dir)):
+        load.load_files(warehouse, files)
+    names = "stage", "table_name", "column_count", "row_count", "control_total"
+    return small_table(spark, opening + seen("loaded"), names)
+
+
+def erase_students(spark: SparkSession, data_dir: str, status: str = WITHDRAWN_STATUS) -> DataFrame:
+    """Erase the students who have withdrawn. Returns the course terms that lost grades."""
+    warehouse = adopt_warehouse(spark, data_dir, new_shared_folder(spark, "warehouse"))
+    summaries.update_summaries(warehouse)
+    leavers = warehouse.read(STUDENTS).where(reads_as(F.col("status_mahasiswa"), status))
+    erased = erasure.erase_students(warehouse, leavers, new_shared_folder(spark, "warehouse"))
+
+    star = Star(erased.warehouse.read)
+    lost = tally(erased.lost, COURSE_TERM_IDS).withColumnRenamed("facts", "erased")
+    restated = attach_keys(lost, star.only(COURSES, TERMS))
+    for summary in (PASS_COUNTS, ANALYSIS):
+        restated = restated.join(star[summary], COURSE_TERM_IDS, "left")
+    analysis = "jumlah_pengambil_mk", "rata_rata_bobot_nilai", "persentase_kelulusan"
+    measures = "erased", *PASS_COUNT_MEASURES, *analysis
+    return plain_types(restated.select("kode_mk", *TERM_KEY, *measures))

@@ -7,7 +7,7 @@ New ids can have any value, so the statements go by natural keys. Those whose na
 from gradehouse.functions import sql
 from gradehouse.functions.sql import FAILED, HEADER_FITS, IS_TRANSCRIPT, READABLE_TEXT
 from gradehouse.operators.sql import PARSED_TEXTS, PARSING_STEPS, TERM_STEPS
-from gradehouse.schema import GRADE_SCALE, STUDENT_COLUMNS
+from gradehouse.schema import GRADE_SCALE, STAR_TABLES, STUDENT_COLUMNS
 
 _FACT_KEY = "nrp, kode_mk, tahun, semester"
 _LOAD_ORDER = "ORDER BY batch_id, path, row_seq"
@@ -56,9 +56,7 @@ _ONTO_WAREHOUSE = f"""
 
 _KEPT = "(SELECT kept FROM opening)"
 
-# Which course rows may make a fact: those with a usable name, or all whose course exists by then.
-
-_NAMED_ROWS = "gradable AS (FROM delivered WHERE length(nama_mk) <= 200)"
+# The course rows that may make a fact are those whose course exists by then.
 
 _ROWS_OF_KNOWN_COURSES = f"""
     gradable AS (
@@ -120,8 +118,9 @@ _MERGED = f"""
 
 _LOADED = f"{_ROWS_OF_KNOWN_COURSES}, {_MERGED}"
 
-FILES_INTO_NOTHING = f"WITH {_FROM_FILES}, {_ONTO_NOTHING}, {_NAMED_ROWS}, {_MERGED}"
+FILES_INTO_NOTHING = f"WITH {_FROM_FILES}, {_ONTO_NOTHING}, {_LOADED}"
 FILES_INTO_STORED = f"WITH {_FROM_FILES}, {_ONTO_WAREHOUSE}, {_LOADED}"
+DAYS_INTO_STORED = FILES_INTO_STORED.replace("transcript_files", "daily_files")
 DOCUMENTS_INTO_STORED = f"WITH {_FROM_DOCUMENTS}, {_ONTO_WAREHOUSE}, {_LOADED}"
 ROWS_INTO_STORED = f"WITH {_FROM_ALL_ROWS}, {_ONTO_TABLES}, {_LOADED}"
 
@@ -137,7 +136,7 @@ LOAD_FOLDER_INCREMENTAL = f"""{FILES_INTO_STORED}
     LEFT JOIN (SELECT nrp, tahun, semester, sum(bobot_matkul) AS points FROM facts GROUP BY ALL)
               USING (nrp, tahun, semester)"""
 
-LOAD_BATCH = f"""{DOCUMENTS_INTO_STORED}
+STUDENT_TOTALS = """
     SELECT nrp, status_mahasiswa, ipk_kumulatif,
            coalesce(grades, 0) AS fact_count, coalesce(points, 0)::DOUBLE AS total_points,
            coalesce(periods, 0) AS term_count, coalesce(credits, 0)::BIGINT AS total_credits
@@ -147,7 +146,9 @@ LOAD_BATCH = f"""{DOCUMENTS_INTO_STORED}
     LEFT JOIN (SELECT nrp, count(*) AS periods, sum(sks_diambil_semester) AS credits
                FROM snapshots GROUP BY nrp) USING (nrp)"""
 
-RESUME_INTERRUPTED_LOAD = f"""{DOCUMENTS_INTO_STORED},
+LOAD_BATCH = LOAD_BUCKETED_WAREHOUSE = DOCUMENTS_INTO_STORED + STUDENT_TOTALS
+
+_TABLE_TOTALS = f""",
     summaries AS (
         SELECT count(*) AS takers, {sql.PASS_COUNTS} FROM facts GROUP BY kode_mk, tahun, semester)
     """ + " UNION ALL ".join(
@@ -165,6 +166,96 @@ RESUME_INTERRUPTED_LOAD = f"""{DOCUMENTS_INTO_STORED},
     )
 )
 
+RESUME_INTERRUPTED_LOAD = DOCUMENTS_INTO_STORED + _TABLE_TOTALS
+
+_NO_DAYS_INTO_STORED = DAYS_INTO_STORED.replace("daily_files", "(FROM daily_files LIMIT 0)")
+_WIDTHS = ", ".join(f"('{table.name}', {len(table.columns)}::BIGINT)" for table in STAR_TABLES)
+
+SHARE_WAREHOUSE_TABLES = " UNION ALL ".join(
+    f"""SELECT '{stage}' AS stage, table_name, column_count, row_count, control_total
+        FROM ({state}{_TABLE_TOTALS})
+        JOIN (VALUES {_WIDTHS}) AS widths(table_name, column_count) USING (table_name)"""
+    for stage, state in (("opening", _NO_DAYS_INTO_STORED), ("loaded", DAYS_INTO_STORED))
+)
+
+LOOK_UP_STUDENTS = f"""{DAYS_INTO_STORED}
+    SELECT nrp, nama_mahasiswa, status_mahasiswa, tahun::BIGINT AS tahun, semester, kode_mk,
+           nama_mk, huruf_nilai, bobot_matkul::DOUBLE AS bobot_matkul, ips::DOUBLE AS ips,
+           ipk_saat_itu::DOUBLE AS ipk_saat_itu
+    FROM dim_mahasiswa SEMI JOIN accepted USING (nrp)
+    LEFT JOIN (FROM fact_transkrip JOIN dim_matakuliah USING (id_mk) JOIN dim_waktu USING (id_waktu)
+               JOIN dim_nilai USING (id_nilai)
+               LEFT JOIN fact_prestasi_semester USING (id_mahasiswa, id_waktu))
+              USING (id_mahasiswa)"""
+
+ERASE_STUDENTS = f"""
+    WITH graded AS (
+        SELECT kode_mk, tahun::BIGINT AS tahun, semester, huruf_nilai, bobot_nilai,
+               coalesce({sql.caseless("status_mahasiswa")} = 'mengundurkan diri', false) AS goes
+        FROM fact_transkrip JOIN dim_mahasiswa USING (id_mahasiswa)
+        JOIN dim_matakuliah USING (id_mk) JOIN dim_waktu USING (id_waktu)
+        JOIN dim_nilai USING (id_nilai))
+    FROM (SELECT kode_mk, tahun, semester, count(*) AS erased FROM graded WHERE goes GROUP BY ALL)
+    LEFT JOIN (SELECT kode_mk, tahun, semester, {sql.PASS_COUNTS}, {sql.ANALYSIS_MEASURES}
+               FROM graded WHERE NOT goes GROUP BY kode_mk, tahun, semester)
+              USING (kode_mk, tahun, semester)"""
+
+
+def _first_days(name: str, key: str, value: str, rows: str) -> str:
+    """Feed lines for a table whose rows never change: each new key on its first day."""
+    return f"""
+        SELECT batch_id, '{name}' AS table_name, {key}, true AS is_new, {value}::DOUBLE AS new_value
+        FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} {_LOAD_ORDER}) = 1"""
+
+
+def _daily_states(name: str, key: str, value: str, states: str) -> str:
+    """Feed lines from each key's ``state`` per day, where the opening one has no ``batch_id``."""
+    return f"""
+        SELECT batch_id, '{name}' AS table_name, {key}, row_number() OVER past = 1 AS is_new,
+               (lag({value}) OVER past)::DOUBLE AS old_value, {value}::DOUBLE AS new_value
+        FROM {states} WINDOW past AS (PARTITION BY {key} ORDER BY batch_id NULLS FIRST)
+        QUALIFY batch_id IS NOT NULL AND state IS DISTINCT FROM lag(state) OVER past"""
+
+
+_COURSE_TERM = "kode_mk, tahun, semester"
+_NEW_COURSES = "delivered ANTI JOIN old_courses USING (kode_mk) WHERE length(nama_mk) <= 200"
+_NEW_TERMS = "delivered ANTI JOIN dim_waktu USING (tahun, semester)"
+_FEED_LINES = " UNION ALL BY NAME ".join(
+    [
+        _first_days("dim_matakuliah", "kode_mk", "sks_mk", _NEW_COURSES),
+        _first_days("dim_waktu", "tahun, semester", "tahun", _NEW_TERMS),
+        _first_days("fact_transkrip", _FACT_KEY, "(sks_mk * bobot_nilai)", "added"),
+        _daily_states("dim_mahasiswa", "nrp", "sks_lulus", "student_days"),
+        _daily_states("fact_prestasi_semester", "nrp, tahun, semester", "ips", "snapshot_days"),
+        _daily_states("fact_kelulusan", _COURSE_TERM, "passed", "summary_days"),
+        _daily_states("fact_analisis_matakuliah", _COURSE_TERM, "state", "summary_days"),
+    ]
+)
+
+WAREHOUSE_CHANGE_FEED = f"""{DAYS_INTO_STORED},
+    student_days AS (
+        SELECT *, ({_STUDENT_COLUMNS}) AS state
+        FROM (SELECT batch_id, {_STUDENT_COLUMNS} FROM delivered_headers
+              QUALIFY path = max(path) OVER (PARTITION BY nrp, batch_id)
+              UNION ALL SELECT NULL, {_STUDENT_COLUMNS} FROM old_students)),
+    snapshot_days AS (
+        SELECT *, ({_MEASURES}) AS state
+        FROM (SELECT batch_id, {_SNAPSHOT_COLUMNS} FROM terms
+              QUALIFY path = max(path) OVER (PARTITION BY nrp, tahun, semester, batch_id)
+              UNION ALL SELECT NULL, {_SNAPSHOT_COLUMNS} FROM old_snapshots)),
+    added AS (
+        FROM gradable JOIN scale USING (huruf_nilai) ANTI JOIN old_facts USING ({_FACT_KEY})
+        QUALIFY row_number() OVER (PARTITION BY {_FACT_KEY} {_LOAD_ORDER}) = 1),
+    summary_days AS (
+        SELECT DISTINCT batch_id, {_COURSE_TERM}, count(*) OVER so_far AS state,
+               {sql.count_where("NOT " + FAILED)} OVER so_far AS passed
+        FROM (SELECT batch_id, {_COURSE_TERM}, huruf_nilai FROM added
+              UNION ALL SELECT NULL, {_COURSE_TERM}, huruf_nilai FROM old_facts)
+        WINDOW so_far AS (PARTITION BY {_COURSE_TERM} ORDER BY batch_id NULLS FIRST))
+    SELECT batch_id, table_name, {_FACT_KEY}, if(is_new, 'insert', 'update') AS change_type,
+           old_value, new_value
+    FROM ({_FEED_LINES})"""
+
 PARSE_TRANSCRIPT_FOLDER = f"""WITH {_FROM_FILES}
     SELECT batch_id, path, if(pages IS NULL, 'unreadable', outcome) AS outcome,
            coalesce(len(pages), 0) AS page_count, loaded.nrp, nama_mahasiswa, ipk_kumulatif,
@@ -212,7 +303,7 @@ WEIGH_GRADES = f"""
 LOAD_TRANSCRIPT_FACTS = f"""{ROWS_INTO_STORED}
     SELECT * REPLACE (bobot_matkul::DOUBLE AS bobot_matkul) FROM facts"""
 
-PASS_FAIL_COUNTS = f"""WITH {_FROM_ALL_ROWS}, {_ONTO_TABLES}, {_NAMED_ROWS}, {_MERGED}
+PASS_FAIL_COUNTS = f"""{ROWS_INTO_STORED}
     SELECT kode_mk, tahun, semester, {sql.PASS_COUNTS}, {sql.count_where("is_new")} AS added
     FROM facts GROUP BY ALL"""
 
