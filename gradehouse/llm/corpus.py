@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradehouse.runtime import Staging, materialize
+from gradehouse.runtime import Staging, materialize, setting
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Tells rows apart even where ``doc_id`` is null or repeated. Exact repeats share it.
 ROW_KEY = ["doc", "version"]
 
+# The 64-bit words of the filter by which rows are picked for a join, at most.
+_FILTER_WORDS = 1 << 22
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,6 +42,22 @@ def boxed(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(*row_key(*more), F.struct("*").alias("row"))
 
 
+def join_few(rows: DataFrame, few: DataFrame) -> DataFrame:
+    """A left join on ``ROW_KEY`` that shuffles hardly any row without a match.
+
+    ``few`` grows with the corpus and is never broadcast; a hashed filter of its keys, whose size is
+    bounded, is. Beyond some ten million keys that filter lets more and more other rows through.
+    """
+    word = F.pmod("version", F.lit(_FILTER_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(version, 58)))")
+    marks = materialize(few.groupBy(word).agg(F.bit_or(bit).alias("bits")), "row-filter")
+    marked = rows.select("*", word).join(F.broadcast(marks), "word", "left")
+    may_match = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    joined = marked.where(may_match).join(few.hint("merge"), ROW_KEY, "left")
+    both = joined.unionByName(marked.where(~may_match), allowMissingColumns=True)
+    return both.drop(*marks.columns)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even if a lambda in ``body`` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -63,7 +82,7 @@ class Steps(ExitStack):
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         lifetime = self.enter_context(ExitStack())
-        with self._freeing_shuffles():
+        with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
             table = lifetime.enter_context(Staging(self._spark))(rows)
         self._tables[table] = lifetime
         return table
@@ -74,18 +93,9 @@ class Steps(ExitStack):
 
     def keep(self, rows: DataFrame, label: str) -> DataFrame:
         """Write a table that the job's result reads, and that therefore outlasts the block."""
-        with self._freeing_shuffles():
+        with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
             return materialize(rows, label)
 
-    @contextmanager
-    def _freeing_shuffles(self) -> Iterator[None]:
-        before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            yield
-        finally:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, before)
-
 
 def _doc_id() -> Column:
     return F.col("doc_id").cast("long")

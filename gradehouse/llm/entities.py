@@ -1,126 +1,102 @@
-"""Detecting personal data in a text, as column expressions.
+"""Detecting addresses, numbers and credentials in a text, as column expressions.
 
 A *mention* is a piece of text. Its *entity* is its ``kind``, ``gender`` and canonical ``value``,
-so differently written mentions of one address or number are the same entity. Names are found
-after a title or from a known given name, and then wherever else in that text a part stands alone.
+so differently written mentions of one address or number are the same entity. Every pattern takes
+a value whole, however long, and in linear time. For names, see :mod:`gradehouse.llm.people`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradehouse.llm.corpus import bind
-from gradehouse.llm.names import FEMALE, MALE, SCRIPTS, TITLES, UNKNOWN
+from gradehouse.llm.names import UNKNOWN
 
 ENTITY = ["kind", "gender", "value"]
 NAME_KINDS = "given_name", "family_name"
-DIGIT_KINDS = "national_id", "card", "phone"
+DIGIT_KINDS = "account", "national_id", "card", "phone"
+
+# Only letters with capitals make a word here, as scripts without them often have no spaces either.
+_CASED, _UNCASED = r"[\p{LC}\p{N}]", r"[\p{Lo}\p{M}\p{N}]"
+START, END = f"(?<!{_CASED})", f"(?!{_CASED})"
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+# What a surrogate keeps of a number: the country code, whose length its first digits tell, or the
+# leading zeros, and then one digit for the region or the card's network.
+NUMBER_HEAD = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|0*)\d"
+
+_OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}{1,4}"
 _NUMBERS = {
     "ip_address": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
+    "ipv6_address": (
+        rf"(?=[a-fA-F:]{{0,38}}\d)"
+        rf"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})"
+    ),
+    "account": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
-        r"|\+\d{1,3}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){7,12}"
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+        r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
+        r"|(?:\(0\d{1,4}\)|0[1-9])(?:[ -]?\d){7,11}|0[1-9](?:\.\d\d){4}|1[3-9]\d(?:[ -]?\d{4}){2}"
     ),
 }
-_NUMBER = rf"(?=[\d+(])(?<!\d\.)(?:{'|'.join(_NUMBERS.values())}){_END}(?!\.\d)"
-_EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._+-]{0,254}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
-_CREDENTIAL = r"""(?=[\w-]{20})(?<=(?i:token|secret|password|key)["']? ?[=:] ?["']?)[\w-]++"""
-_COUNTRY_CODE = r"^(?:\+(?:[17]|\d{2,3}(?=\D)|\d\d)|1(?=(?:\D*\d){10}$))"
-
-_GIVEN = {
-    gender: [name for script in SCRIPTS for name in script.given_names[gender].split()]
-    for gender in (FEMALE, MALE)
-}
-_TITLED = {gender: titles.split() for gender, titles in TITLES.items()}
-
-
-def _any_of(groups: Iterable[list[str]]) -> str:
-    return f"(?:{'|'.join(word for group in groups for word in group)})"
-
-
-_NAME_PART = rf"(?:\p{{Lu}}')?\p{{Lu}}\p{{Ll}}++(?:-?\p{{Lu}}\p{{Ll}}++)?{_END}"
-_TITLE = rf"(?:{_any_of(_TITLED.values())}\.? ){{1,3}}+"
-_PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?:{_TITLE}{_NAME_PART}(?: {_NAME_PART})?"
-    rf"|(?:{_any_of(_GIVEN.values())} ){{1,2}}{_NAME_PART})"
+_MAY_BE_NUMBER = rf"(?=[\d+(]|[A-Z]{{2}}\d|{_HEXTET}:)(?<!\d\.)"
+_NUMBER = rf"{_MAY_BE_NUMBER}(?:{'|'.join(_NUMBERS.values())}){END}(?!\.\d)"
+
+_JOINER = r"[._+'%-]"
+_EMAIL = (
+    rf"(?<![\p{{L}}\p{{N}}]{_JOINER}{{1,2}})(?:{_CASED}++|(?<!{_UNCASED}){_UNCASED}++)"
+    rf"(?:{_JOINER}{{1,2}}+(?:{_CASED}++|{_UNCASED}++))*+{_JOINER}{{0,2}}+"
+    r"@(?:[\p{L}\p{N}-]{1,63}+\.){1,127}(?:\p{LC}{2,}+|\p{Lo}{2,}+)"
 )
 
-
-def mentions(text: Column) -> Column:
-    """Each ``mention`` in a text, in order, with the fields of ``ENTITY``; or else maybe null."""
-
-    def found(parts: Column) -> Column:
-        def described(names: Column) -> Column:
-            matches = F.regexp_extract_all(text, mention_pattern(names), 0)
-            return F.transform(
-                matches,
-                lambda match: F.coalesce(
-                    F.get(parts, (F.array_position(names, match) - 1).cast("int")), _other(match)
-                ),
-            )
-
-        may_have_any = (F.size(parts) > 0) | text.rlike("[0-9@=:]")
-        return F.when(may_have_any, bind(parts["mention"], described))
-
-    people = F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
-    return bind(F.flatten(F.transform(people, _name_parts)), found)
-
-
-def mention_pattern(names: Column) -> Column:
-    """The regular expression for all mentions in a text that has these name parts."""
-    # Descending order puts a double name before its first half.
-    in_order = F.sort_array(F.array_distinct(names), asc=False)
-    parts = F.transform(in_order, lambda name: F.concat(name, F.lit(_END)))
-    choices = F.concat(F.lit([_EMAIL, _CREDENTIAL, _NUMBER]), parts)
-    return F.concat(F.lit(f"{_START}(?:"), F.array_join(choices, "|"), F.lit(")"))
-
-
-def _mention(mention: Column, kind: Column, gender: Column, value: Column) -> Column:
-    fields = zip(["mention", *ENTITY], (mention, kind, gender, value))
-    return F.struct(*(field.alias(name) for name, field in fields))
-
-
-def _gender_among(word: Column, lists: dict[str, list[str]]) -> Column:
-    return F.when(word.isin(lists[FEMALE]), FEMALE).when(word.isin(lists[MALE]), MALE)
-
-
-def _name_parts(person: Column) -> Column:
-    words = F.split(F.regexp_replace(person, f"^{_TITLE}", ""), " ")
-    title = F.regexp_extract(person, r"^\p{L}+", 0)
-
-    def part(word: Column, place: Column) -> Column:
-        # A family name has a gender only where its own ending shows one, so spouses share it.
-        by_ending = (
-            F.when(word.rlike(f"(?:{ending})$"), gender)
-            for script in SCRIPTS
-            for gender, ending in script.gendered_family.items()
-        )
-        family = F.coalesce(*by_ending, F.lit(UNKNOWN))
-        given = F.coalesce(
-            _gender_among(word, _GIVEN), _gender_among(title, _TITLED), F.lit(UNKNOWN)
-        )
-        is_given = place < F.size(words) - 1
-        kind = F.when(is_given, "given_name").otherwise("family_name")
-        return _mention(word, kind, F.when(is_given, given).otherwise(family), word)
-
-    return F.transform(words, part)
-
-
-def _other(mention: Column) -> Column:
-    def entity(kind: str, value: Column) -> Column:
-        return _mention(mention, F.lit(kind), F.lit(UNKNOWN), value)
-
-    digits = F.regexp_replace(mention, rf"{_COUNTRY_CODE}|\D", "")
-    described = F.when(mention.contains("@"), entity("email", F.lower(mention)))
-    for kind, pattern in _NUMBERS.items():
-        value = digits if kind in DIGIT_KINDS else mention
-        described = described.when(mention.rlike(f"^(?:{pattern})$"), entity(kind, value))
-    return described.otherwise(entity("credential", mention))
+# How the keys of some widely used services begin.
+KEY_PREFIXES = r"(?:AKIA|ASIA|AIza|eyJ|gh[opsu]_|glpat-|sk[-_]|xox[abp]-)"
+
+_TOKEN = r"[\w~+/-]++(?:\.[\w~+/-]++)*+=*+"
+_SCHEME = r"(?:[Bb]earer|Basic) "
+_NO_WORD = r"(?=[\w~+/.-]{8})(?=\p{Alpha}{20}|[\p{Alpha}/.-]{0,19}+[\d_+=])"
+_KEY = rf"(?:{KEY_PREFIXES}(?=[\w-]{{16}})|{_SCHEME}{_NO_WORD}){_TOKEN}"
+
+_SIGN = r"(?::=|=>|[=:])[ \t]*+"
+_BARE = r"""[^\s"'`,;]"""
+# After a colon, an ordinary word with more text behind it is taken for prose.
+_PROSE = r":[ \t]*+\p{L}{1,19}+[.,;:!?)]?(?:[ \t]+\S|(?<!\p{L})(?!\S))"
+_ASSIGNED = (
+    r"""(?<=(?i:token|secret|key|pass(?:word|wd|phrase)|pwd)["']? {0,4})"""
+    rf"""(?!==|{_PROSE}){_SIGN}(?:"[^"\n]++(?=")|'[^'\n]++(?=')"""
+    rf"|(?!(?:{_EMAIL}|{_NUMBER})[.)]?(?!{_BARE})){_BARE}+(?<![.)]))"
+)
+_USER = r"://[^\s:/@]*+:"
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+"
+_AFTER_A_LEAD = rf"(?=[=:-])(?:{_USER}[^\s/]+(?=@)|{_KEY_BLOCK}[\w+/=\s]++|{_ASSIGNED})"
+
+VALUE = f"{START}(?:{_EMAIL}|{_KEY}|{_NUMBER})|{_AFTER_A_LEAD}"
+
+
+def values_in(text: Column) -> Column:
+    """The distinct matches of ``VALUE`` in a text."""
+    matches = F.array_distinct(F.regexp_extract_all(text, F.lit(VALUE), 0))
+    return F.when(text.rlike("[0-9@=:_-]|A[KS]IA|AIza|eyJ"), matches).otherwise(F.array())
+
+
+def described(match: Column) -> dict[str, Column]:
+    """The ``lead`` that announces a match of ``VALUE``, its ``mention``, kind and gender."""
+    lead = F.regexp_extract(match, f"""^(?:{_USER}|{_SIGN}["']?|{_SCHEME}|{_KEY_BLOCK})""", 0)
+    mention = F.substr(match, F.length(lead) + 1)
+    kind = F.when(lead != "", "credential").when(match.contains("@"), "email")
+    for name, pattern in _NUMBERS.items():
+        kind = kind.when(match.rlike(f"^(?:{pattern})$"), name)
+    kind = kind.otherwise("credential")
+    return {"lead": lead, "mention": mention, "kind": kind, "gender": F.lit(UNKNOWN)}
+
+
+def canonical(mention: Column, kind: Column) -> Column:
+    """The ``value`` of a mention. A phone number has its country code, if that can be told."""
+    digits = F.regexp_replace(mention, r"\(0\)|[^\d+]", "")
+    return (
+        F.when(kind == "phone", F.regexp_replace(digits, r"^1?([1-9]\d{9})$", "+1$1"))
+        .when(kind.isin(*DIGIT_KINDS), digits)
+        .when(kind.isin("email", "ipv6_address"), F.lower(mention))
+        .otherwise(mention)
+    )

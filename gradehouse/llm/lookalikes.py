@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gradehouse.llm.corpus import bind
-from gradehouse.llm.entities import DIGIT_KINDS, NAME_KINDS
+from gradehouse.llm.entities import DIGIT_KINDS, NAME_KINDS, NUMBER_HEAD
 from gradehouse.llm.names import LATIN, OTHER_LETTERS, SCRIPTS, Script
 
 _FORMAT_ATTEMPTS = 8
@@ -34,15 +34,14 @@ def lookalike(kind: Column, gender: Column, value: Column, seed: Column, attempt
     growth = F.greatest(attempt - _FORMAT_ATTEMPTS + 1, F.lit(0))
     grown = F.concat(value, F.repeat(F.lit("0"), growth))
     digits = _scrambled(grown, seed, _NUMBER_ALPHABETS)
-    # The first digit tells a card's network or a number's region, and stays.
-    number = F.overlay(digits, F.left(value, F.lit(1)), 1)
+    number = F.overlay(digits, F.regexp_extract(value, NUMBER_HEAD, 0), 1)
     return (
         F.when(kind.isin(*NAME_KINDS), _name(kind, gender, value, seed, attempt))
         .when(kind == "email", _email(value, seed, growth))
         .when(kind == "ip_address", _ip_address(value, seed, growth))
         .when(kind == "card", bind(number, lambda drawn: _with_checksum_of(value, drawn)))
         .when(kind.isin(*DIGIT_KINDS), number)
-        .when(value.rlike(r"^\p{XDigit}+$"), digits)
+        .when(value.rlike(r"^[\p{XDigit}:]+$"), digits)
         .otherwise(_scrambled(grown, seed, _TEXT_ALPHABETS))
     )
 
@@ -54,7 +53,8 @@ def written_like(mention: Column, kind: Column, value: Column, surrogate: Column
         remaining = F.regexp_count(F.substr(mention, place + 1), F.lit(r"\d"))
         at = F.length(value) - remaining + 1
         replaced = surrogate.substr(at, F.lit(1))
-        return F.when(character.between("0", "9") & (at > 0), replaced).otherwise(character)
+        is_past_head = at > F.length(F.regexp_extract(value, NUMBER_HEAD, 0))
+        return F.when(character.between("0", "9") & is_past_head, replaced).otherwise(character)
 
     def cased(character: Column, place: Column) -> Column:
         return _in_case_of(mention.substr(place + 1, F.lit(1)), character)

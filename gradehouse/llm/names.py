@@ -14,6 +14,30 @@ TITLES = {
     UNKNOWN: "Dr Prof Mx",
 }
 
+# Patterns for what is written just before a name, in any case, and just after one.
+INTRODUCTIONS = (
+    *("name(?: is|d|(?=:))", "i am", "i'm", "dear", "hello", "hi", "attn", "contact", "signed"),
+    *("(?:signed|written|posted|reviewed) by", "(?:from|to|cc|author)(?=:)", "spoke (?:to|with)"),
+    *("regards", "sincerely", "thanks", "patient", "colleague", "friend", "neighbou?r"),
+    *("wife", "husband", "mother", "father", "son", "daughter", "sister", "brother"),
+    *("m'appelle", "me llamo", "ich heiße", "nama saya", "меня зовут"),
+)
+SEQUELS = (
+    *(" (?:said|says|wrote|writes|asked|told|replied|explained|sagte|dijo|a dit)", " was born"),
+    *(r"(?:, | \()(?:born|aged)", r", \d\d,", " <"),
+)
+
+# Small words inside a name, which stay as they are.
+PARTICLES = "al bin binti da de del della der di dos du el la le van von"
+
+# Words that are often capitalised beside a name but are no part of it.
+NEVER_NAMES = """
+    a about after all also an and are as ask at before but by call for from had has he her his i if
+    in is it later my no not of on or our please she so that the their then they this to today
+    tomorrow was we were when with yesterday you your
+    monday tuesday wednesday thursday friday saturday sunday ceo jr md phd
+"""
+
 
 @dataclass(frozen=True)
 class Script:
@@ -38,12 +62,20 @@ LATIN = Script(
     rare_vowels="àáâäèéêëìíîïòóôöùúûü",
     consonants="bcdfghklmnprstvz",
     given_names={
-        FEMALE: """Alice Anna Barbara Carmen Claire Dewi Elena Elizabeth Emily Emma Fatima Hannah
-            Isabel Jane Jennifer Jessica Julia Laura Linda Lucia Maria Marie Mary Olivia Patricia
-            Priya Sarah Siti Sofia Susan""",
-        MALE: """Ahmed Andrew Antonio Budi Carlos Charles Daniel David Hans Jacques James Javier
-            John Jose Joseph Juan Klaus Luis Matthew Michael Miguel Mohammed Paul Peter Pierre
-            Richard Robert Stefan Thomas William""",
+        FEMALE: """Aisha Alice Amanda Amy Ana Andrea Angela Anna Anne Ashley Barbara Camille Carmen
+            Carol Caroline Catherine Charlotte Christine Claire Claudia Deborah Dewi Diana Elena
+            Elizabeth Emily Emma Eva Fatima Francesca Giulia Hannah Helen Ingrid Isabel Isabelle
+            Jane Jennifer Jessica Julia Julie Karen Kate Katherine Kimberly Laura Lauren Linda Lisa
+            Lucia Lucy Margaret Maria Marie Marta Mary Melissa Michelle Monika Nancy Natalie Nicole
+            Olga Olivia Patricia Priya Putri Rachel Rebecca Ruth Sandra Sara Sarah Siti Sofia Sophie
+            Stephanie Susan Ursula Yuki""",
+        MALE: """Adam Agus Ahmed Alejandro Alexander Ali Andreas Andrew Anthony Antonio Benjamin
+            Brian Budi Carlos Charles Chris Christopher Daniel David Diego Donald Edward Eric
+            Francisco Gary George Giuseppe Hans Hassan Henry Hiroshi Ivan Jack Jacob Jacques James
+            Jason Javier Jeffrey John Jonathan Jorge Jose José Joseph Joshua Juan Kenneth Kevin
+            Klaus Luca Luis Manuel Marco Martin Matthew Michael Miguel Mohammed Muhammad Nicholas
+            Omar Pablo Patrick Paul Pedro Peter Pierre Rahul Richard Robert Ryan Samuel Stefan
+            Stephen Steven Thomas Timothy Tom William""",
     },
     given_endings={FEMALE: "ina", MALE: "o", UNKNOWN: "is"},
     family_endings={FEMALE: "er", MALE: "er", UNKNOWN: "er"},

@@ -7,70 +7,80 @@ an address on every page costs one row there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradehouse.llm.corpus import ROW_KEY, Steps, boxed, row_key
-from gradehouse.llm.entities import ENTITY, NAME_KINDS, mention_pattern, mentions
+from gradehouse.llm.corpus import ROW_KEY, Steps, bind, boxed, join_few, row_key
+from gradehouse.llm.entities import ENTITY, NAME_KINDS, VALUE, canonical, described, values_in
 from gradehouse.llm.lookalikes import lookalike, written_like
+from gradehouse.llm.people import NAME_WORD, name_parts, phrases_in
 from gradehouse.operators.salting import join_evenly
 
+# Everything that an edit can be about. It is the same for every text, however many names that has.
+_TOKEN = f"{VALUE}|{NAME_WORD}"
+
 _MAX_PASSES = 24
 _ATTEMPTS_PER_PASS = 4
 
 
-def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
-    """``docs`` with surrogates in ``text`` for what :mod:`gradehouse.llm.entities` detects.
+def replace_personal_data(
+    docs: DataFrame, key: str | None = None, given_names: DataFrame | None = None
+) -> DataFrame:
+    """``docs`` with surrogates in ``text`` for all personal data that is detected.
 
-    That is names, e-mail and IPv4 addresses, phone, card and social security numbers, and tokens
-    assigned to a credential. All rows stay, also repeated ones and those with a null id, and a
-    text without personal data, or a null one, is unchanged.
+    That is e-mail and IP addresses, phone, card, account and social security numbers, credentials,
+    and names as :mod:`gradehouse.llm.people` finds them, with the ``name`` and ``gender`` of any
+    ``given_names``. A name's words are replaced wherever they stand in that text; initials stay.
+    All rows stay, also repeated ones and those with a null id, and a text without personal data,
+    or a null one, is unchanged. A very long text takes about linear time, whatever it holds.
 
     Surrogates are drawn from ``key``, which shows in query plans. Without one, it is derived from
     all detected values: reruns then agree, and only who has all those values can work it out.
     """
-    row = F.col("row").withField("text", _rewritten(F.col("row.text"), F.col("edits")))
-    return _with_edits(docs, key).select(row.alias("row")).select("row.*")
+    row = F.col("row").withField("text", _rewritten())
+    return _with_edits(docs, key, given_names).select(row.alias("row")).select("row.*")
 
 
-def surrogate_report(docs: DataFrame, key: str | None = None) -> DataFrame:
+def surrogate_report(
+    docs: DataFrame, key: str | None = None, given_names: DataFrame | None = None
+) -> DataFrame:
     """Like :func:`replace_personal_data`, but only ``doc_id``, ``text`` and what was put in.
 
     ``replaced`` lists the ``kind`` and ``surrogate`` of each mention in order, and no original.
     """
-    replaced = F.transform("edits", lambda edit: edit.dropFields("place", "name"))
-    return _with_edits(docs.select("doc_id", "text"), key).select(
-        "row.doc_id",
-        _rewritten(F.col("row.text"), F.col("edits")).alias("text"),
-        F.coalesce(replaced, F.array()).alias("replaced"),
+    replaced = F.transform(F.array_compact("edits"), lambda edit: edit.dropFields("token", "lead"))
+    return _with_edits(docs.select("doc_id", "text"), key, given_names).select(
+        "row.doc_id", _rewritten().alias("text"), F.coalesce(replaced, F.array()).alias("replaced")
     )
 
 
-def _with_edits(docs: DataFrame, key: str | None) -> DataFrame:
-    """The boxed documents with their ``edits`` in order, or with null."""
-    each = F.posexplode(mentions(F.col("text"))).alias("place", "found")
+def _with_edits(docs: DataFrame, key: str | None, given_names: DataFrame | None) -> DataFrame:
+    """The boxed documents. Those that change have their ``tokens``, and ``edits`` to match."""
+    text, match, kind = F.col("text"), F.col("match"), F.col("kind")
+    lists = F.array(values_in(text), phrases_in(text))
     with Steps(docs.sparkSession) as step:
-        found = docs.select(*row_key(), "text").select(*ROW_KEY, each)
-        found = step(found.select(*ROW_KEY, "place", "found.*"))
-        entities = step(found.groupBy(*ENTITY).count())
+        found = docs.select(*row_key(), "text").select(*ROW_KEY, F.posexplode(lists))
+        found = step(found.select(*ROW_KEY, "pos", F.explode("col").alias("match")))
+        values = step(found.where("pos = 0").drop("pos").withColumns(described(match)))
+        values = values.withColumn("value", canonical(F.col("mention"), kind))
+        names = step(name_parts(step, found.where("pos = 1").drop("pos"), given_names))
+        as_written = {"lead": F.lit(""), **dict.fromkeys(["match", "mention"], F.col("value"))}
+        mentions = values.unionByName(names.withColumns(as_written))
+
+        entities = step(mentions.groupBy(*ENTITY).count())
         surrogates = _assign(step, entities.drop("count"), key or _derived_key(entities))
+        written = written_like(F.col("mention"), kind, F.col("value"), F.col("surrogate"))
+        token = _spelt_alike(match).alias("token")
+        edit = F.struct(token, "lead", kind, written.alias("surrogate"))
+        edits = join_evenly(mentions, surrogates, ENTITY, "inner", entities).groupBy(*ROW_KEY)
+        edits = step.keep(edits.agg(F.collect_set(edit).alias("edits")), "surrogates")
 
-        kind, mention = F.col("kind"), F.col("mention")
-        edit = F.struct(
-            "place",
-            F.when(kind.isin(*NAME_KINDS), mention).alias("name"),
-            kind,
-            written_like(mention, kind, F.col("value"), F.col("surrogate")).alias("surrogate"),
-        )
-        edits = (
-            join_evenly(found, surrogates, ENTITY, "inner", entities)
-            .groupBy(*ROW_KEY)
-            .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-        )
-        # The edits grow with the corpus, so they are never broadcast, however small their files.
-        return boxed(docs).join(step.keep(edits, "surrogates").hint("merge"), ROW_KEY, "left")
+    tokens = F.when(F.isnotnull("edits"), F.regexp_extract_all("row.text", F.lit(_TOKEN), 0))
+    edited = join_few(boxed(docs), edits).withColumn("tokens", tokens)
+    return edited.withColumn("edits", _looked_up(F.col("tokens"), F.col("edits")))
 
 
 def _derived_key(entities: DataFrame) -> str:
@@ -104,7 +114,44 @@ def _assign(step: Steps, entities: DataFrame, key: str) -> DataFrame:
     raise RuntimeError("The corpus holds so many values of one kind that none is left to use.")
 
 
-def _rewritten(text: Column, edits: Column) -> Column:
-    gaps = F.split(text, mention_pattern(F.array_compact(edits["name"])))
-    pieces = F.zip_with(gaps, edits["surrogate"], lambda gap, new: F.concat_ws("", gap, new))
-    return F.when(edits.isNull(), text).otherwise(F.array_join(pieces, ""))
+def _spelt_alike(token: Column) -> Column:
+    """A hash of a token, which for a plain word is the same in any case."""
+    return F.xxhash64(F.when(token.rlike(r"^[\p{L}\p{M}'-]+$"), F.initcap(token)).otherwise(token))
+
+
+def _looked_up(tokens: Column, edits: Column) -> Column:
+    """Each token's edit or null. A map would be searched in full per token, so this sorts both."""
+
+    def entries(keys: Column, place: Callable[[Column], Column]) -> Column:
+        return F.transform(keys, lambda key, at: F.struct(key.alias("key"), place(at).alias("at")))
+
+    def with_heads(merged: Column) -> Column:
+        def run(start: Column, stop: Column) -> Column:
+            own, head = F.slice(merged, start + 1, stop - start)["at"], merged[start]["at"]
+            return F.transform(own, lambda at: F.struct(at.alias("at"), head.alias("head")))
+
+        def is_new(at: Column) -> Column:
+            return ~F.get(merged, at - 1)["key"].eqNullSafe(F.get(merged, at)["key"])
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(merged) - 1), is_new)
+        stops = F.filter(F.sequence(F.lit(1), F.size(merged)), is_new)
+        return F.flatten(F.zip_with(starts, stops, run))
+
+    # An edit has a negative place, so it heads the run of the tokens that it is about.
+    asked = entries(F.transform(tokens, _spelt_alike), lambda at: at)
+    merged = F.sort_array(F.concat(asked, entries(edits["token"], lambda at: -1 - at)))
+    answers = F.filter(F.sort_array(bind(merged, with_heads)), lambda each: each["at"] >= 0)
+    found = F.transform(answers["head"], lambda head: F.get(edits, -1 - head))
+    return F.when(edits.isNotNull(), found)
+
+
+def _rewritten() -> Column:
+    def replacement(token: Column, edit: Column) -> Column:
+        is_in_capitals = edit["kind"].isin(*NAME_KINDS) & (token == F.upper(token))
+        surrogate = F.when(is_in_capitals, F.upper(edit["surrogate"])).otherwise(edit["surrogate"])
+        return F.coalesce(F.concat(edit["lead"], surrogate), token)
+
+    text = F.col("row.text")
+    gaps, replacements = F.split(text, _TOKEN), F.zip_with("tokens", "edits", replacement)
+    pieces = F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.when(F.isnull("edits"), text).otherwise(F.array_join(pieces, ""))
