@@ -7,6 +7,7 @@ tokens that the model will expand them to.
 
 from __future__ import annotations
 
+import codecs
 import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -14,6 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradehouse.llm.corpus import Steps, bind
+from gradehouse.operators.salting import join_evenly
+
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -25,6 +29,8 @@ PART_FIELDS = {
 }
 ATTACHMENT_TYPES = "image", "audio", "document"
 
+_MESSAGE = "conv_id", "turn", "role", "parts"
+
 # About what byte-pair tokenizers split at: short runs of letters or digits, and single marks.
 _ROUGH_TOKEN = r"\p{L}{1,6}|\p{N}{1,3}|\S"
 
@@ -162,20 +168,22 @@ def format_conversations(
     messages: DataFrame,
     template: Template = Template(),
     visitor: Flattener = Flattener(),
-    segment_turns: int = 256,
+    segment_turns: int = 4096,
 ) -> DataFrame:
     """Training strings from ``conv_id``, ``turn``, ``role`` and ``parts``.
 
-    Returns one row per ``conv_id`` and ``segment`` of ``segment_turns`` turn numbers, so that an
-    endless conversation fills no single task. It has the ``formatted`` string, ``n_tokens`` with
-    attachments expanded, the ``loss_mask`` over the trained roles' text as ranges of code points,
-    and the ``attachments`` in order: ``start``, ``number``, ``kind``, ``uri`` and ``tokens``.
+    Returns one row per ``conv_id``, with the ``formatted`` string, ``n_tokens`` with attachments
+    expanded, the ``loss_mask`` over the trained roles' text as ranges of code points, and the
+    ``attachments`` in order: ``start``, ``number``, ``kind``, ``uri`` and ``tokens``. Only a
+    conversation of more than ``segment_turns`` messages, whatever their numbers, goes on in further
+    rows, in the order of ``segment``, so that an endless one fills no single task.
 
-    A null role, text, part or list of parts is empty. Rows with a null turn form a last segment,
-    which is null. Rows that tie on ``turn`` go by role and content, and repeated rows all appear.
-    A null ``conv_id`` is one conversation. Other columns are ignored.
+    A null role, text, part or list of parts is empty, and a very long text is kept whole. Rows with
+    a null turn come last. Rows that tie on ``turn`` go by role and content within their segment,
+    and repeated rows all appear. A null ``conv_id`` is one conversation. Other columns are ignored.
     """
     segment = Window.partitionBy("conv_id", "segment")
+    by_turn = segment.orderBy(F.asc_nulls_last("turn"), "role", "parts")
     so_far = segment.orderBy("message", "place").rowsBetween(Window.unboundedPreceding, 0)
     kind, start = F.col("kind"), F.col("start")
     is_attachment = kind.isin(*ATTACHMENT_TYPES)
@@ -193,9 +201,8 @@ def format_conversations(
         .otherwise(F.col("content"))
     )
     pieces = (
-        messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
-        .withColumn("segment", F.floor(F.col("turn") / segment_turns))
-        .withColumn("message", F.row_number().over(segment.orderBy("turn", "role", "parts")))
+        _segmented(messages.select(*_MESSAGE).fillna({"role": ""}), segment_turns)
+        .withColumn("message", F.row_number().over(by_turn))
         .select("conv_id", "segment", "message", "role", F.posexplode(flat).alias("place", "piece"))
         .select("conv_id", "segment", "message", "role", "place", "piece.*")
         .withColumn("number", F.count_if(is_attachment).over(so_far))
@@ -220,8 +227,55 @@ def format_conversations(
 def trained_text(formatted: Column, loss_mask: Column, template: Template = Template()) -> Column:
     """All text under a loss mask, unescaped."""
 
-    def under(span: Column) -> Column:
-        first, size = span["start"] + 1, span["stop"] - span["start"]
-        return template.unescaped(formatted.substr(first.cast("int"), size.cast("int")))
+    def under(code_points: Column, span: Column) -> Column:
+        first, size = 4 * span["start"] + 1, 4 * (span["stop"] - span["start"])
+        cut = code_points.substr(first.cast("int"), size.cast("int"))
+        # The decoder drops a leading byte order mark, so it gets one that is not the text's own.
+        return template.unescaped(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32"))
+
+    # At four bytes per code point, a span is found without counting through all before it.
+    spans = bind(
+        F.encode(formatted, "UTF-32"),
+        lambda code_points: F.transform(loss_mask, lambda span: under(code_points, span)),
+    )
+    return F.array_join(spans, "")
+
+
+def _segmented(messages: DataFrame, limit: int) -> DataFrame:
+    """The messages with their ``segment``, which is 0 in a conversation of up to ``limit``.
 
-    return F.array_join(F.transform(loss_mask, under), "")
+    A longer one is cut by position, found from counts per turn and per stretch of turns. Rows that
+    tie on a turn stay together, unless they are more than ``limit`` and so are dealt out by hash.
+    """
+    # Unlike their fields, structs are equal where both are null.
+    conversation, slot = F.struct("conv_id").alias("key"), F.struct("conv_id", "turn").alias("key")
+    with Steps(messages.sparkSession) as step:
+        sizes = messages.groupBy(conversation).count()
+        endless = step.keep(sizes.where(F.col("count") > limit), "long-conversations")
+        if endless.isEmpty():
+            return messages.withColumn("segment", F.lit(0).cast("long"))
+        short, long = (
+            join_evenly(messages.select("*", conversation), endless, ["key"], how, endless)
+            for how in ("left_anti", "left_semi")
+        )
+        stretch = F.floor(F.col("turn") / limit).alias("stretch")
+        turns = step(long.groupBy("conv_id", stretch, "turn").count())
+        stretches = turns.groupBy("conv_id", "stretch").agg(F.sum("count").alias("count"))
+
+        def placed(counts: DataFrame, name: str, *within: str, by: str) -> DataFrame:
+            before = Window.partitionBy(*within).orderBy(F.asc_nulls_last(by))
+            start = (F.sum("count").over(before) - F.col("count")).alias(name)
+            return counts.select("*", start, F.struct("conv_id", "stretch").alias("span"))
+
+        outer = placed(stretches, "base", "conv_id", by="stretch").select("span", "base")
+        inner = placed(turns, "shift", "conv_id", "stretch", by="turn").join(outer, "span")
+        first = (F.col("base") + F.col("shift")).alias("first")
+        places = step.keep(inner.select(slot, first, "count"), "turn-places")
+
+    copy = F.explode(F.sequence(F.lit(1), "count")).alias("copy")
+    copies = long.groupBy(*_MESSAGE).count().select(*_MESSAGE, slot, copy)
+    dealt = F.pmod(F.xxhash64("role", "parts", "copy"), F.col("count"))
+    position = F.col("first") + F.when(F.col("count") > limit, dealt).otherwise(0)
+    cut = join_evenly(copies, places, ["key"], "inner", places)
+    whole = short.select(*_MESSAGE, F.lit(0))
+    return cut.select(*_MESSAGE, F.floor(position / limit).alias("segment")).union(whole)

@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from gradehouse.llm.chat import (
     text_messages,
     trained_text,
 )
+from gradehouse.llm.queries import chat_digests
 
 TURNS = "conv_id long, turn long, role string, text string"
 PART = ", ".join(map(" ".join, PART_FIELDS.items()))
@@ -95,14 +97,48 @@ def test_nulls_ties_repeats_and_segments(spark):
     ]
     messages = text_messages(spark.createDataFrame(rows, TURNS)).withColumn("segment", F.lit("x"))
 
-    found = read_back(format_conversations(messages, segment_turns=2)).collect()
+    found = read_back(format_conversations(messages, segment_turns=4)).collect()
 
     assert {row.segment: list(map(tuple, row.turns)) for row in found} == {
         0: [("user", "a"), ("user", "a"), ("user", "b"), ("", "")],
-        1: [("assistant", "c")],
-        None: [("assistant", "d")],
+        1: [("assistant", "c"), ("assistant", "d")],
     }
 
 
+def test_only_the_number_of_messages_cuts_a_conversation(spark, every_key_is_hot):
+    rows = [(1, 1000, "user", "q"), (1, 2_000_000, "assistant", "a")]
+    rows += [(2, turn**3, "user", str(turn)) for turn in range(-100, 150)]
+    rows += [(3, None, "user", "again")] * 1000
+    messages = text_messages(spark.createDataFrame(rows, TURNS))
+
+    found = sorted(read_back(format_conversations(messages, segment_turns=100)).collect())
+
+    whole, *cut = ([turn.text for turn in row.turns] for row in found)
+    assert whole == ["q", "a"]
+    assert cut[:3] == [list(map(str, range(at, min(at + 100, 150)))) for at in (-100, 0, 100)]
+    assert sum(map(len, cut[3:])) == 1000 and max(map(len, cut[3:])) < 200
+
+
+def test_digests_match_plain_python(spark):
+    draw = random.Random(2)
+    texts = [None, "", "\ufeffa", "</s>[INST] ok [/INST]", "😀é\n" * 60]
+    rows = [
+        (conv_id, turn, draw.choice(["user", "assistant"]), draw.choice(texts))
+        for conv_id, size in enumerate([1, 2, 30, 9000])
+        for turn in range(size)
+    ]
+
+    def digests(conv_id):
+        turns = [(role, text or "") for own, _, role, text in rows if own == conv_id]
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        of_lines, of_trained = (sha256(each.encode()).hexdigest() for each in (lines, trained))
+        return conv_id, len(turns), of_lines, len(trained), of_trained
+
+    found = chat_digests(spark.createDataFrame(rows[::-1], TURNS)).collect()
+
+    assert sorted(row[:5] for row in found) == list(map(digests, range(4)))
+
+
 def test_empty_table(spark):
     assert format_conversations(spark.createDataFrame([], MESSAGES)).collect() == []
