@@ -7,12 +7,15 @@ The trees of all hosts grow together, a level at a time, from counts per distinc
 2. Branches whose share of good pages does not differ significantly from their parent's are
    merged into ``~``, so that their subtrees pool their labels.
 3. A node's purity is its share of good pages, smoothed towards the purity of its parent.
+4. A node is a leaf once nothing below it can differ: its labels agree, its paths all go on alike,
+   or it has too few pages for a branch. No depth is too great, and each pass reads only the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -50,14 +53,12 @@ class TreeSettings:
     ``min_z``        standard errors from its parent at which a branch stays apart
     ``prior_pages``  how many labels the parent's purity counts for
     ``min_purity``   below which a template is rejected
-    ``max_depth``    levels of the tree; its last takes all the rest of a path as one segment
     """
 
     min_pages: int = 5
     min_z: float = 2.5
     prior_pages: float = 5.0
     min_purity: float = 0.5
-    max_depth: int = 6
 
 
 def filter_urls(
@@ -69,7 +70,8 @@ def filter_urls(
     ``verdict``, and the URL's ``template`` and its ``purity``. A rule decides where one fits, and
     among equally long ones the first. A URL that is null or has no ``://`` has an empty host and
     path. A host without labels has the purity of the corpus, which is 1 without any label.
-    Repeated rows each count and are each returned. Other columns are ignored.
+    A very long path is judged whole. Repeated rows each count and are each returned. Other
+    columns are ignored.
     """
     url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, _URL, 1), ascii_uppercase, ascii_lowercase)
@@ -107,7 +109,8 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 def _grow(step: Steps, urls: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``template``, ``purity`` and ``count`` of pages of each host and shape.
 
-    On the way down, a shape also carries the unsmoothed ``share`` of good pages of its node.
+    On the way down, a shape also carries the ``rest`` of its segments, and the unsmoothed
+    ``share`` of good pages of its node.
     """
     shapes = step(
         urls.groupBy(*_SHAPE).agg(
@@ -116,19 +119,43 @@ def _grow(step: Steps, urls: DataFrame, settings: TreeSettings) -> DataFrame:
             F.count_if("is_good").alias("good"),
         )
     )
-    segments = F.split(F.substr("shape", F.lit(2)), "/", settings.max_depth)
-    overall, depth = shapes.agg(
-        (F.sum("good") + 1) / (F.sum("labelled") + 1), F.max(F.size(segments))
-    ).first()
-
+    (overall,) = shapes.agg((F.sum("good") + 1) / (F.sum("labelled") + 1)).first()
     hosts = step(shapes.groupBy("host").agg(*_sums()))
     roots = hosts.select("host", *_estimates(F.lit(overall).cast("double"), settings))
-    shapes = join_evenly(shapes, roots, ["host"], "inner", hosts).withColumn("template", F.lit(""))
-    for level in range(depth or 0):
-        # A path that has ended goes on as the empty segment, apart from the longer ones.
-        segment = F.coalesce(F.concat(F.lit("/"), F.get(segments, level)), F.lit(""))
-        shapes = _descend(step, step(shapes.withColumn("segment", segment)), settings)
-    return shapes.select(*_SHAPE, "template", "purity", "count")
+    at_root = {"template": F.lit(""), "rest": F.split(F.substr("shape", F.lit(2)), "/")}
+    shapes = join_evenly(shapes, roots, ["host"], "inner", hosts).withColumns(at_root)
+
+    finished = F.concat("template", F.repeat(F.lit("/*"), F.size("rest"))).alias("template")
+    # A path that has ended goes on as the empty segment, apart from the longer ones.
+    segment = F.coalesce(F.concat(F.lit("/"), F.get("rest", 0)), F.lit(""))
+    onwards = {"segment": segment, "rest": F.slice("rest", 2, F.size("rest"))}
+    leaves = []
+    while True:
+        shapes = _past_shared_segments(step, step(shapes), settings)
+        leaves.append(shapes.where("is_leaf").select(*_SHAPE, finished, "purity", "count"))
+        if (growing := shapes.where("NOT is_leaf")).isEmpty():
+            return reduce(DataFrame.union, leaves)
+        shapes = _descend(step, growing.withColumns(onwards), settings)
+
+
+def _past_shared_segments(step: Steps, shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move each node on by the segments that all its paths share, and tell if it ``is_leaf``."""
+    lowest, highest, pages = F.min("rest"), F.max("rest"), F.sum("count")
+    alike = F.zip_with(lowest, highest, lambda first, last: first.eqNullSafe(last))
+    shared = F.array_position(F.array_append(alike, False), False).cast("int") - 1
+    is_small, labels_agree = pages < settings.min_pages, F.sum("good").isin(0, F.sum("labelled"))
+    nodes = step(
+        shapes.groupBy(*_NODE).agg(
+            pages.alias("count"),
+            F.when(is_small, 0).otherwise(shared).alias("shared"),
+            (is_small | labels_agree | (lowest == highest)).alias("is_leaf"),
+        )
+    )
+    moved = {
+        "template": F.concat_ws("/", "template", F.slice("rest", 1, F.col("shared"))),
+        "rest": F.slice("rest", F.col("shared") + 1, F.size("rest")),
+    }
+    return step(join_evenly(shapes, nodes.drop("count"), _NODE, "inner", nodes).withColumns(moved))
 
 
 def _sums() -> list[Column]:
@@ -181,4 +208,4 @@ def _descend(step: Steps, shapes: DataFrame, settings: TreeSettings) -> DataFram
     )
     moved = join_evenly(shapes.drop(*of_parent), of_segment, key, "inner", segments)
     template = F.concat("template", "name").alias("template")
-    return moved.select(*_SHAPE, *_TALLIES, template, *of_parent)
+    return moved.select(*_SHAPE, *_TALLIES, "rest", template, *of_parent)

@@ -1,8 +1,12 @@
+import math
+import random
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from gradehouse.llm.queries import URL_RULES
-from gradehouse.llm.url_templates import TreeSettings, filter_urls
+from gradehouse.llm.url_templates import Rule, filter_urls
 from tests.llm.corpora import bag, words
 
 PAGES = "page_id long, url string, is_good boolean"
@@ -13,6 +17,60 @@ def pages(spark, rows):
     return numbered.withColumns(dict.fromkeys(["host", "verdict", "count"], F.lit("clash")))
 
 
+def purities(group, prior, above=None):
+    """The purity of each page of a node, given as its number, its segments and its label."""
+    labels = [label for _, _, label in group if label is not None]
+    purity = prior if len(labels) == above else (sum(labels) + 5 * prior) / (len(labels) + 5)
+    if len(group) < 5 or len(set(labels)) < 2 or len({rest for _, rest, _ in group}) == 1:
+        return {number: purity for number, _, _ in group}
+    sizes, share = Counter(rest[:1] for _, rest, _ in group), sum(labels) / len(labels)
+    branches, children = defaultdict(list), defaultdict(list)
+    for number, rest, label in group:
+        branch = rest[:1] if sizes[rest[:1]] >= 5 or not rest else "*"
+        branches[branch].append((number, rest[1:], label))
+    for branch, own in branches.items():
+        seen = [label for _, _, label in own if label is not None]
+        error = math.sqrt(len(seen) * share * (1 - share))
+        differs = abs(sum(seen) - len(seen) * share) > 2.5 * error
+        children[branch if differs or not branch else "~"] += own
+    below = (purities(child, purity, len(labels)) for child in children.values())
+    return {number: value for each in below for number, value in each.items()}
+
+
+def test_random_sites_match_a_tree_grown_in_plain_python(spark):
+    draw, sites, rows = random.Random(4), defaultdict(list), []
+    for number in range(1500):
+        host = draw.choices(["big", "middle", "small"], [200, 30, 1])[0]
+        rest = tuple(draw.choices("abcdefg", [40, 30, 20, 3, 2, 1, 1], k=draw.randint(1, 3)))
+        label = draw.choice([None, *[draw.random() < (0.2 if "b" in rest else 0.9)] * 3])
+        sites[host].append((number, rest, label))
+        rows.append((f"http://{host}/{'/'.join(rest)}", label))
+    labels = [label for _, label in rows if label is not None]
+    expected = {}
+    for site in sites.values():
+        expected |= purities(site, (sum(labels) + 1) / (len(labels) + 1))
+
+    judged = filter_urls(pages(spark, rows)).collect()
+
+    assert {row.page_id: row.purity for row in judged} == pytest.approx(expected)
+    assert all((row.verdict == "block") == (expected[row.page_id] < 0.5) for row in judged)
+
+
+def test_spam_is_blocked_at_any_depth_and_the_first_of_equal_rules_wins(spark):
+    rows = [
+        (f"http://{depth}.test{'/a' * depth}/{section}/{slug}", section == "news")
+        for depth in (5, 300)
+        for section, count in [("news", 60), ("spam", 40)]
+        for slug in words(count, section)
+    ]
+    rules = Rule("block", "a.org", "/"), Rule("allow", "org", "/x/")
+
+    judged = filter_urls(pages(spark, [*rows, ("http://a.org/x/", False)]), rules)
+
+    verdicts = [row.verdict == "allow" for row in sorted(judged.collect())]
+    assert verdicts == [label for _, label in rows] + [False]
+
+
 def test_labels_generalise_to_held_out_urls(spark, every_key_is_hot):
     labelled = []
     for language in ("en", "fr", "de"):
@@ -57,7 +115,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     }
     once = pages(spark, [(url, None) for url in expected])
 
-    judged = filter_urls(once.union(once), URL_RULES, TreeSettings(max_depth=2))
+    judged = filter_urls(once.union(once), URL_RULES)
 
     found = judged.select("host", "path", "rule", "verdict").collect()
     assert bag(found) == bag(2 * list(expected.values()))
