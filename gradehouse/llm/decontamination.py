@@ -13,23 +13,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.llm import arrays
 from gradehouse.llm.arrays import SPANS, Words
-from gradehouse.llm.corpus import ROW_KEY, Steps, boxed, row_key, texts
+from gradehouse.llm.corpus import ROW_KEY, Steps, row_key, texts
 from gradehouse.llm.suffix_search import END, SuffixIndex
 
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
 
-_HITS = f"doc_id long, doc long, version long, n_words long, hits {SPANS}, items array<string>"
+_HITS = (
+    f"doc_id long, doc long, version long, n_words long, hits {SPANS}, items array<string>,"
+    " longest_words long, longest_start long"
+)
 _LONGEST = "item_id string, item_start long, n_words long, doc_id long, doc_start long"
 
 
@@ -40,7 +44,9 @@ def find_contamination(
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_words``, the maximal ``hits`` as ranges
     of word positions, ``n_hit`` words in them, the sorted ids of the quoted ``items``, and
-    ``contaminated``. Null and repeated ids are judged as any other.
+    ``contaminated``. Of the verbatim matches with any item that start at such a window, the first
+    longest has ``longest_words``, or 0, from the word ``longest_start``. Null and repeated ids are
+    judged as any other, and a very long text is searched whole.
     """
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit.stop - hit.start)
     return _hits(docs, benchmark, window, block_bytes).select(
@@ -50,15 +56,29 @@ def find_contamination(
         n_hit.alias("n_hit"),
         "items",
         (F.size("hits") > 0).alias("contaminated"),
+        "longest_words",
+        "longest_start",
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, *, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_contamination` finds nothing."""
-    affected = _hits(docs, benchmark, window, block_bytes).where(F.size("hits") > 0)
-    return boxed(docs).join(affected.select(*ROW_KEY), ROW_KEY, "left_anti").select("row.*")
+    """The rows of ``docs`` in which :func:`find_contamination` finds nothing, with no shuffle."""
+    if window < 1:
+        raise ValueError("window must be at least 1")
+
+    def without_quotations(rows: DataFrame, block: Broadcast) -> DataFrame:
+        @F.arrow_udf("boolean")
+        def quotes_an_item(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tests = _Tests(block.value)
+            keyed = (pa.record_batch({"text": batch}) for batch in batches)
+            for batch in arrays.slices(keyed, SHARD_BYTES):
+                yield pa.array(_Shard(batch, tests).is_hit(window))
+
+        return rows.where(~quotes_an_item(F.coalesce("text", F.lit(""))))
+
+    return reduce(without_quotations, _blocks(benchmark, block_bytes), docs)
 
 
 def longest_matches(
@@ -97,17 +117,20 @@ def _combined(passes: list[DataFrame]) -> DataFrame:
     """The rows of one pass, with the hits and items of all passes."""
     affected = reduce(DataFrame.union, passes).where(F.size("hits") > 0)
     words = F.flatten(F.transform("hits", lambda hit: F.sequence(hit.start, hit.stop - 1)))
+    earliest_longest = F.struct(-F.col("longest_words"), "longest_start")
     per_row = affected.groupBy(*ROW_KEY).agg(
         F.sort_array(F.flatten(F.collect_set(words))).alias("words"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        F.max("longest_words").alias("longest_words"),
+        F.min_by("longest_start", earliest_longest).alias("longest_start"),
     )
     following = F.transform("words", lambda word: word + 1)
     hits = F.arrays_zip(
         F.array_except("words", following).alias("start"),
         F.array_except(following, "words").alias("stop"),
     )
-    rows = passes[0].drop("hits", "items").join(per_row, ROW_KEY, "left")
-    return rows.withColumns(
+    rows = passes[0].select("doc_id", *ROW_KEY, "n_words").join(per_row, ROW_KEY, "left")
+    return rows.fillna({"longest_words": 0}).withColumns(
         {"hits": F.coalesce(hits, F.array()), "items": F.coalesce("items", F.array())}
     ).drop("words")
 
@@ -121,25 +144,29 @@ def _search(
     schema: str,
 ) -> list[DataFrame]:
     """What ``report`` makes of every shard, as one written table per block of the benchmark."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").fillna("").distinct()
-    (size,) = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()
-    blocks = max(1, math.ceil((size or 0) / block_bytes))
     keyed = texts(docs).select("doc_id", *row_key(), "text")
 
-    def one_pass(number: int) -> DataFrame:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        shared = docs.sparkSession.sparkContext.broadcast(block.toArrow())
-
+    def one_pass(block: Broadcast) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tests = _Tests(shared.value)
+            tests = _Tests(block.value)
             for batch in arrays.slices(batches, SHARD_BYTES):
-                yield report(_Shard(batch, tests))
+                yield report(_Shard(batch.sort_by("doc_id", null_placement="at_start"), tests))
 
         found = step(keyed.mapInArrow(search, schema))
-        shared.unpersist()
+        block.unpersist()
         return found
 
-    return [one_pass(number) for number in range(blocks)]
+    return list(map(one_pass, _blocks(benchmark, block_bytes)))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """The benchmark's distinct rows, in shares of about ``block_bytes`` that tasks can read."""
+    items = benchmark.select(F.col("item_id").cast("string"), "text").fillna("").distinct()
+    (size,) = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()
+    blocks = max(1, math.ceil((size or 0) / block_bytes))
+    for number in range(blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
+        yield benchmark.sparkSession.sparkContext.broadcast(block.toArrow())
 
 
 def _words(batch: pa.Array | pa.ChunkedArray) -> Words:
@@ -163,6 +190,10 @@ class _Tests:
         self.item_starts = self.starts - bounds[holders]
         self.item_lengths = words.counts[holders]
 
+    @cached_property
+    def index(self) -> SuffixIndex:
+        return SuffixIndex(self.tokens, self.item_lengths.max())
+
     def tokens_of(self, words: Words) -> np.ndarray:
         """A number per word. One that no item has ends every match, as the end of a text does."""
         numbers = pc.index_in(words.hashes(), self._vocabulary).fill_null(END - 1).to_numpy() + 1
@@ -173,11 +204,11 @@ class _Shard:
     """Some documents, their suffix array, and how far each test suffix matches in them."""
 
     def __init__(self, docs: pa.RecordBatch, tests: _Tests):
-        self._docs = docs.sort_by("doc_id", null_placement="at_start")
-        self._tests = tests
+        self._docs, self._tests = docs, tests
         words = _words(self._docs["text"])
         self._bounds = arrays.offsets_of(words.counts + 1)
-        self._index = SuffixIndex(tests.tokens_of(words), tests.item_lengths.max(initial=0))
+        self._tokens = tests.tokens_of(words)
+        self._index = SuffixIndex(self._tokens, tests.item_lengths.max(initial=0))
         remaining = tests.item_lengths - tests.item_starts
         self._matched = self._index.longest(tests.tokens, tests.starts, remaining)
 
@@ -200,22 +231,16 @@ class _Shard:
             }
         )
 
+    def is_hit(self, window: int) -> np.ndarray:
+        places = self._occurrences(window)[2]
+        return np.bincount(self._holders(places), minlength=len(self._docs)) > 0
+
     def hits(self, window: int) -> pa.RecordBatch:
         tests = self._tests
-        lengths = np.minimum(tests.item_lengths, window)
-        suffixes = np.flatnonzero(self._matched >= lengths)
-        lengths = lengths[suffixes]
-        low, high = self._index.ranks(tests.tokens, tests.starts[suffixes], lengths)
-
-        # A phrase's places are listed once, however many items have that phrase.
-        _, firsts, phrase_of, _ = np.unique_all(low * (window + 1) + lengths)
-        counts = (high - low)[firsts]
-        places = self._index.order[arrays.ranges(low[firsts], counts)]
-        starts, stops = arrays.merged(places, places + lengths[firsts].repeat(counts))
-
-        phrases = np.arange(len(firsts)).repeat(counts)
+        suffixes, phrase_of, places, phrases, lengths = self._occurrences(window)
+        starts, stops = arrays.merged(places, places + lengths)
         phrases_of_doc = _sets(self._holders(places), phrases, len(self._docs))
-        items_of_phrase = _sets(phrase_of, tests.items[suffixes], len(firsts))
+        items_of_phrase = _sets(phrase_of, tests.items[suffixes], phrase_of.max(initial=0) + 1)
         items = [
             np.unique(np.concatenate([items_of_phrase[phrase] for phrase in own] or [own]))
             for own in phrases_of_doc
@@ -225,9 +250,40 @@ class _Shard:
             "n_words": np.diff(self._bounds) - 1,
             "hits": arrays.span_lists(starts, stops, self._bounds),
             "items": pa.ListArray.from_arrays(item_bounds, tests.ids.take(np.concatenate(items))),
+            **self._longest_quotations(places),
         }
         return pa.record_batch({name: self._docs[name] for name in ("doc_id", *ROW_KEY)} | found)
 
+    def _occurrences(self, window: int) -> tuple[np.ndarray, ...]:
+        """The suffixes whose windows occur, and each one's phrase; and all places of the phrases.
+
+        A phrase's places are listed once, however many items have it, with the phrase and its size.
+        """
+        tests = self._tests
+        lengths = np.minimum(tests.item_lengths, window)
+        suffixes = np.flatnonzero(self._matched >= lengths)
+        lengths = lengths[suffixes]
+        low, high = self._index.ranks(tests.tokens, tests.starts[suffixes], lengths)
+        _, firsts, phrase_of, _ = np.unique_all(low * (window + 1) + lengths)
+        counts = (high - low)[firsts]
+        places = self._index.order[arrays.ranges(low[firsts], counts)]
+        phrases = np.arange(len(firsts)).repeat(counts)
+        return suffixes, phrase_of, places, phrases, lengths[firsts][phrases]
+
+    def _longest_quotations(self, places: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+        """Follow each place that has a window as far as any item goes on alike."""
+        most, starts = np.zeros((2, len(self._docs)), np.int64)
+        if len(places):
+            ends = np.flatnonzero(self._tokens == END)
+            room = ends[ends.searchsorted(places)] - places
+            lengths = self._tests.index.longest(self._tokens, places, room)
+            holders = self._holders(places)
+            order = np.lexsort((places, -lengths, holders))
+            best = order[arrays.runs(holders[order])[0]]
+            most[holders[best]] = lengths[best]
+            starts[holders[best]] = places[best] - self._bounds[holders[best]]
+        return {"longest_words": most, "longest_start": pa.array(starts, mask=most == 0)}
+
     def _holders(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._bounds, places, "right") - 1
 

@@ -104,12 +104,11 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is benchmark text, and of which items."""
+    """How much of each document is benchmark text, of which items, and its longest quotation."""
     found = find_contamination(read_documents(spark, data_dir), read(spark, data_dir, "benchmark"))
     digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
-    return found.select(
-        "doc_id", "n_words", "n_hit", _count("items", "n_items"), digest, "contaminated"
-    )
+    counts = "doc_id", "n_words", "n_hit", _count("items", "n_items")
+    return found.select(*counts, digest, "contaminated", "longest_words", "longest_start")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +188,6 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         template.turns(formatted), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)
     )
     read_back = F.struct(
-        F.isnull("segment"),
         "segment",
         lines.alias("lines"),
         chat.trained_text(formatted, F.col("loss_mask"), template).alias("trained"),

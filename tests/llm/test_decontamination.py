@@ -1,10 +1,12 @@
 import random
 import re
+from os.path import commonprefix
 
 import pytest
 
 from gradehouse.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from tests.llm.corpora import assert_extra_columns_kept, bag, documents, prose, spans_of, words
+from tests.support.builders import plan_of
 
 
 def split(text):
@@ -12,8 +14,9 @@ def split(text):
 
 
 def brute_force(rows, items, window):
+    suffixes = [split(item)[at:] for _, item in items for at in range(len(split(item)))]
     for doc_id, text in rows:
-        own, hit, ids = split(text), set(), set()
+        own, hit, ids, quotations = split(text), set(), set(), []
         for item_id, item in items:
             item = split(item)
             size = min(window, len(item))
@@ -22,7 +25,10 @@ def brute_force(rows, items, window):
                 if tuple(own[at : at + size]) in phrases:
                     hit.update(range(at, at + size))
                     ids.add("" if item_id is None else str(item_id))
-        yield doc_id, len(own), spans_of(hit), len(hit), sorted(ids), bool(hit)
+                    shared = (commonprefix([own[at:], suffix]) for suffix in suffixes)
+                    quotations.append((-max(map(len, shared)), at))
+        shortfall, start = min(quotations, default=(0, None))
+        yield doc_id, len(own), spans_of(hit), len(hit), sorted(ids), bool(hit), -shortfall, start
 
 
 def benchmark(spark, items):
@@ -41,12 +47,14 @@ def test_random_texts_match_brute_force(spark, block_bytes):
     items = [(number, text(12)) for number in range(5, 17)]
     items += [items[0], (5, text(9)), (None, text(9)), (30, None), (31, "..."), (32, "unknown")]
 
-    found = find_contamination(
-        documents(spark, rows), benchmark(spark, items), 5, block_bytes=block_bytes
-    )
+    arguments = documents(spark, rows), benchmark(spark, items), 5
+
+    found = find_contamination(*arguments, block_bytes=block_bytes)
     found = [(*row[:2], list(map(tuple, row.hits)), *row[3:]) for row in found.collect()]
 
     assert bag(found) == bag(brute_force(rows, items, 5))
+    clean = drop_contaminated(*arguments, block_bytes=block_bytes).select("doc_id")
+    assert bag(clean.collect()) == bag(row[:1] for row in found if not row[2])
 
 
 def test_only_documents_with_ten_words_in_a_row_are_dropped(spark):
@@ -64,6 +72,7 @@ def test_only_documents_with_ten_words_in_a_row_are_dropped(spark):
 
     assert bag(row[:2] for row in clean.collect()) == bag([rows[1], rows[2], rows[4]])
     assert_extra_columns_kept(clean, docs)
+    assert "Exchange" not in plan_of(clean)
 
 
 def test_each_suffix_gets_its_longest_match_over_all_shards(spark):
