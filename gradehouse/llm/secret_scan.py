@@ -15,22 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradehouse.llm.corpus import ROW_KEY, Steps, bind, row_key
+from gradehouse.llm.entities import KEY_PREFIXES
 
 _CONTEXT_CHARS = 48
 _SPARE_ROWS = 100
 
-# Whatever is assigned, and any long token with a digit.
-_ASSIGNMENT = r"""[=:][ \t]{0,4}+["']?"""
+# The password in an address, whatever is assigned, and any long token with a digit.
+_USER, _SIGN = r"://[^\s:/@]*+:", r"[=:][ \t]{0,4}+"
 _TOKEN = r"[\w+/-]"
 _CANDIDATE = (
-    rf"""{_ASSIGNMENT}(?!//)[^\s"'`,;=]{{8,}}+={{0,2}}"""
-    rf"|(?<!{_TOKEN})(?={_TOKEN}{{20}})[A-Za-z_+/-]*+\d{_TOKEN}*+"
+    rf"{_USER}[^\s/]+(?=@)"
+    rf"""|{_SIGN}(?!["']?[\w+:]{{0,24}}+//)(?:"[^"\n]{{8,}}+(?=")|'[^'\n]{{8,}}+(?=')"""
+    rf"""|["']?[^\s"'`,;=]{{8,}}+={{0,2}})"""
+    rf"|(?<!{_TOKEN})(?={_TOKEN}{{16}})[A-Za-z_+/-]*+\d{_TOKEN}*+"
     rf"(?:\.{_TOKEN}{{10,}}+){{0,2}}={{0,2}}"
 )
 
-# How the keys of some widely used services begin.
-_KEY_PREFIXES = r"^(?:AKIA|ASIA|AIza|eyJ|gh[opsu]_|glpat-|sk[-_]|xox[abp]-)"
-
 # Words that identifiers and placeholders are made of.
 _DICTIONARY = """
     access account admin api app auth base build cache change check class client code config
@@ -61,7 +61,8 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     Returns ``doc_id``, ``path`` from the column of that name, the range ``start:stop`` in code
     points, the ``value`` and the text ``before`` and ``after`` it. A null text has no candidates,
-    and rows that repeat in id, path and text give theirs once.
+    and rows that repeat in id, path and text give theirs once. Very long texts and candidates are
+    taken whole, and other columns are ignored.
     """
     origin = (F.col(path) if path else F.lit(None)).cast("string").alias("path")
     docs = docs.select("doc_id", origin, "text").where(F.col("text").rlike("[0-9=:]"))
@@ -82,7 +83,7 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     )
     found = docs.select("*", *row_key()).select("doc_id", "path", *ROW_KEY, F.posexplode(matches))
     found = found.distinct().select("*", "col.*")
-    lead = F.regexp_extract("match", f"^{_ASSIGNMENT}", 0)
+    lead = F.regexp_extract("match", f"""^(?:{_USER}|{_SIGN}["']?)""", 0)
     value = F.substr("match", F.length(lead) + 1)
     stop = F.sum("advance").over(Window.partitionBy(*ROW_KEY).orderBy("pos"))
     return found.select(
@@ -122,7 +123,8 @@ class SecretFilter:
         sample = _lowest_hashes(rows.dropna(subset="is_secret"), max_rows, seed)
         label = F.col("is_secret").cast("double").alias("label")
         with Steps(findings.sparkSession) as step:
-            sample = step(sample.select(label, _vector()))
+            # Written first, so that the features' code is not joined with whatever made the rows.
+            sample = step(step(sample).select(label, _vector()))
             lowest, highest = sample.agg(F.min("label"), F.max("label")).first()
             if lowest == highest:
                 return cls(None) if lowest is None else cls(None, lowest)
@@ -177,7 +179,11 @@ def features() -> dict[str, Column]:
         "capitals": share("[A-Z]"),
         "hex_digits": share(r"\p{XDigit}"),
         "code_marks": share(r"[.()\[\]{}<>]"),
-        "key_prefix": value.rlike(_KEY_PREFIXES),
+        "separators": share("[-:/]"),
+        "spaces": share(" "),
+        "is_quoted": before.rlike("[\"']$"),
+        "is_in_address": before.rlike(f"{_USER}$"),
+        "key_prefix": value.rlike(f"^{KEY_PREFIXES}"),
         "dictionary_coverage": share(f"(?i){'|'.join(longest_first)}"),
         **{f"{name}_path": F.lower(path).rlike(cue) for name, cue in _PATHS.items()},
         **{f"{name}_name": nearest_word.rlike(cue) for name, cue in _CUES.items()},

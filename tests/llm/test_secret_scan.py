@@ -2,6 +2,7 @@
 
 import random
 import string
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,33 @@ def test_candidates_have_their_places_and_context(spark):
         assert own[: row.start].endswith(row.before) and own[row.stop :].startswith(row.after)
 
 
+def test_passphrases_and_passwords_in_addresses_are_candidates(spark):
+    text = "url = 'postgres://admin:S3cr3t@db/app'; phrase: \"correct horse battery\""
+
+    found = find_candidates(documents(spark, [(1, text)])).orderBy("start").collect()
+
+    assert [text[row.start : row.stop] for row in found] == ["S3cr3t", "correct horse battery"]
+
+
+def test_features_match_plain_python_even_for_a_very_long_candidate(spark):
+    rows = [*findings(40, 3), (None, "", TOKEN * 10_000, "", True)]
+    names = "length", "class_changes", "small_steps", "distinct_characters", "digits"
+
+    def plain(value):
+        def kind(mark):
+            return mark.islower(), mark.isupper(), mark.isdigit()
+
+        pairs, size = list(pairwise(value)), len(value)
+        changes = sum(kind(a) != kind(b) for a, b in pairs)
+        steps = sum(abs(ord(a) - ord(b)) <= 1 for a, b in pairs)
+        digits = sum(map(str.isdigit, value))
+        return size, changes / size, steps / size, len(set(value)), digits / size
+
+    found = spark.createDataFrame(rows, FINDINGS).select(*map(features().get, names)).collect()
+
+    assert list(map(tuple, found)) == [pytest.approx(plain(row[2])) for row in rows]
+
+
 def test_a_scan_drops_false_positives_and_leaks_nothing(spark, model):
     rows = [
         (1, f"token = '{TOKEN}'", "src/app.py"),
