@@ -60,7 +60,7 @@ def remove_repeated_passages(
     ``last_level`` to ``window`` saves the levels that only it needs.
 
     Windows are judged on the input. A null text is empty. Rows with equal ids take nothing from
-    each other, and a null id counts as the largest.
+    each other, and a null id counts as the largest. A very long text stays whole in its block.
     """
     if min(window, first_level) < 1:
         raise ValueError("window and first_level must be at least 1")

@@ -68,7 +68,8 @@ def plan_mix(
     source like any other, and one without a positive weight gets nothing.
 
     A null text has size 0, and a document without words is never taken. Null and repeated ids
-    are mixed as any; rows that repeat in id, source and text are rounded as one document.
+    are mixed as any; rows that repeat in id, source and text are rounded as one document. A very
+    long text is taken whole or not at all, so its source may miss its target by half of it.
     """
     plan = _plan(docs, weights, settings).drop(*ROW_KEY)
     return plan.withColumn("taken", F.col("copies") * F.col("size"))

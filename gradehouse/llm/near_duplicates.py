@@ -61,7 +61,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A class holds the documents that chains of near copies connect, and is named by its smallest
     id. Null and blank texts are copies of each other. Rows that share an id may join the classes
-    of their texts. A row with a null id links nothing and has a null class.
+    of their texts. A row with a null id links nothing and has a null class. A very long text is
+    sketched and compared whole.
     """
     return _classes(docs, similarity).select("doc_id", "class_id")
 

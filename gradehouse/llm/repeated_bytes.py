@@ -49,7 +49,8 @@ def remove_repeated_bytes(
     Returns one row per row of ``docs``: ``doc_id``, ``n_bytes`` before the cut, the maximal
     ``removed`` byte ranges and the ``kept`` bytes. These are binary, as a cut may split a
     character. Strings are judged on the input and never cross documents, and no copy is spared.
-    A null text is empty. Ids play no part, so repeated rows remove each other.
+    A null text is empty. Ids play no part, so repeated rows remove each other. A very long text
+    is cut into pieces by one task, and those are then sorted like any others.
 
     One suffix array covers at most ``group_bytes``, and a task builds ``shard_bytes`` at a time.
     """

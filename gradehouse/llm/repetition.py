@@ -54,6 +54,8 @@ def drop_repetitive(docs: DataFrame, rules: RepetitionRules = RepetitionRules())
 def repetition_profile(text: Column, rules: RepetitionRules = RepetitionRules()) -> Column:
     """A struct of counts and verdicts. A null text is an empty one, and fails as too short.
 
+    A very long text is measured whole, in memory that is linear in its length.
+
     ``n_words``, ``word_chars``  words between ASCII white space, and their code points
     ``n_symbols``                markup characters, for rules of the caller's own
     ``n_dup_lines``              lines with a word that equal an earlier line

@@ -9,8 +9,9 @@ import pytest
 
 import corpus_pipeline
 from gradehouse.llm import queries, sql
+from gradehouse.runtime import materialize
 from tests.llm import test_near_duplicates, test_repeated_bytes, test_token_alignment
-from tests.llm.corpora import bag, prose
+from tests.llm.corpora import assert_extra_columns_kept, bag, documents, prose
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 
 DOCUMENTS = pa.schema(
@@ -25,8 +26,8 @@ DOCUMENTS = pa.schema(
 PYTHON_NODES = "Python|Pandas|Arrow|ExistingRDD"
 
 
-def write_folder(folder, documents, items):
-    pq.write_table(pa.Table.from_pylist(documents, DOCUMENTS), folder / "documents.parquet")
+def write_folder(folder, rows, items):
+    pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), folder / "documents.parquet")
     pq.write_table(pa.Table.from_pylist(items), folder / "benchmark.parquet")
     return str(folder)
 
@@ -130,6 +131,18 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all("ann@" not in row.text and row.n_chars == len(row.text) for row in rows)
 
 
+def test_every_stage_keeps_a_long_text_and_clashing_columns(spark, tmp_path):
+    folder, text = write_folder(tmp_path, [], [{"item_id": 1, "text": "a"}]), prose(60_000, 1)
+    docs = start = documents(spark, [(1, text), (1, text), (None, None)])
+
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder), "stage")
+
+    assert [row.text == text for row in docs.collect()] == [True]
+    assert_extra_columns_kept(docs, start)
+    assert corpus_pipeline.quality(spark, queries.read_documents(spark, folder), folder).isEmpty()
+
+
 def test_the_pipeline_takes_a_corpus_of_which_nothing_is_left(spark, tmp_path):
     folder = write_folder(tmp_path, [{"doc_id": None}], [{"item_id": 1, "text": "a"}])
 

@@ -2,7 +2,10 @@ import random
 from collections import defaultdict
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
+from gradehouse.llm import mixing
 from gradehouse.llm.mixing import MixSettings, cycled_weights, mix_sources, plan_mix
 from tests.llm.corpora import assert_extra_columns_kept, bag, documents
 
@@ -56,9 +59,38 @@ def test_long_and_short_documents_have_the_same_chance(spark):
         assert mean == pytest.approx(1.3, abs=0.04)
 
 
+def test_a_node_rounds_as_plain_python_does(spark):
+    draw = random.Random(3)
+    rooms = [draw.randint(1, 50) for _ in range(200)]
+    units = [(room, number, number, room * draw.random()) for number, room in enumerate(rooms)]
+
+    def chance(first, second):
+        ticket = 42
+        for value, size in [(7, 4), (1, 4), (first, 8), (second, 8)]:
+            ticket = xxhash.xxh64_intdigest(value.to_bytes(size, "little"), ticket)
+        return (ticket - (ticket >> 63 << 64)) % mixing._DRAW_STEPS / mixing._DRAW_STEPS
+
+    held, mass, won = 0, units[0][3], []
+    for room, rival, _, more in units[1:]:
+        total = mass + more
+        most, least = min(rooms[held], total), max(total - room, 0)
+        gains = chance(held, rival) * (most - least) < mass - least
+        (held, other), mass = ((held, rival) if gains else (rival, held)), total
+        if total >= rooms[held]:
+            won.append(held)
+            held, mass = other, total - rooms[held]
+    queue = "queue array<struct<room:long,doc:long,version:long,mass:double>>"
+    node = spark.createDataFrame([(units,)], queue)
+
+    (outcome,) = node.select(mixing._pivotal_rounding(node.queue, seed=7, level=1)).first()
+
+    assert [unit.doc for unit in outcome.won] == won
+    assert (outcome.held.doc, outcome.held.mass) == (held, pytest.approx(mass))
+
+
 def test_the_mix_repeats_whole_rows(spark):
     rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, "w " * 100_000), (2, None)]
-    docs = documents(spark, rows)
+    docs = documents(spark, rows).withColumn("copy", F.lit("replaced"))
 
     mix = mix_sources(docs, weights(spark, {"web": 1}), MixSettings(budget=2))
 
