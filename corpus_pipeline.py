@@ -4,6 +4,9 @@
 
 ``DATA_DIR`` holds ``documents.parquet`` and ``benchmark.parquet``. Every stage is written to the
 shared folder before the next one reads it, so a lost executor costs no more than part of a stage.
+
+Every stage works on whole texts, however long, passes other columns on whatever they are called,
+and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -24,22 +27,34 @@ from gradehouse.session import build_session
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves. Null and empty texts go too."""
+    """Drop documents that are too short or repeat themselves.
+
+    Null and empty texts go too. Repeated rows all stay or all go.
+    """
     return drop_repetitive(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near copies, and one of any repeated rows."""
+    """Keep the smallest id of each class of near copies, and one of any repeated rows.
+
+    Null and blank texts are copies of each other. Of rows with a null id, one per text stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote the benchmark. Null and empty texts quote nothing."""
+    """Drop documents that quote the benchmark.
+
+    Null and empty texts quote nothing. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and recount ``n_chars``. Every row stays."""
+    """Put surrogates in place of personal data and credentials, and recount ``n_chars``.
+
+    Every row stays, and a null text stays null.
+    """
     replaced = replace_personal_data(docs, queries.surrogate_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -47,7 +62,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, numbered in ``copy``, to meet the sources' weights.
 
-    Null is a source of its own, and a document without words is not taken.
+    Null is a source of its own, and a document without words is not taken. Repeated rows are
+    taken equally often, and an input column ``copy`` is replaced.
     """
     return mix_sources(docs, cycled_weights(docs, queries.SOURCE_WEIGHTS))
 
