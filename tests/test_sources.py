@@ -64,7 +64,10 @@ def test_a_missing_or_empty_folder_has_no_files(spark, tmp_path, name, packed):
 
 
 @pytest.mark.parametrize("files_per_packer", [1000, 200])
-def test_very_uneven_files_make_even_tasks(spark, tmp_path, monkeypatch, files_per_packer):
+def test_very_uneven_files_make_even_tasks(
+    spark, tmp_path, monkeypatch, settings, files_per_packer
+):
+    settings({"spark.sql.session.timeZone": "Asia/Jakarta"})
     monkeypatch.setattr(loose, "FILES_PER_PACKER", files_per_packer)
     monkeypatch.setattr(packing, "task_count", lambda *_: 8)
     sizes = [900_000 // (1 + number // 4) for number in range(400)]
