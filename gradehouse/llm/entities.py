@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gradehouse.functions.records import any_of
 from gradehouse.llm.names import UNKNOWN
 
 ENTITY = ["kind", "gender", "value"]
@@ -75,9 +76,11 @@ VALUE = f"{START}(?:{_EMAIL}|{_KEY}|{_NUMBER})|{_AFTER_A_LEAD}"
 
 
 def values_in(text: Column) -> Column:
-    """The distinct matches of ``VALUE`` in a text."""
+    """The distinct matches of ``VALUE`` in a text; without any, maybe null."""
     matches = F.array_distinct(F.regexp_extract_all(text, F.lit(VALUE), 0))
-    return F.when(text.rlike("[0-9@=:_-]|A[KS]IA|AIza|eyJ"), matches).otherwise(F.array())
+    # Every value has a digit or one of these signs, or else begins in one of these ways.
+    beginnings = map(text.contains, ["AKIA", "ASIA", "AIza", "eyJ", "earer ", "Basic "])
+    return F.when(any_of([text.rlike("[0-9@=:_-]"), *beginnings]), matches)
 
 
 def described(match: Column) -> dict[str, Column]:

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradehouse.llm.corpus import ROW_KEY, Steps
+from gradehouse.llm.corpus import ROW_KEY, Steps, bind
 from gradehouse.llm.entities import END, ENTITY, START
 from gradehouse.llm.names import (
     FEMALE,
@@ -50,17 +50,25 @@ _FIRST = f"{_MAY_BE_NAME}(?:{_CAPITALISED}|{_IN_CAPITALS})"
 _MORE = _any_of(f"(?:{_GAP}{_MAY_BE_NAME}{word})++" for word in (_CAPITALISED, _IN_CAPITALS))
 _SEQUEL = _any_of(SEQUELS)
 
-# The lookaheads only spare most words the long lists of alternatives.
+# A match begins at a capital, and its group is the introduction before it. The first test of each
+# alternative only spares most words the long lists.
 _PHRASE = (
-    rf"{START}(?:(?=\p{{L}}\P{{Lu}}{{0,14}}+\p{{Lu}})(?:(?:{_INTRODUCTION})?{_TITLES}"
-    rf"|{_INTRODUCTION})(?:{_INITIAL})*+{_FIRST}{_MORE}?"
-    rf"|(?=\p{{Lu}}[\p{{L}}'-]{{1,99}}+{_GAP}\p{{Lu}}){_FIRST}{_MORE}{_SEQUEL}?)"
+    rf"(?=\p{{Lu}}){START}(?:"
+    rf"(?:(?<=[\p{{L}}:,]\s{{1,2}})(?<={START}({_INTRODUCTION}))(?:{_TITLES})?|{_TITLES})"
+    rf"(?:{_INITIAL})*+{_FIRST}{_MORE}?"
+    rf"|(?=[\p{{L}}'-]{{2,99}}+{_GAP}\p{{Lu}}){_FIRST}{_MORE}{_SEQUEL}?)"
 )
 
 
 def phrases_in(text: Column) -> Column:
     """The distinct phrases of a text that may hold a name, with the context that counts."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(_PHRASE), 0))
+
+    def introduced(matches: Column) -> Column:
+        introductions = F.regexp_extract_all(text, F.lit(_PHRASE), 1)
+        whole = F.zip_with(introductions, matches, lambda before, match: F.concat(before, match))
+        return F.when(F.size(matches) > 0, F.array_distinct(whole))
+
+    return bind(F.regexp_extract_all(text, F.lit(_PHRASE), 0), introduced)
 
 
 def name_parts(step: Steps, phrases: DataFrame, given_names: DataFrame | None) -> DataFrame:

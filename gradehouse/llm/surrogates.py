@@ -64,11 +64,13 @@ def _with_edits(docs: DataFrame, key: str | None, given_names: DataFrame | None)
     with Steps(docs.sparkSession) as step:
         found = docs.select(*row_key(), "text").select(*ROW_KEY, F.posexplode(lists))
         found = step(found.select(*ROW_KEY, "pos", F.explode("col").alias("match")))
-        values = step(found.where("pos = 0").drop("pos").withColumns(described(match)))
-        values = values.withColumn("value", canonical(F.col("mention"), kind))
-        names = step(name_parts(step, found.where("pos = 1").drop("pos"), given_names))
-        as_written = {"lead": F.lit(""), **dict.fromkeys(["match", "mention"], F.col("value"))}
-        mentions = values.unionByName(names.withColumns(as_written))
+        values, phrases = (found.where(F.col("pos") == at).drop("pos") for at in (0, 1))
+        values = step(values.withColumns(described(match)))
+        mentions = values.withColumn("value", canonical(F.col("mention"), kind))
+        if not phrases.isEmpty():
+            as_written = {"lead": F.lit(""), **dict.fromkeys(["match", "mention"], F.col("value"))}
+            names = step(name_parts(step, phrases, given_names)).withColumns(as_written)
+            mentions = mentions.unionByName(names)
 
         entities = step(mentions.groupBy(*ENTITY).count())
         surrogates = _assign(step, entities.drop("count"), key or _derived_key(entities))
