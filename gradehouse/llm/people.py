@@ -4,6 +4,9 @@ A *phrase* is a run of capitalised words, or one such word after an introduction
 its context vouches for it: a title, words such as "my name is" before it or "said" after it, or a
 middle initial. Otherwise a name starts at its first known given name. Those are the built-in
 ones, the caller's, and all that the corpus itself shows between a title and a family name.
+
+Where all is in capitals, these tell nothing. Then only a label such as "NAME:" vouches, and of a
+longer run only known given names and the words right after them are taken.
 """
 
 from __future__ import annotations
@@ -49,6 +52,7 @@ _GAP = f" (?:{_INITIAL}|{_any_of(PARTICLES.split())} )*+"
 _FIRST = f"{_MAY_BE_NAME}(?:{_CAPITALISED}|{_IN_CAPITALS})"
 _MORE = _any_of(f"(?:{_GAP}{_MAY_BE_NAME}{word})++" for word in (_CAPITALISED, _IN_CAPITALS))
 _SEQUEL = _any_of(SEQUELS)
+_SHOUTED_WORDS = 4
 
 # A match begins at a capital, and its group is the introduction before it. The first test of each
 # alternative only spares most words the long lists.
@@ -83,12 +87,15 @@ def name_parts(step: Steps, phrases: DataFrame, given_names: DataFrame | None) -
     marked = join_evenly(words, known, ["value"], "left", words.groupBy("value").count())
 
     place, is_known = F.col("place"), F.isnotnull("gender") & F.col("may_be_given")
-    first_known = F.min(F.when(is_known, place)).over(Window.partitionBy("phrase"))
+    phrase = Window.partitionBy("phrase")
+    first_known = F.min(F.when(is_known, place)).over(phrase)
     vouched = F.coalesce(first_known, F.when(F.col("is_vouched"), 0))
     started = marked.withColumn("start", F.when(F.col("is_introduced"), 0).otherwise(vouched))
     is_given = is_known | (F.col("may_be_given") & (place == F.col("start")))
     gender = F.when(is_given, F.col("gender")).otherwise(_family_gender(F.col("value")))
-    parts = started.where(place >= F.col("start")).select(
+    is_near_known = is_known | F.lag(is_known).over(phrase.orderBy("place"))
+    taken = (place >= F.col("start")) & (~F.col("is_shouting") | is_near_known)
+    parts = started.withColumn("is_taken", taken).where("is_taken").select(
         "phrase",
         F.when(is_given, "given_name").otherwise("family_name").alias("kind"),
         F.coalesce(gender, F.lit(UNKNOWN)).alias("gender"),
@@ -110,12 +117,14 @@ def _words(phrases: DataFrame) -> DataFrame:
         F.when(titled.rlike(rf"^{_any_of(titles)}\.? "), gender)
         for gender, titles in _TITLED.items()
     )
+    has_small_letters = match.rlike(r"\p{Ll}")
     context = phrases.select(
         "phrase",
         words.alias("words"),
         F.coalesce(*by_title).alias("titled_as"),
-        (titled != match).alias("has_introduction"),
-        match.rlike(rf"\p{{L}} {_INITIAL}").alias("has_initial"),
+        has_small_letters.alias("has_small_letters"),
+        ((titled != match) & (has_small_letters | match.contains(":"))).alias("has_introduction"),
+        match.rlike(rf"\p{{Ll}} {_INITIAL}").alias("has_initial"),
         match.rlike(f"{_SEQUEL}$").alias("has_sequel"),
     )
     each = context.select(*context.drop("words").columns, size.alias("size"), F.posexplode("words"))
@@ -126,6 +135,7 @@ def _words(phrases: DataFrame) -> DataFrame:
         F.initcap("col").alias("value"),
         (~is_last | ((F.col("size") == 1) & ~has_title)).alias("may_be_given"),
         (has_title | (F.col("has_introduction") & (F.col("size") > 1))).alias("is_introduced"),
+        (~F.col("has_small_letters") & (F.col("size") > _SHOUTED_WORDS)).alias("is_shouting"),
         (F.col("has_initial") | F.col("has_sequel")).alias("is_vouched"),
         F.when((F.col("pos") == 0) & ~is_last, F.col("titled_as")).alias("taught_as"),
     )
