@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.functions.numbers import exact_mean, total
 from gradehouse.functions.records import is_failure
-from gradehouse.runtime import Staging, in_parallel, materialize
+from gradehouse.runtime import Staging, fitted, in_parallel, materialize
 from gradehouse.schema import COURSES, FACTS, GRADES, SNAPSHOTS, TERM_KEY, TERMS
 from gradehouse.star import Star
 
@@ -125,7 +125,7 @@ def _fit_failure_model(
     labelled = past.withColumns({**cell, "label": F.col("failed").cast("double")})
     cells = stage(labelled.groupBy(*cell, "label").count())
     learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4)
-    return learner.fit(cells.withColumn("features", _vector(map(F.col, cell))))
+    return fitted(learner, cells.withColumn("features", _vector(map(F.col, cell))))
 
 
 def predict_term_gpa(star: Star) -> Forecast:
@@ -163,7 +163,7 @@ def predict_term_gpa(star: Star) -> Forecast:
         scored = continuing.where("held_out")
         if lessons:
             learner = LinearRegression(regParam=1e-4, solver="normal")
-            scored = learner.fit(continuing.where("NOT held_out")).transform(scored)
+            scored = fitted(learner, continuing.where("NOT held_out")).transform(scored)
         else:
             scored = scored.withColumn("prediction", (F.col("mean_before") + baseline) / 2)
         within_scale = F.greatest(F.least("prediction", F.lit(_HIGHEST_GPA)), F.lit(0.0))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gradehouse.functions.numbers import exact_mean
-from gradehouse.runtime import Staging, materialize
+from gradehouse.runtime import Staging, fitted, materialize
 from gradehouse.schema import SNAPSHOTS
 from gradehouse.star import Star
 
@@ -50,7 +50,7 @@ def cluster_student_profiles(star: Star, clusters: int = 4, seed: int = 1) -> Pr
             learner = KMeans(
                 k=clusters, seed=seed, maxIter=30, tol=1e-2, predictionCol="cluster_no"
             )
-            students = learner.fit(points).transform(points).drop("features")
+            students = fitted(learner, points).transform(points).drop("features")
         else:
             students = traits.withColumn("cluster_no", F.lit(0))
         students = materialize(students, "profiles")

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,16 @@ def observed(source: DataFrame, /, **measures: Column) -> tuple[DataFrame, Obser
     return source.observe(observation, *named), observation
 
 
+def fitted(learner: Estimator[Result], rows: DataFrame) -> Result:
+    """A Spark ML model without its training summary, so that it can be applied in any session.
+
+    That refers to the session, which Spark 4.1 can't send to tasks once it has observed rows.
+    """
+    model = learner.fit(rows)
+    model._java_obj.setSummary(getattr(rows.sparkSession._jvm, "scala.Option").empty())
+    return model
+
+
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return a scan of it."""
     rows.write.parquet(folder)

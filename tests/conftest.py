@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gradehouse.plans.load import load_folder
+from gradehouse.runtime import observed
 from gradehouse.session import build_session
 from gradehouse.sources.versioned import VersionedTable
 from gradehouse.sources.warehouse import Warehouse
@@ -27,6 +29,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
+    # Any load observes rows, and models have to work in a session after that.
+    observed(session.range(1), rows=F.count("*"))[0].collect()
     yield session
     session.stop()
 
