@@ -67,7 +67,7 @@ class Tournament:
         self._thresholds = squares[:, None] - squares
 
     def winners(self, points: np.ndarray) -> np.ndarray:
-        """Each point's nearest centroid. On a bisector the holder, with the smaller number, wins."""
+        """Each point's nearest centroid. On a bisector, the one with the smaller number wins."""
         holders = np.zeros(len(points), np.int32)
         for challenger in range(1, len(self._centroids)):
             heights = np.einsum("ij,ij->i", points, self._normals[challenger][holders])

@@ -211,7 +211,7 @@ class _Batch:
         return bool(re.search(r"(?i)\bor\b", self._between(holder, first.stop, second.start)))
 
     def _between(self, holder: int, stop: int, start: int) -> str:
-        """A text's bytes as written, from the end of its word ``stop - 1`` to its word ``start``."""
+        """A text as written, from the end of its word ``stop - 1`` to its word ``start``."""
         words, first = self._words, self._words.bounds[holder]
         has_word = start < words.counts[holder]
         end = words.starts[first + start] if has_word else words.byte_bounds[holder + 1]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.llm.corpus import ROW_KEY, Steps, bind, row_key
 from gradehouse.llm.entities import KEY_PREFIXES
+from gradehouse.runtime import fitted
 
 _CONTEXT_CHARS = 48
 _SPARE_ROWS = 100
@@ -129,7 +130,7 @@ class SecretFilter:
             if lowest == highest:
                 return cls(None) if lowest is None else cls(None, lowest)
             learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-            return cls(learner.fit(sample))
+            return cls(fitted(learner, sample))
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """The candidates with the forest's ``score`` for being a secret."""

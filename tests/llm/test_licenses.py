@@ -38,7 +38,7 @@ CASES = [
     ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", False),
     ("Creative Commons Attribution 3.0", "CC-BY-3.0", True),
     ("© Exemple. Tous droits réservés.", "LicenseRef-All-Rights-Reserved", False),
-    ("All rights reserved. Redistribution and use in source and binary forms", "BSD-3-Clause", True),
+    ("All rights reserved Redistribution and use in source and binary forms", "BSD-3-Clause", True),
     ("Available under the GNU GPL v2 or the MIT license", "GPL-2.0-only OR MIT", True),
     ("Has parts under the GNU GPL v2 and the MIT license", "GPL-2.0-only AND MIT", False),
     ("/* SPDX-License-Identifier: gpl-2.0+ or mit */ int x;", "GPL-2.0+ OR MIT", True),

@@ -117,7 +117,8 @@ def test_aligning_word_by_word_equals_aligning_whole_texts(monkeypatch, by_word)
 )
 def test_merged_bitmaps_keep_every_document_and_multiplicity(held):
     pairs, slots = np.array([*Counter(held).elements()], np.int64).reshape(-1, 2).T
-    parts = [Bitmaps.of_links(pairs[side], slots[side]) for side in (slots % 2 == 0, slots % 2 == 1)]
+    is_even = slots % 2 == 0
+    parts = [Bitmaps.of_links(pairs[side], slots[side]) for side in (is_even, ~is_even)]
 
     postings = pa.table(Bitmaps.merged(parts).postings())
 
