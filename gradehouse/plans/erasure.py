@@ -44,7 +44,7 @@ log = logging.getLogger(__name__)
 
 
 class Erasure(NamedTuple):
-    """The new ``warehouse``, its ``rows_removed`` by table, and the tallies of the ``lost`` facts."""
+    """The new ``warehouse``, its ``rows_removed`` by table, and tallies of the ``lost`` facts."""
 
     warehouse: Warehouse
     rows_removed: dict[str, int]
@@ -70,7 +70,7 @@ def erase_students(warehouse: Warehouse, numbers: DataFrame, target: str) -> Era
     with Staging(spark) as stage:
         numbers = stage(numbers.select("nrp").distinct())
         students, log_entries = (
-            warehouse.read(table).join(numbers, "nrp", "left_semi") for table in (STUDENTS, LOAD_LOG)
+            warehouse.read(each).join(numbers, "nrp", "left_semi") for each in (STUDENTS, LOAD_LOG)
         )
         ids, count = stage.counted(students.select(STUDENTS.id_column))
         traces = ids, numbers, stage(log_entries.select(*FILE_KEY))
@@ -83,8 +83,8 @@ def erase_students(warehouse: Warehouse, numbers: DataFrame, target: str) -> Era
             trace = next(known, None)
             return rows if trace is None else rows.join(trace, trace.columns, "left_anti")
 
-        held = (*BASE_TABLES, *BOOKKEEPING, *map(orphans_of, FACT_TABLES))
-        plain = [each for each in held if each not in (STUDENTS, TALLIES) and warehouse[each].exists()]
+        held = {*BASE_TABLES, *BOOKKEEPING, *map(orphans_of, FACT_TABLES)} - {STUDENTS, TALLIES}
+        plain = [table for table in held if warehouse[table].exists()]
         removed = _carry_over(warehouse, successor, {table: remaining(table) for table in plain})
         removed |= _carry_over(warehouse, successor, _restated(warehouse, lost, stage))
         # Last, so that a folder which opens as a warehouse is a finished one.
@@ -110,7 +110,9 @@ def _restated(warehouse: Warehouse, lost: DataFrame, stage: Staging) -> dict[Tab
     }
 
 
-def _carry_over(old: Warehouse, new: Warehouse, tables: Mapping[Table, DataFrame]) -> dict[str, int]:
+def _carry_over(
+    old: Warehouse, new: Warehouse, tables: Mapping[Table, DataFrame]
+) -> dict[str, int]:
     """Write what remains of some tables, and return by how many rows each has shrunk."""
 
     def write(table: Table) -> tuple[str, int]:

@@ -57,7 +57,8 @@ def write_files(
     else:
         writer.parquet(folder, partitionBy=table.partition_by)
     found = seen.get
-    return Written(found["rows"], found["highest"] or 0, [name for name in overflows if found[name]])
+    wide = [name for name in overflows if found[name]]
+    return Written(found["rows"], found["highest"] or 0, wide)
 
 
 def files_database(spark: SparkSession) -> str:
