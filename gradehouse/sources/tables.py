@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, IntegerType, StructField
 
 from gradehouse import storage
-from gradehouse.schema import Table
+from gradehouse.schema import FACTS, Table
 
 _PLAIN_TYPES = {DecimalType: "DOUBLE", IntegerType: "BIGINT"}
 
@@ -19,18 +19,23 @@ def table_location(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
-def read_parquet(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """The table's columns, with their declared types unless the files have room for more."""
+def read_parquet(
+    spark: SparkSession, location: str, table: Table, wide: Collection[str] = ()
+) -> DataFrame:
+    """The table's columns, in full where they are ``wide``; by default, the files tell which."""
     files = storage.literal_glob(location)
-    present = spark.read.parquet(files).columns if table.full_types else []
-    wide = [name for name in table.full_types if f"{name}_full" in present]
+    if table.full_types and not wide:
+        present = spark.read.parquet(files).columns
+        wide = [name for name in table.full_types if f"{name}_full" in present]
     rows = spark.read.schema(table.ddl_with(wide)).parquet(files)
     return table.in_full(rows, wide) if wide else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table of a data folder."""
-    return read_parquet(spark, table_location(data_dir, table), table)
+    # No filter is on the facts' points, so taking them as wide costs less than a look at a footer.
+    wide = FACTS.full_types if table is FACTS else ()
+    return read_parquet(spark, table_location(data_dir, table), table, wide)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
