@@ -8,7 +8,6 @@ repeated, so a load that stopped anywhere is finished by running it again.
 from __future__ import annotations
 
 import logging
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession

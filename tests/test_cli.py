@@ -64,6 +64,22 @@ def test_full_compaction_leaves_one_plain_parquet_folder_per_table(spark, root,
     assert set(superseded) <= set(capsys.readouterr().out.split())
 
 
+def test_an_erased_warehouse_is_bucketed_shared_copied_and_searched(spark, root, tmp_path, capsys):
+    numbers = write_files(tmp_path / "leavers", {"list.txt": " 900023000001\n"})
+    after = f"{tmp_path}/after"
+
+    main(["erase", root, numbers, after], spark)
+    main(["share", after, "from_the_shell"], spark)
+    main(["compact", after, "--buckets", "2"], spark)
+    main(["sync", after, "--folder", f"{tmp_path}/copy"], spark)
+    main(["lookup", f"{tmp_path}/copy", "900023000001", "900022000002"], spark)
+
+    printed = capsys.readouterr().out
+    assert "fact_transkrip: 5 removed" in printed and "fact_transkrip: {'insert': 2}" in printed
+    assert "Budi" in printed and "Sari" not in printed
+    assert spark.table("from_the_shell.fact_transkrip").count() == 2
+
+
 def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_report(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["report", str(tmp_path / "typo"), str(tmp_path / "reports")], spark)
