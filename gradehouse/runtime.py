@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -74,9 +74,11 @@ def fitted(learner: Estimator[Result], rows: DataFrame) -> Result:
     return model
 
 
-def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def write_and_read(
+    rows: DataFrame, folder: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return a scan of it."""
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal_glob(folder))
 
 
@@ -96,8 +98,8 @@ class Staging:
         self._spark = spark
         self._own_folder = new_shared_folder(spark, "staging")
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        return write_and_read(rows, f"{self._own_folder}/{uuid.uuid4().hex}")
+    def __call__(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        return write_and_read(rows, f"{self._own_folder}/{uuid.uuid4().hex}", options)
 
     def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """The staged rows and their number."""
