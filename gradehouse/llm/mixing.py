@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradehouse.llm.corpus import ROW_KEY, Steps, bind, boxed, row_key, word_count
+from gradehouse.llm.id_bitmaps import with_verdicts
 from gradehouse.operators.salting import join_evenly
 from gradehouse.runtime import materialize
 
@@ -82,9 +83,9 @@ def mix_sources(
 
     The column ``copy`` counts a row's copies from 1, and replaces any column of that name.
     """
-    plan = _plan(docs, weights, settings).where(F.col("copies") > 0)
-    taken = boxed(docs, "source").join(plan.select(*ROW_KEY, "copies").distinct(), ROW_KEY)
-    copies = taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    plan = _plan(docs, weights, settings).withColumnRenamed("copies", "verdict")
+    taken = with_verdicts(boxed(docs, "source"), plan).where(F.col("verdict") > 0)
+    copies = taken.select("row", F.explode(F.sequence(F.lit(1), "verdict")).alias("copy"))
     return copies.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
 
 
