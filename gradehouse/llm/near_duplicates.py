@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gradehouse.llm import arrays
 from gradehouse.llm.corpus import ROW_KEY, Steps, boxed, row_key, texts
+from gradehouse.llm.id_bitmaps import narrowed_to_ids, with_verdicts
 from gradehouse.llm.linkage import linked_classes
 from gradehouse.llm.probminhash import Bags, band_hashes, probability_jaccard, signatures
 from gradehouse.operators.salting import join_evenly
@@ -30,6 +31,7 @@ _ROUNDING = 1e-9
 _TILE_NODES = 1_000
 _PARITY_WORDS = 4
 _BAG_KEY = ["bag", "signature"]
+_DROP, _KEEP, _KEEP_ONE = range(3)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -69,13 +71,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, with its smallest id. Of rows with a null id, one per text stays."""
-    classes = _classes(docs, similarity)
-    firsts = classes.where(F.col("doc_id") == F.col("class_id")).groupBy("doc")
-    unnamed = classes.where(F.isnull("doc_id")).select(*ROW_KEY)
-    wanted = firsts.agg(F.min("version").alias("version")).union(unnamed)
+    keys = _classes(docs, similarity).groupBy(*ROW_KEY, "doc_id", "class_id").count()
+    firsts = keys.where(F.col("doc_id") == F.col("class_id")).groupBy("doc")
+    firsts = firsts.agg(F.min("version").alias("version"), F.lit(True).alias("is_first"))
+    is_wanted, is_repeated = F.isnull("doc_id") | F.col("is_first"), F.col("count") > 1
+    verdict = F.when(is_wanted & is_repeated, _KEEP_ONE).when(is_wanted, _KEEP).otherwise(_DROP)
+    verdicts = keys.join(firsts, ROW_KEY, "left").withColumn("verdict", verdict)
+
+    rows = with_verdicts(boxed(docs), verdicts)
+    kept = rows.where(F.col("verdict") == _KEEP).select("row.*")
+    if keys.where(is_repeated).isEmpty():
+        return kept
     repeat = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("doc"))
-    once = boxed(docs).withColumn("repeat", repeat).where(F.col("repeat") == 1)
-    return once.join(wanted, ROW_KEY, "left_semi").select("row.*")
+    repeated = rows.where(F.col("verdict") == _KEEP_ONE).withColumn("repeat", repeat)
+    return kept.union(repeated.where(F.col("repeat") == 1).select("row.*"))
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -88,7 +97,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("count"))
         )
         members = _shared_buckets(step, nodes.select("node", F.explode("buckets").alias("bucket")))
-        candidates = docs.toDF("node", "text").join(members.select("node").distinct(), "node")
+        paired = step(members.select("node").distinct())
+        candidates = narrowed_to_ids(step, docs.toDF("node", "text"), paired, "node")
+        candidates = candidates.join(paired, "node")
         classes = _Linker(step, step(candidates.distinct()), similarity).classes(members)
 
         of_bag = _with_class(nodes.select(*_BAG_KEY, "node"), classes)
