@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,10 +80,10 @@ class Steps(ExitStack):
         self._spark = spark
         self._tables: dict[DataFrame, ExitStack] = {}
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
+    def __call__(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         lifetime = self.enter_context(ExitStack())
         with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
-            table = lifetime.enter_context(Staging(self._spark))(rows)
+            table = lifetime.enter_context(Staging(self._spark))(rows, options)
         self._tables[table] = lifetime
         return table
 

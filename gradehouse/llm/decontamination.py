@@ -1,8 +1,11 @@
 """Finding benchmark text in training documents, with suffix arrays over the training side.
 
 Each task indexes its documents a shard at a time and binary-searches every suffix of every test
-item, which gives the longest verbatim match and its places. The search shuffles no document. The
-benchmark goes to the tasks in blocks of a checked size, with one pass over the corpus per block.
+item, which gives the longest verbatim match and its places. A suffix is settled without a search
+if its first words hold a pair that the shard lacks. The search shuffles no document.
+
+The benchmark goes to the tasks in blocks of a checked size. If there are several, the suffix
+arrays are stored and searched for one block after another, so the corpus is indexed only once.
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters, with A-Z lower-cased.
 A benchmark has ``item_id`` and ``text``. Ids are compared as strings, rows with one id are one
@@ -24,7 +27,16 @@ from pyspark.sql import functions as F
 
 from gradehouse.llm import arrays
 from gradehouse.llm.arrays import SPANS, Words
-from gradehouse.llm.corpus import ROW_KEY, Steps, row_key, texts
+from gradehouse.llm.corpus import ROW_KEY, Steps, boxed, row_key, texts
+from gradehouse.llm.id_bitmaps import with_verdicts
+from gradehouse.llm.shard_index import (
+    STORAGE_OPTIONS,
+    STORED_SHARD,
+    ShardIndex,
+    numbered,
+    renumbered,
+    words_of,
+)
 from gradehouse.llm.suffix_search import END, SuffixIndex
 
 BLOCK_BYTES = 8 << 20
@@ -64,21 +76,27 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, *, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_contamination` finds nothing, with no shuffle."""
+    """The rows of ``docs`` in which :func:`find_contamination` finds nothing.
+
+    With a benchmark of one block, they are picked in the pass that searches them.
+    """
     if window < 1:
         raise ValueError("window must be at least 1")
+    first, *more = _blocks(benchmark, block_bytes)
+    if more:
+        found = _hits(docs, benchmark, window, block_bytes)
+        judged = with_verdicts(boxed(docs), found.withColumn("verdict", F.size("hits") > 0))
+        return judged.where(F.col("verdict") == 0).select("row.*")
+    block = _broadcast(first)
 
-    def without_quotations(rows: DataFrame, block: Broadcast) -> DataFrame:
-        @F.arrow_udf("boolean")
-        def quotes_an_item(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tests = _Tests(block.value)
-            keyed = (pa.record_batch({"text": batch}) for batch in batches)
-            for batch in arrays.slices(keyed, SHARD_BYTES):
-                yield pa.array(_Shard(batch, tests).is_hit(window))
-
-        return rows.where(~quotes_an_item(F.coalesce("text", F.lit(""))))
+    @F.arrow_udf("boolean")
+    def quotes_an_item(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tests = _Tests(block.value)
+        keyed = (pa.record_batch({"text": batch}) for batch in batches)
+        for batch in arrays.slices(keyed, SHARD_BYTES):
+            yield pa.array(_Search(tests.index_of(batch), tests).is_hit(window))
 
-    return reduce(without_quotations, _blocks(benchmark, block_bytes), docs)
+    return docs.where(~quotes_an_item(F.coalesce("text", F.lit(""))))
 
 
 def longest_matches(
@@ -140,83 +158,93 @@ def _search(
     docs: DataFrame,
     benchmark: DataFrame,
     block_bytes: int,
-    report: Callable[[_Shard], pa.RecordBatch],
+    report: Callable[[_Search], pa.RecordBatch],
     schema: str,
 ) -> list[DataFrame]:
     """What ``report`` makes of every shard, as one written table per block of the benchmark."""
-    keyed = texts(docs).select("doc_id", *row_key(), "text")
+    corpus = texts(docs).select("doc_id", *row_key(), "text")
+    blocks = _blocks(benchmark, block_bytes)
+    if is_stored := len(blocks) > 1:
+        corpus = step(corpus.mapInArrow(_stored_shards, STORED_SHARD), STORAGE_OPTIONS)
+
+    def one_pass(items: DataFrame) -> DataFrame:
+        block = _broadcast(items)
 
-    def one_pass(block: Broadcast) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tests = _Tests(block.value)
-            for batch in arrays.slices(batches, SHARD_BYTES):
-                yield report(_Shard(batch.sort_by("doc_id", null_placement="at_start"), tests))
+            if is_stored:
+                shards = ShardIndex.restored(batches)
+            else:
+                shards = map(tests.index_of, _shards(batches))
+            return (report(_Search(shard, tests)) for shard in shards)
 
-        found = step(keyed.mapInArrow(search, schema))
+        found = step(corpus.mapInArrow(search, schema))
         block.unpersist()
         return found
 
-    return list(map(one_pass, _blocks(benchmark, block_bytes)))
+    return list(map(one_pass, blocks))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The benchmark's distinct rows, in shares of about ``block_bytes`` that tasks can read."""
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.slices(batches, SHARD_BYTES):
+        yield batch.sort_by("doc_id", null_placement="at_start")
+
+
+def _stored_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (ShardIndex.of(shard).stored() for shard in _shards(batches))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The benchmark's distinct rows, in shares of about ``block_bytes``."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").fillna("").distinct()
     (size,) = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()
     blocks = max(1, math.ceil((size or 0) / block_bytes))
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(block.toArrow())
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(block == number) for number in range(blocks)]
 
 
-def _words(batch: pa.Array | pa.ChunkedArray) -> Words:
-    def is_word_byte(data: np.ndarray) -> np.ndarray:
-        return (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 0x7F)
-
-    return Words(pc.ascii_lower(batch), is_word_byte)
+def _broadcast(block: DataFrame) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(block.toArrow())
 
 
 class _Tests:
     """A block of the benchmark, with one entry per suffix of an item."""
 
     def __init__(self, items: pa.Table):
-        words = _words(items["text"])
+        words = words_of(items["text"])
         self.ids = pc.unique(items["item_id"]).sort()
         self.starts, bounds = words.spaced()
-        self._vocabulary = pc.unique(words.hashes())
-        self.tokens = self.tokens_of(words)
+        self.vocabulary = pc.unique(words.hashes())
+        self.tokens = numbered(words, self.vocabulary)
         holders = words.holders()
         self.items = pc.index_in(items["item_id"], self.ids).to_numpy()[holders]
         self.item_starts = self.starts - bounds[holders]
         self.item_lengths = words.counts[holders]
+        self.lengths = self.item_lengths - self.item_starts
+        self._depth = words.counts.max(initial=0)
 
     @cached_property
     def index(self) -> SuffixIndex:
-        return SuffixIndex(self.tokens, self.item_lengths.max())
+        return SuffixIndex(self.tokens, self._depth)
 
-    def tokens_of(self, words: Words) -> np.ndarray:
-        """A number per word. One that no item has ends every match, as the end of a text does."""
-        numbers = pc.index_in(words.hashes(), self._vocabulary).fill_null(END - 1).to_numpy() + 1
-        return np.insert(numbers, words.bounds[1:], END)
+    def index_of(self, docs: pa.RecordBatch) -> ShardIndex:
+        """Index no more of the documents than a search for this block can reach."""
+        return ShardIndex.of(docs, self.vocabulary, self._depth)
 
 
-class _Shard:
-    """Some documents, their suffix array, and how far each test suffix matches in them."""
+class _Search:
+    """The suffixes of one block of the benchmark, in the suffix array of one shard."""
 
-    def __init__(self, docs: pa.RecordBatch, tests: _Tests):
-        self._docs, self._tests = docs, tests
-        words = _words(self._docs["text"])
-        self._bounds = arrays.offsets_of(words.counts + 1)
-        self._tokens = tests.tokens_of(words)
-        self._index = SuffixIndex(self._tokens, tests.item_lengths.max(initial=0))
-        remaining = tests.item_lengths - tests.item_starts
-        self._matched = self._index.longest(tests.tokens, tests.starts, remaining)
+    def __init__(self, shard: ShardIndex, tests: _Tests):
+        self._shard, self._tests = shard, tests
+        self._docs, self._bounds, self._index = shard.keys, shard.bounds, shard.suffixes
+        unknown = len(shard.vocabulary) + 1
+        self._asked = renumbered(tests.tokens, tests.vocabulary, shard.vocabulary, unknown)
 
     def longest(self, min_words: int) -> pa.RecordBatch:
         tests = self._tests
-        suffixes = np.flatnonzero(self._matched >= max(1, min_words))
-        lengths = self._matched[suffixes]
-        ranks = self._index.ranks(tests.tokens, tests.starts[suffixes], lengths)
+        suffixes, lengths = self._matches(np.full_like(tests.lengths, max(1, min_words)))
+        ranks = self._index.ranks(self._asked, tests.starts[suffixes], lengths)
         ranges, of_suffix = np.unique(np.column_stack(ranks), axis=0, return_inverse=True)
         firsts = [self._index.order[low:high].min() for low, high in ranges]
         places = np.array(firsts, np.int64)[of_suffix]
@@ -233,7 +261,7 @@ class _Shard:
 
     def is_hit(self, window: int) -> np.ndarray:
         places = self._occurrences(window)[2]
-        return np.bincount(self._holders(places), minlength=len(self._docs)) > 0
+        return np.bincount(self._holders(places), minlength=len(self._bounds) - 1) > 0
 
     def hits(self, window: int) -> pa.RecordBatch:
         tests = self._tests
@@ -254,6 +282,16 @@ class _Shard:
         }
         return pa.record_batch({name: self._docs[name] for name in ("doc_id", *ROW_KEY)} | found)
 
+    def _matches(self, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes whose longest match has the words ``needed``, and that match's length."""
+        tests = self._tests
+        suffixes = np.flatnonzero(tests.lengths >= needed)
+        starts = tests.starts[suffixes]
+        suffixes = suffixes[self._shard.may_hold(self._asked, starts, needed[suffixes])]
+        lengths = self._index.longest(self._asked, tests.starts[suffixes], tests.lengths[suffixes])
+        is_enough = lengths >= needed[suffixes]
+        return suffixes[is_enough], lengths[is_enough]
+
     def _occurrences(self, window: int) -> tuple[np.ndarray, ...]:
         """The suffixes whose windows occur, and each one's phrase; and all places of the phrases.
 
@@ -261,9 +299,9 @@ class _Shard:
         """
         tests = self._tests
         lengths = np.minimum(tests.item_lengths, window)
-        suffixes = np.flatnonzero(self._matched >= lengths)
+        suffixes, _ = self._matches(lengths)
         lengths = lengths[suffixes]
-        low, high = self._index.ranks(tests.tokens, tests.starts[suffixes], lengths)
+        low, high = self._index.ranks(self._asked, tests.starts[suffixes], lengths)
         _, firsts, phrase_of, _ = np.unique_all(low * (window + 1) + lengths)
         counts = (high - low)[firsts]
         places = self._index.order[arrays.ranges(low[firsts], counts)]
@@ -274,9 +312,11 @@ class _Shard:
         """Follow each place that has a window as far as any item goes on alike."""
         most, starts = np.zeros((2, len(self._docs)), np.int64)
         if len(places):
-            ends = np.flatnonzero(self._tokens == END)
+            shard, tests = self._shard, self._tests
+            tokens = renumbered(shard.tokens, shard.vocabulary, tests.vocabulary, END)
+            ends = np.flatnonzero(tokens == END)
             room = ends[ends.searchsorted(places)] - places
-            lengths = self._tests.index.longest(self._tokens, places, room)
+            lengths = tests.index.longest(tokens, places, room)
             holders = self._holders(places)
             order = np.lexsort((places, -lengths, holders))
             best = order[arrays.runs(holders[order])[0]]

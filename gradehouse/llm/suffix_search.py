@@ -13,11 +13,12 @@ class SuffixIndex:
     """The suffixes of ``tokens``, sorted by their first ``depth`` tokens at least.
 
     Tokens are positive numbers. ``END`` follows each text; no suffix starts at it or runs past it.
+    An ``order`` that was worked out before is taken as it is.
     """
 
-    def __init__(self, tokens: np.ndarray, depth: int):
+    def __init__(self, tokens: np.ndarray, depth: float, order: np.ndarray | None = None):
         self._tokens = tokens
-        self.order = _sorted_suffixes(tokens, depth)
+        self.order = _sorted_suffixes(tokens, depth) if order is None else order
 
     def longest(self, test: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many leading tokens of each ``test[start:start + length]`` occur in a row."""
@@ -55,7 +56,7 @@ class SuffixIndex:
         return low, np.maximum(shared_low, shared_high)
 
 
-def _sorted_suffixes(tokens: np.ndarray, depth: int) -> np.ndarray:
+def _sorted_suffixes(tokens: np.ndarray, depth: float) -> np.ndarray:
     """Prefix doubling that sorts only the suffixes still tied (Larsson and Sadakane, 2007)."""
     total, order = len(tokens), np.flatnonzero(tokens != END)
     starts, counts = arrays.runs(order - np.arange(len(order)))

@@ -2,9 +2,12 @@ import random
 import re
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gradehouse.llm.decontamination import drop_contaminated, find_contamination, longest_matches
+from gradehouse.llm.shard_index import ShardIndex
 from tests.llm.corpora import assert_extra_columns_kept, bag, documents, prose, spans_of, words
 from tests.support.builders import plan_of
 
@@ -75,11 +78,12 @@ def test_only_documents_with_ten_words_in_a_row_are_dropped(spark):
     assert "Exchange" not in plan_of(clean)
 
 
-def test_each_suffix_gets_its_longest_match_over_all_shards(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 8])
+def test_each_suffix_gets_its_longest_match_over_all_shards(spark, block_bytes):
     rows = [(9, "x b c d e"), (4, "a b c"), (7, "x x b c d e x"), (2, "d e f")]
-    docs = documents(spark, rows).repartition(4)
+    docs, items = documents(spark, rows).repartition(4), benchmark(spark, [(1, "a b c d e f")])
 
-    found = longest_matches(docs, benchmark(spark, [(1, "a b c d e f")]), min_words=3)
+    found = longest_matches(docs, items, min_words=3, block_bytes=block_bytes)
 
     assert bag(found.collect()) == [
         ("1", 0, 3, 4, 0),
@@ -89,6 +93,33 @@ def test_each_suffix_gets_its_longest_match_over_all_shards(spark):
     ]
 
 
+def test_texts_are_read_once_however_many_blocks_there_are(spark):
+    rows = [(1, "a b"), (2, "c d"), (3, "b c d e")]
+    items = [(1, "a b unknown c d"), (2, "c d e"), (3, "b c")]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows).select("doc_id", "text").coalesce(1)
+    docs = docs.mapInArrow(counting, docs.schema)
+
+    found = find_contamination(docs, benchmark(spark, items), 3, block_bytes=10)
+
+    assert sorted(found.select("doc_id", "n_hit").collect()) == [(1, 0), (2, 0), (3, 4)]
+    assert reads.value == len(rows)
+
+
+def test_only_phrases_that_may_occur_are_searched():
+    shard = ShardIndex.of(pa.record_batch({"text": [" ".join(map(str, range(5000)))]}))
+    starts, lengths = np.arange(1, 4990), np.full(4989, 10)
+
+    assert shard.may_hold(shard.tokens, starts, lengths).all()
+    assert not shard.may_hold(shard.tokens[::-1], starts, lengths).any()
+
+
 def test_empty_tables(spark):
     some, none = documents(spark, [(1, "a b"), (2, None)]), documents(spark, [])
 
