@@ -26,6 +26,7 @@ from gradehouse.llm.surrogates import surrogate_report
 from gradehouse.llm.token_alignment import SCORES, index_alignments
 from gradehouse.llm.url_templates import ALLOW, BLOCK, Rule
 
+PASSAGE_WORDS = 51
 SOURCE_WEIGHTS = 1, 2, 3
 URL_RULES = (
     Rule(ALLOW, "org"),
@@ -112,13 +113,22 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that the corpus has twice."""
-    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+    """What is left of each document without the 400-byte strings that the corpus has twice.
+
+    Over 50 words can be fewer than 400 bytes. ``n_passages`` counts the repeats of that many words,
+    cut or not, and ``n_repeated_words`` the words in them.
+    """
+    sizes = F.transform("passages", lambda passage: passage["stop"] - passage["start"])
+    words = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    docs = read_documents(spark, data_dir)
+    return remove_repeated_bytes(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         _count("removed", "n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _count("passages", "n_passages"),
+        words.alias("n_repeated_words"),
     )
 
 

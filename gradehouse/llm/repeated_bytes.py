@@ -11,6 +11,8 @@ not sorted. Its pieces are cut again with longer anchors, until every group is s
 
 The steps pass on the strings that are *unique*. These have one place each, so no step has to
 send a verdict back to all copies of a text.
+
+Repeated passages of words are found in the same way, in the texts with a short code for each word.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ _PIECES = "doc long, version long, origin long, start long, stop long, anchor lo
 _RANGES = "doc long, version long, start long, stop long"
 
 _NARROWING = 6
+_WORD_CODE = np.dtype("<u2")
 _COMPARED_AT_ONCE = 1 << 12
 
 
@@ -41,6 +44,7 @@ def remove_repeated_bytes(
     docs: DataFrame,
     length: int = 400,
     *,
+    passage_words: int | None = None,
     group_bytes: int = 16 << 10,
     shard_bytes: int = 2 << 20,
 ) -> DataFrame:
@@ -52,11 +56,53 @@ def remove_repeated_bytes(
     A null text is empty. Ids play no part, so repeated rows remove each other. A very long text
     is cut into pieces by one task, and those are then sorted like any others.
 
+    With ``passage_words``, ``passages`` lists the maximal ranges of word positions inside that many
+    words that also start anywhere else, however they are spaced. This shows the repeats that are
+    too short to be cut, and changes no cut. Words are compared by 16-bit codes, so one different
+    word in 65,536 passes for equal and can lengthen a passage; none is missed.
+
     One suffix array covers at most ``group_bytes``, and a task builds ``shard_bytes`` at a time.
     """
-    if length < 1:
-        raise ValueError("length must be at least 1")
+    if length < 1 or (passage_words is not None and passage_words < 1):
+        raise ValueError("length and passage_words must be at least 1")
     docs = texts(docs).select("doc_id", *row_key(), F.col("text").cast("binary").alias("bytes"))
+    judged = docs.join(_unique_runs(docs, length, group_bytes, shard_bytes), ROW_KEY, "left")
+    if passage_words is None:
+        return _cut(judged, length)
+    passages = _passages(docs, passage_words, group_bytes, shard_bytes)
+    listed = F.coalesce("passages", F.array()).alias("passages")
+    # The passages grow with the corpus, and the texts already lie by the same key.
+    return _cut(judged.join(passages.hint("merge"), ROW_KEY, "left"), length, listed)
+
+
+def _passages(docs: DataFrame, words: int, group_bytes: int, shard_bytes: int) -> DataFrame:
+    """The word ranges inside repeats of ``words`` words, for each distinct row that has any."""
+    width = _WORD_CODE.itemsize
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches):
+            found = arrays.Words(batch["bytes"])
+            codes = arrays.binary_column(found.hashes().astype(_WORD_CODE), found.bounds)
+            yield batch.select(ROW_KEY).append_column("bytes", codes)
+
+    def whole_words(span: Column) -> Column:
+        start, stop = F.ceil(span["start"] / width), F.floor(span["stop"] / width)
+        return F.struct(start.alias("start"), stop.alias("stop"))
+
+    keyed = docs.select(*ROW_KEY, "bytes")
+    ranges = F.transform(_gaps("spans"), whole_words)
+    passages = F.filter(ranges, lambda span: span["stop"] - span["start"] >= words)
+    with Steps(docs.sparkSession) as step:
+        coded = step(keyed.mapInArrow(encode, keyed.schema))
+        runs = _unique_runs(coded, words * width, group_bytes, shard_bytes)
+        sizes = coded.select(*ROW_KEY, F.length("bytes").cast("long").alias("n_bytes")).distinct()
+        judged = sizes.join(runs, ROW_KEY, "left").withColumn("spans", _unrepeated(words * width))
+        listed = step.keep(judged.select(*ROW_KEY, passages.alias("passages")), "passages")
+    return listed.where(F.size("passages") > 0)
+
+
+def _unique_runs(docs: DataFrame, length: int, group_bytes: int, shard_bytes: int) -> DataFrame:
+    """Per row, the runs of places in its ``bytes`` whose next ``length`` start nowhere else."""
     stretches = docs.where(F.length("bytes") >= length).select(
         *ROW_KEY, F.lit(0).cast("long").alias("origin"), "bytes"
     )
@@ -79,8 +125,7 @@ def remove_repeated_bytes(
             if stretches.isEmpty():
                 break
         unique.append(_unique_by_sorting(reduce(DataFrame.union, sortable), length, shard_bytes))
-        runs = step.keep(_maximal_runs(reduce(DataFrame.union, unique)), "unique-strings")
-    return _cut(docs.join(runs, ROW_KEY, "left"), length)
+        return step.keep(_maximal_runs(reduce(DataFrame.union, unique)), "unique-strings")
 
 
 def _anchor_choices(length: int) -> Iterator[int]:
@@ -223,20 +268,29 @@ def _maximal_runs(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _cut(docs: DataFrame, length: int) -> DataFrame:
-    """Keep the bytes that only unique strings cover."""
-    zero, size = F.lit(0).cast("long"), F.col("n_bytes")
+def _spans(starts: Column, stops: Column) -> Column:
+    both = F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("start"), b.alias("stop")))
+    return F.filter(both, lambda span: span["start"] < span["stop"])
 
-    def spans(starts: Column, stops: Column) -> Column:
-        both = F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("start"), b.alias("stop")))
-        return F.filter(both, lambda span: span["start"] < span["stop"])
 
+def _unrepeated(length: int) -> Column:
+    """The ranges of a row's ``n_bytes`` that only its runs of unique strings cover."""
+    zero, size = F.lit(0).cast("long"), F.col("n_bytes")
     firsts = F.transform("starts", lambda at: F.when(at > 0, at + length - 1).otherwise(zero))
     lasts = F.transform("stops", lambda at: F.when(at + length <= size, at).otherwise(size))
-    kept = F.when(size < length, spans(F.array(zero), F.array(size))).otherwise(
-        F.coalesce(spans(firsts, lasts), F.array())
+    return F.when(size < length, _spans(F.array(zero), F.array(size))).otherwise(
+        F.coalesce(_spans(firsts, lasts), F.array())
     )
-    removed = spans(F.array_prepend("spans.stop", zero), F.array_append("spans.start", size))
+
+
+def _gaps(spans: str) -> Column:
+    """The ranges of a row's ``n_bytes`` that lie outside the sorted ``spans``."""
+    starts = F.array_prepend(f"{spans}.stop", F.lit(0).cast("long"))
+    return _spans(starts, F.array_append(f"{spans}.start", F.col("n_bytes")))
+
+
+def _cut(docs: DataFrame, length: int, *more: Column) -> DataFrame:
+    """Keep the bytes that only unique strings cover."""
     parts = F.transform(
         "spans",
         lambda span: F.col("bytes")
@@ -245,11 +299,12 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
     )
     return (
         docs.withColumn("n_bytes", F.length("bytes").cast("long"))
-        .withColumn("spans", kept)
+        .withColumn("spans", _unrepeated(length))
         .select(
             "doc_id",
             "n_bytes",
-            removed.alias("removed"),
+            _gaps("spans").alias("removed"),
             F.array_join(parts, "").cast("binary").alias("kept"),
+            *more,
         )
     )

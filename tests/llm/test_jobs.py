@@ -63,6 +63,8 @@ def test_repeated_bytes_match_brute_force(spark, odd_dir, odd_rows):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in test_repeated_bytes.brute_force(odd_rows, 400)
     ]
+    for at, (_, passages) in enumerate(test_repeated_bytes.brute_force_passages(odd_rows, 51)):
+        expected[at] += len(passages), sum(stop - start for start, stop in passages)
 
     assert bag(queries.repeated_bytes(spark, odd_dir).collect()) == bag(expected)
 

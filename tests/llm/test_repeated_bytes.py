@@ -23,6 +23,17 @@ def brute_force(rows, length):
         yield doc_id, len(data), spans_of(gone), kept
 
 
+def brute_force_passages(rows, length):
+    def windows(text):
+        words = (text or "").encode().split()
+        return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    counts = Counter(window for _, text in rows for window in windows(text))
+    for doc_id, text in rows:
+        starts = (at for at, window in enumerate(windows(text)) if counts[window] > 1)
+        yield doc_id, spans_of({at for start in starts for at in range(start, start + length)})
+
+
 def outcome(result):
     for row in result.collect():
         yield row.doc_id, row.n_bytes, list(map(tuple, row.removed)), bytes(row.kept)
@@ -61,5 +72,27 @@ def test_long_strings_at_every_kind_of_edge(spark, every_key_is_hot):
     assert bag(outcome(result)) == bag(brute_force(rows, 400))
 
 
+def test_passages_too_short_to_be_cut_are_reported(spark):
+    common, exact, short, own = ([f"{kind}{at}" for at in range(60)] for kind in "abcé")
+    texts = [
+        *(" ".join([prose(seed, seed), *common, prose(9, 100 + seed)]) for seed in range(40)),
+        " ".join(["before", *exact[:51]]),
+        "\t\n".join([*exact[:51], "after"]),
+        " ".join(["before", *short[:50]]),
+        " ".join([*short[:50], "after"]),
+        " ".join([*own, prose(20_000, 99), *own]),
+    ]
+    rows = [*enumerate(texts), (50, None), (51, ""), (None, texts[0][:-9])]
+    rows += [(52, prose(90, 98))] * 2
+
+    result = remove_repeated_bytes(documents(spark, rows), passage_words=51, group_bytes=3000)
+
+    found = [(row.doc_id, list(map(tuple, row.passages))) for row in result.collect()]
+    assert bag(found) == bag(brute_force_passages(rows, 51))
+    assert [dict(found)[doc_id] for doc_id in range(40, 44)] == [[(1, 52)], [(0, 51)], [], []]
+    assert bag(outcome(result)) == bag(brute_force(rows, 400))
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
+    assert remove_repeated_bytes(documents(spark, []), passage_words=51).collect() == []
