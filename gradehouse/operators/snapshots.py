@@ -26,6 +26,9 @@ SNAPSHOT_MEASURES = [
     "perubahan_ips",
 ]
 
+# All that the measures take from a course row.
+MEASURED_COLUMNS = [*DOCUMENT_KEY, "row_seq", *TERM_KEY, "sks_mk", "huruf_nilai"]
+
 # Bits for one row's credits, up to 15, and for its points in hundredths, up to 40.95.
 _MEASURE_BITS = {"credits": 4, "credits_passed": 4, "hundredths": 12}
 

@@ -178,8 +178,7 @@ def load_validated(warehouse: Warehouse, batch: Batch) -> LoadCounts:
         update_summaries(warehouse)
 
     def snapshots() -> None:
-        measures = term_measures(batch.enrolments, warehouse.read(GRADES))
-        merges.merge_snapshots(warehouse, measures, scope)
+        merges.measure_and_merge_snapshots(warehouse, batch.enrolments, scope)
 
     def rejects() -> None:
         merges.quarantine(warehouse, batch.document_rejects, _dropped_rows(warehouse, rows))

@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.operators import dimensions
+from gradehouse.operators.bundles import per_student, take_census
 from gradehouse.operators.facts import new_facts
-from gradehouse.operators.snapshots import latest_snapshots
+from gradehouse.operators.snapshots import MEASURED_COLUMNS, latest_snapshots, term_measures
 from gradehouse.plans.scope import EVERYTHING, Scope, narrowed
 from gradehouse.schema import (
     COURSE_ORIGINS,
     COURSES,
     DIMENSIONS,
     FACTS,
+    GRADES,
     REJECTS,
     SNAPSHOTS,
     STUDENTS,
@@ -75,9 +77,25 @@ def merge_snapshots(
     warehouse: Warehouse, measures: DataFrame, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Set each student and term to its last term measures. Returns the rows written."""
-    latest = latest_snapshots(measures)
+    return upsert_keeping_ids(warehouse, SNAPSHOTS, _snapshots(warehouse, measures, scope), scope)
+
+
+def measure_and_merge_snapshots(
+    warehouse: Warehouse, enrolments: DataFrame, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """:func:`merge_snapshots` straight from course rows, which one shuffle takes to their ids."""
+    grades = warehouse.read(GRADES)
+    snapshots = per_student(
+        enrolments.select(*MEASURED_COLUMNS),
+        lambda rows: _snapshots(warehouse, term_measures(rows, grades), scope),
+        take_census(enrolments),
+    )
+    return upsert_keeping_ids(warehouse, SNAPSHOTS, snapshots, scope)
+
+
+def _snapshots(warehouse: Warehouse, measures: DataFrame, scope: Scope) -> DataFrame:
     members = {table: scope.read(warehouse, table) for table in (TERMS, STUDENTS)}
-    return upsert_keeping_ids(warehouse, SNAPSHOTS, dimensions.attach_ids(latest, members), scope)
+    return dimensions.attach_ids(latest_snapshots(measures), members)
 
 
 def quarantine(warehouse: Warehouse, *rejects: DataFrame) -> DataFrame:
