@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.functions.records import new_id
+from gradehouse.operators.bundles import bundle, gather
 from gradehouse.operators.dimensions import attach_ids, new_keys
 from gradehouse.operators.salting import join_evenly
 from gradehouse.runtime import in_parallel, materialize, write_and_read
-from gradehouse.schema import COURSES, ROW_KEY, STUDENTS, TERMS, Table
+from gradehouse.schema import COURSE_TERM_IDS, COURSES, FILE_KEY, ROW_KEY, STUDENTS, TERMS, Table
 
 _NEW_FLAGS = {STUDENTS: "new_student", COURSES: "new_course", TERMS: "new_term"}
 
@@ -40,6 +41,12 @@ def resolve_dimension_keys(
 
     # The two small dimensions go first: they swap text for ids before any shuffle.
     keyed = attach_ids(enrolments, {TERMS: terms, COURSES: courses})
-    keyed = join_evenly(keyed, students, STUDENTS.key, "left", counts=per_student)
-    rows = keyed.select(*ROW_KEY, *(table.id_column for table in _NEW_FLAGS)).distinct()
+    # A row's repeats lie in the same run of 1,024 places, however long their document is.
+    keyed, run = keyed.withColumn("run", F.shiftright("row_seq", 10)), [*FILE_KEY, "run"]
+    shared = [*run, *STUDENTS.key]
+    bundles = bundle(keyed.select(*shared, "row_seq", *COURSE_TERM_IDS), shared)
+    bundles = join_evenly(bundles, students, STUDENTS.key, "left", counts=per_student)
+    row_count = per_student.agg(F.sum("count")).first()[0] or 0
+    rows = gather(bundles.drop(*STUDENTS.key), run, row_count).distinct()
+    rows = rows.select(*ROW_KEY, *(table.id_column for table in _NEW_FLAGS))
     return rows.withColumns(dict(zip(_NEW_FLAGS.values(), is_new)))

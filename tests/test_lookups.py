@@ -1,8 +1,14 @@
 """Looking up the dimensions of course rows. All students are made up for the tests."""
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from gradehouse.operators import bundles
 from gradehouse.operators.dimensions import excuse_names
-from gradehouse.schema import COURSE_ORIGINS, COURSES, ENROLMENTS
-from tests.support.builders import enrolment, plan_of, set_of, write_parquet
+from gradehouse.plans.keys import resolve_dimension_keys
+from gradehouse.schema import COURSE_ORIGINS, COURSES, ENROLMENTS, STUDENTS, TERMS
+from tests.support.builders import enrolment, plan_of, rows_of, set_of, write_parquet
 
 
 def stored(spark, folder, table, rows):
@@ -22,3 +28,24 @@ def test_course_rows_are_not_shuffled_to_meet_a_few_courses(spark, tmp_path, set
 
     assert "Exchange hashpartitioning" not in plan_of(excused)
     assert set_of(excused.where("nama_mk IS NULL"), "row_seq") == {(0,), (1,)}
+
+
+def test_more_course_rows_get_their_ids_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bundles, "ROWS_PER_TASK", 200)
+    rows = [
+        enrolment(place, path=f"{number}.pdf", nrp=str(number % 7))
+        for number in range(500)
+        for place in range(5)
+    ]
+    member = enrolment(nrp="0", id_mahasiswa=1, id_mk=2, id_waktu=3)
+    known = {each: stored(spark, tmp_path, each, [member]) for each in (STUDENTS, COURSES, TERMS)}
+    delivered = stored(spark, tmp_path, ENROLMENTS, rows * 2)
+
+    resolved = resolve_dimension_keys(delivered, known, str(tmp_path / "new"))
+
+    columns = "path", "row_seq", "id_mk", "id_waktu", "new_student"
+    found = rows_of(resolved, F.spark_partition_id(), *columns)
+    assert max(Counter(row[0] for row in found).values()) <= 200
+    assert sorted(row[1:] for row in found) == sorted(
+        (row["path"], row["row_seq"], 2, 3, row["nrp"] != "0") for row in rows
+    )
