@@ -174,11 +174,11 @@ def load_validated(warehouse: Warehouse, batch: Batch) -> LoadCounts:
     rows = gradable_rows(warehouse, batch.enrolments)
 
     def facts_and_summaries() -> None:
-        merges.merge_facts(warehouse, rows, scope)
+        merges.merge_facts(warehouse, rows, scope, batch.census)
         update_summaries(warehouse)
 
     def snapshots() -> None:
-        merges.measure_and_merge_snapshots(warehouse, batch.enrolments, scope)
+        merges.measure_and_merge_snapshots(warehouse, batch.enrolments, scope, batch.census)
 
     def rejects() -> None:
         merges.quarantine(warehouse, batch.document_rejects, _dropped_rows(warehouse, rows))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradehouse.operators import dimensions
-from gradehouse.operators.bundles import per_student, take_census
+from gradehouse.operators.bundles import Census, per_student, take_census
 from gradehouse.operators.facts import new_facts
 from gradehouse.operators.snapshots import MEASURED_COLUMNS, latest_snapshots, term_measures
 from gradehouse.plans.scope import EVERYTHING, Scope, narrowed
@@ -65,12 +65,16 @@ def merge_terms(warehouse: Warehouse, enrolments: DataFrame) -> DataFrame:
 
 
 def merge_facts(
-    warehouse: Warehouse, enrolments: DataFrame, scope: Scope = EVERYTHING
+    warehouse: Warehouse,
+    enrolments: DataFrame,
+    scope: Scope = EVERYTHING,
+    census: Census | None = None,
 ) -> DataFrame:
     """Add the grades not stored yet, once the dimensions are merged. Returns the new facts."""
     members = {table: scope.read(warehouse, table) for table in DIMENSIONS}
     stored, in_buckets = scope.read(warehouse, FACTS), bool(warehouse[FACTS].buckets())
-    return warehouse[FACTS].append(new_facts(enrolments, stored, members, in_buckets=in_buckets))
+    added = new_facts(enrolments, stored, members, in_buckets=in_buckets, census=census)
+    return warehouse[FACTS].append(added)
 
 
 def merge_snapshots(
@@ -81,14 +85,17 @@ def merge_snapshots(
 
 
 def measure_and_merge_snapshots(
-    warehouse: Warehouse, enrolments: DataFrame, scope: Scope = EVERYTHING
+    warehouse: Warehouse,
+    enrolments: DataFrame,
+    scope: Scope = EVERYTHING,
+    census: Census | None = None,
 ) -> DataFrame:
     """:func:`merge_snapshots` straight from course rows, which one shuffle takes to their ids."""
     grades = warehouse.read(GRADES)
     snapshots = per_student(
         enrolments.select(*MEASURED_COLUMNS),
         lambda rows: _snapshots(warehouse, term_measures(rows, grades), scope),
-        take_census(enrolments),
+        census or take_census(enrolments),
     )
     return upsert_keeping_ids(warehouse, SNAPSHOTS, snapshots, scope)
 

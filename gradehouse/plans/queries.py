@@ -160,7 +160,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = _parsed_delivery(spark, data_dir)
     with intake.batch_of_rows(*delivery) as batch:
         scope = load.load_dimensions(stopped, batch)
-        merges.merge_facts(stopped, load.gradable_rows(stopped, batch.enrolments), scope)
+        rows = load.gradable_rows(stopped, batch.enrolments)
+        merges.merge_facts(stopped, rows, scope, batch.census)
 
     reopened = warehouses.open_warehouse(spark, stopped.root)
     load.load_batch(reopened, *delivery)
