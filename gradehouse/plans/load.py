resume_interrupted_load: stage hot and suspect rows apart

Symptom: Each attempt read the whole staged delivery again to pick out a few rows: a hot student's, for the facts and again for the snapshots, and the rows to reject.
Evidence: At 0.06 GB each of those passes read 6,506,416 rows to keep about 100,000. The first write of facts read 17,588,784 rows, and the write of rejects 6,682,782.
Fix: Flag those rows while staging and partition the staged files by the flags, without a sort, so that each step reads only the folders it needs. The rerun still starts from the input alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3691 -> 2873 s, shuffle 5.28 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 4.58 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 15850 -> 15406 s, shuffle 35.99 -> 35.74 GB, spill 3.32 -> 3.30 GB, read 46.32 -> 27.32 GB, longest task 51 -> 80 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 3714 -> 2835 s, shuffle 5.49 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 4.67 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -104,7 +104,7 @@ def load_files(
 
 def load_batch(warehouse: Warehouse, headers: DataFrame, enrolments: DataFrame) -> LoadCounts:
     """Fold headers and course rows that were parsed elsewhere into the warehouse."""
-    with batch_of_rows(headers, enrolments) as batch:
+    with batch_of_rows(headers, enrolments, warehouse.read(GRADES)) as batch:
         return load_validated(warehouse, batch)
 
 
@@ -181,7 +181,8 @@ def load_validated(warehouse: Warehouse, batch: Batch) -> LoadCounts:
         merges.measure_and_merge_snapshots(warehouse, batch.enrolments, scope, batch.census)
 
     def rejects() -> None:
-        merges.quarantine(warehouse, batch.document_rejects, _dropped_rows(warehouse, rows))
+        dropped = _dropped_rows(warehouse, gradable_rows(warehouse, batch.suspects))
+        merges.quarantine(warehouse, batch.document_rejects, dropped)
 
     with joining_by_bucket(warehouse, rows):
         in_parallel(warehouse.spark, [facts_and_summaries, snapshots, rejects])

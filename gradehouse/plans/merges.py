@@ -93,7 +93,8 @@ def measure_and_merge_snapshots(
     """:func:`merge_snapshots` straight from course rows, which one shuffle takes to their ids."""
     grades = warehouse.read(GRADES)
     snapshots = per_student(
-        enrolments.select(*MEASURED_COLUMNS),
+        enrolments,
+        MEASURED_COLUMNS,
         lambda rows: _snapshots(warehouse, term_measures(rows, grades), scope),
         census or take_census(enrolments),
     )

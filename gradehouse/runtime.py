@@ -101,6 +101,15 @@ class Staging:
     def __call__(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         return write_and_read(rows, f"{self._own_folder}/{uuid.uuid4().hex}", options)
 
+    def partitioned(self, rows: DataFrame, flags: list[str]) -> DataFrame:
+        """The staged rows, of which a filter on the boolean ``flags`` reads only its matches."""
+        folder = f"{self._own_folder}/{uuid.uuid4().hex}"
+        # Spark would sort a task's rows as soon as it had used up its open files.
+        open_files = 2 ** len(flags) + 1
+        with setting(self._spark, "spark.sql.maxConcurrentOutputFileWriters", str(open_files)):
+            rows.write.parquet(folder, partitionBy=flags or None)
+        return self._spark.read.schema(rows.schema).parquet(storage.literal_glob(folder))
+
     def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """The staged rows and their number."""
         rows, seen = observed(rows, rows=F.count("*"))
